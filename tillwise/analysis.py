@@ -45,7 +45,10 @@ class Segmentation:
     def fit(self) -> Segmentation:
         """Fit the scores, the clusters and the chart axes now, side by side."""
         run_together(
-            self.spark, lambda: self.cut_points, lambda: self.cluster_labels, lambda: self.components
+            self.spark,
+            lambda: self.cut_points,
+            lambda: self.cluster_labels,
+            lambda: self.components,
         )
         return self
 

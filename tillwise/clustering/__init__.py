@@ -1 +1 @@
-"""K-Means over buyers' purchases and engagement, with the tools to choose, judge and name it."""
+"""K-Means over buyers' purchases and engagement, with the tools to choose, assess and name it."""

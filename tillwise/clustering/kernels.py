@@ -15,6 +15,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Added per centre index to squared distances: a tie goes to the first centre despite rounding.
 TIE_BREAK = 1e-13
+# Few enough for a block's working arrays to stay in the processor's cache.
+BLOCK_ROWS = 2_048
+# Moving a single point must lower the cost by this share to be worth further iterations.
+WORTHWHILE_SAVING = 1e-3
 
 
 class Block(NamedTuple):
@@ -38,6 +42,15 @@ def split_by(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield keys[rows[0]], rows
 
 
+def blocks(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[Block]:
+    """Cut an Arrow batch of points into blocks."""
+    vectors = matrix(batch, columns)
+    weights, labels = batch["weight"].to_numpy(), batch["label"].to_numpy()
+    for (group,), members in split_by(matrix(batch, ["group"])):
+        for rows in np.split(members, range(BLOCK_ROWS, len(members), BLOCK_ROWS)):
+            yield Block(group, vectors[rows], weights[rows], labels[rows])
+
+
 def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each vector's nearest centre."""
     offsets = np.square(centres).sum(axis=1) + TIE_BREAK * np.arange(len(centres))
@@ -60,7 +73,8 @@ def spread_out(
     """Pick k of the distinct vectors by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
     chosen, gaps, odds = [], np.full(len(vectors), np.inf), weights
     while len(chosen) < k and odds.any():
-        tries = random.choice(len(vectors), 2 + int(np.log(k)) if chosen else 1, p=odds / odds.sum())
+        draws = 2 + int(np.log(k)) if chosen else 1
+        tries = random.choice(len(vectors), draws, p=odds / odds.sum())
         offsets = vectors - vectors[tries, None]
         outcomes = np.minimum(gaps, np.einsum("tij,tij->ti", offsets, offsets))
         best = (outcomes @ weights).argmin()
@@ -75,36 +89,55 @@ def local_optima(
     """Run K-Means on a bounded set of points once per seed: the different outcomes, best first."""
     values, outcomes = lifted(vectors) * weights[:, None], {}
     for seed in seeds:
-        means = spread_out(vectors, weights, k, np.random.default_rng(seed))
-        centres, cost = means, np.inf
+        means, cost = spread_out(vectors, weights, k, np.random.default_rng(seed)), np.inf
+        centres, labels = means, nearest(vectors, means)
         for _ in range(iterations):
-            sums = sum_by_label(values, nearest(vectors, means), len(means))
+            sums = sum_by_label(values, labels, len(means))
             if not sums[:, 0].all():
                 break
             centres, means = means, sums[:, 1:-1] / sums[:, :1]
             cost = sums[:, -1].sum() - (sums[:, 1:-1] * means).sum()
-            if np.array_equal(centres, means):
+            if not np.array_equal(centres, means):
+                labels = nearest(vectors, means)
+                continue
+            saving, point, cluster = best_transfer(vectors, weights, labels, means)
+            if saving <= WORTHWHILE_SAVING * abs(cost):
                 break
+            labels[point] = cluster
         outcomes.setdefault(np.float32(cost), centres)
     return [outcomes[cost] for cost in sorted(outcomes)]
 
 
-def summed_distances(vectors: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """Estimate the total distance from each vector to the points of each cell.
+def best_transfer(
+    vectors: np.ndarray, weights: np.ndarray, labels: np.ndarray, means: np.ndarray
+) -> tuple[float, int, int]:
+    """The greatest saving from moving one point to another cluster, that point and that cluster.
+
+    A point pulls a small cluster's mean towards itself, so it can be nearest to its own mean and
+    still be cheaper elsewhere (Hartigan and Wong, 1979). Lloyd's iteration never sees that.
+    """
+    size = np.bincount(labels, weights)
+    gaps = np.square(vectors[:, None] - means).sum(axis=2) * weights[:, None]
+    own, rest = labels[:, None] == np.arange(len(means)), size[labels] - weights
+    leaving = gaps[own] * size[labels] / np.where(rest > 0.5, rest, np.inf)
+    savings = np.where(own, 0, leaving[:, None] - gaps * size / (size + weights[:, None]))
+    return savings.max(), *np.unravel_index(savings.argmax(), savings.shape)
+
+
+def mean_distances(vectors: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Estimate the mean distance from each vector to the points of each cell.
 
-    ``moments`` holds, per cell, the summed outer products of its lifted points. These give the mean
-    and the variance of the *squared* distance exactly, and the mean distance is then that of a
-    gamma distribution with the same two moments.
+    ``moments`` holds, per cell, the upper triangle of the mean outer product of its lifted points.
+    That gives the mean and the variance of the *squared* distance exactly, and the mean distance is
+    then taken from a gamma distribution with the same two moments.
     """
-    lengths = np.square(vectors).sum(axis=1)
-    probe = np.column_stack([lengths, -2 * vectors, np.ones(len(vectors))])
-    sizes = moments[:, 0, 0]
-    moments = moments / sizes[:, None, None]
+    probe = np.column_stack([np.square(vectors).sum(axis=1), -2 * vectors, np.ones(len(vectors))])
     left, right = np.triu_indices(probe.shape[1])
-    mean = np.maximum(probe @ moments[:, 0].T, 1e-30)
-    pairs = probe[:, left] * probe[:, right] * np.where(left == right, 1, 2)
-    spread = np.clip(pairs @ moments[:, left, right].T / np.square(mean) - 1, 0, sizes - 1)
-    return sizes * np.sqrt(mean / np.sqrt(1 + spread * (0.5 + spread / 8)))
+    products = moments * np.where(left == right, 1, 2)
+    mean = np.maximum(probe @ moments[:, left == 0].T, 1e-18, dtype=np.float32)
+    square = ((probe[:, left] * probe[:, right]) @ products.T).astype(np.float32)
+    spread = np.clip(square, np.square(mean), 1e6 * np.square(mean)) / np.square(mean) - 1
+    return np.sqrt(mean / np.sqrt(1 + spread * (0.5 + spread / 8)))
 
 
 def silhouette_scores(totals: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:

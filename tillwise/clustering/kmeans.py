@@ -8,8 +8,9 @@ shared pass per Lloyd iteration, and a start drops out once it has settled or ca
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,14 @@ class Clustering:
         return assign_clusters(scaled, columns, self.centres, sql_literal(self.means))
 
 
+class Run(NamedTuple):
+    """One start on its way: its group of points, its next centres and its last clustering."""
+
+    group: int
+    centres: np.ndarray
+    last: Clustering | None = None
+
+
 def assign_clusters(
     scaled: DataFrame, columns: Sequence[str], centres: np.ndarray | str, means: str
 ) -> DataFrame:
@@ -103,25 +112,22 @@ def fit_kmeans(
 ) -> dict[tuple[int, int], Clustering]:
     """Give the cheapest clustering found for each pair of a group and a k."""
     seeded = seed_centres(points, problems, settings)
-    running = [(group, centres, None) for (group, _), starts in seeded.items() for centres in starts]
-    settled = defaultdict(list)
-    for iterations_left in reversed(range(settings.max_iterations)):
-        if not running:
-            break
-        unsettled = defaultdict(list)
-        for (group, _, last), (fit, moved) in zip(running, lloyd_step(points, running), strict=True):
-            if fit.sizes.all() and fit.moves.sum() < kernels.TIE_BREAK or not iterations_left:
-                settled[group, fit.k].append(fit)
-            elif last and last.sizes.all() and moved <= settings.unsettled_share * fit.sizes.sum():
-                settled[group, fit.k].append(last)
-            else:
-                unsettled[group, fit.k].append(fit)
-        running = [
-            (group, _next_centres(fit), fit)
-            for (group, k), fits in unsettled.items()
+    runs = [Run(group, centres) for (group, _), starts in seeded.items() for centres in starts]
+    settled, moving = defaultdict(list), {}
+    for _ in range(settings.max_iterations):
+        moving = defaultdict(list)
+        for run, (fit, moved) in zip(runs, lloyd_step(points, runs), strict=True):
+            final = _final_form(fit, run.last, moved <= settings.unsettled_share * fit.sizes.sum())
+            (settled if final else moving)[run.group, fit.k].append(final or fit)
+        runs = [
+            Run(group, _next_centres(fit), fit)
+            for (group, k), fits in moving.items()
             for fit in _contenders(fits, settled[group, k])
         ]
-    return {key: _numbered(min(fits, key=_rough_cost), points) for key, fits in settled.items()}
+        if not runs:
+            break
+    cheapest = {key: min(fits or moving[key], key=_rough_cost) for key, fits in settled.items()}
+    return {key: _numbered(fit, points) for key, fit in cheapest.items()}
 
 
 def seed_centres(
@@ -152,14 +158,11 @@ def seed_centres(
     return {(group, k): list(map(np.array, optima)) for group, k, optima in sorted(found.collect())}
 
 
-def lloyd_step(
-    points: Points, runs: Sequence[tuple[int, np.ndarray, Clustering | None]]
-) -> list[tuple[Clustering, float]]:
-    """Advance all ``runs``, each a group, its centres and its last clustering, in a single pass.
-
-    Returns for each run the clustering by those centres, and how many buyers it moved.
-    """
-    by_group: Mapping[int, list] = defaultdict(list)
+def lloyd_step(points: Points, runs: Sequence[Run]) -> list[tuple[Clustering, float]]:
+    """In a single pass, give each run's clustering by its centres and how many buyers it moved."""
+    if not runs:
+        return []
+    by_group = defaultdict(list)
     for group, centres, last in runs:
         by_group[group].append((centres, last.centres if last else None))
 
@@ -187,6 +190,16 @@ def _summarize(centres: np.ndarray, sums: np.ndarray) -> tuple[Clustering, float
     return Clustering(centres, means, sizes, costs), float(arrivals.sum())
 
 
+def _final_form(fit: Clustering, last: Clustering | None, few_moved: bool) -> Clustering | None:
+    """The clustering at which a start has settled, if it has.
+
+    The buyers who moved are those that ``last`` had left nearer to another mean than to their own.
+    """
+    if fit.sizes.all() and fit.moves.sum() < kernels.TIE_BREAK:
+        return fit
+    return last if few_moved and last and last.sizes.all() else None
+
+
 def _contenders(fits: list[Clustering], settled: list[Clustering]) -> list[Clustering]:
     lead = min(fit.cost for fit in (*fits, *settled))
     return [fit for fit in fits if fit.cost - CATCH_UP_ITERATIONS * (fit.sizes @ fit.moves) <= lead]

@@ -23,7 +23,7 @@ class ClusterModel:
     centres: np.ndarray
 
     def predict(self, buyers: DataFrame) -> DataFrame:
-        """Add the nearest centre as ``kmeans_cluster``, and its ``distance``. Nothing is refitted."""
+        """Add the nearest centre as ``kmeans_cluster`` and its ``distance``, refitting nothing."""
         scaled = self.scaler.transform(buyers)
         nearest = with_nearest(scaled, self.scaler.columns, self.centres, "kmeans_cluster")
         return nearest.drop(*self.scaler.columns)

@@ -28,7 +28,7 @@ class PrincipalComponents:
         """
         columns = space.columns
         lower = np.tril_indices(len(columns))
-        products = (f"coalesce(sum({columns[i]} * {columns[j]}), 0)" for i, j in np.transpose(lower))
+        products = (f"zeroifnull(sum({columns[i]} * {columns[j]}))" for i, j in np.transpose(lower))
         scatter = np.zeros((len(columns), len(columns)))
         scatter[lower] = space.scaled.selectExpr(*products).first()
 

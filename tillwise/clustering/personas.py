@@ -12,7 +12,6 @@ from tillwise.clustering.kmeans import lloyd_step
 from tillwise.clustering.points import EVERYONE, cached_points
 from tillwise.clustering.scaling import FeatureSpace, Scaler
 from tillwise.functions.vectors import with_nearest
-from tillwise.sources.tables import local_frame
 
 MAX_PERSONAS = 1_000
 # Scaled values are held below this, so that their squares stay finite.
@@ -24,7 +23,8 @@ class Personas:
     """Named centres in the space of a scaler, in ascending order of their ids."""
 
     scaler: Scaler
-    identities: list[tuple[int, str]]
+    ids: list[int]
+    names: list[str]
     centres: np.ndarray
 
     @classmethod
@@ -37,21 +37,18 @@ class Personas:
             raise ValueError(f"a model has at most {MAX_PERSONAS} personas")
         vectors = np.array([row[2:] for row in rows], float).reshape(-1, len(scaler.features))
         centres = scaler.scale(vectors).clip(-_FAR_AWAY, _FAR_AWAY)
-        return cls(scaler, [row[:2] for row in rows], centres)
+        return cls(scaler, [row.persona_id for row in rows], [row.persona for row in rows], centres)
 
     def assign(self, buyers: DataFrame) -> DataFrame:
         """Add the scaled features, the nearest persona and its ``distance``.
 
         The lowest ``persona_id`` wins a tie. Without personas no row remains.
         """
-        names = local_frame(
-            buyers.sparkSession,
-            [(index, *identity) for index, identity in enumerate(self.identities)],
-            "_index int, persona_id bigint, persona string",
-        )
-        scaled = self.scaler.transform(buyers)
+        scaled = self.scaler.transform(buyers if self.ids else buyers.limit(0))
         nearest = with_nearest(scaled, self.scaler.columns, self.centres, "_index")
-        return nearest.join(F.broadcast(names), "_index").drop("_index")
+        ids, names = F.lit(self.ids).cast("array<bigint>"), F.lit(self.names).cast("array<string>")
+        identity = {"persona_id": F.get(ids, "_index"), "persona": F.get(names, "_index")}
+        return nearest.withColumns(identity).drop("_index")
 
 
 def settle_personas(

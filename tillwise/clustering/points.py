@@ -20,7 +20,6 @@ from tillwise.sources.tables import local_frame
 
 EVERYONE = 0
 CORESET_SIZE = 6_000
-BLOCK_ROWS = 4_096
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 2_000_000
 
@@ -51,35 +50,36 @@ class Points:
         """Apply ``kernel`` to all points of the groups in ``shapes`` and sum its arrays by group.
 
         Each task adds up its own blocks and Spark adds up the tasks, so what is collected does not
-        grow with the data or with the cluster.
+        grow with the data or with the cluster. The shapes must agree in their short last axis.
         """
-        columns = self.columns
+        columns, (width,) = self.columns, {shape[-1] for shape in shapes.values()}
+        values = [f"value_{index}" for index in range(width)]
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = {}
             for batch in batches:
-                vectors = kernels.matrix(batch, columns)
-                weights, labels = batch["weight"].to_numpy(), batch["label"].to_numpy()
-                for (group,), members in kernels.split_by(kernels.matrix(batch, ["group"])):
-                    for rows in np.array_split(members, math.ceil(len(members) / BLOCK_ROWS)):
-                        block = kernels.Block(group, vectors[rows], weights[rows], labels[rows])
-                        totals[group] = totals.get(group, 0) + kernel(block).ravel()
+                for block in kernels.blocks(batch, columns):
+                    totals[block.group] = totals.get(block.group, 0) + kernel(block)
             for group, total in totals.items():
-                slots = np.flatnonzero(total)
-                groups = np.full(len(slots), group, np.int32)
-                yield pa.record_batch({"group": groups, "slot": slots, "value": total[slots]})
+                table = total.reshape(-1, width)
+                rows = np.flatnonzero(table.any(axis=1))
+                arrays = [np.full(len(rows), group, np.int32), rows, *table[rows].T]
+                yield pa.record_batch(arrays, ["group", "row", *values])
 
+        schema = ", ".join(["group int", "row bigint", *(f"{name} double" for name in values)])
         summed = (
             self.frame.where(F.col("group").isin(list(shapes)))
             .drop("draw")
-            .mapInArrow(sum_partition, "group int, slot bigint, value double")
-            .groupBy("group", "slot")
-            .agg(F.sum("value"))
+            .mapInArrow(sum_partition, schema)
+            .groupBy("group", "row")
+            .sum(*values)
+            .toArrow()
         )
-        groups, slots, values = (column.to_numpy() for column in summed.toArrow().columns)
+        groups, rows = summed["group"].to_numpy(), summed["row"].to_numpy()
+        totals = kernels.matrix(summed, summed.column_names[2:])
         sums = {group: np.zeros(shape) for group, shape in shapes.items()}
         for group, array in sums.items():
-            array.flat[slots[groups == group]] = values[groups == group]
+            array.reshape(-1, width)[rows[groups == group]] = totals[groups == group]
         return sums
 
     def coreset(self) -> DataFrame:

@@ -23,7 +23,7 @@ def clustering_features(txns: DataFrame, behavior: DataFrame, as_of: date | None
 
 @dataclass(frozen=True)
 class Scaler:
-    """Z-scores by the population standard deviation. A constant feature, of deviation 0, gives 0."""
+    """Z-scores by the population standard deviation. A constant feature gives 0."""
 
     features: tuple[str, ...]
     means: np.ndarray

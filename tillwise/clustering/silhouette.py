@@ -35,6 +35,8 @@ def mean_silhouettes(
     points: Points, fits: Mapping[tuple[int, int], Clustering]
 ) -> dict[tuple[int, int], float]:
     """Give the mean Euclidean silhouette of the clustering of each group and k, in two passes."""
+    if not fits:
+        return {}
     centres: dict[int, list[np.ndarray]] = {}
     for (group, _), fit in fits.items():
         centres.setdefault(group, []).append(fit.centres)
@@ -42,11 +44,12 @@ def mean_silhouettes(
     def labellings(block: kernels.Block) -> np.ndarray:
         return np.column_stack([kernels.nearest(block.vectors, c) for c in centres[block.group]])
 
-    shapes = {group: (len(each), max(map(len, each))) for group, each in centres.items()}
+    counts = {group: len(each) for group, each in centres.items()}
+    summed = _summed_scores(points, labellings, counts, max(k for _, k in fits))
     return {
         (group, len(own)): float(scores.sum() / points.groups[group].size)
-        for group, (_, summed) in _summed_scores(points, labellings, shapes).items()
-        for own, scores in zip(centres[group], summed, strict=True)
+        for group, (_, per_labelling) in summed.items()
+        for own, scores in zip(centres[group], per_labelling, strict=True)
     }
 
 
@@ -58,8 +61,9 @@ def segment_silhouette(space: FeatureSpace) -> DataFrame:
     if space.size:
         segmented = FeatureSpace(labelled, space.scaler, space.size)
         with cached_points(segmented, label="segment_index") as points:
-            shapes = {EVERYONE: (1, len(SEGMENTS))}
-            summed = _summed_scores(points, lambda block: block.labels[:, None], shapes)
+            summed = _summed_scores(
+                points, lambda block: block.labels[:, None], {EVERYONE: 1}, len(SEGMENTS)
+            )
         (sizes,), (scores,) = summed[EVERYONE]
         totals = [*zip(SEGMENTS, sizes, scores, strict=True), (ALL_BUYERS, sum(sizes), sum(scores))]
         comparable = np.count_nonzero(sizes) > 1
@@ -106,47 +110,50 @@ def squared_silhouettes(scaled: DataFrame, columns: Sequence[str], cluster: str)
 def _summed_scores(
     points: Points,
     labellings: Callable[[kernels.Block], np.ndarray],
-    shapes: Mapping[int, tuple[int, int]],
+    counts: Mapping[int, int],
+    clusters: int,
 ) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """The size and the summed silhouettes of every cluster, for several labellings per group.
 
-    ``labellings`` gives one column of labels per labelling of a block. ``shapes`` gives each
-    group's number of labellings and its greatest number of clusters.
+    ``labellings`` gives a block's labels, all below ``clusters``, in one column per labelling.
+    ``counts`` gives each group's number of labellings.
     """
-    if not shapes:
-        return {}
-    seeded = seed_centres(points, [(group, CELLS) for group in shapes], _CELL_SETTINGS)
+    seeded = seed_centres(points, [(group, CELLS) for group in counts], _CELL_SETTINGS)
     anchors = {group: optima[0] for (group, _), optima in seeded.items()}
-    width = len(points.columns) + 2
-    moment_shapes = {group: (*shape, CELLS, width, width) for group, shape in shapes.items()}
+    triangle = np.triu_indices(len(points.columns) + 2)
+    shapes = {group: (count, clusters, CELLS, len(triangle[0])) for group, count in counts.items()}
 
     def cell_moments(block: kernels.Block) -> np.ndarray:
-        moments, lifted = np.zeros(moment_shapes[block.group]), kernels.lifted(block.vectors)
+        moments, lifted = np.zeros(shapes[block.group]), kernels.lifted(block.vectors)
         cells = kernels.nearest(block.vectors, anchors[block.group])
         for (cell, *labels), rows in kernels.split_by(np.c_[cells, labellings(block)]):
             products = (lifted[rows].T * block.weights[rows]) @ lifted[rows]
-            moments[np.arange(len(labels)), labels, cell] += products
+            moments[np.arange(len(labels)), labels, cell] += products[triangle]
         return moments
 
-    moments = points.sum_over_blocks(cell_moments, moment_shapes)
-    sizes = {group: each[..., 0, 0].sum(axis=2) for group, each in moments.items()}
-    filled = {group: [_filled_cells(own) for own in each] for group, each in moments.items()}
+    moments = points.sum_over_blocks(cell_moments, shapes)
+    sizes = {group: each[..., 0].sum(axis=2) for group, each in moments.items()}
+    filled = {group: _filled_cells(each) for group, each in moments.items()}
 
     def cluster_scores(block: kernels.Block) -> np.ndarray:
-        sums = []
-        for labels, (owners, cells), counts in zip(
-            labellings(block).T, filled[block.group], sizes[block.group], strict=True
-        ):
-            totals = kernels.summed_distances(block.vectors, cells) @ owners
-            scores = kernels.silhouette_scores(totals, labels, counts)
-            sums.append(np.bincount(labels, scores * block.weights, len(counts)))
+        (cells, members), sums = filled[block.group], []
+        totals = kernels.mean_distances(block.vectors, cells) @ members
+        for labels, own, size in zip(labellings(block).T, totals, sizes[block.group], strict=True):
+            scores = kernels.silhouette_scores(own, labels, size)
+            sums.append(np.bincount(labels, scores * block.weights, clusters))
         return np.array(sums)
 
-    scores = points.sum_over_blocks(cluster_scores, shapes)
-    return {group: (sizes[group], scores[group]) for group in shapes}
+    scores = points.sum_over_blocks(cluster_scores, {g: each.shape for g, each in sizes.items()})
+    return {group: (sizes[group], scores[group]) for group in counts}
 
 
 def _filled_cells(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the cells of one labelling that have members: a one-hot row of their cluster, and them."""
-    clusters, cells = np.nonzero(moments[..., 0, 0])
-    return np.eye(len(moments))[clusters], moments[clusters, cells]
+    """The mean moments of the cells with members, and their sizes by labelling, cell and cluster.
+
+    Most cells lie wholly inside one cluster under every labelling, and are listed only once.
+    """
+    labelling, cluster, _ = filled = np.nonzero(moments[..., 0])
+    cells, cell = np.unique(moments[filled], axis=0, return_inverse=True)
+    members = np.zeros((moments.shape[0], len(cells), moments.shape[1]), np.float32)
+    np.add.at(members, (labelling, cell, cluster), cells[cell, 0])
+    return cells / cells[:, :1], members

@@ -12,7 +12,6 @@ from statistics import fmean
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.clustering.kmeans import DEFAULT_SETTINGS, Clustering, KMeansSettings
 from tillwise.clustering.points import EVERYONE, cached_points
@@ -77,7 +76,8 @@ class Stability:
         assigned = best.assign(self.space.scaled, columns)
         agreement = jaccard = "NULL"
         if rivals := [refit.fits[best.k].centres for refit in self.refits if best.k in refit.fits]:
-            gaps = f"transform({sql_literal(rivals)}, rival -> {squared_distances(columns, 'rival')})"
+            each = squared_distances(columns, "rival")
+            gaps = f"transform({sql_literal(rivals)}, rival -> {each})"
             votes = f"transform({gaps}, gaps -> {index_of_least('gaps')}) AS votes"
             assigned = materialize(assigned.selectExpr("customer_id", "kmeans_cluster", votes))
             overlaps = _overlaps(assigned, len(rivals), best.k)

@@ -30,7 +30,8 @@ class Sweep:
 
     def scores(self, spark: SparkSession) -> DataFrame:
         """One row per k with its cost, its silhouette and whether it is the best."""
-        rows = [(k, fit.cost, self.silhouettes[k], k == self.best_k) for k, fit in self.fits.items()]
+        best = self.best_k
+        rows = [(k, fit.cost, self.silhouettes[k], k == best) for k, fit in self.fits.items()]
         return local_frame(spark, rows, "k int, cost double, silhouette double, is_best boolean")
 
     def centres(self, spark: SparkSession, scaler: Scaler) -> DataFrame:

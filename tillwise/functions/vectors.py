@@ -48,7 +48,7 @@ def index_of_least(values: str) -> str:
 def with_nearest(
     rows: DataFrame, columns: Sequence[str], centres: np.ndarray | str, name: str
 ) -> DataFrame:
-    """Add the index of the nearest centre as ``name``, the lowest on a tie, and its ``distance``."""
+    """Add the nearest centre's index as ``name``, the lowest on a tie, and its ``distance``."""
     return (
         rows.withColumn("_gaps", F.expr(squared_distances(columns, centres)))
         .selectExpr("*", f"{index_of_least('_gaps')} AS {name}", "sqrt(array_min(_gaps)) distance")

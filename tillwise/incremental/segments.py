@@ -46,9 +46,10 @@ class SegmentTable:
         totals = combine_totals(old, purchase_totals(identified(new_purchases)))
         scored = score_buyers(materialize(measures_as_of(totals, as_of)))
         self.table.replace(scored, as_of.toordinal())
+        before = old.selectExpr("customer_id", "rfm_segment AS old_segment")
         changes = (
             self.table.read()
-            .join(old.selectExpr("customer_id", "rfm_segment AS old_segment"), "customer_id", "left")
+            .join(before, "customer_id", "left")
             .where("old_segment IS DISTINCT FROM rfm_segment")
             .selectExpr("customer_id", "old_segment", "rfm_segment AS new_segment", "rfm_total")
         )

@@ -30,11 +30,9 @@ class _AppendOnlyTable:
     folder: str
     ddl: str
 
-    def create(self) -> bool:
-        """Create the table if it is absent, and tell whether it was."""
-        if absent := not exists(self.spark, self.folder):
+    def create(self) -> None:
+        if not exists(self.spark, self.folder):
             self.append(local_frame(self.spark, [], self.ddl))
-        return absent
 
     def append(self, rows: DataFrame) -> None:
         """A folder of its own keeps a load apart from what an interrupted one left unfinished."""
@@ -66,12 +64,15 @@ class Warehouse:
 
     def load_exports(self, folder: str, *tables: Table) -> Warehouse:
         """Load the customers of an input folder, and then the other ``tables`` side by side."""
+        children = [table for table in tables if table != CUSTOMERS]
 
-        def load_export(table: Table) -> None:
-            self.load(table, read_export(self.spark, folder, table))
+        def parse(table: Table) -> DataFrame:
+            return self._parse(table, read_export(self.spark, folder, table))
 
-        load_export(CUSTOMERS)
-        run_together(self.spark, *(partial(load_export, t) for t in tables if t != CUSTOMERS))
+        parsed = run_together(self.spark, *(partial(parse, t) for t in (CUSTOMERS, *children)))
+        self._store(CUSTOMERS, parsed[0])
+        pairs = zip(children, parsed[1:], strict=True)
+        run_together(self.spark, *(partial(self._store, *pair) for pair in pairs))
         return self
 
     def load(self, table: Table, lines: DataFrame) -> None:
@@ -80,22 +81,7 @@ class Warehouse:
         Beyond its own faults a line is refused for an ``unknown_customer``, or for a
         ``repeated_key`` if a stored row or a valid line with a lower ``line_id`` has its key.
         """
-        rows, quarantine = self._rows(table), self._quarantine(table)
-        parsed, first_load, _ = run_together(
-            self.spark, lambda: materialize(parse_lines(lines, table)), rows.create, quarantine.create
-        )
-        # Only the few offending keys are worked out by shuffling; the lines stay where they are.
-        judged = self._refuse_unknown_customers(parsed) if table.needs_known_customer else parsed
-        stored = rows.read().limit(0) if first_load else narrowed_to(rows.read(), parsed, table.key)
-        judged = _refuse_repeated_keys(judged, stored, table.key)
-
-        accepted = judged.where("reason IS NULL").select(*table.columns, *ORIGIN)
-        refused = (
-            judged.where("reason IS NOT NULL")
-            .join(quarantine.read(), [*ORIGIN, "line_text"], "left_anti")
-            .select(F.lit(table.export_name).alias("source_table"), *LINE_COLUMNS, "reason")
-        )
-        run_together(self.spark, lambda: rows.append(accepted), lambda: quarantine.append(refused))
+        self._store(table, self._parse(table, lines))
 
     def create(self, table: Table) -> None:
         """Create a table and its quarantine, if they are absent."""
@@ -138,6 +124,24 @@ class Warehouse:
     def _quarantine(self, table: Table) -> _AppendOnlyTable:
         return _AppendOnlyTable(self.spark, f"{self.location}/{table.name}_rejects", REJECTS_DDL)
 
+    def _parse(self, table: Table, lines: DataFrame) -> DataFrame:
+        parse = partial(materialize, parse_lines(lines, table))
+        return run_together(self.spark, parse, partial(self.create, table))[0]
+
+    def _store(self, table: Table, parsed: DataFrame) -> None:
+        """Only the offending keys are worked out by shuffling; the lines stay where they are."""
+        rows, quarantine = self._rows(table), self._quarantine(table)
+        judged = self._refuse_unknown_customers(parsed) if table.needs_known_customer else parsed
+        stored = narrowed_to(rows.read(), parsed, table.key)
+        judged = _refuse_repeated_keys(judged, stored, table.key)
+        accepted = judged.where("reason IS NULL").select(*table.columns, *ORIGIN)
+        refused = (
+            judged.where("reason IS NOT NULL")
+            .join(quarantine.read(), [*ORIGIN, "line_text"], "left_anti")
+            .select(F.lit(table.export_name).alias("source_table"), *LINE_COLUMNS, "reason")
+        )
+        run_together(self.spark, lambda: rows.append(accepted), lambda: quarantine.append(refused))
+
     def _refuse_unknown_customers(self, parsed: DataFrame) -> DataFrame:
         accounts = narrowed_to(self.read(CUSTOMERS), parsed, "customer_id")
         unknown = materialize(

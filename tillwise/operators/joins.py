@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a narrow, stored table for broadcast if it is small; else leave it to be shuffled."""
-    return F.broadcast(lookup) if _is_small(lookup) else lookup
+def rows_with_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose key occurs, however often, in the stored ``batch``."""
+    keys = batch.select(*key)
+    wanted = F.broadcast(keys) if _is_small(keys) else keys.distinct()
+    return table.join(wanted, list(key), "left_semi")
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -4,6 +4,9 @@ A window sorts each group in one task. Here the rows are range-partitioned on th
 full sort key instead, so a huge group, or a huge run of equal values, spreads over many tasks. A
 *slice* is the part of one group that lies in one range; each slice is numbered on its own and then
 shifted by the totals of the slices before it.
+
+In both functions ``order`` must tell the rows of a group apart, and null is a group value like any
+other. A caller that knows a small bound on the ``largest_group`` gets a plain window.
 """
 
 from __future__ import annotations
@@ -18,11 +21,18 @@ from tillwise.sources.scratch import materialize
 MAX_WINDOW_ROWS = 2_000_000
 
 
-def rank_rows(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank``, each row's position from 1 within its group, and ``group_size``.
+def rank_rows(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    by: Sequence[str] = (),
+    largest_group: int | None = None,
+) -> DataFrame:
+    """Add ``rank``, each row's position from 1 within its group, and ``group_size``."""
+    if _fits_a_window(largest_group):
+        group = Window.partitionBy(*by)
+        rank = F.row_number().over(group.orderBy(*order)).cast("bigint")
+        return rows.withColumns({"rank": rank, "group_size": F.count("*").over(group)})
 
-    ``order`` must tell the rows of a group apart. Null is a group value like any other.
-    """
     ranged = _in_ranges(rows, order, by).sortWithinPartitions(*by, *order)
     # The generated id counts up by one inside a partition, which saves a window and its shuffle.
     numbered = _sliced(materialize(ranged.withColumn("_row", F.monotonically_increasing_id())), by)
@@ -50,10 +60,9 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<column>``, the sum up to each row, and ``total_<column>``, its group's sum.
 
-    The summed columns must not be null, and ``order`` must tell the rows of a group apart. A caller
-    that knows a small bound on the size of the groups gets a plain window.
+    The summed columns must not be null.
     """
-    if largest_group is not None and largest_group <= MAX_WINDOW_ROWS:
+    if _fits_a_window(largest_group):
         group = Window.partitionBy(*by)
         return rows.select(
             "*",
@@ -80,6 +89,10 @@ def running_totals(
     )
 
 
+def _fits_a_window(largest_group: int | None) -> bool:
+    return largest_group is not None and largest_group <= MAX_WINDOW_ROWS
+
+
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
     """Range boundaries are sampled anew by every action, so this must be stored before reuse."""
     return rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())

@@ -1,25 +1,21 @@
 """Find the rows at a few exact ranks without sorting the table.
 
-A quantile sketch brackets each wanted rank between two values. A second pass counts the rows below
-the bracket and sorts only those inside it: about one row in 200, plus any ties with its ends. The
-sketch's error bound is deterministic, so it decides how much is sorted but never the answer.
+One pass counts the rows in bins that are about 1% of their value wide. The counts tell which bin
+holds each wanted rank and how far in it lies, so a second pass has to sort only those few bins.
 """
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.literals import sql_literal
-from tillwise.operators.ordering import running_totals
+from tillwise.operators.ordering import rank_rows
 from tillwise.sources.tables import local_frame
 
-SKETCH_STEPS = 400
-SKETCH_ACCURACY = 4_000
+# The bins keep the order of the values, with null last. All 64-bit numbers fit in 9,000 of them.
+_BIN = "coalesce(int(sign(double(value)) * log1p(abs(double(value))) * 100), 1000000)"
 
 
 def values_at_ranks(
@@ -35,60 +31,25 @@ def values_at_ranks(
     last in both. ``ranks_of`` maps a row count to the wanted ranks, and ``slot`` is the index into
     that list. ``by`` ranks within groups, which must be few and not null. ``rows`` is read twice.
     """
-    brackets, largest = [], 0
-    for group in _sketch(rows, measures, by).where("size > 0").collect():
-        key = [group[name] for name in by]
-        for slot, rank in enumerate(ranks_of(group["size"])):
-            for measure in measures:
-                low, high, most_rows = _bracket(group[measure], group["size"], rank)
-                brackets.append((*key, measure, slot, rank, low, high))
-                largest = max(largest, most_rows)
-    key_ddl = "".join(f"{name} {dict(rows.dtypes)[name]}, " for name in by)
-    ddl = f"{key_ddl}measure string, slot int, rank bigint, low double, high double"
-
-    target = [*by, "measure", "slot", "rank"]
-    # All rows below a bracket collapse into one before the shuffle, which carries their count.
-    counted = (
-        rows.unpivot([*by, tie], list(measures), "measure", "value")
-        .withColumn("position", F.expr(_position("value")))
-        .join(F.broadcast(local_frame(rows.sparkSession, brackets, ddl)), [*by, "measure"])
-        .where("position <= high")
-        .selectExpr(
-            *target,
-            "position >= low AS inside",
-            "if(position >= low, value, NULL) AS value",
-            f"if(position >= low, {tie}, NULL) AS {tie}",
-        )
-        .groupBy(*target, "inside", "value", tie)
-        .count()
-    )
-    order = ["inside", F.asc_nulls_last("value"), F.asc_nulls_last(tie)]
+    series = [*by, "measure"]
+    values = rows.unpivot([*by, tie], list(measures), "measure", "value")
+    binned = values.withColumn("bin", F.expr(_BIN))
+    histogram = binned.groupBy(*series, "bin").count().toArrow().sort_by("bin").to_pandas()
+
+    targets, largest = [], 0
+    for key, bins in histogram.groupby(series):
+        ends = bins["count"].cumsum().to_numpy()
+        for slot, rank in enumerate(ranks_of(int(ends[-1]))):
+            index = ends.searchsorted(rank)
+            size = bins["count"].iloc[index]
+            targets.append((*key, bins["bin"].iloc[index], slot, rank - ends[index] + size))
+            largest = max(largest, size)
+
+    ddl = f"{binned.select(*series, 'bin').schema.toDDL()}, slot int, depth bigint"
+    wanted = F.broadcast(local_frame(rows.sparkSession, targets, ddl))
+    order = [F.asc_nulls_last("value"), F.asc_nulls_last(tie)]
     return (
-        running_totals(counted, ["count"], order, by=target, largest_group=largest)
-        .where("inside AND running_count = rank")
-        .select(*by, "measure", "slot", "value", tie)
+        rank_rows(binned.join(wanted, [*series, "bin"]), order, [*series, "slot"], largest)
+        .where("rank = depth")
+        .select(*series, "slot", "value", tie)
     )
-
-
-def _position(column: str) -> str:
-    return f"coalesce(double({column}), double('Infinity'))"
-
-
-def _sketch(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
-    steps = sql_literal([step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)])
-    edges = (
-        F.expr(f"percentile_approx({_position(name)}, {steps}, {SKETCH_ACCURACY}) AS {name}")
-        for name in measures
-    )
-    return rows.groupBy(*by).agg(F.count("*").alias("size"), *edges)
-
-
-def _bracket(edges: Sequence[float], size: int, rank: int) -> tuple[float, float, int]:
-    """Two values that enclose the row at ``rank``, and a bound on the rows between them."""
-    slack = 1 + 2 * size / SKETCH_ACCURACY
-    first = math.floor((rank - slack) / size * SKETCH_STEPS)
-    last = math.ceil((rank + slack) / size * SKETCH_STEPS)
-    low = edges[first] if first > 0 else -math.inf
-    high = edges[last] if last < SKETCH_STEPS else math.inf
-    steps = bisect_right(edges, high) - bisect_left(edges, low) + 2
-    return low, high, min(size, math.ceil(steps * size / SKETCH_STEPS))

@@ -34,4 +34,5 @@ def sql_definitions() -> dict[str, str]:
 def _statement(name: str) -> str:
     """In a file, ``$other`` stands for the statement of ``other.sql`` as a subquery."""
     template = Template((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
-    return template.substitute({used: f"({_statement(used)})" for used in template.get_identifiers()})
+    subqueries = {used: f"({_statement(used)})" for used in template.get_identifiers()}
+    return template.substitute(subqueries)

@@ -102,7 +102,7 @@ def segment_cluster_crosstab(spark: SparkSession, folder: str, as_of: date = AS_
 
 
 def segment_silhouette(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Judge the rule-based segments as if they were clusters, by their mean silhouette."""
+    """Assess the rule-based segments as if they were clusters, by their mean silhouette."""
     return silhouette.segment_silhouette(_space(spark, folder, as_of))
 
 
@@ -128,12 +128,12 @@ def kmeans_per_channel(
 
 
 def cluster_stability(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Tell for each buyer how often refits on random halves keep their cluster, and the chosen k."""
+    """Tell how often refits on random halves keep each buyer's cluster, and the chosen k."""
     return Stability.measure(_space(spark, folder, as_of)).per_buyer()
 
 
 def k_stability(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Tell for each k how its silhouette varies over refits on random halves, and how often it wins."""
+    """Tell how each k's silhouette varies over refits on random halves, and how often it wins."""
     return Stability.measure(_space(spark, folder, as_of)).per_k()
 
 

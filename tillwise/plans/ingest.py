@@ -33,7 +33,7 @@ def segment_csv_files(
 def load_and_report(
     spark: SparkSession, folder: str, workspace: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Load the three CSV exports, store seven reports, and give control totals of all ten tables."""
+    """Load the three CSV exports, store seven reports, and give each table's control totals."""
     return warehouse.load_and_report(spark, folder, workspace or scratch_folder(spark), as_of)
 
 

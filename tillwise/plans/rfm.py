@@ -110,5 +110,6 @@ def _backfilled(
     spark: SparkSession, folder: str, workspace: str | None, as_of: date
 ) -> snapshots.SnapshotTable:
     table = snapshots.SnapshotTable(spark, workspace or scratch_folder(spark))
-    table.backfill(read_table(spark, folder, "txns"), snapshots.month_starts(as_of, SNAPSHOT_MONTHS))
+    days = snapshots.month_starts(as_of, SNAPSHOT_MONTHS)
+    table.backfill(read_table(spark, folder, "txns"), days)
     return table

@@ -3,7 +3,8 @@ SELECT customer_id, snapshot_date AS valid_from,
        rfm_segment, previous_segment
 FROM (
     SELECT *,
-           lag(rfm_segment) OVER (PARTITION BY customer_id ORDER BY snapshot_date) AS previous_segment
+           lag(rfm_segment) OVER (PARTITION BY customer_id ORDER BY snapshot_date)
+               AS previous_segment
     FROM $monthly_segment_snapshots
 )
 WHERE previous_segment IS DISTINCT FROM rfm_segment

@@ -70,7 +70,7 @@ def churn_backtest(predictions: DataFrame) -> DataFrame:
     """
     levels = (
         predictions.selectExpr(
-            "churned", f"round(churn_probability, {ROC_DECIMALS}) AS model", "double(recency) recency"
+            "churned", f"round(churn_probability, {ROC_DECIMALS}) AS model", "recency"
         )
         .unpivot("churned", ["model", "recency"], "predictor", "score")
         .groupBy("predictor", "score")

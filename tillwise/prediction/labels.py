@@ -44,8 +44,8 @@ def predict_labels(
 
     losses = ["0D"]
     if len(names) > 1:
-        examples = training.withColumn("class", F.array_position(classes, F.col("true_segment")) - 1)
-        margins = fit_margins(examples.where("class >= 0"), _FEATURES, "class")
+        examples = training.withColumn("place", F.array_position(classes, F.col("true_segment")))
+        margins = fit_margins(examples.where("place > 0"), _FEATURES, "place - 1")
         losses = [f"-{margin}" for margin in margins]
     predicted = F.get(classes, F.expr(index_of_least("losses"))).alias("predicted_segment")
     return buyers.withColumn("losses", F.expr(f"array({', '.join(losses)})")).select(

@@ -50,9 +50,8 @@ class Recommender:
     @classmethod
     def fit(cls, txns: DataFrame, cutoff: date, modelled: int = MODELLED_CATEGORIES) -> Recommender:
         """Reduce the dated, identified purchases before ``cutoff`` to each buyer's mix."""
-        history = materialize(
-            _categorized(txns).where(F.col("txn_date") < cutoff).groupBy("customer_id", "category").count()
-        )
+        earlier = _categorized(txns).where(F.col("txn_date") < cutoff)
+        history = materialize(earlier.groupBy("customer_id", "category").count())
         popularity = materialize(history.groupBy("category").agg(F.count("*").alias("buyers")))
         leading = popularity.orderBy(*map(F.expr, _POPULARITY_ORDER)).take(modelled + 1)
         places = _places(txns, leading[:modelled])
@@ -74,7 +73,7 @@ class Recommender:
         return self._best_untried(np.tile(self._shares, (len(self.modelled), 1)), top)
 
     def hit_shares(self, txns: DataFrame, **strategies: DataFrame) -> DataFrame:
-        """Of the buyers who try a known category from the cutoff on, the share each strategy met."""
+        """Of the buyers who later try a known category, the share that each strategy foresaw."""
         pair = ["customer_id", "category"]
         later = _categorized(txns).where(F.col("txn_date") >= self.cutoff).select(*pair).distinct()
         tried = (
@@ -145,8 +144,9 @@ class Recommender:
                     }
                 )
 
+        ddl = "customer_id bigint, rec_rank int, place int, score double"
         chosen = (
-            self.mixes.mapInArrow(choose, "customer_id bigint, rec_rank int, place int, score double")
+            self.mixes.mapInArrow(choose, ddl)
             .join(F.broadcast(_places(self.mixes, self.modelled)), "place")
             .select("customer_id", "rec_rank", "category", "score")
         )

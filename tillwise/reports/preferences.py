@@ -27,12 +27,16 @@ def favourite(txns: DataFrame, column: str, weight: Column) -> DataFrame:
 
 def customer_preferences(txns: DataFrame, scored: DataFrame) -> DataFrame:
     """Give each buyer's segment, the category they spend most on and how they usually pay."""
-    categories = favourite(txns, "category", money_total("amount"))
-    payments = favourite(txns, "payment", F.count("*"))
+    categories = favourite(txns, "category", money_total("amount")).withColumnsRenamed(
+        {"category": "top_category", "weight": "category_spend"}
+    )
+    payments = favourite(txns, "payment", F.count("*")).withColumnsRenamed(
+        {"payment": "top_payment", "weight": "payment_count"}
+    )
     return (
         scored.select("customer_id", "rfm_segment")
-        .join(categories.toDF("customer_id", "top_category", "category_spend"), "customer_id", "left")
-        .join(payments.toDF("customer_id", "top_payment", "payment_count"), "customer_id", "left")
+        .join(categories, "customer_id", "left")
+        .join(payments, "customer_id", "left")
     )
 
 

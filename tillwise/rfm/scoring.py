@@ -92,19 +92,16 @@ def rfm_segments(
 def score_per_period(buyers: DataFrame, period: str) -> DataFrame:
     """Score stored buyers by the quantile rule within each of a few periods, all in one go."""
     found = values_at_ranks(buyers, MEASURES, QUANTILE_RULE.bucket_ends, "customer_id", [period])
-    slots = range(BUCKETS - 1)
-    cuts = {
-        f"_{name}_{slot}": f"max(struct(value, customer_id)) "
-        f"FILTER (WHERE measure = '{name}' AND slot = {slot})"
-        for name in MEASURES
-        for slot in slots
-    }
-    per_period = found.groupBy(period).agg(*(F.expr(sql).alias(cut) for cut, sql in cuts.items()))
-    buckets = {
-        name: _bucket(name, ((f"_{name}_{s}.value", f"_{name}_{s}.customer_id") for s in slots))
-        for name in MEASURES
-    }
-    return QUANTILE_RULE.score(buyers.join(F.broadcast(per_period), period), buckets).drop(*cuts)
+    types, fields, buckets = dict(buyers.dtypes), {}, {}
+    for name in MEASURES:
+        cuts = [(f"_{name}_{slot}", f"_{name}_{slot}_id") for slot in range(BUCKETS - 1)]
+        for slot, (value, buyer) in enumerate(cuts):
+            own = f"FILTER (WHERE measure = '{name}' AND slot = {slot})"
+            fields[value] = F.expr(f"CAST(max(value) {own} AS {types[name]}) AS {value}")
+            fields[buyer] = F.expr(f"max(customer_id) {own} AS {buyer}")
+        buckets[name] = _bucket(name, cuts)
+    per_period = F.broadcast(found.groupBy(period).agg(*fields.values()))
+    return QUANTILE_RULE.score(buyers.join(per_period, period), buckets).drop(*fields)
 
 
 def score_per_group(buyers: DataFrame, group: str) -> DataFrame:
@@ -129,7 +126,9 @@ def measure_ranks(buyers: DataFrame) -> DataFrame:
 
 def _ranked_measures(buyers: DataFrame, *by: str) -> DataFrame:
     """One row per buyer and measure, so that a single sort ranks all three."""
-    values = buyers.unpivot(["customer_id", *by], list(MEASURES), "measure", "value")
+    # Integers sort several times faster than wide decimals.
+    in_cents = buyers.withColumn("monetary", F.expr("bigint(monetary * 100)"))
+    values = in_cents.unpivot(["customer_id", *by], list(MEASURES), "measure", "value")
     return rank_rows(values, ["value", "customer_id"], by=[*by, "measure"])
 
 

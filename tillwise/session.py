@@ -12,16 +12,20 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording where each column expression was written costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole run compiles several hundred stages, and iterative fits keep coming back to them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session in UTC; the master and all sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName("tillwise")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config(map=dict(settings or {}))
-        .getOrCreate()
-    )
+    """Return a session; the master and all sizing come from ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName("tillwise")
+    return builder.config(map=_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from tillwise.schemas import Table
 from tillwise.sources.filesystem import exists
@@ -43,12 +44,12 @@ def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read and number the lines of a file, a folder or a pattern. Large files are read in splits."""
+    """Read and number the lines of a file, folder or pattern. Large files are read in splits."""
     return number_lines(land_text(spark.read.text(path).selectExpr(*_TEXT_WITH_ORIGIN)))
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the lines of files as they land in a folder, for ``land_text`` to take batch by batch."""
+    """Read the lines of files as they land in a folder, for ``land_text`` to take in batches."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -82,6 +83,11 @@ def number_lines(landed: DataFrame) -> DataFrame:
 
 
 def read_inferred(spark: SparkSession, path: str, date_columns: Sequence[str] = ()) -> DataFrame:
-    """Read headed CSV files without a declared schema, inferring all types but the named dates."""
-    rows = spark.read.option("preferDate", False).csv(path, header=True, inferSchema=True, escape='"')
+    """Read headed CSV files without a schema: numbers are inferred, and dates must be named."""
+    options = {"header": True, "escape": '"'}
+    schema = StructType()
+    for field in spark.read.csv(path, inferSchema=True, **options).schema:
+        numeric = isinstance(field.dataType, NumericType) and field.name not in date_columns
+        schema.add(field.name, field.dataType if numeric else "string")
+    rows = spark.read.csv(path, schema, **options)
     return rows.withColumns({name: F.col(name).try_cast("date") for name in date_columns})

@@ -38,7 +38,8 @@ def export_csv(rows: DataFrame, output: str, name: str) -> DataFrame:
 def export_parquet(rows: DataFrame, output: str, name: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as a Parquet table, and return them as read back from it."""
     folder = f"{output}/{name}"
-    rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.operators.joins import broadcast_if_small
+from tillwise.operators.joins import rows_with_keys
 from tillwise.sources.filesystem import exists, list_names
 from tillwise.sources.tables import local_frame
 
@@ -39,7 +39,7 @@ class KeyedTable:
     """The table in ``folder``, with the columns of ``ddl`` and the non-null primary ``key``.
 
     Writers take the next batch number by default. Readers take ``before``, to see the table as it
-    was before that batch. After ``compact_after`` batches of upserts the table is written anew.
+    was before that batch. After ``compact_after`` batches of changes the table is written anew.
     """
 
     spark: SparkSession
@@ -70,8 +70,6 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows, one per key, replacing any stored row with the same key."""
         self._write(rows, UPSERTS, batch)
-        if sum(part.kind == UPSERTS for part in self._current()) >= self.compact_after:
-            self.compact()
 
     def compact(self) -> None:
         """Fold all changes into one copy of the table, so that reading is a plain scan again."""
@@ -90,8 +88,7 @@ class KeyedTable:
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The newest rows of the stored ``keys``; for few keys, without shuffling the table."""
         parts = self._current(before)
-        wanted = broadcast_if_small(keys.select(*self.key))
-        rows = self._scan(parts).join(wanted, list(self.key), "left_semi")
+        rows = rows_with_keys(self._scan(parts), keys, self.key)
         if any(part.kind == UPSERTS for part in parts):
             rows = self._newest(rows)
         return rows.select(*self._columns)
@@ -105,6 +102,12 @@ class KeyedTable:
         parts = self._complete(part for part in self._parts() if part.kind != FULL)
         return self._scan(takewhile(lambda part: part.batch > after, parts)).select(*self._columns)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no reader or retry needs any more, for a retention job to remove."""
+        last = self.last_batch
+        needed = {*self._current(), *self._current(before=last)}
+        return [p.folder for p in self._parts() if p.batch < (last or 0) and p not in needed]
+
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.ddl).names
@@ -113,13 +116,15 @@ class KeyedTable:
         if batch is None:
             last = self.last_batch
             batch = 0 if last is None else last + 1
-        attempt = 1 + max((part.attempt for part in self._parts() if part.batch == batch), default=0)
+        attempt = 1 + max((p.attempt for p in self._parts() if p.batch == batch), default=0)
         (
             rows.select(*self._columns, F.lit(batch).cast("bigint").alias("_batch"))
             .to(StructType.fromDDL(f"{self.ddl}, _batch bigint"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.folder}/{batch:010d}-{attempt:03d}-{kind}")
         )
+        if kind != FULL and len(self._current()) > self.compact_after:
+            self.compact()
 
     def _parts(self) -> list[_Part]:
         """Every attempt at every batch, complete or not, newest first."""

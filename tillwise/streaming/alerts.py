@@ -6,65 +6,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.operators.joins import join_hot_keys
+from tillwise.operators.joins import join_hot_keys, narrowed_to
 from tillwise.operators.ordering import running_totals
 from tillwise.reports.high_value import HIGH_VALUE_MULTIPLE, spend_per_customer, spend_threshold
 from tillwise.rfm.features import identified
 from tillwise.schemas import MONEY
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.scratch import materialize
-from tillwise.streaming.runner import run_new_purchases
+from tillwise.streaming.ledger import PurchaseLedger
+from tillwise.streaming.runner import run_batches
 
-_PURCHASE_DDL = "customer_id bigint, txn_id bigint, booked_at timestamp"
+_OPENING_DDL = f"customer_id bigint, total_spend {MONEY}"
+_ALERTS_DDL = f"customer_id bigint, txn_id bigint, booked_at timestamp, total_spend {MONEY}"
 _BOOKING_ORDER = ["booked_at", "txn_id"]
 
 
 class LiveHighValueAlerts:
     """Alerts against the high-value threshold of ``txns``, frozen when the job first ran.
 
-    Purchases count in order of booking, not of arrival. They are kept in a ledger, so that a late
-    one can take its place and move or remove its customer's alert.
+    Purchases count in order of booking, not of arrival. A customer's running total is therefore
+    redone from the ledger, where a late purchase can move or remove their alert.
     """
 
-    def __init__(self, txns: DataFrame, location: str, multiple: float = HIGH_VALUE_MULTIPLE) -> None:
-        def table(name: str, ddl: str, key: str) -> KeyedTable:
-            return KeyedTable(txns.sparkSession, f"{location}/{name}", ddl, [key])
-
-        self._txns = txns
-        self._checkpoint = f"{location}/checkpoints/high_value_alerts"
-        self._opening = table("opening_spend", f"customer_id bigint, total_spend {MONEY}", "customer_id")
+    def __init__(
+        self, txns: DataFrame, location: str, multiple: float = HIGH_VALUE_MULTIPLE
+    ) -> None:
+        spark, key = txns.sparkSession, ["customer_id"]
+        self._location = location
+        self._ledger = PurchaseLedger(txns, location)
+        self._opening = KeyedTable(spark, f"{location}/opening_spend", _OPENING_DDL, key)
         self._opening.seed(lambda: spend_per_customer(txns))
         self._threshold = F.lit(spend_threshold(self._opening.read(), multiple))
-        self._ledger = table("spend_ledger", f"{_PURCHASE_DDL}, amount {MONEY}", "txn_id")
-        self.table = table("alerts", f"{_PURCHASE_DDL}, total_spend {MONEY}", "customer_id")
+        self.table = KeyedTable(spark, f"{location}/alerts", _ALERTS_DDL, key)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of new purchases, which may repeat themselves or replay old ones."""
-        amount = F.zeroifnull("amount").alias("amount")
-        purchases = identified(feed).select("customer_id", *_BOOKING_ORDER, amount)
-        return run_new_purchases(purchases, self._txns, self._review, self._checkpoint, every)
+        return run_batches(self._ledger.trim(feed), self._update, self._location, every)
 
     def read(self) -> DataFrame:
-        """One row per flagged customer: the deciding purchase, and the total spend just after it."""
+        """One row per flagged customer: the deciding purchase, and the spend just after it."""
         return self.table.read().where("txn_id IS NOT NULL")
 
-    def _review(self, purchases: DataFrame, batch: int) -> None:
-        self._ledger.insert(purchases, batch)
-        touched = materialize(self._ledger.changes(after=batch - 1).select("customer_id").distinct())
-        # The opening spend is an entry without a time. It sorts first, so for a customer who starts
-        # above the threshold it is the first crossing, and one without a purchase to flag.
-        opening = self._opening.lookup(touched).selectExpr(
-            "customer_id", "zeroifnull(total_spend) AS amount"
+    def _update(self, delivered: DataFrame, batch: int) -> None:
+        candidates = materialize(self._within_reach(self._ledger.admit(delivered, batch)))
+        entries = join_hot_keys(self._ledger.read(), candidates, "customer_id", "txn_id").select(
+            "customer_id", *_BOOKING_ORDER, "opening", F.zeroifnull("amount").alias("amount")
         )
-        entries = join_hot_keys(
-            self._ledger.read(), touched, "customer_id", "txn_id", "left_semi"
-        ).unionByName(opening, allowMissingColumns=True)
-        first = F.min(F.struct(*_BOOKING_ORDER, F.col("running_amount").alias("total_spend")))
         crossings = (
             running_totals(entries, ["amount"], _BOOKING_ORDER, by=["customer_id"])
-            .where(F.col("running_amount") > self._threshold)
+            .withColumn("total_spend", F.expr("opening + running_amount"))
+            .where(F.col("total_spend") > self._threshold)
             .groupBy("customer_id")
-            .agg(first.alias("first"))
+            .agg(F.min(F.struct(*_BOOKING_ORDER, "total_spend")).alias("first"))
             .select("customer_id", "first.*")
         )
-        self.table.upsert(touched.join(crossings, "customer_id", "left"), batch)
+        # A candidate without a crossing gets a row of nulls, which withdraws any earlier alert.
+        self.table.upsert(candidates.join(crossings, "customer_id", "left"), batch)
+
+    def _within_reach(self, purchases: DataFrame) -> DataFrame:
+        """Buyers who start at or below the threshold and would pass it if nothing were refunded."""
+        earlier = narrowed_to(self._opening.read(), purchases, "customer_id")
+        opening = F.zeroifnull("total_spend")
+        return (
+            narrowed_to(identified(self._ledger.read()), purchases, "customer_id")
+            .groupBy("customer_id")
+            .agg(F.expr("sum(greatest(amount, 0)) AS paid"))
+            .join(earlier, "customer_id", "left")
+            .where((opening <= self._threshold) & (opening + F.col("paid") > self._threshold))
+            .select("customer_id", opening.alias("opening"))
+        )

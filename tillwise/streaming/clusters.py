@@ -23,8 +23,12 @@ from tillwise.functions.arithmetic import ratio, ratio_half_even
 from tillwise.functions.dates import utc_day
 from tillwise.functions.literals import sql_literal
 from tillwise.functions.vectors import squared_distance
-from tillwise.incremental.behavior import REFRESH_DDL, REFRESH_VERSION, refreshed_counters
-from tillwise.incremental.purchases import without_replays
+from tillwise.incremental.behavior import (
+    REFRESH_DDL,
+    REFRESH_VERSION,
+    never_refreshed,
+    refreshed_counters,
+)
 from tillwise.operators.totals import stack_frames
 from tillwise.rfm.features import (
     TOTALS_DDL,
@@ -37,6 +41,7 @@ from tillwise.schemas import CLUSTER_COUNTERS, CLUSTER_FEATURES
 from tillwise.session import run_together
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.scratch import materialize
+from tillwise.streaming.ledger import PurchaseLedger
 from tillwise.streaming.runner import run_batches
 
 _COUNTERS = ("customer_id", *CLUSTER_COUNTERS, *REFRESH_VERSION)
@@ -56,21 +61,20 @@ _SUMS_DDL = "kmeans_cluster int, as_of date, " + ", ".join(f"{s} decimal(30,2)"
 
 
 class LiveClusters:
-    """Starts from ``k`` clusters fitted on ``txns`` and ``behavior``; their scaling stays frozen."""
+    """Starts from ``k`` clusters of ``txns`` and ``behavior``, and keeps their scaling."""
 
     def __init__(
         self, txns: DataFrame, behavior: DataFrame, location: str, as_of: date, k: int
     ) -> None:
         spark, saved = txns.sparkSession, f"{location}/starting_model"
-        self._txns = txns
-        self._checkpoint = f"{location}/checkpoints/live_clusters"
+        self._location = location
+        self._ledger = PurchaseLedger(txns, location)
         if not ClusterModel.is_saved(spark, saved):
             space = FeatureSpace.of_buyers(txns, behavior, as_of)
             ClusterModel(space.scaler, cluster_buyers(space, k).means).save(spark, saved)
         self._start, self._started_on = ClusterModel.load(spark, saved), as_of
 
-        counters = behavior.selectExpr("*", "timestamp(NULL) refreshed_at", "bigint(NULL) refresh_id")
-        totals = purchase_totals(identified(txns))
+        totals, counters = purchase_totals(identified(txns)), never_refreshed(behavior)
         self.members = KeyedTable(spark, f"{location}/members", _MEMBERS_DDL, ["customer_id"])
         self.members.seed(lambda: _place(totals, counters, self._start, as_of))
         self._sums = KeyedTable(spark, f"{location}/cluster_sums", _SUMS_DDL, ["kmeans_cluster"])
@@ -80,16 +84,12 @@ class LiveClusters:
         self, txn_feed: DataFrame, behavior_feed: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of new purchases and a stream of refreshed counters together."""
-        purchases = identified(txn_feed).select(
-            "txn_id", "customer_id", "txn_date", "amount", "booked_at"
-        )
-        events = purchases.dropDuplicates(["txn_id"]).unionByName(
-            behavior_feed.select(*_COUNTERS), allowMissingColumns=True
-        )
-        return run_batches(events, self._absorb, self._checkpoint, every)
+        refreshes = behavior_feed.select(*_COUNTERS)
+        events = self._ledger.trim(txn_feed).unionByName(refreshes, allowMissingColumns=True)
+        return run_batches(identified(events), self._absorb, self._location, every)
 
     def read(self) -> DataFrame:
-        """One row per cluster with members: its label and size, now and at the start, and its means.
+        """One row per non-empty cluster: its label and size, now and at the start, and its means.
 
         ``as_of`` is the day after the newest event, and ``drift`` the scaled distance that the
         centre has moved.
@@ -117,21 +117,23 @@ class LiveClusters:
 
     def _absorb(self, events: DataFrame, batch: int) -> None:
         sums = self._sums.read(before=batch)
-        (as_of, model), old = run_together(
+        (as_of, model), old, purchases = run_together(
             events.sparkSession,
             lambda: self._model_at_latest(events, sums),
             lambda: materialize(self.members.lookup(events, before=batch)),
+            lambda: self._ledger.admit(events.where("txn_id IS NOT NULL"), batch),
         )
-        added = purchase_totals(without_replays(events.where("txn_id IS NOT NULL"), self._txns))
+        totals = combine_totals(old, purchase_totals(purchases))
         refreshes = events.where("refresh_id IS NOT NULL").select(*_COUNTERS)
         counters = refreshed_counters(old.select(*_COUNTERS), refreshes)
-        self.members.upsert(_place(combine_totals(old, added), counters, model, as_of), batch)
+        self.members.upsert(_place(totals, counters, model, as_of), batch)
         new = self.members.changes(after=batch - 1)
         self._sums.replace(_add_up(as_of, sums, _shares(new), _shares(old, sign=-1)), batch)
 
     def _model_at_latest(self, events: DataFrame, sums: DataFrame) -> tuple[date, ClusterModel]:
         """Move the clock past the newest event, and give the centres as they stand on that day."""
-        days = events.selectExpr("coalesce(booked_at, refreshed_at) AS at").select(utc_day("at") + 1)
+        times = events.selectExpr("coalesce(booked_at, refreshed_at) AS time")
+        days = times.select(utc_day("time") + 1)
         as_of = sums.select("as_of").union(days).agg(F.max("as_of")).first()[0] or self._started_on
         centres = self._start.centres.copy()
         means = (ratio(name, "customers") for name in CLUSTER_FEATURES)

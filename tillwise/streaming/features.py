@@ -16,13 +16,13 @@ class LiveFeatures:
     """The batch aggregate run as streaming state; each batch publishes the buyers it changed."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._checkpoint = f"{location}/checkpoints/live_features"
+        self._location = location
         self.table = KeyedTable(spark, f"{location}/live_features", TOTALS_DDL, ["customer_id"])
 
     def start(self, txns: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream in which every purchase comes once."""
         totals = purchase_totals(identified(txns))
-        return run_batches(totals, self.table.upsert, self._checkpoint, every)
+        return run_batches(totals, self.table.upsert, self._location, every)
 
     def read(self, as_of: date | None = None) -> DataFrame:
         """The features of every buyer seen so far."""

@@ -23,15 +23,15 @@ def ingest_export(
     Each batch goes through the same load as a whole export. That checks keys against everything
     stored so far, quarantines bad lines, and adds nothing twice when a batch comes again.
     """
-    spark, checkpoint = warehouse.spark, f"{warehouse.location}/checkpoints/{table.name}"
+    spark, location = warehouse.spark, f"{warehouse.location}/{table.name}_stream"
     warehouse.create(table)
     if path := export_files(spark, folder, table):
         return run_batches(
             stream_text(spark, path, files_per_batch),
             lambda text, _: warehouse.load(table, number_lines(text)),
-            checkpoint,
+            location,
             every,
             land=land_text,
         )
     lines = stream_table(spark, folder, table.export_name, files_per_batch)
-    return run_batches(lines, lambda batch, _: warehouse.load(table, batch), checkpoint, every)
+    return run_batches(lines, lambda batch, _: warehouse.load(table, batch), location, every)

@@ -26,7 +26,7 @@ class LivePersonas:
         self, txns: DataFrame, behavior: DataFrame, personas: DataFrame, location: str, as_of: date
     ) -> None:
         spark, key = txns.sparkSession, ["customer_id"]
-        self._checkpoint = f"{location}/checkpoints/live_personas"
+        self._location = location
         self._buyers = KeyedTable(spark, f"{location}/frozen_features", _FEATURES_DDL, key)
         self._buyers.seed(lambda: clustering_features(txns, behavior, as_of))
         scaler = FeatureSpace.fit(self._buyers.read(), CLUSTER_FEATURES).scaler
@@ -37,7 +37,7 @@ class LivePersonas:
         """Follow a stream of refreshes. Streaming state remembers each customer's newest one."""
         refreshes = feed.select("customer_id", "refresh_id", "refreshed_at", *CLUSTER_COUNTERS)
         newest = newest_per_key(refreshes, ["customer_id"], REFRESH_VERSION)
-        return run_batches(newest, self._reassign, self._checkpoint, every)
+        return run_batches(newest, self._reassign, self._location, every)
 
     def read(self) -> DataFrame:
         """One row per buyer who has had a refresh."""

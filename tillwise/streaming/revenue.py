@@ -14,8 +14,8 @@ from tillwise.rfm.scoring import rfm_segments
 from tillwise.rfm.snapshots import NEW_BUYER
 from tillwise.schemas import MONEY
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.scratch import materialize
-from tillwise.streaming.runner import run_new_purchases
+from tillwise.streaming.ledger import PurchaseLedger
+from tillwise.streaming.runner import run_batches
 
 ANONYMOUS = "Anonymous"
 _CELL = ["booked_date", "rfm_segment"]
@@ -29,8 +29,8 @@ class LiveDailyRevenue:
 
     def __init__(self, txns: DataFrame, location: str, frozen_on: date) -> None:
         spark = txns.sparkSession
-        self._txns = txns
-        self._checkpoint = f"{location}/checkpoints/daily_revenue"
+        self._location = location
+        self._ledger = PurchaseLedger(txns, location)
         ddl = "customer_id bigint, rfm_segment string"
         self._segments = KeyedTable(spark, f"{location}/frozen_segments", ddl, ["customer_id"])
         self._segments.seed(lambda: rfm_segments(txns, frozen_on))
@@ -39,28 +39,28 @@ class LiveDailyRevenue:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of new purchases, which may repeat themselves or replay old ones."""
-        day = utc_day("booked_at").alias("booked_date")
-        purchases = feed.select("txn_id", "customer_id", "amount", day)
-        return run_new_purchases(purchases, self._txns, self._add, self._checkpoint, every)
+        return run_batches(self._ledger.trim(feed), self._add, self._location, every)
 
     def read(self) -> DataFrame:
         """One row per day and segment with a purchase."""
         return self.table.read()
 
-    def _add(self, purchases: DataFrame, batch: int) -> None:
-        per_buyer = materialize(
-            purchases.groupBy("customer_id", "booked_date").agg(
-                F.count("*").alias("transactions"), money_total("amount").alias("revenue")
-            )
+    def _add(self, delivered: DataFrame, batch: int) -> None:
+        purchases = self._ledger.admit(delivered, batch)
+        per_buyer = purchases.groupBy("customer_id", utc_day("booked_at").alias("booked_date")).agg(
+            F.count("*").alias("transactions"), money_total("amount").alias("revenue")
         )
         unscored = F.when(F.col("customer_id").isNull(), ANONYMOUS).otherwise(NEW_BUYER)
         totals = (
-            per_buyer.join(self._segments.lookup(per_buyer), "customer_id", "left")
+            per_buyer.join(self._segments.lookup(purchases), "customer_id", "left")
             .withColumn("rfm_segment", F.coalesce("rfm_segment", unscored))
             .drop("customer_id")
             .unionByName(self.table.read(before=batch))
             .groupBy(*_CELL)
-            .agg(F.sum("transactions").alias("transactions"), money_total("revenue").alias("revenue"))
+            .agg(
+                F.sum("transactions").alias("transactions"),
+                money_total("revenue").alias("revenue"),
+            )
         )
         # Seven rows a day are cheaper to write whole than to patch.
         self.table.replace(totals, batch)

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: how batches are handed over, and how they count once."""
+"""How the streaming jobs are handed their batches."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.incremental.purchases import without_replays
 from tillwise.sources.scratch import materialize, short_lived_scratch
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -16,7 +15,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 def run_batches(
     stream: DataFrame,
     handle: BatchHandler,
-    checkpoint: str,
+    location: str,
     every: str | None = None,
     land: Callable[[DataFrame, SparkSession], DataFrame] = materialize,
 ) -> StreamingQuery:
@@ -36,19 +35,8 @@ def run_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{location}/checkpoint")
         .trigger(**trigger)
         .foreachBatch(on_batch)
         .start()
     )
-
-
-def run_new_purchases(
-    feed: DataFrame, txns: DataFrame, handle: BatchHandler, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Hand over each purchase of a feed once, however late it repeats, unless ``txns`` has it."""
-
-    def on_batch(delivered: DataFrame, batch: int) -> None:
-        handle(without_replays(delivered, txns), batch)
-
-    return run_batches(feed.dropDuplicates(["txn_id"]), on_batch, checkpoint, every)

@@ -23,7 +23,8 @@ from tillwise.schemas import MONEY
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import local_frame
-from tillwise.streaming.runner import run_new_purchases
+from tillwise.streaming.ledger import PurchaseLedger
+from tillwise.streaming.runner import run_batches
 
 LIMITS_DDL = f"measure string, limits array<{MONEY}>"
 
@@ -37,8 +38,8 @@ class LiveSegments:
 
     def __init__(self, txns: DataFrame, location: str, frozen_on: date, as_of: date) -> None:
         spark = txns.sparkSession
-        self._txns, self._as_of = txns, as_of
-        self._checkpoint = f"{location}/checkpoints/live_segments"
+        self._location, self._as_of = location, as_of
+        self._ledger = PurchaseLedger(txns, location)
         history = cache(lambda: materialize(rfm_features(txns, frozen_on)))
 
         limits = KeyedTable(spark, f"{location}/score_limits", LIMITS_DDL, ["measure"])
@@ -51,17 +52,17 @@ class LiveSegments:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of new purchases, which may repeat themselves or replay old ones."""
-        purchases = identified(feed).select("txn_id", "customer_id", "txn_date", "amount")
-        return run_new_purchases(purchases, self._txns, self._rescore, self._checkpoint, every)
+        return run_batches(self._ledger.trim(feed), self._rescore, self._location, every)
 
     def read(self, everyone: bool = False) -> DataFrame:
         """The scores of the buyers with a new purchase, or of all buyers."""
         rows = self.table.read()
         return (rows if everyone else rows.where("from_feed")).select(*SCORED_COLUMNS)
 
-    def _rescore(self, purchases: DataFrame, batch: int) -> None:
-        added = materialize(purchase_totals(purchases))
-        totals = combine_totals(self.table.lookup(added, before=batch), added)
+    def _rescore(self, delivered: DataFrame, batch: int) -> None:
+        purchases = identified(self._ledger.admit(delivered, batch))
+        stored = self.table.lookup(purchases, before=batch)
+        totals = combine_totals(stored, purchase_totals(purchases))
         self.table.upsert(self._score(totals, from_feed=True), batch)
 
     def _score(self, totals: DataFrame, from_feed: bool) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of
-from tillwise.operators.joins import join_hot_keys, narrowed_to, rows_with_keys
+from tillwise.operators.joins import join_hot_keys, narrowed_to
 from tillwise.operators.ordering import rank_rows, running_totals
 from tillwise.operators.selection import values_at_ranks
 from tillwise.session import run_together
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import local_frame
 
 
@@ -76,14 +77,15 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(joined, skewed.join(lookup, "value", how))
 
 
-def test_only_small_batches_are_broadcast(spark, skewed, request):
-    batch = spark.range(20).selectExpr("id % 10 AS id")
-    assert narrowed_to(skewed, batch, "id").count() == 10
-    assert "Broadcast" in plan_of(rows_with_keys(skewed, batch, ["id"]))
+def test_a_batch_narrows_the_scan_and_is_broadcast_only_if_small(spark, skewed, request):
+    table, batch = materialize(skewed), spark.range(20).selectExpr("id % 10 * 2 AS id")
+    narrowed = narrowed_to(table, batch, "id")
+    assert "Broadcast" in plan_of(narrowed) and "LessThanOrEqual(id,18)" in plan_of(narrowed)
+    assert narrowed.count() == 10
 
     request.getfixturevalue("as_if_large")
-    assert narrowed_to(skewed, batch, "id") is skewed
-    matched = rows_with_keys(skewed, batch, ["id"])
+    assert narrowed_to(table, batch, "id").count() == 19
+    matched = narrowed_to(table, batch, "id", exactly=True)
     assert "Broadcast" not in plan_of(matched)
     assert matched.count() == 10
 

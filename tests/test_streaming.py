@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from pathlib import Path
 
@@ -102,7 +103,7 @@ def test_late_purchases_move_and_remove_an_alert(spark, tmp_path):
     assert alerts_after(10, -61) == []
 
 
-def test_csv_files_are_loaded_as_they_land(spark, odd_data, tmp_path):
+def test_csv_files_are_loaded_as_they_land_whatever_their_date(spark, odd_data, tmp_path):
     def run():
         return streaming.stream_csv_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
@@ -116,6 +117,7 @@ def test_csv_files_are_loaded_as_they_land(spark, odd_data, tmp_path):
     run()
     forget_last_commit(tmp_path)
     land("txns_1.csv")
+    os.utime(tmp_path / "in" / "txns" / "txns_1.csv", (0, 86_400))
     assert_same_rows(run(), expected(odd_data, "stream_csv_ingest"))
     refused = f"SELECT * EXCLUDE line_id FROM ({SQL['load_rejects']}) WHERE source_table ^@ 'txns'"
     rejects = Warehouse(spark, f"{tmp_path}/out").rejects(TXNS).drop("line_id")

@@ -139,8 +139,8 @@ def seed_centres(
         return {}
     starts, seed, iterations = settings.starts, settings.seed, settings.max_iterations
 
-    def settle(key: tuple[pa.Scalar, ...], coreset: pa.Table) -> pa.Table:
-        group, k = (part.as_py() for part in key)
+    def settle(coreset: pa.Table) -> pa.Table:
+        group, k = problems[coreset["task"][0].as_py()]
         coreset = coreset.sort_by("draw")
         seeds = [(seed, group, k, start) for start in range(starts)]
         optima = kernels.local_optima(
@@ -148,11 +148,12 @@ def seed_centres(
         )
         return pa.table({"group": [group], "k": [k], "optima": [[c.tolist() for c in optima]]})
 
+    tasks = local_frame(spark, enumerate(group for group, _ in problems), "task int, group int")
     found = (
         points.coreset()
-        .join(F.broadcast(local_frame(spark, problems, "group int, k int")), "group")
-        .repartition(min(len(problems), spark.sparkContext.defaultParallelism), "group", "k")
-        .groupBy("group", "k")
+        .join(F.broadcast(tasks), "group")
+        .repartitionById(min(len(problems), spark.sparkContext.defaultParallelism), "task")
+        .groupBy("task")
         .applyInArrow(settle, "group bigint, k bigint, optima array<array<array<double>>>")
     )
     return {(group, k): list(map(np.array, optima)) for group, k, optima in sorted(found.collect())}

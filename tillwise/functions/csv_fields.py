@@ -21,8 +21,8 @@ _FORMS = {
 
 
 def is_record(line: str, width: int) -> str:
-    """Whether a line is exactly one record of ``width`` fields."""
-    return rf"({line} RLIKE r'\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z')"
+    """Whether a line is valid UTF-8 and exactly one record of ``width`` fields."""
+    return rf"(is_valid_utf8({line}) AND {line} RLIKE r'\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z')"
 
 
 def raw_fields(record: str) -> str:

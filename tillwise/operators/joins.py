@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.session import shuffle_partitions
+
 # For lookups of a few short columns, which at this many rows take some hundred megabytes.
 MAX_BROADCAST_ROWS = 2_000_000
+# Salts are hashed to partitions, so it takes several for each to load them evenly.
+SALTS_PER_PARTITION = 8
 
 
-def rows_with_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose key occurs, however often, in the stored ``batch``."""
-    keys = batch.select(*key)
-    wanted = F.broadcast(keys) if _is_small(keys) else keys.distinct()
-    return table.join(wanted, list(key), "left_semi")
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow, stored table for broadcast if it is small; else leave it to be shuffled."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
-def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Prepare a large table for a join with a stored ``batch``, keeping every row that matches.
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str, exactly: bool = False) -> DataFrame:
+    """Cut a large table down, while it is scanned, to the rows that a stored ``batch`` could match.
 
-    If the batch is small its keys filter the table during the scan, and the join that follows
-    shuffles next to nothing. For a large batch the table is returned as it is.
+    The batch's range of keys is pushed to the scan, which skips the files outside it, and a small
+    batch's keys are broadcast. With a large batch some rows without a match remain for a later join
+    to drop, unless the table is wanted ``exactly``, at the price of a shuffle.
     """
-    keys = batch.select(key)
-    return table.join(F.broadcast(keys), key, "left_semi") if _is_small(keys) else table
+    keys = batch.select(key).dropna()
+    size, least, greatest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+    in_range = table.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    if size <= MAX_BROADCAST_ROWS:
+        return in_range.join(F.broadcast(keys), key, "left_semi")
+    return in_range.join(keys.distinct(), key, "left_semi") if exactly else in_range
 
 
 def join_hot_keys(
@@ -37,13 +42,9 @@ def join_hot_keys(
     ``spread_by``, and each lookup row is copied only to the salts that its key really has. ``how``
     is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if _is_small(lookup):
+    if lookup.count() <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), key, how)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
-
-def _is_small(lookup: DataFrame) -> bool:
-    return lookup.count() <= MAX_BROADCAST_ROWS

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import broadcast_if_small
+from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import materialize
 
 MAX_WINDOW_ROWS = 2_000_000
@@ -46,7 +48,7 @@ def rank_rows(
             F.sum("size").over(whole).alias("group_size"),
         )
     )
-    return numbered.join(materialize(slices), "_slice").select(
+    return numbered.join(broadcast_if_small(materialize(slices)), "_slice").select(
         *rows.columns, F.expr("_row + _shift AS rank"), "group_size"
     )
 
@@ -81,11 +83,16 @@ def running_totals(
             *(F.sum(c).over(whole).alias(f"total_{c}") for c in columns),
         )
     )
-    inside = _up_to_row(Window.partitionBy("_slice"), order)
-    return sliced.join(materialize(slices), "_slice").select(
-        *rows.columns,
-        *((F.sum(c).over(inside) + F.col(f"_before_{c}")).alias(f"running_{c}") for c in columns),
-        *(f"total_{c}" for c in columns),
+    inside = _up_to_row(Window.partitionBy("_range", *by), order)
+    return (
+        sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+        .withColumns({f"_inside_{c}": F.sum(c).over(inside) for c in columns})
+        .join(broadcast_if_small(materialize(slices)), "_slice")
+        .selectExpr(
+            *rows.columns,
+            *(f"_before_{c} + _inside_{c} AS running_{c}" for c in columns),
+            *(f"total_{c}" for c in columns),
+        )
     )
 
 

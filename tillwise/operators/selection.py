@@ -45,11 +45,12 @@ def values_at_ranks(
             targets.append((*key, bins["bin"].iloc[index], slot, rank - ends[index] + size))
             largest = max(largest, size)
 
-    ddl = f"{binned.select(*series, 'bin').schema.toDDL()}, slot int, depth bigint"
+    place = [*series, "bin"]
+    ddl = f"{binned.select(*place).schema.toDDL()}, slot int, rank bigint"
     wanted = F.broadcast(local_frame(rows.sparkSession, targets, ddl))
     order = [F.asc_nulls_last("value"), F.asc_nulls_last(tie)]
     return (
-        rank_rows(binned.join(wanted, [*series, "bin"]), order, [*series, "slot"], largest)
-        .where("rank = depth")
+        rank_rows(binned.join(wanted, place, "left_semi"), order, place, largest)
+        .join(wanted, [*place, "rank"])
         .select(*series, "slot", "value", tie)
     )

@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType, StructType
 from tillwise.schemas import Table
 from tillwise.sources.filesystem import exists
 from tillwise.sources.scratch import materialize
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import file_stream, read_table
 
 _FILE_STEMS = {"txns": "{txns,transactions}"}
 _TEXT_WITH_ORIGIN = (
@@ -50,10 +50,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the lines of files as they land in a folder, for ``land_text`` to take in batches."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).selectExpr(*_TEXT_WITH_ORIGIN)
+    return file_stream(spark, files_per_batch).text(folder).selectExpr(*_TEXT_WITH_ORIGIN)
 
 
 def land_text(text: DataFrame, spark: SparkSession | None = None) -> DataFrame:

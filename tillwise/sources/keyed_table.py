@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.operators.joins import rows_with_keys
+from tillwise.operators.joins import narrowed_to
 from tillwise.sources.filesystem import exists, list_names
 from tillwise.sources.tables import local_frame
 
@@ -85,10 +85,10 @@ class KeyedTable:
             rows = unchanged.unionByName(self._newest(changed) if len(upserts) > 1 else changed)
         return rows.select(*self._columns)
 
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The newest rows of the stored ``keys``; for few keys, without shuffling the table."""
+    def lookup(self, batch: DataFrame, before: int | None = None) -> DataFrame:
+        """The newest rows whose leading key column has a value found in the stored ``batch``."""
         parts = self._current(before)
-        rows = rows_with_keys(self._scan(parts), keys, self.key)
+        rows = narrowed_to(self._scan(parts), batch, self.key[0], exactly=True)
         if any(part.kind == UPSERTS for part in parts):
             rows = self._newest(rows)
         return rows.select(*self._columns)

@@ -45,5 +45,7 @@ def test_runs_on_empty_tables(spark, empty_data, name):
         assert_same_rows(result, expected(empty_data, name))
     elif name == "load_and_report":
         assert [row[1:] for row in result.collect()] == [(0, 0)] * 10
+    elif name == "publish_dashboard_data":
+        assert result.select("panel", "y").collect() == [(1, 0)] * 5
     else:
         assert result.collect() == []

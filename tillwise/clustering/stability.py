@@ -6,19 +6,20 @@ these refits share their passes over the data with the sweep on everyone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillwise.clustering import kernels
 from tillwise.clustering.kmeans import DEFAULT_SETTINGS, Clustering, KMeansSettings
 from tillwise.clustering.points import EVERYONE, cached_points
 from tillwise.clustering.scaling import FeatureSpace
 from tillwise.clustering.sweep import CANDIDATE_KS, Sweep, sweep_groups
 from tillwise.functions.literals import sql_literal
-from tillwise.functions.vectors import index_of_least, squared_distances
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import local_frame
 
@@ -76,10 +77,7 @@ class Stability:
         assigned = best.assign(self.space.scaled, columns)
         agreement = jaccard = "NULL"
         if rivals := [refit.fits[best.k].centres for refit in self.refits if best.k in refit.fits]:
-            each = squared_distances(columns, "rival")
-            gaps = f"transform({sql_literal(rivals)}, rival -> {each})"
-            votes = f"transform({gaps}, gaps -> {index_of_least('gaps')}) AS votes"
-            assigned = materialize(assigned.selectExpr("customer_id", "kmeans_cluster", votes))
+            assigned = materialize(_with_votes(assigned, columns, rivals))
             overlaps = _overlaps(assigned, len(rivals), best.k)
             matches, jaccards = zip(*map(match_clusters, overlaps), strict=True)
             own_matches = f"{sql_literal(np.transpose(matches).tolist())}[kmeans_cluster]"
@@ -114,6 +112,21 @@ def match_clusters(overlap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return matches, jaccard[np.arange(len(overlap)), matches]
 
 
+def _with_votes(assigned: DataFrame, columns: list[str], rivals: list[np.ndarray]) -> DataFrame:
+    """Replace each buyer's features by ``votes``: their nearest centre in each of the rivals."""
+    kept = ["customer_id", "kmeans_cluster"]
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = kernels.matrix(batch, columns)
+            votes = np.column_stack([kernels.nearest(vectors, centres) for centres in rivals])
+            lists = pa.ListArray.from_arrays(range(0, votes.size + 1, len(rivals)), votes.ravel())
+            yield batch.select(kept).append_column("votes", lists)
+
+    ddl = "customer_id bigint, kmeans_cluster int, votes array<bigint>"
+    return assigned.select(*kept, *columns).mapInArrow(vote, ddl)
+
+
 def _overlaps(assigned: DataFrame, refits: int, k: int) -> np.ndarray:
     votes = assigned.selectExpr("kmeans_cluster", "posexplode(votes) AS (refit, vote)")
     overlaps = np.zeros((refits, k, k))

@@ -131,13 +131,13 @@ class Warehouse:
     def _store(self, table: Table, parsed: DataFrame) -> None:
         """Only the offending keys are worked out by shuffling; the lines stay where they are."""
         rows, quarantine = self._rows(table), self._quarantine(table)
-        judged = self._refuse_unknown_customers(parsed) if table.needs_known_customer else parsed
+        checked = self._refuse_unknown_customers(parsed) if table.needs_known_customer else parsed
         stored = narrowed_to(rows.read(), parsed, table.key)
-        judged = _refuse_repeated_keys(judged, stored, table.key)
-        accepted = judged.where("reason IS NULL").select(*table.columns, *ORIGIN)
+        checked = _refuse_repeated_keys(checked, stored, table.key)
+        accepted = checked.where("reason IS NULL").select(*table.columns, *ORIGIN)
         refused = (
-            judged.where("reason IS NOT NULL")
-            .join(quarantine.read(), [*ORIGIN, "line_text"], "left_anti")
+            checked.where("reason IS NOT NULL")
+            .join(quarantine.read(), [*ORIGIN, "line_text", "reason"], "left_anti")
             .select(F.lit(table.export_name).alias("source_table"), *LINE_COLUMNS, "reason")
         )
         run_together(self.spark, lambda: rows.append(accepted), lambda: quarantine.append(refused))

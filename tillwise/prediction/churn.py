@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import ratio
 from tillwise.functions.literals import sql_literal
 from tillwise.operators.ordering import running_totals
-from tillwise.prediction.logistic import CHANNEL_FLAGS, fit_margins, signed_log
+from tillwise.prediction.logistic import CHANNEL_FLAGS, LogisticModel, signed_log
 from tillwise.rfm.features import channel_code, identified, with_account
 from tillwise.sources.scratch import materialize
 
@@ -53,8 +53,8 @@ def predict_churn(
         for when in ("past", "now")
     )
     if examples.select("state.churned").distinct().count() == 2:
-        _, margin = fit_margins(examples, _FEATURES, "state.churned")
-        probability = f"1 / (1 + exp(-{margin}))"
+        current = LogisticModel.fit(examples, _FEATURES, "state.churned").with_log_odds(current)
+        probability = "1 / (1 + exp(-log_odds[1]))"
     else:
         # With nothing to learn from, the longer the silence the likelier the loss.
         probability = f"state.recency / (state.recency + {horizon_days})"

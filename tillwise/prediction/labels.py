@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.vectors import index_of_least
-from tillwise.prediction.logistic import CHANNEL_FLAGS, fit_margins, signed_log
+from tillwise.prediction.logistic import CHANNEL_FLAGS, LogisticModel, signed_log
 from tillwise.reports.preferences import buyer_labels
 from tillwise.rfm.features import customer_features
 from tillwise.schemas import COUNTERS, MEASURES
@@ -17,7 +16,11 @@ from tillwise.sources.scratch import materialize
 HOLD_OUT_ONE_IN = 5
 # Labels are free text. The model tells apart this many of the most frequent ones.
 MAX_CLASSES = 100
-_FEATURES = [*map(signed_log, (*MEASURES, *COUNTERS)), "double(recency) / 365", *CHANNEL_FLAGS]
+_FEATURES = [
+    *map(signed_log, (*MEASURES, *COUNTERS)),
+    *(f"double({name}) / 100" for name in ("recency", *COUNTERS)),
+    *CHANNEL_FLAGS,
+]
 
 
 def predict_labels(
@@ -42,15 +45,14 @@ def predict_labels(
     names = [row.true_segment for row in frequent.take(MAX_CLASSES)]
     classes = F.lit(names).cast("array<string>")
 
-    losses = ["0D"]
+    likeliest = F.lit(0)
     if len(names) > 1:
         examples = training.withColumn("place", F.array_position(classes, F.col("true_segment")))
-        margins = fit_margins(examples.where("place > 0"), _FEATURES, "place - 1")
-        losses = [f"-{margin}" for margin in margins]
-    predicted = F.get(classes, F.expr(index_of_least("losses"))).alias("predicted_segment")
-    return buyers.withColumn("losses", F.expr(f"array({', '.join(losses)})")).select(
-        "customer_id", "true_segment", "held_out", predicted
-    )
+        model = LogisticModel.fit(examples.where("place > 0"), _FEATURES, "place - 1")
+        buyers = model.with_log_odds(buyers)
+        likeliest = F.expr("int(array_position(log_odds, array_max(log_odds))) - 1")
+    predicted = F.get(classes, likeliest).alias("predicted_segment")
+    return buyers.select("customer_id", "true_segment", "held_out", predicted)
 
 
 def label_accuracy(predictions: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -20,19 +22,31 @@ def signed_log(value: str) -> str:
     return f"(sign({value}) * log1p(abs(double({value}))))"
 
 
-def fit_margins(examples: DataFrame, features: Sequence[str], label: str) -> list[str]:
-    """Fit on labels numbered from 0, at least two, and give each class's log-odds as SQL.
-
-    The weights are rounded well above the noise of summing in another order, so a rerun predicts
-    exactly the same.
-    """
-    vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
-    training = examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
-    margins = [
-        dot_product([*features, "1"], [round(value, 6) for value in (*weights, intercept)])
-        for weights, intercept in zip(
-            model.coefficientMatrix.toArray(), model.interceptVector.toArray(), strict=True
-        )
-    ]
-    return margins if len(margins) > 1 else ["0D", *margins]
+@dataclass(frozen=True)
+class LogisticModel:
+    """One row of ``weights`` per class: a weight for each feature, and then the intercept."""
+
+    features: Sequence[str]
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
+        """Fit on SQL for a label that numbers at least two classes from 0.
+
+        The weights are rounded well above the noise of summing in another order, so that a rerun
+        predicts exactly the same.
+        """
+        vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
+        training = examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
+        fitted = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=30).fit(training)
+        weights = np.c_[fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()]
+        if len(weights) == 1:
+            weights = np.vstack([np.zeros_like(weights), weights])
+        return cls(features, weights.round(6))
+
+    def with_log_odds(self, rows: DataFrame) -> DataFrame:
+        """Add the array ``log_odds``, one per class. Of two classes, the first has 0."""
+        names = [f"_feature_{index}" for index in range(len(self.features))]
+        log_odds = ", ".join(dot_product([*names, "1"], weights) for weights in self.weights)
+        prepared = rows.selectExpr("*", *map("{} AS {}".format, self.features, names))
+        return prepared.selectExpr(*rows.columns, f"array({log_odds}) AS log_odds")

@@ -7,7 +7,7 @@ with twelve constants, and the table of buyers is neither sorted nor shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -45,7 +45,7 @@ class CutPoints:
     @classmethod
     def exact(cls, buyers: DataFrame, rule: ScoringRule = QUANTILE_RULE) -> CutPoints:
         """Find the cuts that give every one of the stored ``buyers`` the score of their rank."""
-        found = values_at_ranks(buyers, MEASURES, rule.bucket_ends, "customer_id").collect()
+        found = measures_at_ranks(buyers, rule.bucket_ends).collect()
         found.sort(key=lambda row: row.slot)
         cuts = {
             name: [Cut(row.value, row.customer_id) for row in found if row.measure == name]
@@ -91,7 +91,7 @@ def rfm_segments(
 
 def score_per_period(buyers: DataFrame, period: str) -> DataFrame:
     """Score stored buyers by the quantile rule within each of a few periods, all in one go."""
-    found = values_at_ranks(buyers, MEASURES, QUANTILE_RULE.bucket_ends, "customer_id", [period])
+    found = measures_at_ranks(buyers, QUANTILE_RULE.bucket_ends, period)
     types, fields, buckets = dict(buyers.dtypes), {}, {}
     for name in MEASURES:
         cuts = [(f"_{name}_{slot}", f"_{name}_{slot}_id") for slot in range(BUCKETS - 1)]
@@ -124,14 +124,25 @@ def measure_ranks(buyers: DataFrame) -> DataFrame:
     )
 
 
+def measures_at_ranks(
+    buyers: DataFrame, ranks_of: Callable[[int], Sequence[int]], *by: str
+) -> DataFrame:
+    """Give the ``value`` and ``customer_id`` at chosen ranks of each measure of stored buyers."""
+    found = values_at_ranks(_in_cents(buyers), MEASURES, ranks_of, "customer_id", by)
+    return found.withColumn("value", F.expr("value * if(measure = 'monetary', 0.01, 1.00)"))
+
+
 def _ranked_measures(buyers: DataFrame, *by: str) -> DataFrame:
     """One row per buyer and measure, so that a single sort ranks all three."""
-    # Integers sort several times faster than wide decimals.
-    in_cents = buyers.withColumn("monetary", F.expr("bigint(monetary * 100)"))
-    values = in_cents.unpivot(["customer_id", *by], list(MEASURES), "measure", "value")
+    values = _in_cents(buyers).unpivot(["customer_id", *by], list(MEASURES), "measure", "value")
     return rank_rows(values, ["value", "customer_id"], by=[*by, "measure"])
 
 
+def _in_cents(buyers: DataFrame) -> DataFrame:
+    """Integers sort several times faster than wide decimals."""
+    return buyers.withColumn("monetary", F.expr("bigint(monetary * 100)"))
+
+
 def _of_measure(column: str, measure: str) -> Column:
     return F.expr(f"max({column}) FILTER (WHERE measure = '{measure}')")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -69,14 +70,16 @@ class LiveClusters:
         spark, saved = txns.sparkSession, f"{location}/starting_model"
         self._location = location
         self._ledger = PurchaseLedger(txns, location)
+        totals, counters = purchase_totals(identified(txns)), never_refreshed(behavior)
+        history = cache(lambda: materialize(_features(totals, counters, as_of)))
         if not ClusterModel.is_saved(spark, saved):
-            space = FeatureSpace.of_buyers(txns, behavior, as_of)
+            buyers = history().where("frequency IS NOT NULL").fillna(0, list(CLUSTER_COUNTERS))
+            space = FeatureSpace.fit(buyers, CLUSTER_FEATURES)
             ClusterModel(space.scaler, cluster_buyers(space, k).means).save(spark, saved)
         self._start, self._started_on = ClusterModel.load(spark, saved), as_of
 
-        totals, counters = purchase_totals(identified(txns)), never_refreshed(behavior)
         self.members = KeyedTable(spark, f"{location}/members", _MEMBERS_DDL, ["customer_id"])
-        self.members.seed(lambda: _place(totals, counters, self._start, as_of))
+        self.members.seed(lambda: _place(history(), self._start))
         self._sums = KeyedTable(spark, f"{location}/cluster_sums", _SUMS_DDL, ["kmeans_cluster"])
         self._sums.seed(lambda: _add_up(as_of, _shares(self.members.read())))
 
@@ -126,7 +129,7 @@ class LiveClusters:
         totals = combine_totals(old, purchase_totals(purchases))
         refreshes = events.where("refresh_id IS NOT NULL").select(*_COUNTERS)
         counters = refreshed_counters(old.select(*_COUNTERS), refreshes)
-        self.members.upsert(_place(totals, counters, model, as_of), batch)
+        self.members.upsert(_place(_features(totals, counters, as_of), model), batch)
         new = self.members.changes(after=batch - 1)
         self._sums.replace(_add_up(as_of, sums, _shares(new), _shares(old, sign=-1)), batch)
 
@@ -143,9 +146,13 @@ class LiveClusters:
         return as_of, replace(self._start, centres=centres)
 
 
-def _place(totals: DataFrame, counters: DataFrame, model: ClusterModel, as_of: date) -> DataFrame:
-    """Put buyers in their nearest cluster. Other customers are kept for their counters, in none."""
-    customers = measures_as_of(totals.join(counters, "customer_id", "full"), as_of)
+def _features(totals: DataFrame, counters: DataFrame, as_of: date) -> DataFrame:
+    """Customers without a purchase are kept too, so that their counters are there once they buy."""
+    return measures_as_of(totals.join(counters, "customer_id", "full"), as_of)
+
+
+def _place(customers: DataFrame, model: ClusterModel) -> DataFrame:
+    """Put buyers in their nearest cluster, and other customers in none."""
     cluster = F.when(F.col("frequency").isNotNull(), F.col("kmeans_cluster"))
     return model.predict(customers).withColumn("kmeans_cluster", cluster)
 

@@ -154,6 +154,13 @@ def test_identical_buyers(spark, tmp_path):
     assert clustering.pca_explained_variance(spark, folder).collect() == []
 
 
+def test_segments_that_coincide_score_zero(spark, tmp_path):
+    rows = [(n, n, None, Decimal("0.1" if n < 58 else n), *[None] * 3) for n in range(60)]
+    folder = write_tables(tmp_path, {"txns": rows})
+    scores = {row[0]: row[2] for row in clustering.segment_silhouette(spark, folder).collect()}
+    assert scores["At Risk"] == scores["Potential"] == 0 and scores["Loyal"] < 0
+
+
 def test_principal_components_agree_with_a_singular_value_decomposition(spark, folder):
     points = scaled_points(folder)
     _, spreads, axes = np.linalg.svd(points, full_matrices=False)

@@ -13,8 +13,9 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Added per centre index to squared distances: a tie goes to the first centre despite rounding.
-TIE_BREAK = 1e-13
+# Squared distances that are expanded into dot products are uncertain by less than this share of the
+# squared lengths involved.
+ROUNDING = 2e-14
 # Few enough for a block's working arrays to stay in the processor's cache.
 BLOCK_ROWS = 2_048
 # Moving a single point must lower the cost by this share to be worth further iterations.
@@ -52,8 +53,8 @@ def blocks(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[Block]:
 
 
 def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The index of each vector's nearest centre."""
-    offsets = np.square(centres).sum(axis=1) + TIE_BREAK * np.arange(len(centres))
+    """The index of each vector's nearest centre; a tie goes to the first, despite rounding."""
+    offsets = np.square(centres).sum(axis=1) * (1 + ROUNDING * np.arange(len(centres)))
     return (vectors @ (-2 * centres.T) + offsets).argmin(axis=1)
 
 
@@ -133,10 +134,13 @@ def mean_distances(vectors: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """
     probe = np.column_stack([np.square(vectors).sum(axis=1), -2 * vectors, np.ones(len(vectors))])
     left, right = np.triu_indices(probe.shape[1])
+    # Erring low by the rounding makes coinciding points come out at exactly 0.
+    moments = np.column_stack([moments[:, 0] - ROUNDING, moments[:, 1:]])
     products = moments * np.where(left == right, 1, 2)
-    mean = np.maximum(probe @ moments[:, left == 0].T, 1e-18, dtype=np.float32)
+    mean = np.maximum(probe @ moments[:, left == 0].T, 0, dtype=np.float32)
     square = ((probe[:, left] * probe[:, right]) @ products.T).astype(np.float32)
-    spread = np.clip(square, np.square(mean), 1e6 * np.square(mean)) / np.square(mean) - 1
+    least = np.maximum(np.square(mean), np.finfo(np.float32).tiny)
+    spread = np.clip(square, least, 1e6 * least) / least - 1
     return np.sqrt(mean / np.sqrt(1 + spread * (0.5 + spread / 8)))
 
 
@@ -146,5 +150,5 @@ def silhouette_scores(totals: np.ndarray, labels: np.ndarray, sizes: np.ndarray)
     within = totals[own] / np.maximum(sizes[labels] - 1, 1)
     between = np.where(own | (sizes == 0), np.inf, totals / np.maximum(sizes, 1)).min(axis=1)
     scale = np.maximum(within, between)
-    defined = (sizes[labels] > 1) & np.isfinite(scale) & (scale > 1e-6)
+    defined = (sizes[labels] > 1) & np.isfinite(scale) & (scale > 0)
     return np.divide(between - within, scale, out=np.zeros(len(labels)), where=defined)

@@ -71,6 +71,11 @@ class Clustering:
         """The squared distance from each centre to the mean of its cluster."""
         return np.square(self.means - self.centres).sum(axis=1)
 
+    @property
+    def gain(self) -> float:
+        """How much cheaper the clusters are around their means than around the centres."""
+        return float(self.sizes @ self.moves)
+
     def assign(self, scaled: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``kmeans_cluster`` and the ``distance`` to that cluster's mean."""
         return assign_clusters(scaled, columns, self.centres, sql_literal(self.means))
@@ -196,14 +201,14 @@ def _final_form(fit: Clustering, last: Clustering | None, few_moved: bool) -> Cl
 
     The buyers who moved are those that ``last`` had left nearer to another mean than to their own.
     """
-    if fit.sizes.all() and fit.moves.sum() < kernels.TIE_BREAK:
+    if fit.sizes.all() and fit.gain <= kernels.ROUNDING * fit.cost:
         return fit
     return last if few_moved and last and last.sizes.all() else None
 
 
 def _contenders(fits: list[Clustering], settled: list[Clustering]) -> list[Clustering]:
     lead = min(fit.cost for fit in (*fits, *settled))
-    return [fit for fit in fits if fit.cost - CATCH_UP_ITERATIONS * (fit.sizes @ fit.moves) <= lead]
+    return [fit for fit in fits if fit.cost - CATCH_UP_ITERATIONS * fit.gain <= lead]
 
 
 def _next_centres(fit: Clustering) -> np.ndarray:

@@ -29,7 +29,7 @@ class Personas:
 
     @classmethod
     def of(cls, personas: DataFrame, scaler: Scaler) -> Personas:
-        """Scale a table of personas like the buyers. Those with a non-finite value are ignored."""
+        """Scale a table of personas like the buyers. One with a NaN or an infinity is skipped."""
         finite = " AND ".join(f"abs({name}) < double('Infinity')" for name in scaler.features)
         usable = personas.where(finite).select("persona_id", "persona", *scaler.features)
         rows = sorted(usable.take(MAX_PERSONAS + 1))

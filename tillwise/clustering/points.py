@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from tillwise.clustering import kernels
 from tillwise.clustering.scaling import FeatureSpace
+from tillwise.functions.arithmetic import uniform_hash
 from tillwise.functions.vectors import squared_distance
 from tillwise.sources.tables import local_frame
 
+# The number of the group that holds all buyers.
 EVERYONE = 0
 CORESET_SIZE = 6_000
+# Every pass pays for starting each task, and each task holds its partition in the cache.
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 2_000_000
 
@@ -115,7 +118,7 @@ def cached_points(
     features, columns = space.scaler.features, space.columns
     cores = space.buyers.sparkSession.sparkContext.defaultParallelism
     busy_cores = min(cores, math.ceil(space.size / MIN_PARTITION_ROWS))
-    draw = f"shiftrightunsigned(xxhash64({', '.join(features)}), 11) / {2**53}D AS draw"
+    draw = f"{uniform_hash(features)} AS draw"
     distinct = space.buyers.groupBy(
         F.expr(f"int({group}) AS group"), F.expr(f"int({label}) AS label"), *features
     ).count()

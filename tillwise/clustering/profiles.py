@@ -12,6 +12,7 @@ from tillwise.operators.totals import with_overall
 from tillwise.schemas import CLUSTER_FEATURES
 
 PROFILE_MEANS = (*CLUSTER_FEATURES, "rfm_total")
+# The counters that the dashboard compares across cluster labels.
 SIGNALS = ("app_sessions_30d", "cart_abandons_30d", "wishlist_items", "referrals_made")
 
 

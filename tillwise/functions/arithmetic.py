@@ -7,6 +7,7 @@ arguments are SQL expressions: a numerator with at most two decimals and a posit
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -51,6 +52,11 @@ def mean_half_up(column: str, places: int) -> Column:
     return ratio_half_up(f"sum({column})", f"count({column})", places)
 
 
+def uniform_hash(values: Sequence[str]) -> str:
+    """SQL for a number from 0 up to 1 that looks random but depends only on the given values."""
+    return f"(shiftrightunsigned(xxhash64({', '.join(values)}), 11) / {2**53}D)"
+
+
 def _roundable(numerator: str, denominator: str, places: int) -> str:
     """The ratio cut off one digit after ``places``, then a 1 if anything was cut off."""
     scaled = f"CAST({numerator} AS decimal(30,2)) * {10 ** (places + 1)}BD"

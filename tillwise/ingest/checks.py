@@ -68,7 +68,7 @@ def key_violations(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def bound_violations(lines: DataFrame, table: Table) -> DataFrame:
-    """Count, per text or amount column, the values that are too long or too large for it."""
+    """Count the texts and the amounts that would overflow their column, and find the longest."""
     summaries = (
         f"struct('{field.name}' AS column_name, count({field.name}) AS checked, "
         f"count_if({_out_of_bounds(field)}) AS violations, max(length({field.name})) AS max_length)"

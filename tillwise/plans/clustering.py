@@ -74,7 +74,7 @@ def kmeans_clusters(
 def k_sweep(
     spark: SparkSession, folder: str, workspace: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Give the cost and the silhouette of each k from 2 to 7, and store the centres of all."""
+    """Try two to seven clusters, store all their centres, and compare cost and silhouette."""
     analysis = _analysis(spark, folder, as_of)
     centres = analysis.sweep.centres(spark, analysis.space.scaler)
     export_parquet(centres.coalesce(1), workspace or scratch_folder(spark), "centres")

@@ -41,7 +41,7 @@ def segment_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Da
 
 
 def category_by_segment(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Give purchases, spend and order value per category for each segment of the tile rule."""
+    """Break the sales of each segment of the tile rule down by category."""
     txns = read_table(spark, folder, "txns")
     return spending.category_by_segment(txns, rfm_segments(txns, as_of, TILE_RULE))
 

@@ -29,7 +29,7 @@ def customer_features(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 
 
 def rfm_stats(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Give the mean and the exact median of each measure."""
+    """Describe the typical buyer by each measure's mean and true median."""
     return statistics.means_and_medians(materialize(rfm_features(spark, folder, as_of)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import money_total, ratio
+from tillwise.functions.arithmetic import money_total, ratio, uniform_hash
 
 
 def scatter_points(scored: DataFrame) -> DataFrame:
@@ -27,17 +27,17 @@ def scatter_sample(scored: DataFrame, per_segment: int = 200, seed: int = 42) ->
     """Draw up to ``per_segment`` buyers from each segment, with the ``weight`` each stands for.
 
     The buyers with the least hash of their id are drawn, so the sample does not depend on the order
-    of the rows. Spark keeps only the leading rows of every partition ahead of the shuffle.
+    of the rows. Only those with a hash low enough to stand a chance are shuffled and sorted: over
+    twice as many as needed, which leaves odds below 1e-40 of coming up short.
     """
-    lottery = Window.partitionBy("rfm_segment").orderBy(
-        F.xxhash64("customer_id", F.lit(seed)), "customer_id"
-    )
-    weights = scored.groupBy("rfm_segment").agg(
-        ratio("count(*)", f"least(count(*), {per_segment})").alias("weight")
-    )
+    sizes = scored.groupBy("rfm_segment").agg(F.count("*").alias("members"))
+    lottery = Window.partitionBy("rfm_segment").orderBy("ticket", "customer_id")
+    weight = ratio("members", f"least(members, {per_segment})").alias("weight")
     return (
-        scored.withColumn("draw", F.row_number().over(lottery))
+        scored.withColumn("ticket", F.expr(uniform_hash(["customer_id", str(seed)])))
+        .join(F.broadcast(sizes), "rfm_segment")
+        .where(f"ticket * members < {2 * per_segment + 400}")
+        .withColumn("draw", F.row_number().over(lottery))
         .where(F.col("draw") <= per_segment)
-        .join(F.broadcast(weights), "rfm_segment")
-        .select("customer_id", "rfm_segment", "recency", "monetary", "weight")
+        .select("customer_id", "rfm_segment", "recency", "monetary", weight)
     )

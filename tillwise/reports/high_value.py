@@ -44,7 +44,7 @@ def high_value_customers(txns: DataFrame, multiple: float = HIGH_VALUE_MULTIPLE)
 
 
 def high_value_profile(high_value: DataFrame, customers: DataFrame, top: int = 15) -> DataFrame:
-    """Find the combinations of age, gender, city and channel with most high-value customers."""
+    """Rank the demographic groups of ``PROFILE_COLUMNS`` by their number of big spenders."""
     return (
         with_known_account(high_value, customers, *PROFILE_COLUMNS)
         .groupBy(*PROFILE_COLUMNS)

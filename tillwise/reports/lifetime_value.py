@@ -111,7 +111,7 @@ def signup_cohort_ltv(txns: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def ltv_cube(scored: DataFrame, customers: DataFrame) -> DataFrame:
-    """Give buyers, revenue and LTV by city, channel and segment, with every subtotal.
+    """Precompute every slice of ``CUBE_DIMENSIONS`` that a dashboard filter could ask for.
 
     ``rolled_up`` adds 4, 2 and 1 for each of these that a row sums over, which tells a subtotal
     from a stored null. Only the finest cells, not the buyers, are expanded eightfold.

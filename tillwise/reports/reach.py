@@ -34,7 +34,7 @@ def monthly_summaries(txns: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def buyers_per_period(summaries: DataFrame) -> DataFrame:
-    """Estimate the buyers per city and channel for each month, each year and all time."""
+    """Roll the summaries up to months, years and ``All``; a buyer counts once in each."""
     month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
     periods = summaries.withColumn("period", F.explode(F.array(month, year, F.lit(ALL_TIME))))
     return _merge(periods, "period")

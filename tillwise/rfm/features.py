@@ -69,12 +69,12 @@ def measures_as_of(totals: DataFrame, as_of: date | None, fill: bool = True) ->
 
 
 def rfm_features(txns: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Reduce purchases to last purchase, recency, frequency and total spend per buyer."""
+    """Tell for each buyer when they last bought, how often they have and for how much in all."""
     return measures_as_of(purchase_totals(identified(txns)), as_of)
 
 
 def with_counters(buyers: DataFrame, behavior: DataFrame) -> DataFrame:
-    """Add the engagement counters to buyers; a null counter or a missing row counts as 0."""
+    """Add the engagement counters to buyers. Engagement that was not recorded is taken as none."""
     counters = behavior.select("customer_id", *COUNTERS)
     return buyers.join(counters, "customer_id", "left").fillna(0, list(COUNTERS))
 

@@ -1,4 +1,4 @@
-"""The periods that each buyer spent in each segment, as a slowly changing dimension."""
+"""Segment membership as a slowly changing dimension: who was what, from when to when."""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.schemas import MEASURES
 
 BUCKETS = 5
+# The segment names, from the highest total scores to the lowest.
 SEGMENTS = ("Champion", "Loyal", "Potential", "At Risk", "Lost")
 SCORE_OF = {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"}
 SCORE_COLUMNS = (*SCORE_OF.values(), "rfm_total", "rfm_segment")
@@ -72,6 +73,7 @@ class ScoringRule:
         )
 
 
+# The numbers are the least totals of Champion, Loyal, Potential and At Risk under each rule.
 QUANTILE_RULE = ScoringRule(quantile_ends, (13, 11, 8, 6), recent_is_best=True, keeps_nulls=False)
 TILE_RULE = ScoringRule(tile_ends, (13, 10, 7, 5), recent_is_best=False, keeps_nulls=True)
 CORRECTED_TILE_RULE = replace(TILE_RULE, recent_is_best=True)

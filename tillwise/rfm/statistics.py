@@ -19,7 +19,7 @@ PERCENTILES = (25, 50, 75, 90, 99)
 
 
 def means_and_medians(buyers: DataFrame) -> DataFrame:
-    """Give the mean and the exact median of each measure over the stored ``buyers``."""
+    """Describe the typical one of the stored ``buyers``: each measure's mean and true median."""
     middle = values_at_ranks(buyers, MEASURES, lambda n: [(n + 1) // 2, n // 2 + 1], "customer_id")
     medians = middle.groupBy("measure").agg(ratio("sum(value)", "2").alias("median_value"))
     means = buyers.agg(*(ratio(f"sum({name})", "count(*)").alias(name) for name in MEASURES))
@@ -47,7 +47,7 @@ def approximate_percentiles(scored: DataFrame, pcts: Sequence[int] = PERCENTILES
 
 
 def score_ranges(scored: DataFrame) -> DataFrame:
-    """Tell which range of days, purchases or spend stands behind each score."""
+    """Translate scores back into days, purchases and money: each one's lowest and highest value."""
     triples = ", ".join(
         f"'{name}', {score}, CAST({name} AS {MONEY})" for name, score in SCORE_OF.items()
     )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# The types of a single amount and of a sum of amounts.
 AMOUNT = "decimal(10,2)"
 MONEY = "decimal(20,2)"
 
+# The engagement counters, in the order of their table.
 COUNTERS = (
     "app_sessions_30d",
     "pages_viewed_30d",
@@ -17,6 +19,7 @@ COUNTERS = (
     "referrals_made",
 )
 MEASURES = ("recency", "frequency", "monetary")
+# Buyers are clustered on nine features: the measures and all counters but the support tickets.
 CLUSTER_COUNTERS = tuple(name for name in COUNTERS if name != "support_tickets")
 CLUSTER_FEATURES = MEASURES + CLUSTER_COUNTERS
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 log = logging.getLogger(__name__)
 
 LOGGED_ROWS = 25
+
 # The CSV headers that differ from their column's name.
 CSV_HEADERS = {
     "r_score": "R_score",

@@ -1,4 +1,4 @@
-"""Flag the purchase with which a customer first becomes high-value."""
+"""Raise an alert when a customer's running spend crosses the high-value threshold."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each buyer's last purchase, purchase count and spend, live."""
+"""The three measures of every buyer, maintained from a stream of purchases."""
 
 from __future__ import annotations
 

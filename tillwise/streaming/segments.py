@@ -1,4 +1,4 @@
-"""Segments in real time, against score limits frozen from the last full run."""
+"""Rescore buyers the moment they buy, without waiting for the next ranking of everyone."""
 
 from __future__ import annotations
 

@@ -90,6 +90,12 @@ def test_a_batch_narrows_the_scan_and_is_broadcast_only_if_small(spark, skewed,
     assert matched.count() == 10
 
 
+def test_keys_beyond_the_table_do_not_count_towards_the_limit(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.joins.MAX_BROADCAST_ROWS", 10)
+    batch = spark.range(0, 100, 20).union(spark.range(100, 500))
+    assert narrowed_to(spark.range(100), batch, "id").count() == 5
+
+
 def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
     assert run_together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):

@@ -11,6 +11,7 @@ from tillwise.plans.catalog import named_queries
 from tillwise.reports.charts import scatter_sample
 from tillwise.reports.high_value import high_value_customers
 from tillwise.reports.reach import buyers_between
+from tillwise.rfm.features import tally
 
 ORDERS = {
     "rfm_segments_ntile": ["rfm_total DESC"],
@@ -39,7 +40,7 @@ def test_reports_come_in_reading_order(spark, odd_data, name):
 )
 def test_high_value_means_strictly_above_the_unrounded_threshold(spark, spends, multiple, chosen):
     rows = [(n, n, None, Decimal(spend), *[None] * 3) for n, spend in enumerate(spends.split())]
-    found = high_value_customers(frame(spark, "txns", rows), multiple)
+    found = high_value_customers(tally(frame(spark, "txns", rows)), multiple)
     assert sorted(row.customer_id for row in found.collect()) == chosen
 
 

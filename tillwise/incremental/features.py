@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.incremental.purchases import PurchaseTable
-from tillwise.operators.joins import narrowed_to
 from tillwise.rfm.features import TOTALS_DDL, identified, measures_as_of, purchase_totals
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.scratch import materialize
@@ -28,16 +27,13 @@ class FeatureTable:
         reached, target = self.table.last_batch, purchases.table.last_batch
         if reached == target:
             return self
-        current = identified(purchases.read())
         if reached is None:
-            self.table.replace(purchase_totals(current), target)
+            self.table.replace(purchase_totals(identified(purchases.read())), target)
         else:
             touched = materialize(purchases.buyers_touched(after=reached))
-            totals = purchase_totals(narrowed_to(current, touched, "customer_id"))
-            # A buyer with no purchase left gets a row of nulls, which hides their old one.
-            self.table.upsert(touched.join(totals, "customer_id", "left"), target)
+            self.table.upsert(purchases.totals_of(touched), target)
         return self
 
     def read(self, as_of: date | None = None) -> DataFrame:
-        """The features of every current buyer."""
+        """The features of every buyer who still has a purchase."""
         return measures_as_of(self.table.read().where("frequency IS NOT NULL"), as_of)

@@ -14,6 +14,7 @@ from tillwise.operators.totals import stack_frames
 from tillwise.reports.charts import scatter_points
 from tillwise.reports.segments import segment_revenue
 from tillwise.reports.spending import category_spend_share
+from tillwise.rfm.features import tally
 from tillwise.session import run_together
 from tillwise.sources.exports import export_parquet
 
@@ -49,7 +50,7 @@ PANELS = (
     ),
     Panel(
         "category_spend_share",
-        lambda analysis: category_spend_share(analysis.txns, analysis.scored),
+        lambda analysis: category_spend_share(tally(analysis.txns, "category"), analysis.scored),
         ("rfm_segment", "category", "NULL", "pct_of_segment"),
     ),
     Panel(

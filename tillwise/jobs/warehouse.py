@@ -16,11 +16,13 @@ from tillwise.reports.high_value import high_value_customers, high_value_profile
 from tillwise.reports.lifetime_value import city_channel_ltv
 from tillwise.reports.segments import behavior_by_segment, score_sheet, segment_summary
 from tillwise.reports.spending import category_by_segment, payment_by_segment
+from tillwise.rfm.features import per_customer, tally
 from tillwise.rfm.rules import TILE_RULE, ScoringRule
-from tillwise.rfm.scoring import rfm_segments
+from tillwise.rfm.scoring import score_totals
 from tillwise.schemas import TABLES
 from tillwise.session import run_together
 from tillwise.sources.exports import export_parquet
+from tillwise.sources.scratch import materialize
 
 # The column that is summed to reconcile each stored table.
 CONTROL_COLUMNS = {
@@ -63,16 +65,18 @@ def store_reports(
     as_of: date | None = None,
     rule: ScoringRule = TILE_RULE,
 ) -> dict[str, DataFrame]:
-    """Write the seven report tables from a single scoring, and return them as stored."""
-    scored = rfm_segments(txns, as_of, rule)
+    """Write the seven reports from a single scan of the purchases, and return them as stored."""
+    tallied = materialize(tally(txns, "category", "payment"))
+    totals = materialize(per_customer(tallied))
+    scored = score_totals(totals, as_of, rule)
     builders = {
         "rfm_segments_ntile": lambda: score_sheet(scored),
         "segment_summary": lambda: segment_summary(scored),
-        "high_value_profile": lambda: high_value_profile(high_value_customers(txns), customers),
-        "category_by_segment": lambda: category_by_segment(txns, scored),
+        "high_value_profile": lambda: high_value_profile(high_value_customers(totals), customers),
+        "category_by_segment": lambda: category_by_segment(tallied, scored),
         "behavior_by_segment": lambda: behavior_by_segment(behavior, scored),
-        "payment_by_segment": lambda: payment_by_segment(txns, scored),
-        "city_channel_ltv": lambda: city_channel_ltv(txns, customers),
+        "payment_by_segment": lambda: payment_by_segment(tallied, scored),
+        "city_channel_ltv": lambda: city_channel_ltv(totals, customers),
     }
 
     def store(name: str) -> tuple[str, DataFrame]:

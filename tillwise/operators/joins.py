@@ -21,13 +21,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def narrowed_to(table: DataFrame, batch: DataFrame, key: str, exactly: bool = False) -> DataFrame:
     """Cut a large table down, while it is scanned, to the rows that a stored ``batch`` could match.
 
-    The batch's range of keys is pushed to the scan, which skips the files outside it, and a small
-    batch's keys are broadcast. With a large batch some rows without a match remain for a later join
-    to drop, unless the table is wanted ``exactly``, at the price of a shuffle.
+    The batch's range of keys is pushed to the scan, which skips the files outside it, and few keys
+    are broadcast. With many, some rows without a match remain for a later join to drop, unless the
+    table is wanted ``exactly``, at the price of a shuffle.
     """
     keys = batch.select(key).dropna()
-    size, least, greatest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
-    in_range = table.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    size, within_batch = _extent(keys, key)
+    if size > MAX_BROADCAST_ROWS:
+        # Where keys grow over time, nearly all of a batch lies beyond anything that is stored.
+        keys = keys.where(_extent(table.where(within_batch), key)[1])
+        size, within_batch = _extent(keys, key)
+    in_range = table.where(within_batch)
     if size <= MAX_BROADCAST_ROWS:
         return in_range.join(F.broadcast(keys), key, "left_semi")
     return in_range.join(keys.distinct(), key, "left_semi") if exactly else in_range
@@ -48,3 +52,9 @@ def join_hot_keys(
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _extent(rows: DataFrame, key: str) -> tuple[int, Column]:
+    """The number of rows, and the condition of lying within their range of keys."""
+    size, least, greatest = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+    return size, F.col(key).between(F.lit(least), F.lit(greatest))

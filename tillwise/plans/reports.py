@@ -19,11 +19,12 @@ from tillwise.reports import (
     segments,
     spending,
 )
+from tillwise.rfm.features import tally
 from tillwise.rfm.rules import TILE_RULE
-from tillwise.rfm.scoring import rfm_segments
+from tillwise.rfm.scoring import rfm_segments, scored_tally
 from tillwise.schemas import TABLES
 from tillwise.sources.exports import export_parquet
-from tillwise.sources.scratch import scratch_folder
+from tillwise.sources.scratch import materialize, scratch_folder
 from tillwise.sources.tables import read_table, read_tables
 
 MAIN_CATEGORIES = ("Grocery", "Apparel", "Electronics", "Home", "Beauty", "Sports", "Books", "Toys")
@@ -43,13 +44,13 @@ def segment_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Da
 def category_by_segment(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Break the sales of each segment of the tile rule down by category."""
     txns = read_table(spark, folder, "txns")
-    return spending.category_by_segment(txns, rfm_segments(txns, as_of, TILE_RULE))
+    return spending.category_by_segment(*scored_tally(txns, "category", as_of, TILE_RULE))
 
 
 def payment_by_segment(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Give the use of each payment method in each segment of the tile rule."""
     txns = read_table(spark, folder, "txns")
-    return spending.payment_by_segment(txns, rfm_segments(txns, as_of, TILE_RULE))
+    return spending.payment_by_segment(*scored_tally(txns, "payment", as_of, TILE_RULE))
 
 
 def behavior_by_segment(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -81,30 +82,31 @@ def category_spend_pivot(
 ) -> DataFrame:
     """Tabulate spend with a row per segment and a column per main category."""
     txns = read_table(spark, folder, "txns")
-    return spending.category_spend_pivot(txns, rfm_segments(txns, as_of), categories)
+    return spending.category_spend_pivot(*scored_tally(txns, "category", as_of), categories)
 
 
 def category_spend_share(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Split each segment's spend over all categories, in percent."""
     txns = read_table(spark, folder, "txns")
-    return spending.category_spend_share(txns, rfm_segments(txns, as_of))
+    return spending.category_spend_share(*scored_tally(txns, "category", as_of))
 
 
 def customer_preferences(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Give each buyer's segment, top category and usual payment method."""
     txns = read_table(spark, folder, "txns")
-    return preferences.customer_preferences(txns, rfm_segments(txns, as_of))
+    by_category, scored = scored_tally(txns, "category", as_of)
+    return preferences.customer_preferences(by_category, tally(txns, "payment"), scored)
 
 
 def segment_label_agreement(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Cross the labels that staff gave buyers with their computed segments."""
     txns = read_table(spark, folder, "txns")
-    return preferences.label_agreement(txns, rfm_segments(txns, as_of))
+    return preferences.label_agreement(*scored_tally(txns, "true_segment", as_of))
 
 
 def high_value_customers(spark: SparkSession, folder: str) -> DataFrame:
     """List everyone whose spend exceeds twice the mean."""
-    return high_value.high_value_customers(read_table(spark, folder, "txns"))
+    return high_value.high_value_customers(materialize(tally(read_table(spark, folder, "txns"))))
 
 
 def high_value_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,17 +117,19 @@ def high_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_channel_ltv(spark: SparkSession, folder: str) -> DataFrame:
     """Give the 15 pairs of city and channel whose buyers spend the most per head."""
-    return lifetime_value.city_channel_ltv(*read_tables(spark, folder, "txns", "customers"))
+    txns, customers = read_tables(spark, folder, "txns", "customers")
+    return lifetime_value.city_channel_ltv(tally(txns), customers)
 
 
 def channel_ltv(spark: SparkSession, folder: str) -> DataFrame:
     """Give each channel's revenue, order value and revenue per customer won."""
-    return lifetime_value.channel_ltv(*read_tables(spark, folder, "txns", "customers"))
+    txns, customers = read_tables(spark, folder, "txns", "customers")
+    return lifetime_value.channel_ltv(tally(txns), customers)
 
 
 def channel_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the mean order of App customers with that of Web customers."""
-    return lifetime_value.channel_uplift(*read_tables(spark, folder, "txns", "customers"))
+    return lifetime_value.channel_uplift(channel_ltv(spark, folder))
 
 
 def signup_cohort_ltv(spark: SparkSession, folder: str) -> DataFrame:

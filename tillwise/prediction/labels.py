@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.prediction.logistic import CHANNEL_FLAGS, LogisticModel, signed_log
 from tillwise.reports.preferences import buyer_labels
-from tillwise.rfm.features import customer_features
+from tillwise.rfm.features import customer_features, tally
 from tillwise.schemas import COUNTERS, MEASURES
 from tillwise.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def predict_labels(
     drawn = f"pmod(xxhash64(customer_id, {seed}), {HOLD_OUT_ONE_IN}) = 0"
     buyers = materialize(
         customer_features(txns, behavior, customers, as_of)
-        .join(buyer_labels(txns), "customer_id", "left")
+        .join(buyer_labels(tally(txns, "true_segment")), "customer_id", "left")
         .withColumn("held_out", F.expr(f"true_segment IS NOT NULL AND {drawn}"))
     )
     training = buyers.where("true_segment IS NOT NULL AND NOT held_out")

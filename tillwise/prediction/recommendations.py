@@ -7,7 +7,7 @@ they buy. That matrix is summed inside each task, so no pairs of rows are ever f
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.joins import join_hot_keys
 from tillwise.operators.ordering import rank_rows
+from tillwise.operators.totals import stack_frames
 from tillwise.rfm.features import identified
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import local_frame
@@ -37,6 +38,7 @@ class Recommender:
         history: One row per buyer and category they bought from.
         popularity: The number of ``buyers`` of every category.
         modelled: The most popular categories with their buyers, in descending order.
+        has_tail: Whether there are further categories beyond those.
         mixes: Each buyer's ``places`` in ``modelled`` and their ``purchases`` there.
     """
 
@@ -76,16 +78,21 @@ class Recommender:
         """Of the buyers who later try a known category, the share that each strategy foresaw."""
         pair = ["customer_id", "category"]
         later = _categorized(txns).where(F.col("txn_date") >= self.cutoff).select(*pair).distinct()
-        tried = (
-            join_hot_keys(later, self.popularity, "category", "customer_id", "left_semi")
-            .join(self.mixes, "customer_id", "left_semi")
-            .join(self.history, pair, "left_anti")
+        known = join_hot_keys(later, self.popularity, "category", "customer_id", "left_semi")
+        sources = {"earlier": self.history, "later": known, **strategies}
+        mentions = stack_frames(
+            rows.select(*pair, F.lit(name).alias("source")) for name, rows in sources.items()
         )
-        for name, recommended in strategies.items():
-            tried = tried.join(recommended.select(*pair, F.lit(1).alias(name)), pair, "left")
+        tried = F.col("later") & ~F.col("earlier")
         return (
-            tried.groupBy("customer_id")
-            .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in strategies))
+            mentions.groupBy(*pair)
+            .agg(*(F.bool_or(F.col("source") == name).alias(name) for name in sources))
+            .groupBy("customer_id")
+            .agg(
+                (F.bool_or("earlier") & F.bool_or(tried)).alias("is_tested"),
+                *(F.bool_or(tried & F.col(name)).cast("int").alias(name) for name in strategies),
+            )
+            .where("is_tested")
             .agg(
                 F.count("*").alias("test_buyers"),
                 *(F.avg(name).alias(f"{name}_hit_share") for name in strategies),
@@ -97,7 +104,7 @@ class Recommender:
         buyers = np.array([count for _, count in self.modelled], float)
         return buyers / buyers.sum()
 
-    def _dense_mixes(self):
+    def _dense_mixes(self) -> Callable[[pa.RecordBatch], np.ndarray]:
         """A function from a batch of ``mixes`` to its matrix of shares, for use inside tasks."""
         width = len(self.modelled)
 

@@ -1,5 +1,5 @@
 """Reports on segments, spend and channels.
 
-Wherever purchases meet a table of customers they are first summed per buyer, so that no join sees
-the rows of a heavy account. ``scored`` is any table of scored buyers, under either rule.
+Purchases meet a table of customers only as a tally, summed per buyer, so that no join sees the
+rows of a heavy account. ``scored`` is any table of scored buyers, under either rule.
 """

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.ordering import rank_rows
-from tillwise.rfm.features import with_known_account
 from tillwise.sources.scratch import materialize
 
 WIN_BACK_SILENT_DAYS = 60
@@ -22,10 +21,11 @@ def campaign_audiences(scored: DataFrame, behavior: DataFrame, customers: DataFr
     * ``cart_reminder``: Potential buyers who abandon more carts than that segment does on average.
     """
     carts = behavior.selectExpr("customer_id", "cart_abandons_30d AS carts")
+    accounts = customers.selectExpr("customer_id", "channel", "true AS has_account")
     buyers = materialize(
-        scored.select("customer_id", "rfm_segment", "recency", "monetary", "m_score").join(
-            carts, "customer_id", "left"
-        )
+        scored.select("customer_id", "rfm_segment", "recency", "monetary", "m_score")
+        .join(carts, "customer_id", "left")
+        .join(accounts, "customer_id", "left")
     )
     potential = F.col("rfm_segment") == "Potential"
     usual_carts = buyers.where(potential).agg(F.avg("carts")).first()[0]
@@ -36,11 +36,10 @@ def campaign_audiences(scored: DataFrame, behavior: DataFrame, customers: DataFr
         "cart_reminder": potential & (F.col("carts") > F.lit(usual_carts)),
     }
     campaigns = F.array(*(F.when(rule, name) for name, rule in rules.items()))
-    chosen = buyers.withColumn("campaign", F.explode(campaigns)).where("campaign IS NOT NULL")
-    listed = with_known_account(chosen, customers, "channel")
-    ranked = rank_rows(
-        listed.select("campaign", "customer_id", *_DETAILS),
-        [F.desc("monetary"), "customer_id"],
-        by=["campaign"],
+    chosen = (
+        buyers.where("has_account")
+        .select(F.explode(campaigns).alias("campaign"), "customer_id", *_DETAILS)
+        .where("campaign IS NOT NULL")
     )
+    ranked = rank_rows(chosen, [F.desc("monetary"), "customer_id"], by=["campaign"])
     return ranked.selectExpr("campaign", "customer_id", "rank AS priority", *_DETAILS)

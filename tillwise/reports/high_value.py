@@ -10,37 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import mean_half_up
-from tillwise.rfm.features import purchase_totals, with_known_account
+from tillwise.rfm.features import with_known_account
 from tillwise.schemas import MONEY
-from tillwise.sources.scratch import materialize
 
 HIGH_VALUE_MULTIPLE = 2
 PROFILE_COLUMNS = ("age", "gender", "city", "channel")
 
 
-def spend_per_customer(txns: DataFrame) -> DataFrame:
-    """Give ``total_spend`` and ``order_count`` per customer; anonymous purchases count as one."""
-    return purchase_totals(txns).selectExpr(
-        "customer_id", "monetary AS total_spend", "frequency AS order_count"
-    )
-
-
-def spend_threshold(spend: DataFrame, multiple: float = HIGH_VALUE_MULTIPLE) -> Decimal | None:
-    """The ``multiple`` of the mean ``total_spend``; None if nobody has any.
+def spend_threshold(totals: DataFrame, multiple: float = HIGH_VALUE_MULTIPLE) -> Decimal | None:
+    """The ``multiple`` of the mean ``monetary`` of the purchase totals; None if none has any.
 
     It is rounded down to the cent, which changes no comparison of the form ``spend > threshold``.
     """
-    total, customers = spend.agg(F.sum("total_spend"), F.count("total_spend")).first()
+    total, customers = totals.agg(F.sum("monetary"), F.count("monetary")).first()
     if not customers:
         return None
     cents = math.floor(100 * Fraction(str(multiple)) * Fraction(total) / customers)
     return Decimal(cents).scaleb(-2)
 
 
-def high_value_customers(txns: DataFrame, multiple: float = HIGH_VALUE_MULTIPLE) -> DataFrame:
-    """List the customers whose spend is strictly above ``multiple`` times the mean."""
-    spend = materialize(spend_per_customer(txns))
-    return spend.where(F.col("total_spend") > F.lit(spend_threshold(spend, multiple)))
+def high_value_customers(totals: DataFrame, multiple: float = HIGH_VALUE_MULTIPLE) -> DataFrame:
+    """List the stored purchase totals that lie strictly above the threshold, the anonymous too."""
+    return totals.where(F.col("monetary") > F.lit(spend_threshold(totals, multiple))).selectExpr(
+        "customer_id", "monetary AS total_spend", "frequency AS order_count"
+    )
 
 
 def high_value_profile(high_value: DataFrame, customers: DataFrame, top: int = 15) -> DataFrame:

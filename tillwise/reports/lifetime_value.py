@@ -1,4 +1,7 @@
-"""Lifetime value (LTV): revenue per customer, by where and when customers were won."""
+"""Lifetime value (LTV): revenue per customer, by where and when customers were won.
+
+``totals`` is a ``tally`` of the purchases with one row per customer.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +10,22 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money_sum, money_total, ratio, ratio_half_up
 from tillwise.functions.dates import month_number
-from tillwise.rfm.features import identified, with_known_account
+from tillwise.rfm.features import tally, with_known_account
 from tillwise.schemas import MONEY
 
 CUBE_DIMENSIONS = ("city", "channel", "rfm_segment")
 
 
-def city_channel_ltv(txns: DataFrame, customers: DataFrame, top: int = 15) -> DataFrame:
+def city_channel_ltv(totals: DataFrame, customers: DataFrame, top: int = 15) -> DataFrame:
     """Find the pairs of city and channel with the most revenue per *buyer*."""
     return (
-        with_known_account(_spend_per_buyer(txns), customers, "city", "channel")
+        with_known_account(totals, customers, "city", "channel")
         .groupBy("city", "channel")
         .agg(
             F.count("*").alias("customers"),
-            money_sum("spend").alias("total_revenue"),
-            ratio_half_up("sum(spend)", "sum(amounts)", 2).cast(MONEY).alias("avg_order_value"),
-            ratio_half_up("sum(spend)", "count(*)", 2).cast(MONEY).alias("ltv_per_customer"),
+            money_sum("monetary").alias("total_revenue"),
+            ratio_half_up("sum(monetary)", "sum(amounts)", 2).cast(MONEY).alias("avg_order_value"),
+            ratio_half_up("sum(monetary)", "count(*)", 2).cast(MONEY).alias("ltv_per_customer"),
         )
         .orderBy(
             F.desc_nulls_first("ltv_per_customer"),
@@ -33,37 +36,31 @@ def city_channel_ltv(txns: DataFrame, customers: DataFrame, top: int = 15) -> Da
     )
 
 
-def channel_ltv(txns: DataFrame, customers: DataFrame) -> DataFrame:
+def channel_ltv(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Give revenue, order value and revenue per *acquired customer* for channels with sales."""
     return (
         customers.where("channel IS NOT NULL")
-        .join(_spend_per_buyer(txns), "customer_id", "left")
+        .join(totals, "customer_id", "left")
         .groupBy("channel")
         .agg(
-            money_total("spend").alias("total_revenue"),
-            ratio("sum(spend)", "sum(amounts)").alias("avg_order"),
+            money_total("monetary").alias("total_revenue"),
+            ratio("sum(monetary)", "sum(amounts)").alias("avg_order"),
             F.sum("amounts").alias("transactions"),
-            ratio("coalesce(sum(spend), 0)", "count(*)").alias("ltv_per_customer"),
+            ratio("coalesce(sum(monetary), 0)", "count(*)").alias("ltv_per_customer"),
         )
         .where("transactions IS NOT NULL")
     )
 
 
-def channel_uplift(
-    txns: DataFrame, customers: DataFrame, channel: str = "App", baseline: str = "Web"
-) -> DataFrame:
-    """Tell by what percentage the mean order of one channel exceeds that of another."""
-
-    def mean_order(name: str):
-        chosen = F.col("channel") == name
-        spend, amounts = (F.sum(F.when(chosen, F.col(c))) for c in ("spend", "amounts"))
-        return F.try_divide(spend.cast("double"), amounts)
-
-    compared = customers.where(F.col("channel").isin(channel, baseline))
-    return with_known_account(_spend_per_buyer(txns), compared, "channel").agg(
-        mean_order(channel).alias(f"{channel.lower()}_avg_order"),
-        mean_order(baseline).alias(f"{baseline.lower()}_avg_order"),
-        ((F.try_divide(mean_order(channel), mean_order(baseline)) - 1) * 100).alias("uplift_pct"),
+def channel_uplift(ltv: DataFrame, channel: str = "App", baseline: str = "Web") -> DataFrame:
+    """Read off ``channel_ltv`` by what percentage one channel's mean order exceeds another's."""
+    own, other = (
+        F.max(F.when(F.col("channel") == name, F.col("avg_order"))) for name in (channel, baseline)
+    )
+    return ltv.where(F.col("channel").isin(channel, baseline)).agg(
+        own.alias(f"{channel.lower()}_avg_order"),
+        other.alias(f"{baseline.lower()}_avg_order"),
+        ((F.try_divide(own, other) - 1) * 100).alias("uplift_pct"),
     )
 
 
@@ -75,17 +72,12 @@ def signup_cohort_ltv(txns: DataFrame, customers: DataFrame) -> DataFrame:
     members = customers.where("signup_date IS NOT NULL").select(
         "customer_id", F.trunc("signup_date", "month").alias("cohort_month"), "channel"
     )
-    monthly = (
-        identified(txns)
-        .where("txn_date IS NOT NULL")
-        .groupBy("customer_id", month_number("txn_date").alias("month"))
-        .agg(F.sum("amount").alias("spend"))
-    )
+    monthly = tally(txns.where("txn_date IS NOT NULL"), month_number("txn_date").alias("month"))
     offset = F.greatest(F.col("month") - month_number("cohort_month"), F.lit(0))
     activity = (
         monthly.join(members, "customer_id")
         .groupBy("customer_id", "cohort_month", "channel", offset.alias("month_offset"))
-        .agg(F.sum("spend").alias("spend"))
+        .agg(F.sum("monetary").alias("spend"))
         .groupBy("cohort_month", "channel", "month_offset")
         .agg(F.count("*").alias("buyers"), money_total("spend").alias("revenue"))
     )
@@ -133,11 +125,3 @@ def ltv_cube(scored: DataFrame, customers: DataFrame) -> DataFrame:
         F.grouping_id().cast("int").alias("rolled_up"),
     )
     return cube.select("rolled_up", *cube.columns[:-1])
-
-
-def _spend_per_buyer(txns: DataFrame) -> DataFrame:
-    return (
-        identified(txns)
-        .groupBy("customer_id")
-        .agg(F.sum("amount").alias("spend"), F.count("amount").alias("amounts"))
-    )

@@ -1,56 +1,51 @@
-"""Each buyer's favourites, and the label that staff gave them most often."""
+"""Each buyer's favourites, and the label that staff gave them most often.
+
+The inputs are tallies of the purchases, each split by exactly the one column that it is named for.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import money_total, percent
-from tillwise.rfm.features import identified
-
-
-def favourite(txns: DataFrame, column: str, weight: Column) -> DataFrame:
-    """Give each buyer's non-null value of ``column`` with the greatest aggregate ``weight``.
-
-    A tie goes to the least text. Buyers without any value have no row.
-    """
-    return (
-        identified(txns)
-        .where(F.col(column).isNotNull())
-        .groupBy("customer_id", column)
-        .agg(weight.alias("weight"))
-        .groupBy("customer_id")
-        .agg(F.expr(f"min(struct(-weight AS negated, {column})) AS best"))
-        .selectExpr("customer_id", f"best.{column}", "-best.negated AS weight")
-    )
+from tillwise.functions.arithmetic import percent
 
 
-def customer_preferences(txns: DataFrame, scored: DataFrame) -> DataFrame:
+def customer_preferences(
+    by_category: DataFrame, by_payment: DataFrame, scored: DataFrame
+) -> DataFrame:
     """Give each buyer's segment, the category they spend most on and how they usually pay."""
-    categories = favourite(txns, "category", money_total("amount")).withColumnsRenamed(
-        {"category": "top_category", "weight": "category_spend"}
-    )
-    payments = favourite(txns, "payment", F.count("*")).withColumnsRenamed(
-        {"payment": "top_payment", "weight": "payment_count"}
-    )
+    categories = _favourite(by_category, "category", "zeroifnull(monetary)")
+    payments = _favourite(by_payment, "payment", "frequency")
+    key = "customer_id"
     return (
-        scored.select("customer_id", "rfm_segment")
-        .join(categories, "customer_id", "left")
-        .join(payments, "customer_id", "left")
+        scored.select(key, "rfm_segment")
+        .join(categories.toDF(key, "top_category", "category_spend"), key, "left")
+        .join(payments.toDF(key, "top_payment", "payment_count"), key, "left")
     )
 
 
-def buyer_labels(txns: DataFrame) -> DataFrame:
+def buyer_labels(by_label: DataFrame) -> DataFrame:
     """Give each labelled buyer the ``true_segment`` found on most of their purchases."""
-    return favourite(txns, "true_segment", F.count("*")).drop("weight")
+    return _favourite(by_label, "true_segment", "frequency").drop("weight")
 
 
-def label_agreement(txns: DataFrame, scored: DataFrame) -> DataFrame:
+def label_agreement(by_label: DataFrame, scored: DataFrame) -> DataFrame:
     """Show how the buyers of each hand-given label, or of none, spread over the segments."""
     share = percent("customers", "sum(customers) OVER (PARTITION BY true_segment)")
     return (
-        scored.join(buyer_labels(txns), "customer_id", "left")
+        scored.join(buyer_labels(by_label), "customer_id", "left")
         .groupBy("true_segment", "rfm_segment")
         .agg(F.count("*").alias("customers"))
         .withColumn("pct_of_label", share)
     )
+
+
+def _favourite(tallied: DataFrame, column: str, weight: str) -> DataFrame:
+    """Each buyer's non-null ``column`` of greatest ``weight``; a tie goes to the least text."""
+    return (
+        tallied.where(F.col(column).isNotNull())
+        .groupBy("customer_id")
+        .agg(F.expr(f"min(struct(-{weight} AS negated, {column})) AS best"))
+        .selectExpr("customer_id", f"best.{column}", "-best.negated AS weight")
+    )

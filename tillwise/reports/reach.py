@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money_total
-from tillwise.rfm.features import identified, with_known_account
+from tillwise.rfm.features import tally, with_known_account
 
 # A sketch has 2 to the power of this many registers: at most 8 KB, for a standard error near 1%.
 SKETCH_BITS = 13
@@ -17,18 +17,14 @@ ALL_TIME = "All"
 
 def monthly_summaries(txns: DataFrame, customers: DataFrame) -> DataFrame:
     """Summarize each city, channel and month by its revenue and a sketch of its buyers."""
-    per_buyer = (
-        identified(txns)
-        .where("txn_date IS NOT NULL")
-        .groupBy("customer_id", F.trunc("txn_date", "month").alias("month"))
-        .agg(F.sum("amount").alias("spend"))
-    )
+    month = F.trunc("txn_date", "month").alias("month")
+    per_buyer = tally(txns.where("txn_date IS NOT NULL"), month)
     return (
         with_known_account(per_buyer, customers, "city", "channel")
         .groupBy("city", "channel", "month")
         .agg(
             F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyer_sketch"),
-            money_total("spend").alias("revenue"),
+            money_total("monetary").alias("revenue"),
         )
     )
 

@@ -28,29 +28,35 @@ def identified(txns: DataFrame) -> DataFrame:
     return txns.where("customer_id IS NOT NULL")
 
 
-def purchase_totals(txns: DataFrame) -> DataFrame:
-    """Give ``last_purchase``, ``frequency`` and ``monetary`` for each ``customer_id``.
+def tally(txns: DataFrame, *by: Column | str) -> DataFrame:
+    """Sum up the purchases of each ``customer_id``, split further by ``by``.
 
-    Anonymous purchases form one group, and a measure is null if all its values are.
+    A tally has ``last_purchase``, ``frequency``, ``monetary`` and the number of known ``amounts``.
+    Anonymous purchases form one customer, and a date or sum is null if all its values are.
     """
-    return txns.groupBy("customer_id").agg(
+    return txns.groupBy("customer_id", *by).agg(
         F.max("txn_date").alias("last_purchase"),
         F.count("*").alias("frequency"),
         money_sum("amount").alias("monetary"),
+        F.count("amount").alias("amounts"),
     )
 
 
+def per_customer(tallied: DataFrame) -> DataFrame:
+    """Merge the rows of a tally into one for each customer."""
+    merges = {"last_purchase": F.max, "frequency": F.sum, "monetary": money_sum, "amounts": F.sum}
+    merged = (merge(name).alias(name) for name, merge in merges.items() if name in tallied.columns)
+    return tallied.groupBy("customer_id").agg(*merged)
+
+
+def purchase_totals(txns: DataFrame) -> DataFrame:
+    """The part of each customer's tally that the three measures come from."""
+    return tally(txns).select(*TOTALS_COLUMNS)
+
+
 def combine_totals(*parts: DataFrame) -> DataFrame:
     """Merge the totals of separate sets of purchases into the totals of all of them."""
-    return (
-        stack_frames(part.select(*TOTALS_COLUMNS) for part in parts)
-        .groupBy("customer_id")
-        .agg(
-            F.max("last_purchase").alias("last_purchase"),
-            F.sum("frequency").alias("frequency"),
-            money_sum("monetary").alias("monetary"),
-        )
-    )
+    return per_customer(stack_frames(part.select(*TOTALS_COLUMNS) for part in parts))
 
 
 def measures_as_of(totals: DataFrame, as_of: date | None, fill: bool = True) -> DataFrame:

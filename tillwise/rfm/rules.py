@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.rfm.features import identified, measures_as_of
 from tillwise.schemas import MEASURES
 
 BUCKETS = 5
@@ -53,6 +55,12 @@ class ScoringRule:
     recent_is_best: bool
     keeps_nulls: bool
 
+    def buyers(self, totals: DataFrame, as_of: date | None) -> DataFrame:
+        """Turn purchase totals into the rows that this rule ranks, with their three measures."""
+        if self.keeps_nulls:
+            return measures_as_of(totals, as_of, fill=False)
+        return measures_as_of(identified(totals), as_of)
+
     def segment(self, total: str) -> Column:
         """Name the segment for a total score, given as an SQL expression."""
         cases = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.literals import sql_literal
 from tillwise.operators.ordering import rank_rows
 from tillwise.operators.selection import values_at_ranks
-from tillwise.rfm.features import identified, measures_as_of, purchase_totals
+from tillwise.rfm.features import combine_totals, purchase_totals, tally
 from tillwise.rfm.rules import BUCKETS, QUANTILE_RULE, ScoringRule, quantile_bucket
 from tillwise.schemas import MEASURES
 from tillwise.sources.scratch import materialize
@@ -84,9 +84,22 @@ def rfm_segments(
     ``as_of`` is today by default. Ties go by ascending ``customer_id``, so equal values can get
     different scores.
     """
-    totals = purchase_totals(txns if rule.keeps_nulls else identified(txns))
-    buyers = materialize(measures_as_of(totals, as_of, fill=not rule.keeps_nulls))
-    return score_buyers(buyers, rule)
+    return score_totals(materialize(purchase_totals(txns)), as_of, rule)
+
+
+def score_totals(
+    totals: DataFrame, as_of: date | None = None, rule: ScoringRule = QUANTILE_RULE
+) -> DataFrame:
+    """Do the same as ``rfm_segments`` from stored totals, one row per customer."""
+    return score_buyers(rule.buyers(totals, as_of), rule)
+
+
+def scored_tally(
+    txns: DataFrame, by: str, as_of: date | None = None, rule: ScoringRule = QUANTILE_RULE
+) -> tuple[DataFrame, DataFrame]:
+    """Give the tally of the purchases by one column and the scored buyers, from a single scan."""
+    tallied = materialize(tally(txns, by))
+    return tallied, score_totals(materialize(combine_totals(tallied)), as_of, rule)
 
 
 def score_per_period(buyers: DataFrame, period: str) -> DataFrame:

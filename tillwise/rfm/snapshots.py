@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money_total, percent
 from tillwise.functions.literals import sql_literal
-from tillwise.rfm.features import identified
+from tillwise.rfm.features import identified, tally
 from tillwise.rfm.rules import SCORED_COLUMNS, SCORES_DDL
 from tillwise.rfm.scoring import score_per_period
 from tillwise.schemas import MONEY
@@ -99,22 +99,16 @@ def _measures_per_day(txns: DataFrame, days: Sequence[date]) -> DataFrame:
     and carried forward over the days that brought nothing new.
     """
     first_day = " + ".join(f"int(txn_date >= {sql_literal(day)})" for day in days)
-    steps = (
-        identified(txns)
-        .where(F.col("txn_date") < days[-1])
-        .groupBy("customer_id", F.expr(first_day).alias("step"))
-        .agg(
-            F.max("txn_date").alias("last_purchase"),
-            F.count("*").alias("purchases"),
-            money_total("amount").alias("spend"),
-        )
-    )
+    dated = identified(txns).where(F.col("txn_date") < days[-1])
     so_far = Window.partitionBy("customer_id").orderBy("step")
     return (
-        steps.select(
-            "*",
-            F.sum("purchases").over(so_far).alias("frequency"),
-            F.sum("spend").over(so_far).cast(MONEY).alias("monetary"),
+        tally(dated, F.expr(first_day).alias("step"))
+        .select(
+            "customer_id",
+            "step",
+            "last_purchase",
+            F.sum("frequency").over(so_far).alias("frequency"),
+            F.zeroifnull(F.sum("monetary").over(so_far)).cast(MONEY).alias("monetary"),
             F.lead("step", 1, len(days)).over(so_far).alias("next_step"),
         )
         .withColumn(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.operators.joins import narrowed_to
+from tillwise.operators.joins import broadcast_if_small, narrowed_to
 from tillwise.sources.filesystem import exists, list_names
 from tillwise.sources.tables import local_frame
 
@@ -75,13 +75,22 @@ class KeyedTable:
         """Fold all changes into one copy of the table, so that reading is a plain scan again."""
         self.replace(self.read(), self.last_batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest row of every key."""
+    def read(
+        self, before: int | None = None, thin: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The newest row of every key.
+
+        A reader that wants only some rows can ``thin`` out the bulk of the table, which is all but
+        the upserts, before that is joined with them.
+        """
         parts = self._current(before)
         rows = self._scan(part for part in parts if part.kind != UPSERTS)
+        if thin:
+            rows = thin(rows)
         if upserts := [part for part in parts if part.kind == UPSERTS]:
             changed = self._scan(upserts)
-            unchanged = rows.join(changed.select(*self.key), list(self.key), "left_anti")
+            replaced = broadcast_if_small(changed.select(*self.key))
+            unchanged = rows.join(replaced, list(self.key), "left_anti")
             rows = unchanged.unionByName(self._newest(changed) if len(upserts) > 1 else changed)
         return rows.select(*self._columns)
 

@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.joins import join_hot_keys, narrowed_to
 from tillwise.operators.ordering import running_totals
-from tillwise.reports.high_value import HIGH_VALUE_MULTIPLE, spend_per_customer, spend_threshold
-from tillwise.rfm.features import identified
+from tillwise.reports.high_value import HIGH_VALUE_MULTIPLE, spend_threshold
+from tillwise.rfm.features import identified, purchase_totals
 from tillwise.schemas import MONEY
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.scratch import materialize
 from tillwise.streaming.ledger import PurchaseLedger
 from tillwise.streaming.runner import run_batches
 
-_OPENING_DDL = f"customer_id bigint, total_spend {MONEY}"
+_OPENING_DDL = f"customer_id bigint, monetary {MONEY}"
 _ALERTS_DDL = f"customer_id bigint, txn_id bigint, booked_at timestamp, total_spend {MONEY}"
 _BOOKING_ORDER = ["booked_at", "txn_id"]
 
@@ -35,7 +35,7 @@ class LiveHighValueAlerts:
         self._location = location
         self._ledger = PurchaseLedger(txns, location)
         self._opening = KeyedTable(spark, f"{location}/opening_spend", _OPENING_DDL, key)
-        self._opening.seed(lambda: spend_per_customer(txns))
+        self._opening.seed(lambda: purchase_totals(txns))
         self._threshold = F.lit(spend_threshold(self._opening.read(), multiple))
         self.table = KeyedTable(spark, f"{location}/alerts", _ALERTS_DDL, key)
 
@@ -66,7 +66,7 @@ class LiveHighValueAlerts:
     def _within_reach(self, purchases: DataFrame) -> DataFrame:
         """Buyers who start at or below the threshold and would pass it if nothing were refunded."""
         earlier = narrowed_to(self._opening.read(), purchases, "customer_id")
-        opening = F.zeroifnull("total_spend")
+        opening = F.zeroifnull("monetary")
         return (
             narrowed_to(identified(self._ledger.read()), purchases, "customer_id")
             .groupBy("customer_id")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.arithmetic import money_total
 from tillwise.functions.dates import utc_day
+from tillwise.rfm.features import tally
 from tillwise.rfm.scoring import rfm_segments
 from tillwise.rfm.snapshots import NEW_BUYER
 from tillwise.schemas import MONEY
@@ -47,14 +48,12 @@ class LiveDailyRevenue:
 
     def _add(self, delivered: DataFrame, batch: int) -> None:
         purchases = self._ledger.admit(delivered, batch)
-        per_buyer = purchases.groupBy("customer_id", utc_day("booked_at").alias("booked_date")).agg(
-            F.count("*").alias("transactions"), money_total("amount").alias("revenue")
-        )
+        per_buyer = tally(purchases, utc_day("booked_at").alias("booked_date"))
         unscored = F.when(F.col("customer_id").isNull(), ANONYMOUS).otherwise(NEW_BUYER)
         totals = (
             per_buyer.join(self._segments.lookup(purchases), "customer_id", "left")
             .withColumn("rfm_segment", F.coalesce("rfm_segment", unscored))
-            .drop("customer_id")
+            .selectExpr(*_CELL, "frequency AS transactions", "monetary AS revenue")
             .unionByName(self.table.read(before=batch))
             .groupBy(*_CELL)
             .agg(

@@ -59,6 +59,18 @@ def test_a_later_delivery_cannot_take_over_a_stored_key(spark, tmp_path):
     assert warehouse.line_counts(CUSTOMERS).collect() == [("customers_csv", 2, 1)]
 
 
+def test_a_missing_export_is_an_error_rather_than_an_empty_table(spark, tmp_path):
+    (tmp_path / "customers.csv").write_text(f"{HEADER}\n")
+    with pytest.raises(FileNotFoundError, match="no export at .*txns"):
+        ingest.load_txns_csv(spark, str(tmp_path))
+
+
+def test_a_line_in_another_encoding_is_refused(spark, tmp_path):
+    (tmp_path / "customers.csv").write_text(f"{HEADER}\n1,,,Åre,,\n2,,,Are,,\n", "latin-1")
+    loaded = ingest.load_customers_csv(spark, str(tmp_path))
+    assert [row.city for row in loaded.collect()] == ["Are"]
+
+
 def test_strict_scan_delivers_only_whole_files(spark, tmp_path):
     files = {"good": "1,30,,,,\n1,31,,,,\n", "bad": "2,30,,,,\n3,thirty,,,,\n\n", "bare": ""}
     for name, text in files.items():

@@ -124,6 +124,13 @@ def test_csv_files_are_loaded_as_they_land_whatever_their_date(spark, odd_data,
     assert_same_rows(rejects, run_sql(odd_data, refused))
 
 
+def test_loose_csv_files_are_streamed_too(spark, tmp_path):
+    (tmp_path / "customers.csv").write_text("header\n1,,,,,\n")
+    (tmp_path / "transactions.csv").write_text("header\n5,1,,,,,\n")
+    loaded = streaming.stream_csv_ingest(spark, str(tmp_path), f"{tmp_path}/out")
+    assert loaded.select("txn_id", "file_name").collect() == [(5, "transactions.csv")]
+
+
 def test_drifting_centres_stay_the_means_of_their_members(spark, odd_data, tmp_path):
     feeds = ("txn_feed", "behavior_feed")
 

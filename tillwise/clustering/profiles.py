@@ -46,10 +46,14 @@ def label_profiles(profiles: DataFrame) -> DataFrame:
 
 def cluster_summary(labelled: DataFrame) -> DataFrame:
     """List the clusters with their label, size, mean spend and mean recency."""
-    return labelled.groupBy("kmeans_cluster", "cluster_label").agg(
-        F.count("*").alias("customers"),
-        ratio("sum(monetary)", "count(*)").alias("avg_spend"),
-        F.avg("recency").alias("avg_recency"),
+    return (
+        labelled.groupBy("kmeans_cluster", "cluster_label")
+        .agg(
+            F.count("*").alias("customers"),
+            ratio("sum(monetary)", "count(*)").alias("avg_spend"),
+            F.avg("recency").alias("avg_recency"),
+        )
+        .orderBy("kmeans_cluster")
     )
 
 

@@ -42,8 +42,12 @@ class Stability:
         ks: Sequence[int] = CANDIDATE_KS,
         settings: KMeansSettings = DEFAULT_SETTINGS,
     ) -> Stability:
-        """Run the sweep on everyone and on ``refits`` random halves."""
-        drawn = f"_refit = {EVERYONE} OR xxhash64(customer_id, _refit, {settings.seed}) < 0"
+        """Run the sweep on everyone and on ``refits`` random halves.
+
+        The halves come in complementary pairs, so no outlier is in most of them or few by chance.
+        """
+        heads = f"xxhash64(customer_id, (_refit + 1) div 2, {settings.seed}) < 0"
+        drawn = f"_refit = {EVERYONE} OR ({heads}) = (_refit % 2 = 0)"
         copies = space.buyers.selectExpr("*", f"explode(sequence(0, {refits})) AS _refit")
         resampled = FeatureSpace(copies.where(drawn), space.scaler, space.size * (2 + refits) // 2)
         with cached_points(resampled, group="_refit") as points:

@@ -32,7 +32,8 @@ class Sweep:
         """One row per k with its cost, its silhouette and whether it is the best."""
         best = self.best_k
         rows = [(k, fit.cost, self.silhouettes[k], k == best) for k, fit in self.fits.items()]
-        return local_frame(spark, rows, "k int, cost double, silhouette double, is_best boolean")
+        ddl = "k int, cost double, silhouette double, is_best boolean"
+        return local_frame(spark, rows, ddl).coalesce(1)
 
     def centres(self, spark: SparkSession, scaler: Scaler) -> DataFrame:
         """One row per k and cluster with its size and its mean, unscaled and scaled."""

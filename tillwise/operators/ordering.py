@@ -35,10 +35,10 @@ def rank_rows(
         rank = F.row_number().over(group.orderBy(*order)).cast("bigint")
         return rows.withColumns({"rank": rank, "group_size": F.count("*").over(group)})
 
-    ranged = _in_ranges(rows, order, by).sortWithinPartitions(*by, *order)
+    ranged = _in_slices(rows, order, by).sortWithinPartitions(*by, *order)
     # The generated id counts up by one inside a partition, which saves a window and its shuffle.
-    numbered = _sliced(materialize(ranged.withColumn("_row", F.monotonically_increasing_id())), by)
-    earlier, whole = _slice_windows(by)
+    numbered = materialize(ranged.withColumn("_row", F.monotonically_increasing_id()))
+    earlier, whole = _slice_windows()
     slices = (
         numbered.groupBy("_slice")
         .agg(F.count("*").alias("size"), F.min("_row").alias("first"))
@@ -72,8 +72,8 @@ def running_totals(
             *(F.sum(c).over(group).alias(f"total_{c}") for c in columns),
         )
 
-    sliced = _sliced(materialize(_in_ranges(rows, order, by)), by)
-    earlier, whole = _slice_windows(by)
+    sliced = materialize(_in_slices(rows, order, by)).withColumn("_range", F.col("_slice.range"))
+    earlier, whole = _slice_windows()
     slices = (
         sliced.groupBy("_slice")
         .agg(*(F.sum(c).alias(c) for c in columns))
@@ -100,20 +100,20 @@ def _fits_a_window(largest_group: int | None) -> bool:
     return largest_group is not None and largest_group <= MAX_WINDOW_ROWS
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
-    """Range boundaries are sampled anew by every action, so this must be stored before reuse."""
-    return rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+def _in_slices(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, a struct so that null group values match each other in a join.
 
-
-def _sliced(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
-    """As fields of a struct, null group values match each other in a join."""
-    return ranged.withColumn("_slice", F.struct(*by, "_range"))
+    Range boundaries are sampled anew by every action, so the result must be stored before reuse.
+    """
+    group = F.struct(*by) if by else F.lit("all")
+    piece = F.struct(group.alias("group"), F.spark_partition_id().alias("range"))
+    return rows.repartitionByRange(*by, *order).withColumn("_slice", piece)
 
 
-def _slice_windows(by: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
+def _slice_windows() -> tuple[WindowSpec, WindowSpec]:
     """Windows over a group's earlier slices and over all of them: at most one row per range."""
-    whole = Window.partitionBy(*(f"_slice.{name}" for name in by))
-    return whole.orderBy("_slice._range").rowsBetween(Window.unboundedPreceding, -1), whole
+    whole = Window.partitionBy("_slice.group")
+    return whole.orderBy("_slice.range").rowsBetween(Window.unboundedPreceding, -1), whole
 
 
 def _up_to_row(group: WindowSpec, order: Sequence[Column | str]) -> WindowSpec:

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from tillwise.operators.joins import broadcast_if_small
+from tillwise.operators.ordering import running_totals
 from tillwise.schemas import Table
-from tillwise.sources.filesystem import exists
+from tillwise.sources.filesystem import exists, matching_paths
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import file_stream, read_table
 
@@ -25,7 +27,7 @@ _TEXT_WITH_ORIGIN = (
 
 
 def export_files(spark: SparkSession, folder: str, table: Table) -> str | None:
-    """The path of a table's CSV files in an input folder; None if its lines are landed already.
+    """Where an input folder has a table's CSV files; None if its lines are landed already.
 
     For ``txns`` the folder holds one of: the numbered lines as ``txns_csv.parquet``, a folder
     ``txns`` of headed CSV files, or such files named ``txns*.csv`` or ``transactions*.csv``.
@@ -45,12 +47,14 @@ def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read and number the lines of a file, folder or pattern. Large files are read in splits."""
-    return number_lines(land_text(spark.read.text(path).selectExpr(*_TEXT_WITH_ORIGIN)))
+    if not (found := matching_paths(spark, path)):
+        raise FileNotFoundError(f"no export at {path}")
+    return number_lines(land_text(spark.read.text(found).selectExpr(*_TEXT_WITH_ORIGIN)))
 
 
-def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the lines of files as they land in a folder, for ``land_text`` to take in batches."""
-    return file_stream(spark, files_per_batch).text(folder).selectExpr(*_TEXT_WITH_ORIGIN)
+def stream_text(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    """Read the lines of files as they land, for ``land_text`` to take in batches."""
+    return file_stream(spark, files_per_batch).text(path).selectExpr(*_TEXT_WITH_ORIGIN)
 
 
 def land_text(text: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -60,18 +64,12 @@ def land_text(text: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 def number_lines(landed: DataFrame) -> DataFrame:
     """Turn landed text into numbered lines, by counting the lines of the splits before each."""
-
-    def shift(*within: str):
-        # One row per file split: no more than Spark already holds to plan the scan.
-        earlier = Window.partitionBy(*within).orderBy("split")
-        return F.sum("lines").over(earlier) - F.col("lines") - F.col("first") + 1
-
-    splits = (
-        landed.groupBy("split")
-        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
-        .select("split", shift().alias("to_id"), shift("split.file_path").alias("to_no"))
+    splits = landed.groupBy("split").agg(F.count("*").alias("size"), F.max("position").alias("end"))
+    in_file = F.sum("size").over(Window.partitionBy("split.file_path").orderBy("split"))
+    shifts = running_totals(splits, ["size"], ["split"]).select(
+        "split", F.expr("running_size - end AS to_id"), (in_file - F.col("end")).alias("to_no")
     )
-    return landed.join(materialize(splits), "split").selectExpr(
+    return landed.join(broadcast_if_small(materialize(shifts)), "split").selectExpr(
         "position + to_id AS line_id",
         "url_decode(replace(split.file_name, '+', '%2B')) AS file_name",
         "int(position + to_no) AS line_no",

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path, with or without wildcards, stands for."""
+    system, location = locate(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or ()]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
     system, location = locate(spark, folder)

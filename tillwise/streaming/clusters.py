@@ -116,6 +116,7 @@ class LiveClusters:
                 f"sqrt{squared_distance(scaler.columns, 'origin')} AS drift",
                 *CLUSTER_FEATURES,
             )
+            .orderBy("kmeans_cluster")
         )
 
     def _absorb(self, events: DataFrame, batch: int) -> None:

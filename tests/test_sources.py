@@ -47,6 +47,8 @@ def test_a_batch_counts_only_when_complete_and_a_retry_supersedes_it(table, rows
     table.upsert(rows({2: "first try"}), 1)
     table.upsert(rows({3: "second try"}), 1)
     assert dict(table.read().collect()) == {1: "a", 3: "second try"}
+    with pytest.raises(ValueError, match="already past"):
+        table.upsert(rows({4: "from a stream that lost its checkpoint"}), 0)
 
 
 def test_many_changes_are_folded_into_one_copy(table, rows):

@@ -6,4 +6,8 @@ them together from input files to stored results, and ``tillwise.plans`` offers
 named query over a folder of tables.
 """
 
-__version__ = "0.1.0"
+from tillwise.analysis import Segmentation
+from tillwise.rfm.rules import CORRECTED_TILE_RULE, QUANTILE_RULE, TILE_RULE
+from tillwise.rfm.scoring import rfm_segments
+
+__all__ = ["CORRECTED_TILE_RULE", "QUANTILE_RULE", "TILE_RULE", "Segmentation", "rfm_segments"]

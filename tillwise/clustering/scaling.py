@@ -88,3 +88,17 @@ class FeatureSpace:
     def scaled(self) -> DataFrame:
         """The buyers with their scaled columns."""
         return self.scaler.transform(self.buyers)
+
+    def dominant_buyers(self, least_share: float = 0.01) -> DataFrame:
+        """Find the buyers who alone cause more than ``least_share`` of a feature's variance.
+
+        Such an account squeezes everyone else together on that feature, so that it stops telling
+        them apart, and tends to take a cluster for itself.
+        """
+        features = self.scaler.features
+        shares = (f"power(z_{name}, 2) / {self.size} AS {name}" for name in features)
+        return (
+            self.scaled.selectExpr("customer_id", *shares)
+            .unpivot("customer_id", list(features), "feature", "variance_share")
+            .where(f"variance_share > {sql_literal(least_share)}")
+        )

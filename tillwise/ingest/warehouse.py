@@ -24,7 +24,7 @@ REJECTS_DDL = f"source_table string, {LINES_DDL}, reason string"
 
 @dataclass(frozen=True)
 class _AppendOnlyTable:
-    """A Parquet table with one partition per load."""
+    """A Parquet table with one partition per load, after an empty one that holds the schema."""
 
     spark: SparkSession
     folder: str
@@ -38,6 +38,9 @@ class _AppendOnlyTable:
         """A folder of its own keeps a load apart from what an interrupted one left unfinished."""
         rows.write.parquet(f"{self.folder}/load={len(list_names(self.spark, self.folder))}")
 
+    def has_loads(self) -> bool:
+        return len(list_names(self.spark, self.folder)) > 1
+
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(self.ddl)
         return reader.parquet(self.folder, recursiveFileLookup=True)
@@ -132,7 +135,7 @@ class Warehouse:
         """Only the offending keys are worked out by shuffling; the lines stay where they are."""
         rows, quarantine = self._rows(table), self._quarantine(table)
         checked = self._refuse_unknown_customers(parsed) if table.needs_known_customer else parsed
-        stored = narrowed_to(rows.read(), parsed, table.key)
+        stored = narrowed_to(rows.read(), parsed, table.key) if rows.has_loads() else rows.read()
         checked = _refuse_repeated_keys(checked, stored, table.key)
         accepted = checked.where("reason IS NULL").select(*table.columns, *ORIGIN)
         refused = (

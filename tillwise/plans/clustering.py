@@ -62,6 +62,11 @@ def standardize_features(spark: SparkSession, folder: str, as_of: date = AS_OF)
     return space.scaled.select("customer_id", *space.columns)
 
 
+def dominant_buyers(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """List the accounts, such as shared tills or robots, that distort a feature's scale."""
+    return _space(spark, folder, as_of).dominant_buyers()
+
+
 def kmeans_clusters(
     spark: SparkSession, folder: str, as_of: date = AS_OF, k: int = CLUSTERS
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 Plain Parquet cannot be updated in place, and rewriting a whole table for each delivery does not
 scale. So every batch is written to a folder of its own, and readers take the newest row of each
 key. A folder counts only once Spark has marked it complete, which makes a batch all or nothing,
-and writing a batch number again supersedes the earlier attempt, which makes retries harmless.
+and writing the last batch again supersedes the earlier attempt, which makes retries harmless.
 Nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
@@ -112,7 +112,10 @@ class KeyedTable:
         return self._scan(takewhile(lambda part: part.batch > after, parts)).select(*self._columns)
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that no reader or retry needs any more, for a retention job to remove."""
+        """The folders that neither ``read`` nor a retry needs any more.
+
+        A retention job may remove them once every table that follows ``changes`` has caught up.
+        """
         last = self.last_batch
         needed = {*self._current(), *self._current(before=last)}
         return [p.folder for p in self._parts() if p.batch < (last or 0) and p not in needed]
@@ -122,9 +125,11 @@ class KeyedTable:
         return StructType.fromDDL(self.ddl).names
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
+        last = self.last_batch
         if batch is None:
-            last = self.last_batch
             batch = 0 if last is None else last + 1
+        elif batch < (last or 0):
+            raise ValueError(f"{self.folder} is already past batch {batch}")
         attempt = 1 + max((p.attempt for p in self._parts() if p.batch == batch), default=0)
         (
             rows.select(*self._columns, F.lit(batch).cast("bigint").alias("_batch"))

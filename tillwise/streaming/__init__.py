@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Each job has a ``location`` of its own for its tables, its checkpoint and whatever it froze when it
-first ran. Building it again on the same location resumes it. There are no watermarks: purchases
-arrive weeks late and must still count.
+first ran. Building it again on the same location, with the same ``txns`` as its history, resumes
+it. There are no watermarks: purchases arrive weeks late and must still count.
 """

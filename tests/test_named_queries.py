@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
@@ -23,13 +25,28 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("data", ["small_data", "odd_data"])
+@pytest.fixture(scope="module")
+def outcomes(spark, request) -> dict[tuple[str, str], Future]:
+    """The DataFrame and the rows of each selected case, computed side by side to save time."""
+
+    def run(name: str, folder: str):
+        result = QUERIES[name](spark, folder)
+        return result, result.toArrow()
+
+    cases = [t.callspec.params for t in request.session.items if "outcomes" in t.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, data): pool.submit(run, name, request.getfixturevalue(data))
+            for name, data in map(itemgetter("name", "data"), cases)
+        }
+
+
+@pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("name", SQL)
-def test_matches_its_sql(spark, request, name, data):
-    folder = request.getfixturevalue(data)
-    result = QUERIES[name](spark, folder)
+def test_matches_its_sql(outcomes, request, name, data):
+    result, rows = outcomes[name, data].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert_same_rows(result, expected(folder, name))
+    assert_same_rows(rows, expected(request.getfixturevalue(data), name))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -38,14 +55,13 @@ def test_matches_its_sql_on_the_paths_for_large_tables(spark, odd_data, name):
     assert_same_rows(QUERIES[name](spark, odd_data), expected(odd_data, name))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_data, name):
-    result = QUERIES[name](spark, empty_data)
-    if name in SQL:
-        assert_same_rows(result, expected(empty_data, name))
-    elif name == "load_and_report":
-        assert [row[1:] for row in result.collect()] == [(0, 0)] * 10
+@pytest.mark.parametrize("data", ["empty_data"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
+def test_runs_on_empty_tables(outcomes, name, data):
+    _, rows = outcomes[name, data].result()
+    if name == "load_and_report":
+        assert rows["row_count"].to_pylist() == rows["control_total"].to_pylist() == [0] * 10
     elif name == "publish_dashboard_data":
-        assert result.select("panel", "y").collect() == [(1, 0)] * 5
+        assert rows.select(["panel", "y"]).to_pylist() == [{"panel": 1, "y": 0}] * 5
     else:
-        assert result.collect() == []
+        assert rows.num_rows == 0

@@ -75,6 +75,11 @@ def test_bucket_ends_agree_with_cutting_the_ranks():
         assert tile_ends(buyers) == list(np.cumsum([len(t) for t in np.array_split(ranks, 5)][:4]))
 
 
+def test_amounts_that_come_as_doubles_are_summed_to_the_cent(spark):
+    txns = spark.range(3).selectExpr("1 customer_id", "date(NULL) txn_date", "19.99D amount")
+    assert rfm_segments(txns).first().monetary == Decimal("59.97")
+
+
 def test_scoring_neither_sorts_nor_shuffles_the_buyers(spark, small_data):
     plan = plan_of(rfm.rfm_segments_quantile(spark, small_data))
     assert "Exchange" not in plan and "Sort" not in plan

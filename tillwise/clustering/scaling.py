@@ -96,7 +96,7 @@ class FeatureSpace:
         them apart, and tends to take a cluster for itself.
         """
         features = self.scaler.features
-        shares = (f"power(z_{name}, 2) / {self.size} AS {name}" for name in features)
+        shares = (f"try_divide(power(z_{name}, 2), {self.size}) AS {name}" for name in features)
         return (
             self.scaled.selectExpr("customer_id", *shares)
             .unpivot("customer_id", list(features), "feature", "variance_share")

@@ -22,6 +22,11 @@ def money_sum(amount: str) -> Column:
     return F.expr(f"CAST(sum({amount}) AS {MONEY})")
 
 
+def sum_in_cents(amount: str) -> Column:
+    """A faster ``money_sum`` for many rows, on 64-bit cents; the sum must stay below 9e16."""
+    return F.expr(f"CAST(sum(bigint(CAST({amount} AS decimal(18,2)) * 100)) * 0.01 AS {MONEY})")
+
+
 def money_total(amount: str) -> Column:
     """Sum an SQL expression exactly; 0 if every value is null."""
     return F.expr(f"CAST(coalesce(sum({amount}), 0) AS {MONEY})")

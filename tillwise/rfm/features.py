@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import money_sum
+from tillwise.functions.arithmetic import money_sum, sum_in_cents
 from tillwise.functions.dates import days_since
 from tillwise.operators.totals import stack_frames
 from tillwise.schemas import COUNTERS, MEASURES, MONEY
@@ -37,7 +37,7 @@ def tally(txns: DataFrame, *by: Column | str) -> DataFrame:
     return txns.groupBy("customer_id", *by).agg(
         F.max("txn_date").alias("last_purchase"),
         F.count("*").alias("frequency"),
-        money_sum("amount").alias("monetary"),
+        sum_in_cents("amount").alias("monetary"),
         F.count("amount").alias("amounts"),
     )
 

@@ -52,7 +52,7 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make a few rows take the paths of very many: no broadcasts, no windows, many partitions."""
-    monkeypatch.setattr("tillwise.operators.joins.MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr("tillwise.operators.joins.MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr("tillwise.operators.ordering.MAX_WINDOW_ROWS", -1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of
-from tillwise.operators.joins import join_hot_keys, narrowed_to
+from tillwise.operators.joins import broadcast_if_small, join_counted_keys, join_hot_keys, narrowed_to
 from tillwise.operators.ordering import rank_rows, running_totals
 from tillwise.operators.selection import values_at_ranks
 from tillwise.session import run_together
@@ -77,6 +77,22 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(joined, skewed.join(lookup, "value", how))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_with_counts_equals_a_plain_join(skewed, how):
+    lookup = skewed.where("value % 7 = 0").groupBy("value").count().withColumn("note", F.lit(1))
+    joined = join_counted_keys(skewed, lookup, "value", ["id"], how)
+    assert "SortMergeJoin" in plan_of(joined)
+    assert_same_rows(joined, skewed.join(lookup.drop("count"), "value", how))
+
+
+def test_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.joins.MAX_BROADCAST_BYTES", 1000)
+    short, long = (spark.range(3).select(F.array(F.lit("x" * n)).alias("texts")) for n in (9, 900))
+    assert broadcast_if_small(long) is long
+    assert broadcast_if_small(short) is not short
+
+
 def test_a_batch_narrows_the_scan_and_is_broadcast_only_if_small(spark, skewed, request):
     table, batch = materialize(skewed), spark.range(20).selectExpr("id % 10 * 2 AS id")
     narrowed = narrowed_to(table, batch, "id")
@@ -91,7 +107,7 @@ def test_a_batch_narrows_the_scan_and_is_broadcast_only_if_small(spark, skewed,
 
 
 def test_keys_beyond_the_table_do_not_count_towards_the_limit(spark, monkeypatch):
-    monkeypatch.setattr("tillwise.operators.joins.MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr("tillwise.operators.joins.MAX_BROADCAST_BYTES", 320)
     batch = spark.range(0, 100, 20).union(spark.range(100, 500))
     assert narrowed_to(spark.range(100), batch, "id").count() == 5
 

@@ -1,21 +1,25 @@
-"""Joins that broadcast only what they have counted, and that spread hot keys otherwise."""
+"""Joins that broadcast only what they have measured, and that spread hot keys otherwise."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillwise.session import shuffle_partitions
 
-# For lookups of a few short columns, which at this many rows take some hundred megabytes.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+# What a hash table spends on each row, and a row on each value, besides the bytes of any text.
+ROW_BYTES, VALUE_BYTES = 24, 8
 # Salts are hashed to partitions, so it takes several for each to load them evenly.
 SALTS_PER_PARTITION = 8
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a narrow, stored table for broadcast if it is small; else leave it to be shuffled."""
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+    """Mark a stored table for broadcast if it is small; else leave it to be shuffled."""
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: str, exactly: bool = False) -> DataFrame:
@@ -27,12 +31,12 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str, exactly: bool = Fa
     """
     keys = batch.select(key).dropna()
     size, within_batch = _extent(keys, key)
-    if size > MAX_BROADCAST_ROWS:
+    if size > MAX_BROADCAST_BYTES:
         # Where keys grow over time, nearly all of a batch lies beyond anything that is stored.
         keys = keys.where(_extent(table.where(within_batch), key)[1])
         size, within_batch = _extent(keys, key)
     in_range = table.where(within_batch)
-    if size <= MAX_BROADCAST_ROWS:
+    if size <= MAX_BROADCAST_BYTES:
         return in_range.join(F.broadcast(keys), key, "left_semi")
     return in_range.join(keys.distinct(), key, "left_semi") if exactly else in_range
 
@@ -40,13 +44,13 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str, exactly: bool = Fa
 def join_hot_keys(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``facts``, where one key may hold most rows, to a narrow, stored table unique on it.
+    """Join ``facts``, where one key may hold most rows, to a stored table unique on it.
 
     A small lookup is broadcast. Otherwise the facts are salted by their well-spread column
     ``spread_by``, and each lookup row is copied only to the salts that its key really has. ``how``
     is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if _is_small(lookup):
         return facts.join(F.broadcast(lookup), key, how)
     salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
@@ -54,7 +58,51 @@ def join_hot_keys(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_counted_keys(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``join_hot_keys``, for a lookup whose column ``count`` tells how many facts a key has.
+
+    The facts are then read only once, and only keys with more than a salt's share of them are
+    salted. There cannot be more of those than salts, so their list is safe to broadcast. The
+    result has no ``count``.
+    """
+    size, total = lookup.agg(_total_bytes(lookup), F.zeroifnull(F.sum("count"))).first()
+    if size <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup.drop("count")), key, how)
+    share = 1 + total // (SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession))
+    salts = F.greatest(F.ceil(F.col("count") / share), F.lit(1))
+    hot = lookup.where(salts > 1).select(key, salts.alias("_salt")).distinct()
+    salt = F.zeroifnull(F.pmod(F.xxhash64(*spread_by), "_salt"))
+    salted = facts.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("count")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return rows.agg(_total_bytes(rows)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    """An aggregate: about how much memory the rows would take as a hash table."""
+    values = (_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    return F.zeroifnull(F.sum(sum(values, F.lit(ROW_BYTES))))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(VALUE_BYTES).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        size = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return F.zeroifnull(size)
+    return slot
+
+
 def _extent(rows: DataFrame, key: str) -> tuple[int, Column]:
-    """The number of rows, and the condition of lying within their range of keys."""
-    size, least, greatest = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+    """The size of the rows' keys in bytes, and the condition of lying within their range."""
+    keys = rows.select(key)
+    size, least, greatest = keys.agg(_total_bytes(keys), F.min(key), F.max(key)).first()
     return size, F.col(key).between(F.lit(least), F.lit(greatest))

@@ -32,8 +32,8 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def text_of(column: str = "text") -> Column:
-    """A column as ``text``, with null read as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("text")
+    """A column as ``text``, with null read as empty and invalid UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias("text")
 
 
 def document_id() -> Column:
@@ -43,7 +43,8 @@ def document_id() -> Column:
 
 def document_key() -> Column:
     """A row's ``key``. As a struct it matches itself in a join even where the id is null."""
-    return F.struct(document_id(), F.xxhash64(text_of()).alias("version")).alias("key")
+    version = F.xxhash64(F.col("text").cast("string")).alias("version")
+    return F.struct(document_id(), version).alias("key")
 
 
 def words_of(text: Column) -> Column:
@@ -51,6 +52,13 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]"), "")
 
 
+def bounded_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """At most ``size`` rows to fit a model on: those with the least hashes of ``columns``."""
+    draw = F.xxhash64(*columns) / 2.0**64 + 0.5
+    likely = rows.where(draw <= 2 * size / max(rows.count(), 1))
+    return likely.orderBy(draw).limit(size)
+
+
 def without_keys(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in the stored table ``unwanted``."""
     keys = broadcast_if_small(unwanted.select("key"))

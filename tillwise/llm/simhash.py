@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import map_slices, nest, ranges, unnest
+from tillwise.llm.batches import map_slices, nest, unnest
 from tillwise.llm.bk_trees import build_forest, search_forest
 from tillwise.llm.components import connected_components, unite
 from tillwise.llm.documents import KEY_TYPE, document_key, fetch_documents, text_of
@@ -165,15 +165,14 @@ def _agreement_masks(radius: int, bits: float) -> list[int]:
 
 
 def _majority_bits(words: Words, width: int) -> np.ndarray:
-    n_words = words.per_text()
-    n_shingles = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
-    first, owners = ranges(words.bounds[:-1], n_shingles)
-    shingles = words.phrases(first, np.minimum(first + width, words.bounds[1:][owners]))
+    first, stop, owners = words.shingles(width)
+    shingles, n_texts = words.phrases(first, stop), len(words.bounds) - 1
+    n_shingles = np.bincount(owners, minlength=n_texts)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
     # Counting the values of each byte takes eight passes where counting bits would take 64.
     bits_of = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
     ones = [
-        np.bincount(256 * owners + byte, minlength=256 * len(n_words)).reshape(-1, 256) @ bits_of
+        np.bincount(256 * owners + byte, minlength=256 * n_texts).reshape(-1, 256) @ bits_of
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
     return np.packbits(2 * np.hstack(ones) > n_shingles[:, None], axis=1).view("<i8").ravel()

@@ -20,11 +20,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import map_slices, run_starts, unnest
 from tillwise.llm.documents import document_key, text_of
+from tillwise.llm.spans import merge_spans
 from tillwise.llm.words import AS_WRITTEN, shingle_hashes, split_words
 from tillwise.operators.joins import broadcast_if_small, join_counted_keys
 from tillwise.sources.scratch import materialize, materialize_alone
@@ -61,7 +62,8 @@ def find_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20) -
     pairs = materialize_alone(docs.sparkSession, lambda: _pair_seeds(_seeds(texts, shape)))
     extended = materialize(_extend_pairs(texts, pairs, shape))
     matches = extended.select(*_DOCUMENT, F.inline("matches"))
-    return _merge(matches.unionByName(_match_open_windows(extended, shape)))
+    matches = matches.unionByName(_match_open_windows(extended, shape))
+    return merge_spans(matches, _DOCUMENT, F.min("source_id").alias("source_id"))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20) -> DataFrame:
@@ -246,19 +248,6 @@ def _match_open_windows(extended: DataFrame, shape: _Shape) -> DataFrame:
     )
 
 
-def _merge(matches: DataFrame) -> DataFrame:
-    """Merge within each document, which has no more matches than words."""
-    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        matches.withColumn("gap", F.col("start") > reached)
-        .withColumn("run", F.count_if("gap").over(in_order))
-        .groupBy(*_DOCUMENT, "run")
-        .agg(*map(F.expr, ["min(start) AS start", "max(end) AS end", "min(source_id) source_id"]))
-        .drop("run")
-    )
-
-
 def _cut_out(rows: pa.RecordBatch) -> list:
     words = split_words(rows["text"], AS_WRITTEN)
     repeats, offsets = unnest(rows["repeats"])

@@ -65,6 +65,12 @@ class Words(NamedTuple):
         """The first word of every run of ``width`` words within one text, and that text."""
         return ranges(self.bounds[:-1], np.maximum(self.per_text() - width + 1, 0))
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, the stop and the text of every window; a shorter text with words is one."""
+        n_words = self.per_text()
+        first, owners = ranges(self.bounds[:-1], np.maximum(n_words - width + 1, n_words > 0))
+        return first, np.minimum(first + width, self.bounds[owners + 1]), owners
+
     def without(self, unwanted: np.ndarray) -> Words:
         """The same texts, less the words that a mask marks."""
         sizes = np.diff(self.starts)

@@ -7,14 +7,31 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.decontamination import contamination
 from tillwise.llm.documents import read_corpus_table
+from tillwise.llm.language_id import identify_languages
+from tillwise.llm.language_profiles import fit_language_profiles
 from tillwise.llm.lm_scoring import score_documents
+from tillwise.llm.mixing import cycling_weights, plan_mix
+from tillwise.llm.quality import assess_quality
+from tillwise.llm.secret_patterns import RULES
+from tillwise.llm.secret_scan import LEARNED, scan_secrets, spell_spans
 from tillwise.llm.simhash import near_duplicate_groups
 from tillwise.llm.substring_dedup import remove_repeats
 from tillwise.llm.token_counts import count_tokens
+from tillwise.llm.warc import normalise_archives, read_index, read_records
+from tillwise.llm.warc_export import write_archives
+from tillwise.sources.scratch import scratch_folder, short_lived_scratch
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's language, with text profiles learnt from the labelled documents."""
+    profiles = fit_language_profiles(_documents(spark, folder))
+    return identify_languages(read_corpus_table(spark, folder, "pages"), profiles)
 
 
 def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +50,35 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
+def archived_pages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Archive the pages as indexed WARC files, and list what reading them back gives.
+
+    Without a ``target`` the archives are scratch files that last as long as the application.
+    """
+    target = target or scratch_folder(spark)
+    with short_lived_scratch(spark):
+        streams = scratch_folder(spark)
+        write_archives(read_corpus_table(spark, folder, "pages"), streams, min_revisit_bytes=0)
+        if damaged := normalise_archives(spark, streams, target).dropna(subset="error").first():
+            raise OSError(f"{damaged.archive} is damaged: {damaged.error}")
+    records = read_records(read_index(spark, target), target)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat ten words of a benchmark item, and of which items."""
+    items = read_corpus_table(spark, folder, "benchmark")
+    item_ids = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return contamination(_documents(spark, folder), items, window_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 50 words of an earlier one, and a digest of the rest."""
     cut = remove_repeats(_documents(spark, folder), min_words=50)
@@ -45,5 +91,29 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main counts, and whether the weighed votes of the rules keep it."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    assessed = assess_quality(_documents(spark, folder))
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "quality", "objections")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those found by rule, and the spans of all."""
+    by_rule = F.filter("spans", lambda span: span.kind != LEARNED)
+    return scan_secrets(_documents(spark, folder)).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) n_{kind}") for kind in RULES),
+        F.sha2(spell_spans(by_rule), 256).alias("base_sha256"),
+        spell_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes."""
+    plan = plan_mix(_documents(spark, folder), cycling_weights(*SOURCE_WEIGHTS), max_repeats=3)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "documents")

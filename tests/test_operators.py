@@ -7,7 +7,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of
-from tillwise.operators.joins import broadcast_if_small, join_counted_keys, join_hot_keys, narrowed_to
+from tillwise.operators.joins import (
+    broadcast_if_small,
+    join_counted_keys,
+    join_hot_keys,
+    narrowed_to,
+)
 from tillwise.operators.ordering import rank_rows, running_totals
 from tillwise.operators.selection import values_at_ranks
 from tillwise.session import run_together
@@ -106,6 +111,12 @@ def test_a_batch_narrows_the_scan_and_is_broadcast_only_if_small(spark, skewed,
     assert matched.count() == 10
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_old_key_does_not_widen_the_scan_to_all_between(spark):
+    batch = spark.range(990_000, 990_010).union(spark.range(5, 6))
+    assert narrowed_to(spark.range(10**6), batch, "id").count() == 11
+
+
 def test_keys_beyond_the_table_do_not_count_towards_the_limit(spark, monkeypatch):
     monkeypatch.setattr("tillwise.operators.joins.MAX_BROADCAST_BYTES", 320)
     batch = spark.range(0, 100, 20).union(spark.range(100, 500))

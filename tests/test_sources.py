@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tests.support import plan_of
 from tillwise.sources.csv_files import read_inferred, read_lines
 from tillwise.sources.exports import export_csv, export_parquet
 from tillwise.sources.keyed_table import KeyedTable
@@ -19,7 +20,7 @@ DDL = "id int, text string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), DDL, ["id"], compact_after=4)
+    return KeyedTable(spark, str(tmp_path), DDL, ["id"], compact_after=4, buckets=1)
 
 
 @pytest.fixture
@@ -55,7 +56,7 @@ def test_many_changes_are_folded_into_one_copy(table, rows):
     table.replace(rows({0: "kept"}))
     for number in range(1, 5):
         table.upsert(rows({1: f"v{number}"}))
-    assert all("-full/" in path for path in table.read().inputFiles())
+    assert all("-folded/" in path for path in table.read().inputFiles())
     assert dict(table.read().collect()) == {0: "kept", 1: "v4"}
     assert dict(table.changes(after=3).collect()) == {1: "v4"}
     assert table.obsolete_folders() == []
@@ -67,6 +68,40 @@ def test_many_changes_are_folded_into_one_copy(table, rows):
     assert not any(folder in path for folder in obsolete for path in in_use)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_batch_reads_and_rewrites_only_its_bucket(spark, rows, tmp_path):
+    table, batch = KeyedTable(spark, str(tmp_path), DDL, ["id"], buckets=8), rows({7: "new"})
+    table.replace(rows(dict.fromkeys(range(200), "old")))
+    files = set(table.read().inputFiles())
+    (looked_at,) = table.lookup(batch).inputFiles()
+    table.upsert(batch)
+    assert len(files) == 8 and files - set(table.read().inputFiles()) == {looked_at}
+    assert "Exchange" not in plan_of(table.read())
+    assert dict(table.read().collect()) == dict.fromkeys(range(200), "old") | {7: "new"}
+
+    table.upsert(rows({8: "retried"}), 1)
+    assert dict(table.read().where("text != 'old'").collect()) == {8: "retried"}
+
+
+def test_a_bucket_is_folded_by_its_changed_share(table, rows, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.keyed_table.MIN_FOLD_BYTES", 0)
+    table.replace(rows({number: f"a{number}" for number in range(5_000)}))
+    table.upsert(rows({number: f"b{number}" for number in range(50)}))
+    assert len(table.read().inputFiles()) == 2 and "SortMergeJoin" not in plan_of(table.read())
+    table.upsert(rows({number: f"c{number}" for number in range(2_000)}))
+    assert len(table.read().inputFiles()) == 1 and table.read().count() == 5_000
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, rows, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), DDL, ["id"])
+    table.replace(rows({0: "first"}))
+    monkeypatch.setattr("tillwise.sources.keyed_table.LARGE_BUCKET_BYTES", 1_000)
+    table.insert(rows({number: str(number) for number in range(1, 1_000)}))
+    assert len(table.read().inputFiles()) >= 8 and table.read().count() == 1_000
+    assert table.lookup(rows({0: ""})).collect() == [(0, "first")]
+    assert table.changes(after=0).count() == 999 and table.read(before=1).count() == 1
+
+
 def test_scratch_lives_in_the_checkpoint_folder_for_as_long_as_asked(spark):
     lasting = materialize(spark.range(3))
     with short_lived_scratch(spark):

@@ -53,4 +53,4 @@ class ClusterModel:
 
 
 def _versions(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, MODEL_DDL, ["position"])
+    return KeyedTable(spark, folder, MODEL_DDL, ["position"], buckets=1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +16,26 @@ MAX_BROADCAST_BYTES = 64 << 20
 ROW_BYTES, VALUE_BYTES = 24, 8
 # Salts are hashed to partitions, so it takes several for each to load them evenly.
 SALTS_PER_PARTITION = 8
+# A scan gets at most this many ranges of keys; a gap of fewer keys than this would skip nothing.
+MAX_RANGES, MIN_GAP = 32, 10_000
+
+
+def is_small(lookup: DataFrame) -> bool:
+    """Tell whether a stored table, with all its text and arrays, may be broadcast."""
+    return lookup.agg(_total_bytes(lookup)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it is small; else leave it to be shuffled."""
-    return F.broadcast(lookup) if _is_small(lookup) else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: str, exactly: bool = False) -> DataFrame:
     """Cut a large table down, while it is scanned, to the rows that a stored ``batch`` could match.
 
-    The batch's range of keys is pushed to the scan, which skips the files outside it, and few keys
-    are broadcast. With many, some rows without a match remain for a later join to drop, unless the
-    table is wanted ``exactly``, at the price of a shuffle.
+    The ranges in which the batch's integer keys lie are pushed to the scan, which skips the files
+    outside them, and few keys are broadcast. With many, some rows without a match remain for a
+    later join to drop, unless the table is wanted ``exactly``, at the price of a shuffle.
     """
     keys = batch.select(key).dropna()
     size, within_batch = _extent(keys, key)
@@ -50,7 +58,7 @@ def join_hot_keys(
     ``spread_by``, and each lookup row is copied only to the salts that its key really has. ``how``
     is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if _is_small(lookup):
+    if is_small(lookup):
         return facts.join(F.broadcast(lookup), key, how)
     salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
@@ -79,10 +87,6 @@ def join_counted_keys(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return rows.agg(_total_bytes(rows)).first()[0] <= MAX_BROADCAST_BYTES
-
-
 def _total_bytes(rows: DataFrame) -> Column:
     """An aggregate: about how much memory the rows would take as a hash table."""
     values = (_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
@@ -102,7 +106,17 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
 
 
 def _extent(rows: DataFrame, key: str) -> tuple[int, Column]:
-    """The size of the rows' keys in bytes, and the condition of lying within their range."""
-    keys = rows.select(key)
-    size, least, greatest = keys.agg(_total_bytes(keys), F.min(key), F.max(key)).first()
-    return size, F.col(key).between(F.lit(least), F.lit(greatest))
+    """The size of the rows' keys in bytes, and a condition on a few ranges that hold them all.
+
+    Keys are counted in bins that are a thousandth of their value wide, and the ranges leave out the
+    widest gaps between those. One old key in a batch of new ones thus adds only its own bin.
+    """
+    bins = rows.groupBy(F.expr(f"int(sign({key}) * log1p(abs(double({key}))) * 1000)"))
+    bins = sorted(row[1:] for row in bins.agg(F.min(key), F.max(key), F.count("*")).collect())
+    if not bins:
+        return 0, F.lit(False)
+    gaps = sorted((low - high, high, low) for (_, high, _), (low, _, _) in pairwise(bins))
+    inner = [edge for width, *edges in gaps[1 - MAX_RANGES :] if width > MIN_GAP for edge in edges]
+    edges = [bins[0][0], *sorted(inner), bins[-1][1]]
+    within = " OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in batched(edges, 2))
+    return (ROW_BYTES + VALUE_BYTES) * sum(count for *_, count in bins), F.expr(within)

@@ -5,33 +5,55 @@ scale. So every batch is written to a folder of its own, and readers take the ne
 key. A folder counts only once Spark has marked it complete, which makes a batch all or nothing,
 and writing the last batch again supersedes the earlier attempt, which makes retries harmless.
 Nothing is ever overwritten or deleted. A table has one writer at a time.
+
+All folders are partitioned alike, into *buckets* by a hash of the leading key column, and sorted by
+the key within those. A lookup reads only the buckets of its keys. A bucket whose changes have grown
+to a good share of it is *folded* into one copy, and so is every bucket with upserts once their keys
+are too many to broadcast. Reading therefore never shuffles the bulk of the table.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import takewhile
+from dataclasses import dataclass, field
+from itertools import chain, islice, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.operators.joins import broadcast_if_small, narrowed_to
-from tillwise.sources.filesystem import exists, list_names
-from tillwise.sources.tables import local_frame
+from tillwise.operators.joins import broadcast_if_small, is_small, narrowed_to
+from tillwise.sources.filesystem import exists, list_names, size_of
+from tillwise.sources.tables import input_bytes, local_frame
 
-FULL, INSERTS, UPSERTS = "full", "inserts", "upserts"
-_PART_NAME = re.compile(rf"(\d+)-(\d+)-({FULL}|{INSERTS}|{UPSERTS})")
+FULL, INSERTS, UPSERTS, FOLDED = "full", "inserts", "upserts", "folded"
+_PART_NAME = re.compile(rf"(\d+)-(\d+)-(\d+)-({FULL}|{INSERTS}|{UPSERTS}|{FOLDED})")
+# A table gets buckets of the smaller size until each core has one, and then of the larger size.
+SMALL_BUCKET_BYTES, LARGE_BUCKET_BYTES, MAX_BUCKETS = 1 << 20, 256 << 20, 8_192
+# A table that has grown to want this many times its buckets is written anew.
+OUTGROWN = 8
+# Changes of fewer bytes cost a reader too little to be worth folding for their share alone.
+MIN_FOLD_BYTES = 1 << 20
 
 
 class _Part(NamedTuple):
     batch: int
     attempt: int
+    buckets: int
+    kind: str
+    folder: str
+
+
+class _Piece(NamedTuple):
+    """One bucket of one part."""
+
+    bucket: int
     kind: str
     folder: str
+    size: int
 
 
 @dataclass(frozen=True)
@@ -39,7 +61,9 @@ class KeyedTable:
     """The table in ``folder``, with the columns of ``ddl`` and the non-null primary ``key``.
 
     Writers take the next batch number by default. Readers take ``before``, to see the table as it
-    was before that batch. After ``compact_after`` batches of changes the table is written anew.
+    was before that batch. A full copy gets ``buckets`` buckets, by default as its size suggests,
+    and later changes follow it. A bucket is folded when its changes exceed ``fold_share`` of its
+    bytes, or when they lie in ``compact_after`` folders.
     """
 
     spark: SparkSession
@@ -47,11 +71,18 @@ class KeyedTable:
     ddl: str
     key: Sequence[str]
     compact_after: int = 64
+    buckets: int | None = None
+    fold_share: float = 0.25
+    _listings: dict[str, list[_Piece]] = field(default_factory=dict, init=False, compare=False)
 
     @property
     def last_batch(self) -> int | None:
         """The number of the newest complete batch; None while there is none."""
-        return next((part.batch for part in self._complete(self._parts())), None)
+        return self.batch_before(None)
+
+    def batch_before(self, batch: int | None) -> int | None:
+        """The number of the newest complete batch below ``batch``; None if there is none."""
+        return next((part.batch for part in self._complete(self._parts(batch))), None)
 
     def seed(self, make_rows: Callable[[], DataFrame]) -> KeyedTable:
         """Store the starting rows as batch 0, unless the table has been started already."""
@@ -65,14 +96,14 @@ class KeyedTable:
 
     def insert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows whose keys the table has never held. They cost readers no join."""
-        self._write(rows, INSERTS, batch)
+        self._fold_where_due(self._write(rows, INSERTS, batch))
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows, one per key, replacing any stored row with the same key."""
-        self._write(rows, UPSERTS, batch)
+        self._fold_where_due(self._write(rows, UPSERTS, batch))
 
     def compact(self) -> None:
-        """Fold all changes into one copy of the table, so that reading is a plain scan again."""
+        """Write the whole table anew, which is also how its number of buckets is changed."""
         self.replace(self.read(), self.last_batch)
 
     def read(
@@ -83,33 +114,25 @@ class KeyedTable:
         A reader that wants only some rows can ``thin`` out the bulk of the table, which is all but
         the upserts, before that is joined with them.
         """
-        parts = self._current(before)
-        rows = self._scan(part for part in parts if part.kind != UPSERTS)
-        if thin:
-            rows = thin(rows)
-        if upserts := [part for part in parts if part.kind == UPSERTS]:
-            changed = self._scan(upserts)
-            replaced = broadcast_if_small(changed.select(*self.key))
-            unchanged = rows.join(replaced, list(self.key), "left_anti")
-            rows = unchanged.unionByName(self._newest(changed) if len(upserts) > 1 else changed)
-        return rows.select(*self._columns)
+        return self._merge(list(chain(*self._current(before).values())), thin)
 
     def lookup(self, batch: DataFrame, before: int | None = None) -> DataFrame:
         """The newest rows whose leading key column has a value found in the stored ``batch``."""
-        parts = self._current(before)
-        rows = narrowed_to(self._scan(parts), batch, self.key[0], exactly=True)
-        if any(part.kind == UPSERTS for part in parts):
+        pieces = self._touched_by(batch, before)
+        rows = narrowed_to(self._scan(pieces), batch, self.key[0], exactly=True)
+        if any(piece.kind == UPSERTS for piece in pieces):
             rows = self._newest(rows)
         return rows.select(*self._columns)
 
-    def all_keys(self, before: int | None = None) -> DataFrame:
-        """Every stored key, once per version. Cheaper than ``read`` for a test of membership."""
-        return self._scan(self._current(before)).select(*self.key)
+    def keys_near(self, batch: DataFrame, before: int | None = None) -> DataFrame:
+        """Every key, once per version, in the buckets of a stored ``batch``, for membership."""
+        return self._scan(self._touched_by(batch, before)).select(*self.key)
 
     def changes(self, after: int) -> DataFrame:
         """Every row that a batch later than ``after`` inserted or upserted."""
-        parts = self._complete(part for part in self._parts() if part.kind != FULL)
-        return self._scan(takewhile(lambda part: part.batch > after, parts)).select(*self._columns)
+        parts = self._complete(part for part in self._parts() if part.kind in (INSERTS, UPSERTS))
+        later = takewhile(lambda part: part.batch > after, parts)
+        return self._scan(chain(*map(self._pieces, later))).select(*self._columns)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that neither ``read`` nor a retry needs any more.
@@ -117,55 +140,125 @@ class KeyedTable:
         A retention job may remove them once every table that follows ``changes`` has caught up.
         """
         last = self.last_batch
-        needed = {*self._current(), *self._current(before=last)}
-        return [p.folder for p in self._parts() if p.batch < (last or 0) and p not in needed]
+        pieces = chain(*self._current().values(), *self._current(before=last).values())
+        needed = {piece.folder.rpartition("/")[0] for piece in pieces}
+        # The newest folder before the last batch marks that batch even if it has no rows.
+        needed |= {part.folder for part in islice(self._complete(self._parts(last)), 1)}
+        return [part.folder for part in self._parts(last or 0) if part.folder not in needed]
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.ddl).names
 
-    def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
-        last = self.last_batch
+    def _bucket(self, buckets: int) -> Column:
+        leading = StructType.fromDDL(self.ddl)[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(leading.name).cast(leading.dataType)), F.lit(buckets))
+
+    def _buckets_for(self, size: int) -> int:
+        busy = min(math.ceil(size / SMALL_BUCKET_BYTES), self.spark.sparkContext.defaultParallelism)
+        return self.buckets or min(max(1, busy, size // LARGE_BUCKET_BYTES), MAX_BUCKETS)
+
+    def _write(self, rows: DataFrame, kind: str, batch: int | None) -> int:
+        parts = self._parts()
+        last = next(self._complete(parts), None)
         if batch is None:
-            batch = 0 if last is None else last + 1
-        elif batch < (last or 0):
+            batch = last.batch + 1 if last else 0
+        elif last and batch < last.batch:
             raise ValueError(f"{self.folder} is already past batch {batch}")
-        attempt = 1 + max((p.attempt for p in self._parts() if p.batch == batch), default=0)
+        attempt = 1 + max((part.attempt for part in parts if part.batch == batch), default=0)
+        below = last if kind == FOLDED else next(self._complete(self._parts(batch)), None)
+        buckets = below.buckets if below and kind != FULL else self._buckets_for(input_bytes(rows))
         (
             rows.select(*self._columns, F.lit(batch).cast("bigint").alias("_batch"))
             .to(StructType.fromDDL(f"{self.ddl}, _batch bigint"))
+            .withColumn("_bucket", self._bucket(buckets))
+            .hint("rebalance", "_bucket")
+            .sortWithinPartitions("_bucket", *self.key)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.folder}/{batch:010d}-{attempt:03d}-{kind}")
+            .partitionBy("_bucket")
+            .parquet(f"{self.folder}/{batch:010d}-{attempt:03d}-{buckets}-{kind}")
         )
-        if kind != FULL and len(self._current()) > self.compact_after:
-            self.compact()
+        return batch
+
+    def _fold_where_due(self, batch: int) -> None:
+        current, layout = self._current(), next(self._complete(self._parts()))
+        size = sum(piece.size for piece in chain(*current.values()))
+        if self._buckets_for(size) >= OUTGROWN * layout.buckets:
+            return self.compact()
+        due = {
+            bucket
+            for bucket, (*changes, base) in current.items()
+            if len(changes) >= self.compact_after
+            or sum(p.size for p in changes) > max(self.fold_share * base.size, MIN_FOLD_BYTES)
+        }
+        upserts = [p for p in chain(*current.values()) if p.kind == UPSERTS and p.bucket not in due]
+        if upserts and not is_small(self._scan(upserts).select(*self.key)):
+            due |= {piece.bucket for piece in upserts}
+        if due:
+            pieces = [piece for bucket in due for piece in current[bucket]]
+            self._write(self._merge(pieces), FOLDED, batch)
+
+    def _merge(
+        self, pieces: Sequence[_Piece], thin: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        rows = self._scan(piece for piece in pieces if piece.kind != UPSERTS)
+        if thin:
+            rows = thin(rows)
+        if upserts := [piece for piece in pieces if piece.kind == UPSERTS]:
+            changed = self._scan(upserts)
+            rows = rows.join(broadcast_if_small(changed.select(*self.key)), list(self.key), "anti")
+            may_repeat = len(upserts) > len({piece.bucket for piece in upserts})
+            rows = rows.unionByName(self._newest(changed) if may_repeat else changed)
+        return rows.select(*self._columns)
 
-    def _parts(self) -> list[_Part]:
+    def _parts(self, before: int | None = None) -> list[_Part]:
         """Every attempt at every batch, complete or not, newest first."""
         names = filter(None, map(_PART_NAME.fullmatch, list_names(self.spark, self.folder)))
-        parts = (_Part(int(m[1]), int(m[2]), m[3], f"{self.folder}/{m[0]}") for m in names)
-        return sorted(parts, reverse=True)
+        parts = (_Part(*map(int, m.groups()[:3]), m[4], f"{self.folder}/{m[0]}") for m in names)
+        return sorted((p for p in parts if before is None or p.batch < before), reverse=True)
 
     def _complete(self, parts: Iterable[_Part]) -> Iterator[_Part]:
-        """The last complete attempt at each batch."""
+        """The last complete attempt at each batch, after any folding that followed it."""
         done = None
         for part in parts:
             if part.batch != done and exists(self.spark, f"{part.folder}/_SUCCESS"):
-                done = part.batch
+                done = None if part.kind == FOLDED else part.batch
                 yield part
 
-    def _current(self, before: int | None = None) -> list[_Part]:
-        """The last full copy of the table and the changes since."""
-        current = []
-        for part in self._complete(p for p in self._parts() if before is None or p.batch < before):
-            current.append(part)
-            if part.kind == FULL:
+    def _pieces(self, part: _Part) -> list[_Piece]:
+        """The buckets of a complete part. It never changes, so it is listed only once."""
+        if part.folder not in self._listings:
+            names = (name for name in list_names(self.spark, part.folder) if "_bucket=" in name)
+            folders = (f"{part.folder}/{name}" for name in names)
+            self._listings[part.folder] = [
+                _Piece(int(own.rpartition("=")[2]), part.kind, own, size_of(self.spark, own))
+                for own in folders
+            ]
+        return self._listings[part.folder]
+
+    def _current(self, before: int | None = None) -> dict[int, list[_Piece]]:
+        """Each bucket's changes, newest first, down to its last whole copy."""
+        current, whole = {}, set()
+        for part in self._complete(self._parts(before)):
+            pieces = [piece for piece in self._pieces(part) if piece.bucket not in whole]
+            for piece in pieces:
+                current.setdefault(piece.bucket, []).append(piece)
+            if part.kind == FOLDED:
+                whole |= {piece.bucket for piece in pieces}
+            if part.kind == FULL or len(whole) == part.buckets:
                 break
         return current
 
-    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
+    def _touched_by(self, batch: DataFrame, before: int | None) -> list[_Piece]:
+        if not (current := self._current(before)):
+            return []
+        layout = next(self._complete(self._parts(before)))
+        (buckets,) = batch.agg(F.collect_set(self._bucket(layout.buckets))).first()
+        return [piece for bucket in buckets for piece in current.get(bucket, ())]
+
+    def _scan(self, pieces: Iterable[_Piece]) -> DataFrame:
         ddl = f"{self.ddl}, _batch bigint"
-        if folders := [part.folder for part in parts]:
+        if folders := [piece.folder for piece in pieces]:
             return self.spark.read.schema(ddl).parquet(*folders)
         return local_frame(self.spark, [], ddl)
 

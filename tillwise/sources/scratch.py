@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,5 +73,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
+    # On one machine a temporary folder is shared. It goes when the application ends.
+    root = Path(tempfile.mkdtemp(prefix="tillwise-")).as_uri()
+    system, location = locate(spark, root)
+    system.deleteOnExit(location)
+    context.setCheckpointDir(root)
     return context.getCheckpointDir()

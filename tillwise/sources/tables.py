@@ -23,6 +23,13 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """How much a plan reads, by Spark's statistics; sources of unknown size count as nothing."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return sum(size for size in sizes if size < 2**63 - 1)
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips one dated a week before others."""
     reader = spark.readStream.option("maxFileAge", "36500d")

@@ -6,26 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.operators.joins import join_hot_keys, narrowed_to
+from tillwise.operators.joins import join_hot_keys
 from tillwise.operators.ordering import running_totals
 from tillwise.reports.high_value import HIGH_VALUE_MULTIPLE, spend_threshold
 from tillwise.rfm.features import identified, purchase_totals
-from tillwise.schemas import MONEY
+from tillwise.schemas import AMOUNT, MONEY
+from tillwise.session import run_together
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.scratch import materialize
 from tillwise.streaming.ledger import PurchaseLedger
 from tillwise.streaming.runner import run_batches
 
-_OPENING_DDL = f"customer_id bigint, monetary {MONEY}"
-_ALERTS_DDL = f"customer_id bigint, txn_id bigint, booked_at timestamp, total_spend {MONEY}"
 _BOOKING_ORDER = ["booked_at", "txn_id"]
+_POSITION_DDL = "booked_at timestamp, txn_id bigint"
+_OPENING_DDL = f"customer_id bigint, monetary {MONEY}"
+_TIMELINE_DDL = f"customer_id bigint, {_POSITION_DDL}, amount {AMOUNT}"
+_STATE_DDL = (
+    f"customer_id bigint, spend {MONEY}, reached struct<{_POSITION_DDL}>, "
+    f"alert struct<{_POSITION_DDL}, total_spend {MONEY}>"
+)
 
 
 class LiveHighValueAlerts:
     """Alerts against the high-value threshold of ``txns``, frozen when the job first ran.
 
-    Purchases count in order of booking, not of arrival. A customer's running total is therefore
-    redone from the ledger, where a late purchase can move or remove their alert.
+    Each customer has a running total, and a batch carries it on. But purchases count in order of
+    booking, not of arrival. A customer with one that belongs before those already counted is
+    therefore redone from their timeline, which can move or remove their alert.
     """
 
     def __init__(
@@ -37,7 +44,8 @@ class LiveHighValueAlerts:
         self._opening = KeyedTable(spark, f"{location}/opening_spend", _OPENING_DDL, key)
         self._opening.seed(lambda: purchase_totals(txns))
         self._threshold = F.lit(spend_threshold(self._opening.read(), multiple))
-        self.table = KeyedTable(spark, f"{location}/alerts", _ALERTS_DDL, key)
+        self.timeline = KeyedTable(spark, f"{location}/timeline", _TIMELINE_DDL, [*key, "txn_id"])
+        self.table = KeyedTable(spark, f"{location}/alerts", _STATE_DDL, key)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of new purchases, which may repeat themselves or replay old ones."""
@@ -45,33 +53,60 @@ class LiveHighValueAlerts:
 
     def read(self) -> DataFrame:
         """One row per flagged customer: the deciding purchase, and the spend just after it."""
-        return self.table.read().where("txn_id IS NOT NULL")
+        flagged = self.table.read().where("alert IS NOT NULL")
+        return flagged.select("customer_id", "alert.txn_id", "alert.booked_at", "alert.total_spend")
 
     def _update(self, delivered: DataFrame, batch: int) -> None:
-        candidates = materialize(self._within_reach(self._ledger.admit(delivered, batch)))
-        entries = join_hot_keys(self._ledger.read(), candidates, "customer_id", "txn_id").select(
-            "customer_id", *_BOOKING_ORDER, "opening", F.zeroifnull("amount").alias("amount")
+        purchases = identified(self._ledger.admit(delivered, batch)).select(
+            "customer_id", *_BOOKING_ORDER, F.zeroifnull("amount").alias("amount")
+        )
+        customers, _ = run_together(
+            delivered.sparkSession,
+            lambda: materialize(self._starting_points(purchases, batch)),
+            lambda: self.timeline.insert(purchases, batch),
         )
+        if not (late := customers.where("is_late")).isEmpty():
+            purchases = purchases.unionByName(self.timeline.lookup(late, before=batch))
+        undecided = customers.where("may_cross").select("customer_id", "start")
+        entries = join_hot_keys(purchases, undecided, "customer_id", "txn_id")
         crossings = (
             running_totals(entries, ["amount"], _BOOKING_ORDER, by=["customer_id"])
-            .withColumn("total_spend", F.expr("opening + running_amount"))
+            .withColumn("total_spend", F.expr("start + running_amount").cast(MONEY))
             .where(F.col("total_spend") > self._threshold)
             .groupBy("customer_id")
-            .agg(F.min(F.struct(*_BOOKING_ORDER, "total_spend")).alias("first"))
-            .select("customer_id", "first.*")
+            .agg(F.min(F.struct(*_BOOKING_ORDER, "total_spend")).alias("crossing"))
         )
-        # A candidate without a crossing gets a row of nulls, which withdraws any earlier alert.
-        self.table.upsert(candidates.join(crossings, "customer_id", "left"), batch)
+        decided = customers.join(crossings, "customer_id", "left")
+        self.table.upsert(decided.withColumn("alert", F.coalesce("alert", "crossing")), batch)
 
-    def _within_reach(self, purchases: DataFrame) -> DataFrame:
-        """Buyers who start at or below the threshold and would pass it if nothing were refunded."""
-        earlier = narrowed_to(self._opening.read(), purchases, "customer_id")
-        opening = F.zeroifnull("monetary")
+    def _starting_points(self, purchases: DataFrame, batch: int) -> DataFrame:
+        """The batch's buyers who opened at or below the threshold, with their state after it.
+
+        Counting resumes at ``start``, and ``alert`` is the earlier one if it still stands. A buyer
+        who would stay below the threshold even without refunds cannot cross it.
+        """
+        position = F.struct(*_BOOKING_ORDER)
         return (
-            narrowed_to(identified(self._ledger.read()), purchases, "customer_id")
-            .groupBy("customer_id")
-            .agg(F.expr("sum(greatest(amount, 0)) AS paid"))
-            .join(earlier, "customer_id", "left")
-            .where((opening <= self._threshold) & (opening + F.col("paid") > self._threshold))
-            .select("customer_id", opening.alias("opening"))
+            purchases.groupBy("customer_id")
+            .agg(
+                F.min(position).alias("first"),
+                F.max(position).alias("last"),
+                F.expr("sum(amount) AS added"),
+                F.expr("sum(greatest(amount, 0)) AS paid"),
+            )
+            .join(self._opening.lookup(purchases), "customer_id", "left")
+            .withColumn("opening", F.zeroifnull("monetary"))
+            .where(F.col("opening") <= self._threshold)
+            .join(self.table.lookup(purchases, before=batch), "customer_id", "left")
+            .withColumn("is_late", F.expr("reached IS NOT NULL AND first < reached"))
+            .withColumns(
+                {
+                    "start": F.expr("if(is_late, opening, coalesce(spend, opening))"),
+                    "spend": F.expr("coalesce(spend, opening) + added"),
+                    "reached": F.greatest("reached", "last"),
+                    "alert": F.expr("if(is_late, NULL, alert)"),
+                }
+            )
+            .withColumn("in_reach", F.col("start") + F.col("paid") > self._threshold)
+            .withColumn("may_cross", F.expr("is_late OR alert IS NULL AND in_reach"))
         )

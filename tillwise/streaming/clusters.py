@@ -80,7 +80,9 @@ class LiveClusters:
 
         self.members = KeyedTable(spark, f"{location}/members", _MEMBERS_DDL, ["customer_id"])
         self.members.seed(lambda: _place(history(), self._start))
-        self._sums = KeyedTable(spark, f"{location}/cluster_sums", _SUMS_DDL, ["kmeans_cluster"])
+        self._sums = KeyedTable(
+            spark, f"{location}/cluster_sums", _SUMS_DDL, ["kmeans_cluster"], buckets=1
+        )
         self._sums.seed(lambda: _add_up(as_of, _shares(self.members.read())))
 
     def start(

@@ -36,10 +36,6 @@ class PurchaseLedger:
 
     def admit(self, delivered: DataFrame, batch: int) -> DataFrame:
         """Record the purchases that ``batch`` is the first to deliver, and return them."""
-        known = self._history.union(self._table.all_keys(before=batch))
+        known = self._history.union(self._table.keys_near(delivered, before=batch))
         self._table.insert(without_replays(self.trim(delivered), known), batch)
         return self._table.changes(after=batch - 1)
-
-    def read(self) -> DataFrame:
-        """Every purchase admitted so far."""
-        return self._table.read()

@@ -36,7 +36,7 @@ class LiveDailyRevenue:
         self._segments = KeyedTable(spark, f"{location}/frozen_segments", ddl, ["customer_id"])
         self._segments.seed(lambda: rfm_segments(txns, frozen_on))
         ddl = f"booked_date date, rfm_segment string, transactions bigint, revenue {MONEY}"
-        self.table = KeyedTable(spark, f"{location}/daily_revenue", ddl, _CELL)
+        self.table = KeyedTable(spark, f"{location}/daily_revenue", ddl, _CELL, buckets=1)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of new purchases, which may repeat themselves or replay old ones."""

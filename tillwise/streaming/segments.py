@@ -42,7 +42,7 @@ class LiveSegments:
         self._ledger = PurchaseLedger(txns, location)
         history = cache(lambda: materialize(rfm_features(txns, frozen_on)))
 
-        limits = KeyedTable(spark, f"{location}/score_limits", LIMITS_DDL, ["measure"])
+        limits = KeyedTable(spark, f"{location}/score_limits", LIMITS_DDL, ["measure"], buckets=1)
         frozen = limits.seed(lambda: _limits(history())).read().collect()
         self._cuts = CutPoints({measure: list(map(Cut, values)) for measure, values in frozen})
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from tests.made_up import odd_tables
 from tests.support import assert_same_rows, expected, failing_write, frame
 from tillwise.incremental.behavior import BehaviorTable
 from tillwise.incremental.features import FeatureTable
-from tillwise.incremental.purchases import PurchaseTable
+from tillwise.incremental.purchases import PurchaseTable, without_replays
 from tillwise.incremental.segments import SegmentTable
 from tillwise.plans import incremental
 from tillwise.plans.calendar import AS_OF, NEXT_QUARTER
@@ -82,3 +84,18 @@ def test_stored_scores_move_forward_only(spark, odd_data, tmp_path):
     assert_same_rows(scores.read(), expected(odd_data, "rfm_segments_quantile"))
     with pytest.raises(ValueError, match="already past"):
         scores.advance(frame(spark, "txns", []), AS_OF.replace(year=2020))
+
+
+def test_a_feed_counts_once_over_several_dates_and_a_stop(spark, odd_data, tmp_path):
+    def stored(name: str):
+        return SegmentTable(spark, f"{tmp_path}/{name}").read()
+
+    first, second = (NEXT_QUARTER - timedelta(days) for days in (2, 1))
+    txns, (part, *_) = frame(spark, "txns", TABLES["txns"]), pieces(spark, "txn_feed")
+    steps = SegmentTable(spark, f"{tmp_path}/steps").seed(txns, AS_OF)
+    steps.advance(without_replays(part, txns), first)
+    with failing_write("/scores/"), pytest.raises(OSError, match="cut short"):
+        incremental.refresh_segments(spark, odd_data, steps.location, as_of=second)
+    for name in ("steps", "fresh"):
+        incremental.refresh_segments(spark, odd_data, f"{tmp_path}/{name}")
+    assert_same_rows(stored("steps"), stored("fresh"))

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.incremental.purchases import without_replays
 from tillwise.rfm.features import (
     TOTALS_DDL,
     combine_totals,
@@ -15,11 +16,13 @@ from tillwise.rfm.features import (
 )
 from tillwise.rfm.rules import SCORED_COLUMNS, SCORES_DDL
 from tillwise.rfm.scoring import rfm_segments, score_buyers
+from tillwise.schemas import AMOUNT
 from tillwise.sources.exports import export_parquet
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, short_lived_scratch
 
 SCORED_TOTALS_DDL = f"{TOTALS_DDL}, recency int, {SCORES_DDL}"
+_ABSORBED_DDL = f"txn_id bigint, customer_id bigint, txn_date date, amount {AMOUNT}"
 
 
 class SegmentTable:
@@ -28,24 +31,32 @@ class SegmentTable:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
         self.table = KeyedTable(spark, f"{location}/scores", SCORED_TOTALS_DDL, ["customer_id"])
+        self._absorbed = KeyedTable(spark, f"{location}/absorbed", _ABSORBED_DDL, ["txn_id"])
 
     def seed(self, txns: DataFrame, as_of: date) -> SegmentTable:
         """Start from the scores of ``txns``, unless the table exists."""
         self.table.seed(lambda: rfm_segments(txns, as_of))
         return self
 
-    def advance(self, new_purchases: DataFrame, as_of: date) -> DataFrame:
-        """Add the purchases since the last version, rank everyone afresh, and list who changed.
+    def advance(self, delivered: DataFrame, as_of: date) -> DataFrame:
+        """Add the purchases that no version has yet, rank everyone afresh, and list who changed.
 
+        ``delivered`` may repeat itself and earlier deliveries, but not the purchases of the seed.
         The list of new buyers and changed segments is stored under ``segment_changes``. Earlier
         purchases are not read again, and repeating the call for a date gives the same outcome.
         """
-        if as_of.toordinal() < (self.table.last_batch or 0):
+        version = as_of.toordinal()
+        if version < (self.table.last_batch or 0):
             raise ValueError(f"the stored scores are already past {as_of}")
-        old = self.table.read(before=as_of.toordinal())
-        totals = combine_totals(old, purchase_totals(identified(new_purchases)))
-        scored = score_buyers(materialize(measures_as_of(totals, as_of)))
-        self.table.replace(scored, as_of.toordinal())
+        old = self.table.read(before=version)
+        with short_lived_scratch(old.sparkSession):
+            delivered = materialize(delivered)
+            known = self._absorbed.keys_near(delivered, before=version)
+            self._absorbed.insert(without_replays(delivered, known), version)
+            # This includes what a run for an earlier date recorded before it was stopped.
+            fresh = self._absorbed.changes(after=self.table.batch_before(version) or 0)
+            totals = combine_totals(old, purchase_totals(identified(fresh)))
+            self.table.replace(score_buyers(materialize(measures_as_of(totals, as_of))), version)
         before = old.selectExpr("customer_id", "rfm_segment AS old_segment")
         changes = (
             self.table.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 from unittest import mock
 
@@ -74,6 +74,19 @@ def failing_write(place: str):
     return mock.patch.object(DataFrameWriter, "parquet", write_or_fail)
 
 
+@contextlib.contextmanager
+def plans_of_writes() -> Iterator[list[tuple[str, str]]]:
+    """While active, note the path and the plan of every Parquet write, scratch tables included."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, path, *arguments, **options):
+        plans.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as Spark explains it."""
     with contextlib.redirect_stdout(io.StringIO()) as text:

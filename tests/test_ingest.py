@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
-from tests.made_up import write_exports
-from tests.support import assert_same_rows, expected, failing_write
+from tests.made_up import write_exports, write_tables
+from tests.support import assert_same_rows, expected, failing_write, plans_of_writes
 from tillwise.ingest.warehouse import Warehouse
 from tillwise.plans import ingest
-from tillwise.schemas import CUSTOMERS, TABLES
+from tillwise.schemas import CUSTOMERS, TABLES, TXNS
 from tillwise.sources.csv_files import read_lines
 
 HEADER = ",".join(CUSTOMERS.columns)
@@ -59,6 +62,71 @@ def test_a_later_delivery_cannot_take_over_a_stored_key(spark, tmp_path):
     assert warehouse.line_counts(CUSTOMERS).collect() == [("customers_csv", 2, 1)]
 
 
+def test_a_file_resent_with_changes_loses_no_line(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/out")
+    for lines in ("1,30,,,,\nbad\n2,40,,,,\nold", "1,99,,,,\nbad\n2,40,,,,\nnew"):
+        (tmp_path / "customers.csv").write_text(f"{HEADER}\n{lines}\n")
+        warehouse.load_exports(str(tmp_path))
+    assert sorted(row[:2] for row in warehouse.read(CUSTOMERS).collect()) == [(1, 30), (2, 40)]
+    refused = warehouse.rejects(CUSTOMERS).select("line_id", "line_text", "reason")
+    assert sorted(refused.collect()) == [
+        (3, "bad", "malformed"),
+        (5, "old", "malformed"),
+        (7, "1,99,,,,", "repeated_key"),
+        (10, "new", "malformed"),
+    ]
+
+
+def test_a_line_leaves_the_quarantine_when_its_customer_arrives(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/out")
+    (tmp_path / "txns.csv").write_text("header\n5,2,,,,,\n5,2,,7,,,\n6,3,,,,,\n")
+    for number in (1, 2):
+        (tmp_path / f"customers_{number}.csv").write_text(f"{HEADER}\n{number},,,,,\n")
+        warehouse.load_exports(str(tmp_path), TXNS)
+    warehouse.declare("late")
+    assert warehouse.line_counts(TXNS).collect() == [("txns_csv", 1, 2)]
+    for rejects in (warehouse.rejects(TXNS), spark.table("late.txns_rejects")):
+        reasons = sorted(rejects.select("line_id", "reason").collect())
+        assert reasons == [(3, "repeated_key"), (4, "unknown_customer")]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lines_are_judged_once_and_their_text_is_not_shuffled(spark, odd_data, tmp_path):
+    with plans_of_writes() as writes:
+        warehouse = Warehouse(spark, str(tmp_path)).load_exports(odd_data, *TABLES)
+    assert_loaded_once(warehouse, odd_data)
+    outputs = [plan for path, plan in writes if "/load=1" in path]
+    assert len(outputs) == 6 and not any("Exchange" in plan for plan in outputs)
+    assert not any("line_text" in plan for _, plan in writes if "Exchange" in plan)
+    scratch = [Path(urlparse(path).path) for path, _ in writes if "/load=" not in path]
+    assert scratch and not any(folder.exists() for folder in scratch)
+
+
+def test_headers_are_audited_by_name(spark, tmp_path):
+    headers = {
+        "swapped": '\ufeff"customer_id",gender,age,city,city,"a,""b",,Channel',
+        "broken": 'customer_id,"age',
+        "blank": "",
+    }
+    lines = [(n, name, 1, text) for n, (name, text) in enumerate(headers.items())]
+    lines += [(7, "swapped", 1, HEADER), (8, "headless", 2, HEADER)]
+    folder = write_tables(tmp_path, {"customers_csv": lines})
+    audit = ingest.check_csv_headers(spark, folder)
+    assert_same_rows(audit, expected(folder, "check_csv_headers"))
+    assert {row.status for row in audit.where("file_name != 'swapped'").collect()} == {"missing"}
+    assert {row[2]: row[3:] for row in audit.where("file_name = 'swapped'").collect()} == {
+        "customer_id": (1, 1, "ok"),
+        "age": (2, 3, "moved"),
+        "gender": (3, 2, "moved"),
+        "city": (4, 4, "repeated"),
+        "signup_date": (5, None, "missing"),
+        "channel": (6, None, "missing"),
+        'a,"b': (None, 6, "unexpected"),
+        "": (None, 7, "unexpected"),
+        "Channel": (None, 8, "unexpected"),
+    }
+
+
 def test_a_missing_export_is_an_error_rather_than_an_empty_table(spark, tmp_path):
     (tmp_path / "customers.csv").write_text(f"{HEADER}\n")
     with pytest.raises(FileNotFoundError, match="no export at .*txns"):

@@ -5,22 +5,24 @@ from __future__ import annotations
 import os
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.made_up import arrow_table, odd_tables, write_exports
+from tests.made_up import arrow_table, odd_tables, write_exports, write_tables
 from tests.support import SQL, assert_same_rows, by_buyer, expected, failing_write, frame, run_sql
 from tillwise.ingest.warehouse import Warehouse
 from tillwise.plans import streaming
 from tillwise.plans.calendar import AS_OF
-from tillwise.schemas import CLUSTER_COUNTERS, CLUSTER_FEATURES, TXNS
+from tillwise.schemas import CLUSTER_COUNTERS, CLUSTER_FEATURES, CUSTOMERS, TXNS
 from tillwise.sources.tables import read_tables, stream_table
 from tillwise.streaming.alerts import LiveHighValueAlerts
 from tillwise.streaming.clusters import LiveClusters
 from tillwise.streaming.features import LiveFeatures
+from tillwise.streaming.ingest import ingest_export
 
 TABLES = odd_tables()
 
@@ -97,10 +99,14 @@ def test_late_purchases_move_and_remove_an_alert(spark, tmp_path):
         job.start(stream_table(spark, str(tmp_path), "txn_feed")).awaitTermination()
         return job.read().select("txn_id", "total_spend").collect()
 
-    assert alerts_after(30, 60) == [(30, 110)]
-    assert alerts_after(40, -500) == [(30, 110)]
-    assert alerts_after(20, 51) == [(20, 101)]
+    with mock.patch.object(job, "timeline", mock.Mock(wraps=job.timeline)) as timeline:
+        assert alerts_after(30, 60) == [(30, 110)]
+        assert alerts_after(40, -500) == [(30, 110)]
+        timeline.lookup.assert_not_called()
+        assert alerts_after(20, 51) == [(20, 101)]
+        timeline.lookup.assert_called_once()
     assert alerts_after(10, -61) == []
+    assert alerts_after(50, 501) == [(50, 101)]
 
 
 def test_csv_files_are_loaded_as_they_land_whatever_their_date(spark, odd_data, tmp_path):
@@ -119,11 +125,28 @@ def test_csv_files_are_loaded_as_they_land_whatever_their_date(spark, odd_data,
     land("txns_1.csv")
     os.utime(tmp_path / "in" / "txns" / "txns_1.csv", (0, 86_400))
     assert_same_rows(run(), expected(odd_data, "stream_csv_ingest"))
-    refused = f"SELECT * EXCLUDE line_id FROM ({SQL['load_rejects']}) WHERE source_table ^@ 'txns'"
-    rejects = Warehouse(spark, f"{tmp_path}/out").rejects(TXNS).drop("line_id")
+    refused = f"SELECT * FROM ({SQL['load_rejects']}) WHERE source_table ^@ 'txns'"
+    rejects = Warehouse(spark, f"{tmp_path}/out").rejects(TXNS)
     assert_same_rows(rejects, run_sql(odd_data, refused))
 
 
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_the_file_that_landed_first_wins_whatever_its_name(spark, tmp_path, files_per_batch):
+    (tmp_path / "txns").mkdir()
+    for hour, (name, amount) in enumerate({"t_9.csv": 10, "t_10.csv": 99}.items(), start=1):
+        (tmp_path / "txns" / name).write_text(f"header\n5,,,{amount},,,\nbad\n")
+        os.utime(tmp_path / "txns" / name, (0, 3_600 * hour))
+    warehouse = Warehouse(spark, f"{tmp_path}/out")
+    warehouse.create(CUSTOMERS)
+    ingest_export(warehouse, TXNS, str(tmp_path), None, files_per_batch).awaitTermination()
+    assert warehouse.read(TXNS).select("txn_id", "amount").collect() == [(5, 10)]
+    assert sorted(warehouse.rejects(TXNS).select("line_id", "file_name", "reason").collect()) == [
+        (3, "t_9.csv", "malformed"),
+        (5, "t_10.csv", "repeated_key"),
+        (6, "t_10.csv", "malformed"),
+    ]
+
+
 def test_loose_csv_files_are_streamed_too(spark, tmp_path):
     (tmp_path / "customers.csv").write_text("header\n1,,,,,\n")
     (tmp_path / "transactions.csv").write_text("header\n5,1,,,,,\n")
@@ -162,3 +185,14 @@ def test_drifting_centres_stay_the_means_of_their_members(spark, odd_data, tmp_p
     assert list(centres.customers) == list(features.groupby(members).size())
     np.testing.assert_allclose(centres[list(CLUSTER_FEATURES)], features.groupby(members).mean())
     assert (centres.drift > 0).all() and "High-Value" in set(centres.cluster_label)
+
+
+def test_a_large_purchase_moves_its_buyer_to_the_nearest_cluster(spark, tmp_path):
+    booked_at = min(row[-1] for row in TABLES["txn_feed"])
+    txns = [(buyer, buyer, None, 1_000 * (buyer % 5), *[None] * 3) for buyer in range(50)]
+    feed = [(99, 0, None, 3_100, None, None, None, booked_at)]
+    folder = write_tables(tmp_path, {"txns": txns, "txn_feed": feed})
+    clusters = streaming.stream_cluster_updates(spark, folder).toPandas()
+    assert list(clusters.first_customers) == [10] * 5
+    assert list(clusters.customers) == [9, 10, 10, 11, 10]
+    assert list(clusters.monetary) == pytest.approx([0, 1_000, 2_000, 33_100 / 11, 4_000])

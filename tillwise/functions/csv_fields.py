@@ -20,9 +20,10 @@ _FORMS = {
 }
 
 
-def is_record(line: str, width: int) -> str:
-    """Whether a line is valid UTF-8 and exactly one record of ``width`` fields."""
-    return rf"(is_valid_utf8({line}) AND {line} RLIKE r'\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z')"
+def is_record(line: str, width: int | None = None) -> str:
+    """Whether a line is valid UTF-8 and exactly one record, of ``width`` fields if given."""
+    further = f"{{{width - 1}}}" if width else "*+"
+    return rf"(is_valid_utf8({line}) AND {line} RLIKE r'\A{_FIELD}(?:,{_FIELD}){further}\z')"
 
 
 def raw_fields(record: str) -> str:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import money_sum
-from tillwise.functions.csv_fields import has_form, typed
+from tillwise.functions.csv_fields import has_form, is_record, raw_fields, typed, unquoted
 from tillwise.ingest.validation import parse_lines, split_lines
-from tillwise.operators.joins import join_hot_keys
+from tillwise.operators.joins import join_counted_keys, join_hot_keys
 from tillwise.operators.totals import stack_frames
 from tillwise.schemas import AMOUNT, Field, Table
 from tillwise.sources.scratch import materialize
@@ -22,9 +22,10 @@ def scan_strict(lines: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     Only a line's own faults count here, not repeated keys or unknown customers.
     """
     headers = lines.where("line_no = 1").select("file_name")
-    parsed = parse_lines(lines, table).unionByName(headers, allowMissingColumns=True)
+    parsed = materialize(parse_lines(lines, table).drop("line_text"))
+    with_bare_files = parsed.unionByName(headers, allowMissingColumns=True)
     verdicts = materialize(
-        parsed.groupBy(F.lit(table.export_name).alias("source_table"), "file_name").agg(
+        with_bare_files.groupBy(F.lit(table.export_name).alias("source_table"), "file_name").agg(
             F.count("line_no").alias("data_lines"),
             F.count("reason").alias("bad_lines"),
             F.expr("min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_line"),
@@ -32,8 +33,8 @@ def scan_strict(lines: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
         )
     )
     refused = verdicts.where("NOT accepted").select("file_name")
-    kept = join_hot_keys(lines, refused, "file_name", "line_id", "left_anti")
-    return verdicts, parse_lines(kept, table).select(*table.columns)
+    kept = join_hot_keys(parsed, refused, "file_name", "line_id", "left_anti")
+    return verdicts, kept.select(*table.columns)
 
 
 def infer_types(lines: DataFrame, table: Table) -> DataFrame:
@@ -51,11 +52,53 @@ def infer_types(lines: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def audit_headers(lines: DataFrame, table: Table) -> DataFrame:
+    """Compare each file's header with the declared columns, which a load takes by position.
+
+    Every name that is declared or found gets both its positions, counted from 1, and a ``status``:
+    ``missing``, ``unexpected``, ``repeated``, ``moved`` or ``ok``. A header that is absent, empty
+    or no valid record has no names.
+    """
+    names = f"transform({raw_fields('header')}, field -> ifnull({unquoted('field')}, ''))"
+    status = """
+        CASE WHEN found_position IS NULL THEN 'missing'
+             WHEN declared_position IS NULL THEN 'unexpected'
+             WHEN size(array_remove(found, column_name)) < size(found) - 1 THEN 'repeated'
+             WHEN found_position != declared_position THEN 'moved' ELSE 'ok' END"""
+    found = f"if(header != '' AND {is_record('header')}, {names}, array())"
+    header = F.regexp_replace(F.min_by("line_text", "line_id"), r"^\uFEFF", "").alias("header")
+    headers = lines.where("line_no = 1").groupBy("file_name").agg(header)
+    return (
+        lines.select("file_name")
+        .distinct()
+        .join(headers, "file_name", "left")
+        .withColumn("declared", F.lit(list(table.columns)))
+        .withColumn("found", F.expr(found))
+        .withColumn("column_name", F.explode(F.array_union("declared", "found")))
+        .selectExpr(
+            f"'{table.export_name}' AS source_table",
+            "file_name",
+            "column_name",
+            "int(nullif(array_position(declared, column_name), 0)) AS declared_position",
+            "int(nullif(array_position(found, column_name), 0)) AS found_position",
+            f"{status} AS status",
+        )
+    )
+
+
 def key_violations(lines: DataFrame, table: Table) -> DataFrame:
-    """Find the primary keys that repeat; missing and unreadable ones share the key null."""
+    """Find the primary keys that repeat; missing and unreadable ones share the key null.
+
+    Keys are counted first, and only the lines of the offending ones are compared, by their digests.
+    """
+    # Inside a struct, null matches null in a join.
+    key = F.expr(f"struct({typed(table.key, 'bigint')} AS key_value) AS key")
+    digest = F.unhex(F.sha1("line_text")).alias("digest")
+    keyed = materialize(_records(lines, table).select(key, "line_id", digest))
+    offending = keyed.groupBy("key").count().where("key.key_value IS NULL OR count > 1")
     return (
-        _records(lines, table)
-        .groupBy(F.expr(typed(table.key, "bigint")).alias("key_value"), "line_text")
+        join_counted_keys(keyed, materialize(offending), "key", ["line_id"])
+        .groupBy("key.key_value", "digest")
         .agg(F.count("*").alias("copies"), F.min("line_id").alias("line_id"))
         .groupBy(F.lit(table.export_name).alias("source_table"), "key_value")
         .agg(
@@ -63,7 +106,6 @@ def key_violations(lines: DataFrame, table: Table) -> DataFrame:
             F.count("*").alias("distinct_lines"),
             F.min("line_id").alias("first_line_id"),
         )
-        .where("key_value IS NULL OR occurrences > 1")
     )
 
 

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.ingest.validation import parse_lines
-from tillwise.operators.joins import join_hot_keys, narrowed_to
+from tillwise.ingest import verdicts
+from tillwise.operators.joins import broadcast_if_small, narrowed_to
 from tillwise.operators.totals import stack_frames
 from tillwise.schemas import CUSTOMERS, LINE_COLUMNS, LINES_DDL, TABLES, Table
 from tillwise.session import run_together
-from tillwise.sources.csv_files import read_export
+from tillwise.sources.csv_files import file_register, read_export
 from tillwise.sources.filesystem import exists, list_names
-from tillwise.sources.scratch import materialize
+from tillwise.sources.keyed_table import KeyedTable
+from tillwise.sources.scratch import materialize, short_lived_scratch
 from tillwise.sources.tables import local_frame
 
-ORIGIN = ("file_name", "line_no")
-REJECTS_DDL = f"source_table string, {LINES_DDL}, reason string"
+_LOG_DDL = f"source_table string, {LINES_DDL}, reason string, line_hash bigint, retired boolean"
+# A line that waited for its customer is logged once more, as retired, when it gets another verdict.
+_STANDING = """
+    SELECT {columns} FROM {log}
+    ANTI JOIN (SELECT line_id, line_hash, reason FROM {log} WHERE retired)
+    USING (line_id, line_hash, reason)"""
+_REJECT_COLUMNS = ("source_table", *LINE_COLUMNS, "reason")
 
 
 @dataclass(frozen=True)
@@ -58,8 +65,9 @@ class _AppendOnlyTable:
 class Warehouse:
     """The customer, purchase and engagement tables under one ``location``.
 
-    Every stored row remembers the file and line it came from. A load can therefore be repeated or
-    resumed at any point: it adds only what is not there yet.
+    Every stored row remembers the file, the position and, as a hash, the text of its line. A load
+    can therefore be repeated or resumed at any point: it adds only what is not there yet. At any
+    time, each line that was ever delivered is either stored or quarantined.
     """
 
     spark: SparkSession
@@ -70,12 +78,13 @@ class Warehouse:
         children = [table for table in tables if table != CUSTOMERS]
 
         def parse(table: Table) -> DataFrame:
-            return self._parse(table, read_export(self.spark, folder, table))
+            return self._parse(table, read_export(self.spark, folder, table, self.register(table)))
 
-        parsed = run_together(self.spark, *(partial(parse, t) for t in (CUSTOMERS, *children)))
-        self._store(CUSTOMERS, parsed[0])
-        pairs = zip(children, parsed[1:], strict=True)
-        run_together(self.spark, *(partial(self._store, *pair) for pair in pairs))
+        with short_lived_scratch(self.spark):
+            parsed = run_together(self.spark, *(partial(parse, t) for t in (CUSTOMERS, *children)))
+            self._store(CUSTOMERS, parsed[0])
+            pairs = zip(children, parsed[1:], strict=True)
+            run_together(self.spark, *(partial(self._store, *pair) for pair in pairs))
         return self
 
     def load(self, table: Table, lines: DataFrame) -> None:
@@ -84,7 +93,12 @@ class Warehouse:
         Beyond its own faults a line is refused for an ``unknown_customer``, or for a
         ``repeated_key`` if a stored row or a valid line with a lower ``line_id`` has its key.
         """
-        self._store(table, self._parse(table, lines))
+        with short_lived_scratch(self.spark):
+            self._store(table, self._parse(table, lines))
+
+    def register(self, table: Table) -> KeyedTable:
+        """The register with which to number the lines of a table's files."""
+        return file_register(self.spark, f"{self.location}/{table.name}_files")
 
     def create(self, table: Table) -> None:
         """Create a table and its quarantine, if they are absent."""
@@ -96,7 +110,7 @@ class Warehouse:
 
     def rejects(self, *tables: Table) -> DataFrame:
         """The quarantined lines of the tables, each with its place and its reason."""
-        return stack_frames(self._quarantine(table).read() for table in tables)
+        return stack_frames(self._standing(table, _REJECT_COLUMNS) for table in tables)
 
     def line_counts(self, *tables: Table) -> DataFrame:
         """Count the loaded and the rejected lines of each table's export."""
@@ -118,59 +132,60 @@ class Warehouse:
         for table in TABLES:
             self.create(table)
             self._rows(table).declare(f"{database}.{table.name}")
-            self._quarantine(table).declare(f"{database}.{table.name}_rejects")
+            rejects = f"{database}.{table.name}_rejects"
+            self._quarantine(table).declare(f"{rejects}_log")
+            standing = _STANDING.format(columns=", ".join(_REJECT_COLUMNS), log=f"{rejects}_log")
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {rejects} AS {standing}")
 
     def _rows(self, table: Table) -> _AppendOnlyTable:
-        ddl = f"{table.ddl}, file_name string, line_no int"
+        ddl = f"{table.ddl}, file_name string, line_no int, line_hash bigint"
         return _AppendOnlyTable(self.spark, f"{self.location}/{table.name}", ddl)
 
     def _quarantine(self, table: Table) -> _AppendOnlyTable:
-        return _AppendOnlyTable(self.spark, f"{self.location}/{table.name}_rejects", REJECTS_DDL)
+        return _AppendOnlyTable(self.spark, f"{self.location}/{table.name}_rejects", _LOG_DDL)
+
+    def _standing(self, table: Table, columns: Sequence[str]) -> DataFrame:
+        statement = _STANDING.format(columns=", ".join(columns), log="{log}")
+        return self.spark.sql(statement, log=self._quarantine(table).read())
 
     def _parse(self, table: Table, lines: DataFrame) -> DataFrame:
-        parse = partial(materialize, parse_lines(lines, table))
+        parse = partial(materialize, verdicts.typed_lines(lines, table))
         return run_together(self.spark, parse, partial(self.create, table))[0]
 
-    def _store(self, table: Table, parsed: DataFrame) -> None:
-        """Only the offending keys are worked out by shuffling; the lines stay where they are."""
-        rows, quarantine = self._rows(table), self._quarantine(table)
-        checked = self._refuse_unknown_customers(parsed) if table.needs_known_customer else parsed
-        stored = narrowed_to(rows.read(), parsed, table.key) if rows.has_loads() else rows.read()
-        checked = _refuse_repeated_keys(checked, stored, table.key)
-        accepted = checked.where("reason IS NULL").select(*table.columns, *ORIGIN)
-        refused = (
-            checked.where("reason IS NOT NULL")
-            .join(quarantine.read(), [*ORIGIN, "line_text", "reason"], "left_anti")
-            .select(F.lit(table.export_name).alias("source_table"), *LINE_COLUMNS, "reason")
+    def _store(self, table: Table, typed: DataFrame) -> None:
+        rows, accounts = self._rows(table), None
+        stored = narrowed_to(rows.read(), typed, table.key) if rows.has_loads() else rows.read()
+        if table.needs_known_customer:
+            accounts = narrowed_to(self.read(CUSTOMERS), typed, "customer_id")
+        judged = verdicts.judge(typed, table.key, stored, accounts)
+        run_together(
+            self.spark,
+            lambda: rows.append(judged.where("reason IS NULL").select(*rows.read().columns)),
+            lambda: self._quarantine(table).append(self._new_verdicts(table, judged)),
+        )
+
+    def _new_verdicts(self, table: Table, judged: DataFrame) -> DataFrame:
+        """The refusals that are not on record yet, and the recorded ones that no longer hold."""
+        refused = judged.where(F.col("reason") != verdicts.ALREADY_STORED).select(
+            F.lit(table.export_name).alias("source_table"),
+            "line_id",
+            "file_name",
+            "line_no",
+            verdicts.original_text(table),
+            "reason",
+            "line_hash",
+            F.lit(False).alias("retired"),
         )
-        run_together(self.spark, lambda: rows.append(accepted), lambda: quarantine.append(refused))
-
-    def _refuse_unknown_customers(self, parsed: DataFrame) -> DataFrame:
-        accounts = narrowed_to(self.read(CUSTOMERS), parsed, "customer_id")
-        unknown = materialize(
-            parsed.where("reason IS NULL AND customer_id IS NOT NULL")
-            .select("customer_id")
-            .distinct()
-            .join(accounts, "customer_id", "left_anti")
-            .withColumn("_fault", F.lit("unknown_customer"))
+        if not self._quarantine(table).has_loads():
+            return refused
+        files = broadcast_if_small(materialize(judged.select("file_name").distinct()))
+        columns = [name for name in refused.columns if name != "line_text"]
+        recorded = materialize(self._standing(table, columns).join(files, "file_name", "semi"))
+        waiting = F.col("reason").eqNullSafe(verdicts.UNKNOWN_CUSTOMER)
+        hashes = broadcast_if_small(recorded.where(waiting).select("line_hash"))
+        settled = judged.where(~waiting).select("line_hash").join(hashes, "line_hash", "semi")
+        retired = recorded.where(waiting).join(settled, "line_hash", "semi")
+        known = broadcast_if_small(recorded.select("line_hash", "reason"))
+        return refused.join(known, ["line_hash", "reason"], "anti").unionByName(
+            retired.withColumn("retired", F.lit(True)), allowMissingColumns=True
         )
-        marked = join_hot_keys(parsed, unknown, "customer_id", "line_id", "left")
-        return marked.withColumn("reason", F.coalesce("reason", "_fault")).drop("_fault")
-
-
-def _refuse_repeated_keys(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Refuse the lines that lose their key to another, and drop those that are stored already."""
-    origin = F.struct(*ORIGIN)
-    contested = materialize(
-        lines.where("reason IS NULL")
-        .groupBy(key)
-        .agg(F.min("line_id").alias("_first"), F.count("*").alias("_claims"))
-        .join(stored.select(key, origin.alias("_holder")), key, "left")
-        .where("_claims > 1 OR _holder IS NOT NULL")
-    )
-    loses = F.expr("_holder IS NOT NULL OR line_id != _first")
-    return (
-        join_hot_keys(lines, contested, key, "line_id", "left")
-        .where(~F.col("_holder").eqNullSafe(origin) | F.col("reason").isNotNull())
-        .withColumn("reason", F.coalesce("reason", F.when(loses, "repeated_key")))
-    )

@@ -1,7 +1,9 @@
 """Raw CSV exports as numbered lines: ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
 ``line_no`` is the position in the file, whose line 1 is the header. ``line_id`` rises in order of
-delivery, which for files is the order of their names.
+delivery: files that are read together go by their names, and files that land in a stream by their
+time of arrival. A *register* gives each delivered file its ids once, so that they stay unique
+across loads and batches.
 """
 
 from __future__ import annotations
@@ -16,14 +18,17 @@ from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.ordering import running_totals
 from tillwise.schemas import Table
 from tillwise.sources.filesystem import exists, matching_paths
+from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import file_stream, read_table
 
 _FILE_STEMS = {"txns": "{txns,transactions}"}
 _TEXT_WITH_ORIGIN = (
     "value AS line_text",
-    "struct(_metadata.file_name, _metadata.file_path, _metadata.file_block_start) AS split",
+    "struct(_metadata.file_name, _metadata.file_path, _metadata.file_modification_time) AS file",
+    "_metadata.file_block_start AS split",
 )
+_REGISTER_DDL = "file_id bigint, file_path string, last_line_id bigint"
 
 
 def export_files(spark: SparkSession, folder: str, table: Table) -> str | None:
@@ -39,17 +44,25 @@ def export_files(spark: SparkSession, folder: str, table: Table) -> str | None:
     return f"{folder}/{_FILE_STEMS.get(table.name, table.name)}*.csv"
 
 
-def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def file_register(spark: SparkSession, folder: str) -> KeyedTable:
+    """The register in ``folder``: a row for each version of each file, with its last line's id."""
+    return KeyedTable(spark, folder, _REGISTER_DDL, ["file_id"], buckets=1)
+
+
+def read_export(
+    spark: SparkSession, folder: str, table: Table, register: KeyedTable | None = None
+) -> DataFrame:
     """Read the numbered lines of a table's export, in whichever form the input folder has it."""
-    path = export_files(spark, folder, table)
-    return read_lines(spark, path) if path else read_table(spark, folder, table.export_name)
+    if path := export_files(spark, folder, table):
+        return read_lines(spark, path, register)
+    return read_table(spark, folder, table.export_name)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, register: KeyedTable | None = None) -> DataFrame:
     """Read and number the lines of a file, folder or pattern. Large files are read in splits."""
     if not (found := matching_paths(spark, path)):
         raise FileNotFoundError(f"no export at {path}")
-    return number_lines(land_text(spark.read.text(found).selectExpr(*_TEXT_WITH_ORIGIN)))
+    return number_lines(land_text(spark.read.text(found).selectExpr(*_TEXT_WITH_ORIGIN)), register)
 
 
 def stream_text(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
@@ -62,21 +75,51 @@ def land_text(text: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return materialize(text.withColumn("position", F.monotonically_increasing_id()), spark)
 
 
-def number_lines(landed: DataFrame) -> DataFrame:
+def number_lines(
+    landed: DataFrame, register: KeyedTable | None = None, by_arrival: bool = False
+) -> DataFrame:
     """Turn landed text into numbered lines, by counting the lines of the splits before each."""
-    splits = landed.groupBy("split").agg(F.count("*").alias("size"), F.max("position").alias("end"))
-    in_file = F.sum("size").over(Window.partitionBy("split.file_path").orderBy("split"))
-    shifts = running_totals(splits, ["size"], ["split"]).select(
-        "split", F.expr("running_size - end AS to_id"), (in_file - F.col("end")).alias("to_no")
+    splits = materialize(
+        landed.groupBy("file", "split").agg(
+            F.count("*").alias("size"),
+            F.max("position").alias("end"),
+            F.sum(F.hash("line_text")).alias("content"),
+        )
+    )
+    files = splits.groupBy("file").agg(
+        F.sum("size").alias("lines"), F.xxhash64("file", F.sum("content")).alias("file_id")
+    )
+    order = ["file.file_modification_time", "file"] if by_arrival else ["file"]
+    to_no = F.sum("size").over(Window.partitionBy("file").orderBy("split")) - F.col("end")
+    shifts = (
+        splits.withColumn("to_no", to_no)
+        .join(_with_last_ids(files, order, register), "file")
+        .selectExpr("file", "split", "to_no", "to_no + last_line_id - lines AS to_id")
     )
-    return landed.join(broadcast_if_small(materialize(shifts)), "split").selectExpr(
+    return landed.join(broadcast_if_small(materialize(shifts)), ["file", "split"]).selectExpr(
         "position + to_id AS line_id",
-        "url_decode(replace(split.file_name, '+', '%2B')) AS file_name",
+        "url_decode(replace(file.file_name, '+', '%2B')) AS file_name",
         "int(position + to_no) AS line_no",
         "line_text",
     )
 
 
+def _with_last_ids(files: DataFrame, order: list[str], register: KeyedTable | None) -> DataFrame:
+    """Add ``last_line_id``. A registered file keeps its ids; others follow all given out."""
+
+    def numbered(some: DataFrame, after: int) -> DataFrame:
+        totals = running_totals(some, ["lines"], order, largest_group=files.count())
+        return totals.withColumn("last_line_id", F.col("running_lines") + after)
+
+    if register is None:
+        return numbered(files, 0)
+    known = register.read()
+    if not (unknown := files.join(known, "file_id", "anti")).isEmpty():
+        (given_out,) = known.agg(F.zeroifnull(F.max("last_line_id"))).first()
+        register.insert(numbered(unknown, given_out).select("*", "file.file_path"))
+    return files.join(register.read(), "file_id")
+
+
 def read_inferred(spark: SparkSession, path: str, date_columns: Sequence[str] = ()) -> DataFrame:
     """Read headed CSV files without a schema: numbers are inferred, and dates must be named."""
     options = {"header": True, "escape": '"'}

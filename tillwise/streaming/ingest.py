@@ -26,9 +26,10 @@ def ingest_export(
     spark, location = warehouse.spark, f"{warehouse.location}/{table.name}_stream"
     warehouse.create(table)
     if path := export_files(spark, folder, table):
+        register = warehouse.register(table)
         return run_batches(
             stream_text(spark, path, files_per_batch),
-            lambda text, _: warehouse.load(table, number_lines(text)),
+            lambda text, _: warehouse.load(table, number_lines(text, register, by_arrival=True)),
             location,
             every,
             land=land_text,

@@ -9,19 +9,21 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, by_buyer, expected, frame, plan_of
+from tests.support import assert_same_rows, by_buyer, expected, failing_write, frame, plan_of
 from tillwise.plans import rfm
 from tillwise.rfm.history import SegmentHistory
 from tillwise.rfm.rules import (
     CORRECTED_TILE_RULE,
     QUANTILE_RULE,
     SCORE_OF,
+    SEGMENTS,
     TILE_RULE,
     quantile_ends,
     tile_ends,
 )
-from tillwise.rfm.scoring import rfm_segments
+from tillwise.rfm.scoring import CutPoints, rfm_segments
 from tillwise.rfm.snapshots import SnapshotTable, month_starts
+from tillwise.rfm.statistics import approximate_percentiles
 from tillwise.sources.tables import read_table
 
 AS_OF = date(2025, 1, 1)
@@ -140,3 +142,43 @@ def test_snapshots_and_history_can_be_built_in_steps(spark, odd_data, tmp_path):
     replaced = before ^ set(snapshots.read().inputFiles())
     assert replaced and all(f"={days[3]}/" in path for path in replaced)
     assert_same_rows(snapshots.read(), expected(odd_data, "monthly_segment_snapshots"))
+
+
+def test_history_follows_a_backfilled_and_a_redone_date(spark, odd_data, tmp_path):
+    txns, days = read_table(spark, odd_data, "txns"), month_starts(AS_OF, 12)
+    snapshots, history = SnapshotTable(spark, str(tmp_path)), SegmentHistory(spark, str(tmp_path))
+    snapshots.backfill(txns.where("txn_id % 2 = 0"), [days[4]])
+    snapshots.backfill(txns, days[:8] + days[9:])
+    history.extend(snapshots)
+    snapshots.backfill(txns, days)
+    history.extend(snapshots)
+    afresh = SegmentHistory(spark, f"{tmp_path}/afresh")
+    afresh.extend(snapshots)
+    assert_same_rows(history.read(), afresh.read())
+
+    snapshots.redo(txns, [days[4]])
+    with failing_write("/absorbed_snapshots/"), pytest.raises(OSError, match="cut short"):
+        history.extend(snapshots)
+    history.extend(snapshots)
+    assert_same_rows(history.read(), expected(odd_data, "segment_history"))
+
+
+def test_sketches_hold_for_far_more_buyers_than_their_accuracy(spark):
+    buyers = spark.range(200_000, numPartitions=7).selectExpr(
+        "id AS customer_id",
+        "int(pmod(hash(id), 900)) AS recency",
+        "bigint(exp(pmod(hash(id, 1), 5000) / 1000)) AS frequency",
+        "CAST(exp(pmod(hash(id, 2), 1000000) / 80000) AS decimal(20,2)) AS monetary",
+    )
+    scored = CutPoints.approximate(buyers).score(buyers)
+    rows = scored.toPandas().astype({"monetary": float})
+    for measure, score in SCORE_OF.items():
+        buckets = 6 - rows[score] if measure == "recency" else rows[score]
+        for bucket in range(1, 5):
+            assert_near_rank(rows[measure], rows[measure][buckets <= bucket].max(), bucket / 5)
+    assert (rows.rfm_total == rows.r_score + rows.f_score + rows.m_score).all()
+    names = pd.cut(rows.rfm_total, [2, 5, 7, 10, 12, 15], labels=SEGMENTS[::-1])
+    assert list(rows.rfm_segment) == list(names)
+    for segment, measure, pct, _, estimate in approximate_percentiles(scored).collect():
+        values = rows[measure][(rows.rfm_segment == segment) | (segment == "All")]
+        assert_near_rank(values, estimate, pct / 100)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillwise.rfm.snapshots import SnapshotTable
 from tillwise.sources.keyed_table import KeyedTable
+from tillwise.sources.tables import local_frame
 
 HISTORY_DDL = (
     "customer_id bigint, valid_from date, valid_to date, "
     "rfm_segment string, previous_segment string"
 )
+_VERSIONS_DDL = "snapshot_date date, version string"
 
 
 class SegmentHistory:
@@ -20,26 +22,39 @@ class SegmentHistory:
     def __init__(self, spark: SparkSession, location: str) -> None:
         key = ["customer_id", "valid_from"]
         self.table = KeyedTable(spark, f"{location}/segment_history", HISTORY_DDL, key)
+        self._absorbed = KeyedTable(
+            spark, f"{location}/absorbed_snapshots", _VERSIONS_DDL, ["snapshot_date"], buckets=1
+        )
 
     def extend(self, snapshots: SnapshotTable) -> None:
-        """Take in the snapshots that are newer than the history, writing only changed periods."""
-        # A batch is numbered after the newest day it covers, so the table knows how far it got.
-        reached = self.table.last_batch
-        unseen = [day for day in snapshots.dates() if day.toordinal() > (reached or 0)]
-        if not unseen:
+        """Take in the snapshots that are new, or that were redone since the last call.
+
+        Later dates only close and open periods. An earlier one rebuilds the history from its day
+        on.
+        """
+        versions, absorbed = snapshots.versions(), dict(self._absorbed.read().collect())
+        if not (differing := versions.items() ^ absorbed.items()):
             return
-        fresh = snapshots.read().where(F.col("snapshot_date").isin(unseen))
-        changed = changed_periods(self.read().where("valid_to IS NULL"), fresh)
-        store = self.table.replace if reached is None else self.table.upsert
-        store(changed, unseen[-1].toordinal())
+        # The versions are recorded last, so after a stop the same batch is simply written again.
+        batch, (since, _) = (self._absorbed.last_batch or 0) + 1, min(differing)
+        earlier = self.table.read(before=batch).where(F.col("valid_from") < since)
+        reaching = earlier.where(F.col("valid_to").isNull() | (F.col("valid_to") >= since))
+        later = snapshots.read().where(F.col("snapshot_date") >= since)
+        periods = continued_periods(reaching, later)
+        if absorbed and since > max(absorbed):
+            self.table.upsert(periods.where("is_new OR valid_to IS NOT NULL"), batch)
+        else:
+            closed = earlier.where(F.col("valid_to") < since)
+            self.table.replace(closed.unionByName(periods.drop("is_new")), batch)
+        self._absorbed.replace(local_frame(snapshots.spark, versions.items(), _VERSIONS_DDL), batch)
 
     def read(self) -> DataFrame:
         """One row per buyer and period."""
         return self.table.read()
 
 
-def changed_periods(open_periods: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The periods that later ``snapshots`` open or close."""
+def continued_periods(open_periods: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each buyer's last period as later ``snapshots`` end it, and those they open (``is_new``)."""
     sightings = snapshots.selectExpr(
         "customer_id", "snapshot_date AS valid_from", "rfm_segment", "true AS is_new"
     )
@@ -52,6 +67,4 @@ def changed_periods(open_periods: DataFrame, snapshots: DataFrame) -> DataFrame:
         timeline.withColumn("previous_segment", before)
         .where("previous_segment IS DISTINCT FROM rfm_segment")
         .withColumn("valid_to", F.lead("valid_from").over(in_time))
-        .where("is_new OR valid_to IS NOT NULL")
-        .drop("is_new")
     )

@@ -76,6 +76,11 @@ class SnapshotTable:
         partitions = (name.partition("=") for name in list_names(self.spark, self.folder))
         return [date.fromisoformat(day) for key, _, day in partitions if key == "snapshot_date"]
 
+    def versions(self) -> dict[date, str]:
+        """For each stored date, a name that changes when it is redone: that of one of its files."""
+        folders = {day: f"{self.folder}/snapshot_date={day}" for day in self.dates()}
+        return {day: max(list_names(self.spark, own), default="") for day, own in folders.items()}
+
     def backfill(self, txns: DataFrame, days: Iterable[date]) -> None:
         """Store those of ``days`` that are still missing."""
         if missing := set(days) - set(self.dates()):

@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
-# Tasks carry these functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tillwise.functions.hashing import scramble
 
 # Squared distances that are expanded into dot products are uncertain by less than this share of the
 # squared lengths involved.
 ROUNDING = 2e-14
 # Few enough for a block's working arrays to stay in the processor's cache.
 BLOCK_ROWS = 2_048
-# Moving a single point must lower the cost by this share to be worth further iterations.
-WORTHWHILE_SAVING = 1e-3
 
 
 class Block(NamedTuple):
-    """Some points of one group: their vectors, the buyers each stands for, and given labels."""
+    """Some points of one group: vectors, the buyers each stands for, given labels, random bits."""
 
     group: int
     vectors: np.ndarray
     weights: np.ndarray
     labels: np.ndarray
+    draws: np.ndarray
 
 
 def matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
@@ -43,19 +39,34 @@ def split_by(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield keys[rows[0]], rows
 
 
-def blocks(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[Block]:
-    """Cut an Arrow batch of points into blocks."""
-    vectors = matrix(batch, columns)
-    weights, labels = batch["weight"].to_numpy(), batch["label"].to_numpy()
-    for (group,), members in split_by(matrix(batch, ["group"])):
-        for rows in np.split(members, range(BLOCK_ROWS, len(members), BLOCK_ROWS)):
-            yield Block(group, vectors[rows], weights[rows], labels[rows])
+def blocks(
+    points: pa.RecordBatch | pa.Table, columns: Sequence[str], samples: int = 1
+) -> Iterator[Block]:
+    """Cut points into blocks. Each of a group's ``samples`` has its own weights and draws."""
+    vectors, labels = matrix(points, columns), points["label"].to_numpy()
+    for sample in range(samples):
+        weights = points[f"weight_{sample}"].to_numpy()
+        draws = scramble(points["draw"].to_numpy().view(np.uint64) ^ np.uint64(sample))
+        for (group,), members in split_by(matrix(points, ["group"])):
+            members, number = members[weights[members] > 0], int(group) * samples + sample
+            for start in range(0, len(members), BLOCK_ROWS):
+                rows = members[start : start + BLOCK_ROWS]
+                yield Block(number, vectors[rows], weights[rows], labels[rows], draws[rows])
 
 
 def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The index of each vector's nearest centre; a tie goes to the first, despite rounding."""
-    offsets = np.square(centres).sum(axis=1) * (1 + ROUNDING * np.arange(len(centres)))
-    return (vectors @ (-2 * centres.T) + offsets).argmin(axis=1)
+    """The index of each vector's nearest centre; a tie goes to the first, despite rounding.
+
+    For a stack of equally large sets of centres, the result has a row for each set.
+    """
+    k = centres.shape[-2]
+    scores = -2 * centres @ vectors.T
+    scores += (np.square(centres).sum(axis=-1) * (1 + ROUNDING * np.arange(k)))[..., None]
+    least, labels = scores[..., 0, :], np.zeros(scores[..., 0, :].shape, np.int32)
+    for index in range(1, k):
+        labels = np.maximum(labels, (scores[..., index, :] < least) * np.int32(index))
+        least = np.minimum(least, scores[..., index, :])
+    return labels
 
 
 def lifted(vectors: np.ndarray) -> np.ndarray:
@@ -63,66 +74,49 @@ def lifted(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(vectors)), vectors, np.square(vectors).sum(axis=1)])
 
 
-def sum_by_label(values: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
-    """Sum the rows of ``values`` that carry each of the labels from 0 to ``count - 1``."""
-    return (labels == np.arange(count)[:, None]) @ values
-
-
-def spread_out(
-    vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Pick k of the distinct vectors by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    chosen, gaps, odds = [], np.full(len(vectors), np.inf), weights
-    while len(chosen) < k and odds.any():
-        draws = 2 + int(np.log(k)) if chosen else 1
-        tries = random.choice(len(vectors), draws, p=odds / odds.sum())
-        offsets = vectors - vectors[tries, None]
-        outcomes = np.minimum(gaps, np.einsum("tij,tij->ti", offsets, offsets))
-        best = (outcomes @ weights).argmin()
-        chosen.append(tries[best])
-        gaps, odds = outcomes[best], outcomes[best] * weights
-    return vectors[chosen]
-
-
-def local_optima(
-    vectors: np.ndarray, weights: np.ndarray, k: int, seeds: Sequence, iterations: int
-) -> list[np.ndarray]:
-    """Run K-Means on a bounded set of points once per seed: the different outcomes, best first."""
-    values, outcomes = lifted(vectors) * weights[:, None], {}
-    for seed in seeds:
-        means, cost = spread_out(vectors, weights, k, np.random.default_rng(seed)), np.inf
-        centres, labels = means, nearest(vectors, means)
-        for _ in range(iterations):
-            sums = sum_by_label(values, labels, len(means))
-            if not sums[:, 0].all():
-                break
-            centres, means = means, sums[:, 1:-1] / sums[:, :1]
-            cost = sums[:, -1].sum() - (sums[:, 1:-1] * means).sum()
-            if not np.array_equal(centres, means):
-                labels = nearest(vectors, means)
-                continue
-            saving, point, cluster = best_transfer(vectors, weights, labels, means)
-            if saving <= WORTHWHILE_SAVING * abs(cost):
-                break
-            labels[point] = cluster
-        outcomes.setdefault(np.float32(cost), centres)
-    return [outcomes[cost] for cost in sorted(outcomes)]
-
-
-def best_transfer(
-    vectors: np.ndarray, weights: np.ndarray, labels: np.ndarray, means: np.ndarray
-) -> tuple[float, int, int]:
-    """The greatest saving from moving one point to another cluster, that point and that cluster.
-
-    A point pulls a small cluster's mean towards itself, so it can be nearest to its own mean and
-    still be cheaper elsewhere (Hartigan and Wong, 1979). Lloyd's iteration never sees that.
+def cluster_sums(block: Block, centres: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """A row for each cluster of each of a stack of sets of ``centres``.
+
+    It has the sum of the cluster's lifted points, and then how many of its buyers have another
+    nearest centre in that set's ``new`` centres than in its ``old`` ones.
+    """
+    members = nearest(block.vectors, centres)[:, None] == np.arange(centres.shape[1])[:, None]
+    members = members * block.weights
+    moved = (nearest(block.vectors, old) != nearest(block.vectors, new)).astype(float)
+    return np.vstack(np.dstack([members @ lifted(block.vectors), members @ moved[..., None]]))
+
+
+def race(block: Block, trials: Sequence[np.ndarray], salt: np.uint64, lanes: int) -> np.ndarray:
+    """For each trial, draw a point per lane, with odds of its weight times its squared gap.
+
+    The gap is that to the nearest of the trial's centres; trials differ only in their last one.
+    Every point runs in one lane for an exponential time at that rate, and the fastest of all blocks
+    wins. A lane's row has its points' summed odds, the best time, and the vector that ran it.
     """
-    size = np.bincount(labels, weights)
-    gaps = np.square(vectors[:, None] - means).sum(axis=2) * weights[:, None]
-    own, rest = labels[:, None] == np.arange(len(means)), size[labels] - weights
-    leaving = gaps[own] * size[labels] / np.where(rest > 0.5, rest, np.inf)
-    savings = np.where(own, 0, leaving[:, None] - gaps * size / (size + weights[:, None]))
-    return savings.max(), *np.unravel_index(savings.argmax(), savings.shape)
+    axes, bits = np.ascontiguousarray(block.vectors.T), scramble(block.draws ^ salt)
+
+    def gaps(centres: np.ndarray) -> np.ndarray:
+        offsets = axes - centres[..., None]
+        return np.einsum("cdn,cdn->cn", offsets, offsets)
+
+    odds = block.weights[None]
+    if len(trials[0]):
+        shared = gaps(trials[0][:-1]).min(axis=0, initial=np.inf)
+        odds = odds * np.minimum(shared, gaps(np.array(trials)[:, -1]))
+    in_lane = (bits % lanes == np.arange(lanes, dtype=np.uint64)[:, None]).astype(float)
+    speeds = (odds / -np.log(((bits >> 12) + 0.5) / 2**52))[:, None] * in_lane
+    with np.errstate(divide="ignore"):
+        times = 1 / speeds.max(axis=2)
+    return np.vstack(np.dstack([odds @ in_lane.T, times, block.vectors[speeds.argmax(axis=2)]]))
+
+
+def merge(left: np.ndarray, right: np.ndarray, summed: int) -> np.ndarray:
+    """Add the first ``summed`` columns. Any others come from the row that is less in the next."""
+    if summed == left.shape[-1]:
+        return left + right
+    merged = np.where(left[:, [summed]] <= right[:, [summed]], left, right)
+    merged[:, :summed] = left[:, :summed] + right[:, :summed]
+    return merged
 
 
 def mean_distances(vectors: np.ndarray, moments: np.ndarray) -> np.ndarray:

@@ -1,31 +1,35 @@
 """K-Means for many values of k and many starts at once.
 
-Fitting each start of each k on its own would take thousands of passes over the buyers. Here every
-start is first settled on a small coreset. All of them then advance together over *all* buyers, one
-shared pass per Lloyd iteration, and a start drops out once it has settled or cannot catch up.
+Fitting each start of each k on its own would take thousands of passes over the buyers. Here all of
+them advance together, one shared pass per Lloyd iteration, each until it has settled.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.clustering import kernels
 from tillwise.clustering.points import EVERYONE, Points, cached_points
 from tillwise.clustering.scaling import FeatureSpace
+from tillwise.clustering.seeding import seed_centres
 from tillwise.functions.literals import sql_literal
 from tillwise.functions.vectors import squared_distance, with_nearest
-from tillwise.sources.tables import local_frame
 
-# A start stays in the race while this many more iterations like its last would put it in the lead.
-CATCH_UP_ITERATIONS = 20
+log = logging.getLogger(__name__)
+
+# Once a step gains less than this share of the cost, centres are moved past their means by this
+# factor. Below 2 that still lowers the cost, and it about halves the passes of the slow last
+# stretch.
+SLOW_GAIN, OVERSHOOT = 0.01, 1.8
 # Clusters are numbered by their mean on this column, where there is one.
 NUMBERING_COLUMN = "z_monetary"
 
@@ -115,76 +119,49 @@ def cluster_buyers(
 def fit_kmeans(
     points: Points, problems: Iterable[tuple[int, int]], settings: KMeansSettings = DEFAULT_SETTINGS
 ) -> dict[tuple[int, int], Clustering]:
-    """Give the cheapest clustering found for each pair of a group and a k."""
-    seeded = seed_centres(points, problems, settings)
+    """Run every start of each pair of a group and a k until it settles, and keep the cheapest."""
+    seeded = seed_centres(points, problems, settings.starts, settings.seed)
     runs = [Run(group, centres) for (group, _), starts in seeded.items() for centres in starts]
-    settled, moving = defaultdict(list), {}
+    moving, results = dict(enumerate(runs)), {}
     for _ in range(settings.max_iterations):
-        moving = defaultdict(list)
-        for run, (fit, moved) in zip(runs, lloyd_step(points, runs), strict=True):
+        steps = lloyd_step(points, list(moving.values()))
+        for (index, run), (fit, moved) in zip(list(moving.items()), steps, strict=True):
             final = _final_form(fit, run.last, moved <= settings.unsettled_share * fit.sizes.sum())
-            (settled if final else moving)[run.group, fit.k].append(final or fit)
-        runs = [
-            Run(group, _next_centres(fit), fit)
-            for (group, k), fits in moving.items()
-            for fit in _contenders(fits, settled[group, k])
-        ]
-        if not runs:
+            results[index] = final or fit
+            if final:
+                del moving[index]
+            else:
+                moving[index] = Run(run.group, _next_centres(fit), fit)
+        if not moving:
             break
-    cheapest = {key: min(fits or moving[key], key=_rough_cost) for key, fits in settled.items()}
-    return {key: _numbered(fit, points) for key, fit in cheapest.items()}
-
-
-def seed_centres(
-    points: Points, problems: Iterable[tuple[int, int]], settings: KMeansSettings
-) -> dict[tuple[int, int], list[np.ndarray]]:
-    """Settle the starts of each pair of a group and a k on the group's coreset, in parallel."""
-    spark, columns, problems = points.frame.sparkSession, points.columns, list(problems)
-    if not problems:
-        return {}
-    starts, seed, iterations = settings.starts, settings.seed, settings.max_iterations
-
-    def settle(coreset: pa.Table) -> pa.Table:
-        group, k = problems[coreset["task"][0].as_py()]
-        coreset = coreset.sort_by("draw")
-        seeds = [(seed, group, k, start) for start in range(starts)]
-        optima = kernels.local_optima(
-            kernels.matrix(coreset, columns), coreset["weight"].to_numpy(), k, seeds, iterations
-        )
-        return pa.table({"group": [group], "k": [k], "optima": [[c.tolist() for c in optima]]})
-
-    tasks = local_frame(spark, enumerate(group for group, _ in problems), "task int, group int")
-    found = (
-        points.coreset()
-        .join(F.broadcast(tasks), "group")
-        .repartitionById(min(len(problems), spark.sparkContext.defaultParallelism), "task")
-        .groupBy("task")
-        .applyInArrow(settle, "group bigint, k bigint, optima array<array<array<double>>>")
-    )
-    return {(group, k): list(map(np.array, optima)) for group, k, optima in sorted(found.collect())}
+    else:
+        log.warning("%d K-Means starts had not settled after the last iteration", len(moving))
+    rivals = defaultdict(list)
+    for index, fit in results.items():
+        rivals[runs[index].group, fit.k].append(fit)
+    return {key: _numbered(min(fits, key=_rough_cost), points) for key, fits in rivals.items()}
 
 
 def lloyd_step(points: Points, runs: Sequence[Run]) -> list[tuple[Clustering, float]]:
-    """In a single pass, give each run's clustering by its centres and how many buyers it moved."""
+    """In a single pass, give each run's clustering by its centres.
+
+    With it comes the number of buyers whom the run's last clustering had left nearer to another
+    cluster's mean than to their own.
+    """
     if not runs:
         return []
-    by_group = defaultdict(list)
-    for group, centres, last in runs:
-        by_group[group].append((centres, last.centres if last else None))
+    stacks, sizes = defaultdict(list), defaultdict(list)
+    for (group, k), alike in groupby(runs, lambda run: (run.group, len(run.centres))):
+        sets = [(c, last.centres, last.means) if last else (c, c, c) for _, c, last in alike]
+        stacks[group].append(np.stack(sets, axis=1))
+        sizes[group] += [k] * len(sets)
 
     def cluster_sums(block: kernels.Block) -> np.ndarray:
-        values, sums = kernels.lifted(block.vectors) * block.weights[:, None], []
-        for centres, previous in by_group[block.group]:
-            labels = kernels.nearest(block.vectors, centres)
-            before = labels if previous is None else kernels.nearest(block.vectors, previous)
-            arrivals = np.bincount(labels, block.weights * (labels != before), len(centres))
-            sums.append(np.c_[kernels.sum_by_label(values, labels, len(centres)), arrivals])
-        return np.vstack(sums)
-
-    ends = {group: np.cumsum([len(c) for c, _ in pairs]) for group, pairs in by_group.items()}
-    shapes = {group: (ends[group][-1], len(points.columns) + 3) for group in by_group}
-    summed = points.sum_over_blocks(cluster_sums, shapes)
-    per_run = {group: iter(np.split(summed[group], ends[group])) for group in by_group}
+        return np.vstack([kernels.cluster_sums(block, *stack) for stack in stacks[block.group]])
+
+    width = len(points.columns) + 3
+    summed = points.reduce(cluster_sums, {g: (sum(ks), width) for g, ks in sizes.items()}, width)
+    per_run = {group: iter(np.split(summed[group], np.cumsum(ks))) for group, ks in sizes.items()}
     return [_summarize(centres, next(per_run[group])) for group, centres, _ in runs]
 
 
@@ -197,23 +174,18 @@ def _summarize(centres: np.ndarray, sums: np.ndarray) -> tuple[Clustering, float
 
 
 def _final_form(fit: Clustering, last: Clustering | None, few_moved: bool) -> Clustering | None:
-    """The clustering at which a start has settled, if it has.
-
-    The buyers who moved are those that ``last`` had left nearer to another mean than to their own.
-    """
+    """The clustering at which a start has settled, if it has."""
     if fit.sizes.all() and fit.gain <= kernels.ROUNDING * fit.cost:
         return fit
     return last if few_moved and last and last.sizes.all() else None
 
 
-def _contenders(fits: list[Clustering], settled: list[Clustering]) -> list[Clustering]:
-    lead = min(fit.cost for fit in (*fits, *settled))
-    return [fit for fit in fits if fit.cost - CATCH_UP_ITERATIONS * fit.gain <= lead]
-
-
 def _next_centres(fit: Clustering) -> np.ndarray:
     """Move the centres to their means. An idle centre goes to split the costliest cluster."""
     centres, idle = fit.means.copy(), fit.sizes == 0
+    if not idle.any():
+        is_slow = fit.gain < SLOW_GAIN * fit.cost
+        return fit.centres + OVERSHOOT * (centres - fit.centres) if is_slow else centres
     widest = fit.costs.argmax()
     nudge = np.random.default_rng(fit.k).normal(size=centres[idle].shape)
     centres[idle] = centres[widest] + nudge * np.sqrt(fit.costs[widest] / fit.sizes[widest]) / 100
@@ -226,10 +198,10 @@ def _rough_cost(fit: Clustering) -> np.float32:
 
 
 def _numbered(fit: Clustering, points: Points) -> Clustering:
-    order = np.argsort(fit.means[:, numbering_axis(points.columns)].round(9), kind="stable")
+    order = np.argsort(fit.means[:, _numbering_axis(points.columns)].round(9), kind="stable")
     return Clustering(fit.centres[order], fit.means[order], fit.sizes[order], fit.costs[order])
 
 
-def numbering_axis(columns: Sequence[str]) -> int:
+def _numbering_axis(columns: Sequence[str]) -> int:
     """The index of the column along which clusters are numbered from low to high."""
     return columns.index(NUMBERING_COLUMN) if NUMBERING_COLUMN in columns else 0

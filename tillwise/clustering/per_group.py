@@ -1,36 +1,30 @@
 """A separate K-Means model for each value of a column, such as the acquisition channel.
 
-Groups differ wildly in size. The few large ones are fitted together by distributed passes, and the
-possibly countless small ones are each solved outright in a task.
+Every group goes through the same ``fit_kmeans``, with draws that depend only on its own buyers. Its
+size decides only where the passes run: over the cluster, or, for the possibly countless tiny groups
+that free text makes, inside one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import batched
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.clustering import kernels
-from tillwise.clustering.kmeans import (
-    DEFAULT_SETTINGS,
-    KMeansSettings,
-    assign_clusters,
-    fit_kmeans,
-    numbering_axis,
-)
-from tillwise.clustering.points import CORESET_SIZE, cached_points
+from tillwise.clustering.kmeans import DEFAULT_SETTINGS, KMeansSettings, assign_clusters, fit_kmeans
+from tillwise.clustering.points import EVERYONE, TaskPoints, cached_points, distinct_points
 from tillwise.clustering.scaling import FeatureSpace
-from tillwise.operators.joins import join_hot_keys
+from tillwise.operators.joins import join_counted_keys
+from tillwise.operators.ordering import rank_rows
 from tillwise.operators.totals import stack_frames
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import local_frame
 
-SMALL_GROUP_ROWS = CORESET_SIZE
-GROUPS_PER_FIT = 500
+SMALL_GROUP_ROWS = 500
+GROUPS_PER_FIT = 2_000
+
+_MODEL_DDL = "_centres array<array<double>>, _means array<array<double>>"
 
 
 def cluster_per_group(
@@ -42,59 +36,49 @@ def cluster_per_group(
     clusters. The features stay scaled over all buyers.
     """
     # Inside a struct, null matches null in a join.
-    keyed = FeatureSpace(space.buyers.withColumn("_key", F.struct(by)), space.scaler, space.size)
-    sizes = keyed.buyers.groupBy("_key").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > SMALL_GROUP_ROWS))
-    small = join_hot_keys(keyed.scaled, large, "_key", "customer_id", "left_anti")
-    parts = [_cluster_small_groups(small, space.columns, by, k, settings)]
-    for groups in batched(large.orderBy("_key").toLocalIterator(), GROUPS_PER_FIT):
-        parts.append(_cluster_large_groups(keyed, groups, k, settings))
-    return stack_frames(p.select("customer_id", by, "kmeans_cluster", "distance") for p in parts)
-
-
-def _cluster_small_groups(
-    scaled: DataFrame, columns: list[str], by: str, k: int, settings: KMeansSettings
-) -> DataFrame:
-    seeds = [(settings.seed, start) for start in range(settings.starts)]
-    iterations, axis = settings.max_iterations, numbering_axis(columns)
+    keyed = space.buyers.withColumn("_key", F.struct(by))
+    sizes = keyed.groupBy("_key").count()
+    groups = materialize(rank_rows(sizes, [F.desc("count"), "_key"], largest_group=space.size))
+    numbered = join_counted_keys(keyed, groups.drop("group_size"), "_key", ["customer_id"])
+    space = FeatureSpace(materialize(numbered), space.scaler, space.size)
 
-    def solve(members: pa.Table) -> pa.Table:
-        vectors, rows, counts = np.unique(
-            kernels.matrix(members, columns), axis=0, return_inverse=True, return_counts=True
-        )
-        centres = kernels.local_optima(vectors, counts, k, seeds, iterations)[0]
-        labels = np.linalg.norm(vectors[:, None] - centres, axis=2).argmin(axis=1)
-        sums = kernels.sum_by_label(kernels.lifted(vectors) * counts[:, None], labels, len(centres))
-        means = sums[:, 1:-1] / sums[:, :1]
-        numbers = means[:, axis].round(9).argsort(kind="stable").argsort().astype(np.int32)
-        distances = np.linalg.norm(vectors - means[labels], axis=1)
-        return (
-            members.select(["customer_id", by])
-            .append_column("kmeans_cluster", pa.array(numbers[labels][rows]))
-            .append_column("distance", pa.array(distances[rows]))
-        )
-
-    members = scaled.select("customer_id", by, *columns)
-    schema = members.schema[:2].add("kmeans_cluster", "integer").add("distance", "double")
-    return members.groupBy(by).applyInArrow(solve, schema)
-
-
-def _cluster_large_groups(
-    keyed: FeatureSpace, groups: Sequence[Row], k: int, settings: KMeansSettings
-) -> DataFrame:
-    spark, key_type = keyed.buyers.sparkSession, dict(keyed.buyers.dtypes)["_key"]
-    numbers = [(group["_key"].asDict(), number) for number, group in enumerate(groups)]
-    members = keyed.buyers.join(
-        F.broadcast(local_frame(spark, numbers, f"_key {key_type}, _number int")), "_key"
-    )
-    space = FeatureSpace(members, keyed.scaler, sum(group["size"] for group in groups))
-    with cached_points(space, group="_number") as points:
-        problems = [(number, min(k, stats.vectors)) for number, stats in points.groups.items()]
+    n_large = groups.where(F.col("count") > SMALL_GROUP_ROWS).count()
+    models = [_fit_in_tasks(_of_groups(space, n_large + 1, space.size), k, settings)]
+    for first in range(1, n_large + 1, GROUPS_PER_FIT):
+        last = min(first + GROUPS_PER_FIT - 1, n_large)
+        models.append(_fit_together(_of_groups(space, first, last), k, settings))
+    models = materialize(stack_frames(models).join(groups.select("rank", "count"), "rank"))
+    modelled = join_counted_keys(space.scaled, models, "rank", ["customer_id"])
+    assigned = assign_clusters(modelled, space.columns, "_centres", "_means")
+    return assigned.select("customer_id", by, "kmeans_cluster", "distance")
+
+
+def _of_groups(space: FeatureSpace, first: int, last: int) -> FeatureSpace:
+    """The buyers of the groups whose ``rank`` by size lies in a range."""
+    members = space.buyers.where(F.col("rank").between(first, last))
+    return FeatureSpace(members, space.scaler, members.count())
+
+
+def _fit_together(space: FeatureSpace, k: int, settings: KMeansSettings) -> DataFrame:
+    with cached_points(space, group="rank") as points:
+        problems = [(rank, min(k, stats.vectors)) for rank, stats in points.groups.items()]
         fits = fit_kmeans(points, problems, settings)
-    models = local_frame(
-        spark,
-        [(number, fit.centres.tolist(), fit.means.tolist()) for (number, _), fit in fits.items()],
-        "_number int, _centres array<array<double>>, _means array<array<double>>",
+    rows = [(rank, fit.centres.tolist(), fit.means.tolist()) for (rank, _), fit in fits.items()]
+    return materialize(local_frame(space.buyers.sparkSession, rows, f"rank bigint, {_MODEL_DDL}"))
+
+
+def _fit_in_tasks(space: FeatureSpace, k: int, settings: KMeansSettings) -> DataFrame:
+    columns = space.columns
+
+    def solve(members: pa.Table) -> pa.Table:
+        points = TaskPoints(list(kernels.blocks(members.sort_by("draw"), columns)), columns)
+        (fit,) = fit_kmeans(points, [(EVERYONE, min(k, len(members)))], settings).values()
+        model = {"_centres": [fit.centres.tolist()], "_means": [fit.means.tolist()]}
+        return pa.table({"rank": members["rank"][:1], **model})
+
+    return (
+        distinct_points(space, F.col("rank"))
+        .withColumns({"rank": F.col("group"), "group": F.lit(EVERYONE)})
+        .groupBy("rank")
+        .applyInArrow(solve, f"rank bigint, {_MODEL_DDL}")
     )
-    modelled = space.scaled.join(F.broadcast(models), "_number")
-    return assign_clusters(modelled, space.columns, "_centres", "_means")

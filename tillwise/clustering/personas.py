@@ -8,12 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.clustering.kmeans import lloyd_step
+from tillwise.clustering.kmeans import Run, lloyd_step
 from tillwise.clustering.points import EVERYONE, cached_points
 from tillwise.clustering.scaling import FeatureSpace, Scaler
 from tillwise.functions.vectors import with_nearest
 
-MAX_PERSONAS = 1_000
 # Scaled values are held below this, so that their squares stay finite.
 _FAR_AWAY = 1e150
 
@@ -28,13 +27,16 @@ class Personas:
     centres: np.ndarray
 
     @classmethod
-    def of(cls, personas: DataFrame, scaler: Scaler) -> Personas:
-        """Scale a table of personas like the buyers. One with a NaN or an infinity is skipped."""
+    def of(cls, personas: DataFrame, scaler: Scaler, max_personas: int = 10_000) -> Personas:
+        """Scale a table of personas like the buyers. One with a NaN or an infinity is skipped.
+
+        Every task gets all centres, so more than ``max_personas`` are taken for a mistake.
+        """
         finite = " AND ".join(f"abs({name}) < double('Infinity')" for name in scaler.features)
         usable = personas.where(finite).select("persona_id", "persona", *scaler.features)
-        rows = sorted(usable.take(MAX_PERSONAS + 1))
-        if len(rows) > MAX_PERSONAS:
-            raise ValueError(f"a model has at most {MAX_PERSONAS} personas")
+        rows = sorted(usable.take(max_personas + 1))
+        if len(rows) > max_personas:
+            raise ValueError(f"there are over {max_personas} personas; raise max_personas")
         vectors = np.array([row[2:] for row in rows], float).reshape(-1, len(scaler.features))
         centres = scaler.scale(vectors).clip(-_FAR_AWAY, _FAR_AWAY)
         return cls(scaler, [row.persona_id for row in rows], [row.persona for row in rows], centres)
@@ -63,7 +65,7 @@ def settle_personas(
         return personas, iterations
     with cached_points(space) as points:
         while iterations < max_iterations:
-            ((fit, _),) = lloyd_step(points, [(EVERYONE, centres, None)])
+            ((fit, _),) = lloyd_step(points, [Run(EVERYONE, centres)])
             centres, iterations = fit.means, iterations + 1
             if fit.moves.sum() <= tolerance:
                 break

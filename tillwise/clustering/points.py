@@ -1,148 +1,174 @@
-"""Buyers as weighted points, cached for algorithms that pass over them many times."""
+"""Buyers as weighted points, for algorithms that pass over them many times."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.clustering import kernels
 from tillwise.clustering.scaling import FeatureSpace
-from tillwise.functions.arithmetic import uniform_hash
-from tillwise.functions.vectors import squared_distance
-from tillwise.sources.tables import local_frame
 
 # The number of the group that holds all buyers.
 EVERYONE = 0
-CORESET_SIZE = 6_000
 # Every pass pays for starting each task, and each task holds its partition in the cache.
-MIN_PARTITION_ROWS = 10_000
+MIN_PARTITION_ROWS = 8_000
 MAX_PARTITION_ROWS = 2_000_000
+# The results of more tasks than this are merged by a shuffle before they are collected.
+MAX_COLLECTED_TASKS = 16
+
+Kernel = Callable[[kernels.Block], np.ndarray]
+Shapes = Mapping[int, tuple[int, ...]]
 
 
 class GroupStats(NamedTuple):
-    """A group's buyers, its distinct vectors, their mean, and their summed squared gaps to it."""
+    """A group's buyers and its distinct vectors."""
 
     size: int
     vectors: int
-    mean: list[float]
-    spread: float
 
 
-@dataclass(frozen=True)
-class Points:
+class Points(Protocol):
     """The distinct scaled vectors of a few numbered groups, each weighted by its buyers.
 
     Groups are independent problems, such as channels or resamples, that share every pass.
     """
 
+    columns: list[str]
+
+    def reduce(self, kernel: Kernel, shapes: Shapes, summed: int) -> dict[int, np.ndarray]:
+        """Apply ``kernel`` to all points of the groups in ``shapes``; merge its arrays by group.
+
+        The shapes must agree in their short last axis; ``kernels.merge`` explains ``summed``.
+        """
+
+
+@dataclass(frozen=True)
+class TaskPoints:
+    """Points that one task holds."""
+
+    blocks: list[kernels.Block]
+    columns: list[str]
+
+    def reduce(self, kernel: Kernel, shapes: Shapes, summed: int) -> dict[int, np.ndarray]:
+        return _reduce_blocks(self.blocks, kernel, shapes, summed)
+
+
+@dataclass(frozen=True)
+class CachedPoints:
+    """Cached points. What a pass collects grows neither with them nor with the cluster."""
+
     frame: DataFrame
     columns: list[str]
     groups: Mapping[int, GroupStats]
+    samples: int
+    partitions: int
 
-    def sum_over_blocks(
-        self, kernel: Callable[[kernels.Block], np.ndarray], shapes: Mapping[int, tuple[int, ...]]
-    ) -> dict[int, np.ndarray]:
-        """Apply ``kernel`` to all points of the groups in ``shapes`` and sum its arrays by group.
+    def reduce(self, kernel: Kernel, shapes: Shapes, summed: int) -> dict[int, np.ndarray]:
+        columns, samples, (width,) = self.columns, self.samples, {s[-1] for s in shapes.values()}
 
-        Each task adds up its own blocks and Spark adds up the tasks, so what is collected does not
-        grow with the data or with the cluster. The shapes must agree in their short last axis.
-        """
-        columns, (width,) = self.columns, {shape[-1] for shape in shapes.values()}
-        values = [f"value_{index}" for index in range(width)]
-
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = {}
-            for batch in batches:
-                for block in kernels.blocks(batch, columns):
-                    totals[block.group] = totals.get(block.group, 0) + kernel(block)
-            for group, total in totals.items():
+        def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (block for rows in batches for block in kernels.blocks(rows, columns, samples))
+            for group, total in _reduce_blocks(blocks, kernel, shapes, summed).items():
                 table = total.reshape(-1, width)
                 rows = np.flatnonzero(table.any(axis=1))
-                arrays = [np.full(len(rows), group, np.int32), rows, *table[rows].T]
-                yield pa.record_batch(arrays, ["group", "row", *values])
-
-        schema = ", ".join(["group int", "row bigint", *(f"{name} double" for name in values)])
-        summed = (
-            self.frame.where(F.col("group").isin(list(shapes)))
-            .drop("draw")
-            .mapInArrow(sum_partition, schema)
-            .groupBy("group", "row")
-            .sum(*values)
-            .toArrow()
-        )
-        groups, rows = summed["group"].to_numpy(), summed["row"].to_numpy()
-        totals = kernels.matrix(summed, summed.column_names[2:])
-        sums = {group: np.zeros(shape) for group, shape in shapes.items()}
-        for group, array in sums.items():
-            array.reshape(-1, width)[rows[groups == group]] = totals[groups == group]
-        return sums
-
-    def coreset(self) -> DataFrame:
-        """Draw about ``CORESET_SIZE`` points per group, weighted to stand for all of it.
-
-        Heavy and outlying points are more likely to be drawn, and extreme ones always are, so the
-        K-Means cost of the draw follows that of the group (Bachem, Lucic and Krause, 2018).
-        """
-        stats = local_frame(
-            self.frame.sparkSession,
-            [(group, *stats) for group, stats in self.groups.items()],
-            "group int, size bigint, vectors bigint, mean array<double>, spread double",
-        )
-        pull = f"if(spread > 0, weight * {squared_distance(self.columns, 'mean')} / spread, 0)"
-        chance = f"least(1, {CORESET_SIZE} / 3 * (1 / vectors + weight / size + {pull}))"
-        return (
-            self.frame.join(F.broadcast(stats), "group")
-            .withColumn("chance", F.expr(chance))
-            .where("draw < chance")
-            .selectExpr("group", "draw", "weight / chance AS weight", *self.columns)
-        )
+                values = pa.array(list(table[rows]), pa.list_(pa.float64()))
+                yield pa.record_batch([np.full(len(rows), group), rows, values], names)
+
+        names, ddl = ["group", "row", "values"], "group bigint, row bigint, values array<double>"
+        parts = self.frame.mapInArrow(reduce_partition, ddl)
+        if self.partitions > MAX_COLLECTED_TASKS:
+            merged = [f"sum(values[{i}])" for i in range(summed)]
+            merged += [f"min_by(values[{i}], values[{summed}])" for i in range(summed, width)]
+            parts = parts.groupBy("group", "row").agg(F.expr(f"array({', '.join(merged)})"))
+        groups, rows, values = (column.combine_chunks() for column in parts.toArrow().columns)
+        groups, rows, values = map(np.asarray, (groups, rows, values.flatten()))
+        values = values.reshape(-1, width)
+        return {
+            group: _assemble(rows[groups == group], values[groups == group], shape, summed)
+            for group, shape in shapes.items()
+        }
+
+
+def distinct_points(
+    space: FeatureSpace, group: Column, label: str = "0", samples: Sequence[str] = ("true",)
+) -> DataFrame:
+    """The distinct scaled vectors of each ``group`` and ``label``, with a weight for each sample.
+
+    Each point's random ``draw`` is a hash of its unscaled features, so no result depends on how the
+    rows are partitioned or the groups numbered.
+    """
+    features, weights = space.scaler.features, [f"weight_{index}" for index in range(len(samples))]
+    counts = map("double(count_if({})) AS {}".format, samples, weights)
+    keys = group.alias("group"), F.expr(f"int({label}) AS label"), *features
+    distinct = space.buyers.groupBy(*keys).agg(*map(F.expr, counts))
+    draw = F.xxhash64(*features).alias("draw")
+    return space.scaler.transform(distinct).select("group", "label", draw, *weights, *space.columns)
 
 
 @contextmanager
 def cached_points(
-    space: FeatureSpace, group: str = str(EVERYONE), label: str = "0"
-) -> Iterator[Points]:
+    space: FeatureSpace,
+    group: str = str(EVERYONE),
+    label: str = "0",
+    samples: Sequence[str] = ("true",),
+) -> Iterator[CachedPoints]:
     """Cache the buyers of ``space`` as points; ``group`` and ``label`` are SQL for small integers.
 
-    The cache is rebuilt from the stored buyers if an executor is lost. Each point's random ``draw``
-    is a hash of its unscaled features, so no result depends on how the rows are partitioned.
+    ``samples`` are SQL conditions on a buyer. Each makes a group of its own, although every point
+    is cached only once. The cache is rebuilt from the stored buyers if an executor is lost.
     """
-    features, columns = space.scaler.features, space.columns
     cores = space.buyers.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(space.size / MIN_PARTITION_ROWS))
-    draw = f"{uniform_hash(features)} AS draw"
-    distinct = space.buyers.groupBy(
-        F.expr(f"int({group}) AS group"), F.expr(f"int({label}) AS label"), *features
-    ).count()
+    busy_cores = min(cores, math.ceil(space.size * len(samples) / MIN_PARTITION_ROWS))
+    partitions = max(1, busy_cores, math.ceil(space.size / MAX_PARTITION_ROWS))
     frame = (
-        space.scaler.transform(distinct)
-        .selectExpr("group", "label", "double(count) AS weight", draw, *columns)
-        .repartition(max(1, busy_cores, math.ceil(space.size / MAX_PARTITION_ROWS)), "draw")
+        distinct_points(space, F.expr(f"int({group})"), label, samples)
+        .repartition(partitions, "draw")
         .sortWithinPartitions("group", "draw")
         .persist()
     )
     try:
-        yield Points(frame, columns, _group_stats(frame, columns))
+        stats = _group_stats(frame, len(samples))
+        yield CachedPoints(frame, space.columns, stats, len(samples), partitions)
     finally:
         frame.unpersist()
 
 
-def _group_stats(frame: DataFrame, columns: list[str]) -> dict[int, GroupStats]:
-    measured = frame.groupBy("group").agg(
-        F.expr("bigint(sum(weight))"),
-        F.count("*"),
-        F.expr(f"array({', '.join(f'sum(weight * {name}) / sum(weight)' for name in columns)})"),
-        F.expr(f"sum(weight * {squared_distance(columns, np.zeros(len(columns)))})"),
-    )
+def _group_stats(frame: DataFrame, samples: int) -> dict[int, GroupStats]:
+    each = (f"struct(bigint(sum(weight_{i})), count_if(weight_{i} > 0))" for i in range(samples))
     return {
-        group: GroupStats(size, vectors, mean, squares - size * float(np.square(mean).sum()))
-        for group, size, vectors, mean, squares in sorted(measured.collect())
+        group * samples + sample: GroupStats(size, vectors)
+        for group, *measured in sorted(frame.groupBy("group").agg(*map(F.expr, each)).collect())
+        for sample, (size, vectors) in enumerate(measured)
+        if size
     }
+
+
+def _reduce_blocks(
+    blocks: Iterable[kernels.Block], kernel: Kernel, shapes: Shapes, summed: int
+) -> dict[int, np.ndarray]:
+    totals: dict[int, np.ndarray] = {}
+    for block in blocks:
+        if block.group in totals:
+            totals[block.group] = kernels.merge(totals[block.group], kernel(block), summed)
+        elif block.group in shapes:
+            totals[block.group] = kernel(block)
+    return totals
+
+
+def _assemble(rows: np.ndarray, values: np.ndarray, shape: tuple, summed: int) -> np.ndarray:
+    """Merge the numbered rows of several tasks into one array."""
+    table = np.zeros(shape).reshape(-1, shape[-1])
+    np.add.at(table[:, :summed], rows, values[:, :summed])
+    if summed < shape[-1]:
+        order = values[:, summed].argsort()
+        filled, least = np.unique(rows[order], return_index=True)
+        table[filled, summed:] = values[order[least], summed:]
+    return table.reshape(shape)

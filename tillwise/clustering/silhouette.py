@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.clustering import kernels
-from tillwise.clustering.kmeans import Clustering, KMeansSettings, seed_centres
-from tillwise.clustering.points import EVERYONE, Points, cached_points
+from tillwise.clustering.kmeans import Clustering, Run, lloyd_step
+from tillwise.clustering.points import EVERYONE, CachedPoints, cached_points
 from tillwise.clustering.scaling import FeatureSpace
+from tillwise.clustering.seeding import scatter_centres
 from tillwise.functions.literals import sql_literal
 from tillwise.functions.vectors import index_of_least, squared_distances
 from tillwise.rfm.rules import SEGMENTS
@@ -27,12 +28,14 @@ from tillwise.rfm.scoring import score_buyers
 from tillwise.rfm.statistics import ALL_BUYERS
 from tillwise.sources.tables import local_frame
 
-CELLS = 96
-_CELL_SETTINGS = KMeansSettings(starts=1, max_iterations=8)
+# The cells' anchors are drawn in a few passes, each of which fills the gaps that the last ones
+# left.
+_ANCHORS_PER_PASS = (16, 32, 40, 40)
+CELLS = sum(_ANCHORS_PER_PASS)
 
 
 def mean_silhouettes(
-    points: Points, fits: Mapping[tuple[int, int], Clustering]
+    points: CachedPoints, fits: Mapping[tuple[int, int], Clustering]
 ) -> dict[tuple[int, int], float]:
     """Give the mean Euclidean silhouette of the clustering of each group and k, in two passes."""
     if not fits:
@@ -108,7 +111,7 @@ def squared_silhouettes(scaled: DataFrame, columns: Sequence[str], cluster: str)
 
 
 def _summed_scores(
-    points: Points,
+    points: CachedPoints,
     labellings: Callable[[kernels.Block], np.ndarray],
     counts: Mapping[int, int],
     clusters: int,
@@ -118,8 +121,9 @@ def _summed_scores(
     ``labellings`` gives a block's labels, all below ``clusters``, in one column per labelling.
     ``counts`` gives each group's number of labellings.
     """
-    seeded = seed_centres(points, [(group, CELLS) for group in counts], _CELL_SETTINGS)
-    anchors = {group: optima[0] for (group, _), optima in seeded.items()}
+    drawn = [Run(*own) for own in scatter_centres(points, counts, _ANCHORS_PER_PASS).items()]
+    steps = zip(drawn, lloyd_step(points, drawn), strict=True)
+    anchors = {run.group: cells.means for run, (cells, _) in steps}
     triangle = np.triu_indices(len(points.columns) + 2)
     shapes = {group: (count, clusters, CELLS, len(triangle[0])) for group, count in counts.items()}
 
@@ -131,7 +135,7 @@ def _summed_scores(
             moments[np.arange(len(labels)), labels, cell] += products[triangle]
         return moments
 
-    moments = points.sum_over_blocks(cell_moments, shapes)
+    moments = points.reduce(cell_moments, shapes, len(triangle[0]))
     sizes = {group: each[..., 0].sum(axis=2) for group, each in moments.items()}
     filled = {group: _filled_cells(each) for group, each in moments.items()}
 
@@ -143,7 +147,7 @@ def _summed_scores(
             sums.append(np.bincount(labels, scores * block.weights, clusters))
         return np.array(sums)
 
-    scores = points.sum_over_blocks(cluster_scores, {g: each.shape for g, each in sizes.items()})
+    scores = points.reduce(cluster_scores, {g: each.shape for g, each in sizes.items()}, clusters)
     return {group: (sizes[group], scores[group]) for group in counts}
 
 

@@ -46,11 +46,11 @@ class Stability:
 
         The halves come in complementary pairs, so no outlier is in most of them or few by chance.
         """
-        heads = f"xxhash64(customer_id, (_refit + 1) div 2, {settings.seed}) < 0"
-        drawn = f"_refit = {EVERYONE} OR ({heads}) = (_refit % 2 = 0)"
-        copies = space.buyers.selectExpr("*", f"explode(sequence(0, {refits})) AS _refit")
-        resampled = FeatureSpace(copies.where(drawn), space.scaler, space.size * (2 + refits) // 2)
-        with cached_points(resampled, group="_refit") as points:
+        halves = (
+            f"int(xxhash64(customer_id, {refit // 2 + 1}, {settings.seed}) < 0) = {refit % 2}"
+            for refit in range(refits)
+        )
+        with cached_points(space, samples=["true", *halves]) as points:
             sweeps = sweep_groups(points, ks, settings)
         return cls(space, sweeps.pop(EVERYONE, Sweep({}, {})), list(sweeps.values()))
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.clustering.kmeans import DEFAULT_SETTINGS, Clustering, KMeansSettings, fit_kmeans
-from tillwise.clustering.points import EVERYONE, Points, cached_points
+from tillwise.clustering.points import EVERYONE, CachedPoints, cached_points
 from tillwise.clustering.scaling import FeatureSpace, Scaler
 from tillwise.clustering.silhouette import mean_silhouettes
 from tillwise.sources.tables import local_frame
@@ -56,7 +56,9 @@ def sweep_k(
         return sweep_groups(points, ks, settings).get(EVERYONE, Sweep({}, {}))
 
 
-def sweep_groups(points: Points, ks: Sequence[int], settings: KMeansSettings) -> dict[int, Sweep]:
+def sweep_groups(
+    points: CachedPoints, ks: Sequence[int], settings: KMeansSettings
+) -> dict[int, Sweep]:
     """Sweep every group of points at once. A k needs k distinct vectors and k + 1 buyers."""
     if min(ks, default=2) < 2:
         raise ValueError("a silhouette needs at least two clusters")

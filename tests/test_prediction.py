@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.support import by_buyer, cluster_means, distances, expected, frame, run_sql
 from tillwise.plans import prediction
-from tillwise.plans.calendar import AS_OF, CHURN_CUTOFF, RECOMMENDATION_CUTOFF
+from tillwise.plans.calendar import AS_OF, CHURN_CUTOFF, FORECAST_CUTOFF, RECOMMENDATION_CUTOFF
 from tillwise.prediction.churn import predict_churn
 from tillwise.prediction.labels import predict_labels
-from tillwise.prediction.recommendations import PRIOR_WEIGHT, Recommender
+from tillwise.prediction.recommendations import POPULARITY_WEIGHT, PRIOR_WEIGHT, Recommender
+from tillwise.prediction.spend import forecast_spend
 from tillwise.sources.tables import read_table, read_tables
 
 
@@ -57,6 +58,19 @@ def test_classifier_beats_the_nearest_mean(spark, medium_data, tmp_path):
     assert report(tmp_path, "label_accuracy").accuracy.item() == pytest.approx(accuracy)
 
 
+def test_every_one_of_many_labels_can_be_predicted(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.prediction.discriminant.CLASSES_PER_PASS", 64)
+    noise = np.random.default_rng(0).integers(3, size=(4_500, 7)).tolist()
+    txns = [(n, n, None, None, None, None, f"label {n % 150}") for n in range(4_500)]
+    behavior = [
+        (n, 20 * (n % 150 // 15) + first, 20 * (n % 15) + second, *rest)
+        for n, (first, second, *rest) in enumerate(noise)
+    ]
+    tables = {"txns": txns, "behavior": behavior, "customers": []}
+    found = by_buyer(predict_labels(*(frame(spark, *table) for table in tables.items())))
+    assert (found.predicted_segment == found.true_segment)[found.held_out].mean() > 0.99
+
+
 def test_held_out_labels_change_no_prediction(spark, odd_data):
     txns, *others = read_tables(spark, odd_data, "txns", "behavior", "customers")
     first = by_buyer(predict_labels(txns, *others, AS_OF))
@@ -82,7 +96,7 @@ def test_churn_model_beats_recency_and_is_calibrated(spark, medium_data, tmp_pat
     assert areas["model"] > areas["recency"]
     assert found.churn_probability.mean() == pytest.approx(found.churned.mean(), abs=0.05)
     reported = report(tmp_path, "churn_backtest").set_index("predictor").roc_area.to_dict()
-    assert reported == pytest.approx(areas, abs=1e-5)
+    assert reported == pytest.approx(areas, abs=1e-12)
     backtest = prediction.churn_backtest(spark, medium_data).select("predictor", "roc_area")
     assert dict(backtest.collect()) == pytest.approx(reported)
 
@@ -102,6 +116,12 @@ def test_churn_is_predicted_from_the_past_alone(spark, odd_data):
     assert blind.churn_probability.equals(found.churn_probability)
 
 
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, odd_data, caplog):
+    txns, customers = read_tables(spark, odd_data, "txns", "customers")
+    predict_churn(txns, customers, CHURN_CUTOFF, max_iterations=1)
+    assert "not converged" in caplog.text
+
+
 def test_churn_without_a_history_to_learn_from(spark):
     rows = [(day, day, date(2024, 10, day), *[None] * 4) for day in (3, 30)]
     found = predict_churn(frame(spark, "txns", rows), frame(spark, "customers", []), CHURN_CUTOFF)
@@ -123,19 +143,56 @@ def test_recommendations_beat_popularity(spark, medium_data, tmp_path):
     assert reported == pytest.approx([len(hits), model, popular])
 
 
-@pytest.mark.parametrize("modelled", [4, 100])
-def test_recommendations_equal_a_brute_force_ranking(spark, odd_data, modelled):
-    """With four modelled categories most lists have to be filled up from the others."""
+@pytest.mark.parametrize(("least_share", "fixture"), [(0, "spark"), (0.1, "as_if_large")])
+def test_recommendations_equal_a_brute_force_ranking(
+    spark, odd_data, request, least_share, fixture
+):
+    request.getfixturevalue(fixture)
     counts = purchases_by_category(odd_data, "<")
-    head = counts.iloc[:, :modelled].to_numpy()
-    mixes = head / np.maximum(head.sum(axis=1, keepdims=True), 1)
-    together = mixes.T @ mixes * (1 - np.eye(head.shape[1]))
-    together += PRIOR_WEIGHT * (head > 0).sum(axis=0) / (head > 0).sum()
-    scores = np.zeros(counts.shape)
-    scores[:, :modelled] = mixes @ (together / together.sum(axis=1, keepdims=True))
+    mixes = counts.to_numpy() / counts.to_numpy().sum(axis=1, keepdims=True)
+    together = mixes.T @ (mixes * (mixes >= least_share)) * (1 - np.eye(mixes.shape[1]))
+    affinities = together / ((mixes * (1 - mixes)).sum(axis=0)[:, None] + PRIOR_WEIGHT)
+    scores = mixes @ (affinities * (affinities >= least_share))
+    scores += POPULARITY_WEIGHT * (mixes > 0).sum(axis=0) / (mixes > 0).sum()
     wanted = {
         buyer: [name for name in counts.columns[np.argsort(-row, kind="stable")] if not own[name]]
         for (buyer, own), row in zip(counts.iterrows(), scores, strict=True)
     }
-    model = Recommender.fit(read_table(spark, odd_data, "txns"), RECOMMENDATION_CUTOFF, modelled)
-    assert lists_of(model.recommend()) == {buyer: own[:3] for buyer, own in wanted.items() if own}
+    model = Recommender.fit(read_table(spark, odd_data, "txns"), RECOMMENDATION_CUTOFF)
+    found = lists_of(model.recommend(least_share=least_share))
+    assert found == {buyer: own[:3] for buyer, own in wanted.items() if own}
+
+
+def test_an_affinity_between_two_rare_categories_is_recommended(spark):
+    common = [(buyer, f"c{(buyer + step) % 700}") for buyer in range(2100) for step in (0, 1, 5)]
+    rare = [(-buyer, name) for buyer in (1, 2, 3) for name in ("kites", "string")] + [(-4, "kites")]
+    day = date(2024, 1, 1)
+    rows = [(n, who, day, None, what, None, None) for n, (who, what) in enumerate(common + rare)]
+    recommended = Recommender.fit(frame(spark, "txns", rows), RECOMMENDATION_CUTOFF).recommend()
+    assert lists_of(recommended.where("customer_id = -4"))[-4][0] == "string"
+
+
+def test_the_spend_forecast_beats_repeating_the_last_half_year(spark, medium_data, tmp_path):
+    found = by_buyer(prediction.ltv_forecast(spark, medium_data, str(tmp_path))).astype(float)
+    facts = """
+        SELECT customer_id,
+               sum(amount) FILTER (txn_date < '2024-07-01') AS spend_to_date,
+               sum(amount) FILTER (txn_date BETWEEN '2024-07-01' AND '2024-12-31') AS actual_spend,
+               sum(amount) FILTER (txn_date BETWEEN '2023-12-30' AND '2024-06-30') AS naive_spend
+        FROM txns WHERE customer_id IS NOT NULL GROUP BY 1 HAVING min(txn_date) < '2024-07-01'"""
+    facts = by_buyer(run_sql(medium_data, facts)).astype(float).fillna(0)
+    assert found.iloc[:, :2].equals(facts.iloc[:, :2])
+    forecasts = {"predicted_spend": found.predicted_spend, "naive_spend": facts.naive_spend}
+    errors = {name: (spend - facts.actual_spend).abs().mean() for name, spend in forecasts.items()}
+    assert errors["predicted_spend"] < 0.95 * errors["naive_spend"]
+    assert found.predicted_spend.sum() == pytest.approx(facts.actual_spend.sum(), rel=0.25)
+    reported = report(tmp_path, "forecast_errors").set_index("forecast").mean_absolute_error
+    assert reported.to_dict() == pytest.approx(errors)
+
+
+def test_spend_is_forecast_from_the_past_alone(spark, odd_data):
+    txns = read_table(spark, odd_data, "txns")
+    past = txns.where(F.col("txn_date") < FORECAST_CUTOFF).repartition(3)
+    found, blind = (by_buyer(forecast_spend(rows, FORECAST_CUTOFF)) for rows in (txns, past))
+    assert np.isfinite(found.predicted_spend).all()
+    assert blind.predicted_spend.equals(found.predicted_spend)

@@ -9,3 +9,4 @@ NEXT_QUARTER = date(2025, 4, 1)
 # Models learn from the purchases before these days, and are tested on those since.
 CHURN_CUTOFF = date(2024, 11, 2)
 RECOMMENDATION_CUTOFF = date(2024, 7, 1)
+FORECAST_CUTOFF = date(2024, 7, 1)

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.plans.calendar import AS_OF, CHURN_CUTOFF, RECOMMENDATION_CUTOFF
-from tillwise.prediction import churn, labels
+from tillwise.plans.calendar import AS_OF, CHURN_CUTOFF, FORECAST_CUTOFF, RECOMMENDATION_CUTOFF
+from tillwise.prediction import churn, labels, spend
 from tillwise.prediction.recommendations import Recommender
 from tillwise.sources.exports import publish_report
 from tillwise.sources.scratch import scratch_folder
@@ -54,3 +54,17 @@ def category_recommendations(
     hits = recommender.hit_shares(txns, model=recommended, popular=recommender.most_popular())
     publish_report(hits, workspace or scratch_folder(spark), "recommendation_hits")
     return recommended
+
+
+def ltv_forecast(
+    spark: SparkSession,
+    folder: str,
+    workspace: str | None = None,
+    cutoff: date = FORECAST_CUTOFF,
+    horizon_days: int = spend.HORIZON_DAYS,
+) -> DataFrame:
+    """Forecast each buyer's spend of the next half year, and report how far off that was."""
+    forecast = spend.forecast_spend(read_table(spark, folder, "txns"), cutoff, horizon_days)
+    errors = spend.forecast_errors(forecast)
+    publish_report(errors, workspace or scratch_folder(spark), "forecast_errors")
+    return forecast.drop("naive_spend")

@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import ratio
 from tillwise.functions.literals import sql_literal
 from tillwise.operators.ordering import running_totals
-from tillwise.prediction.logistic import CHANNEL_FLAGS, LogisticModel, signed_log
+from tillwise.prediction.logistic import CHANNEL_FLAGS, MAX_ITERATIONS, fit_probability, signed_log
 from tillwise.rfm.features import channel_code, identified, with_account
 from tillwise.sources.scratch import materialize
 
 HORIZON_DAYS = 60
-# Probabilities are compared to this many decimals when the ROC curve is traced.
-ROC_DECIMALS = 6
 _LOOK_BACK_DAYS = (90, 365)
 _FEATURES = [
     *(signed_log(f"state.{name}") for name in ("recency", "tenure", "purchases")),
@@ -32,7 +30,11 @@ _FEATURES = [
 
 
 def predict_churn(
-    txns: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS
+    txns: DataFrame,
+    customers: DataFrame,
+    cutoff: date,
+    horizon_days: int = HORIZON_DAYS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Give each buyer from before ``cutoff`` the probability of no purchase in the horizon after.
 
@@ -53,8 +55,7 @@ def predict_churn(
         for when in ("past", "now")
     )
     if examples.select("state.churned").distinct().count() == 2:
-        current = LogisticModel.fit(examples, _FEATURES, "state.churned").with_log_odds(current)
-        probability = "1 / (1 + exp(-log_odds[1]))"
+        probability = fit_probability(examples, _FEATURES, "state.churned", max_iterations)
     else:
         # With nothing to learn from, the longer the silence the likelier the loss.
         probability = f"state.recency / (state.recency + {horizon_days})"
@@ -69,16 +70,14 @@ def churn_backtest(predictions: DataFrame) -> DataFrame:
     It is the chance that a churned buyer outscores a retained one, a tie counting half.
     """
     levels = (
-        predictions.selectExpr(
-            "churned", f"round(churn_probability, {ROC_DECIMALS}) AS model", "recency"
-        )
+        predictions.selectExpr("churned", "churn_probability AS model", "recency")
         .unpivot("churned", ["model", "recency"], "predictor", "score")
         .groupBy("predictor", "score")
         .agg(F.expr("count_if(churned) AS lost"), F.expr("count_if(NOT churned) AS kept"))
     )
     wins = "sum(lost * (running_kept - kept / 2))"
     return (
-        running_totals(levels, ["kept"], ["score"], ["predictor"], largest_group=10**ROC_DECIMALS)
+        running_totals(levels, ["kept"], ["score"], ["predictor"])
         .groupBy("predictor")
         .agg(
             F.expr("sum(lost + kept) AS buyers"),

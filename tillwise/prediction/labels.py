@@ -5,22 +5,20 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwise.prediction.logistic import CHANNEL_FLAGS, LogisticModel, signed_log
+from tillwise.prediction.discriminant import classify
+from tillwise.prediction.logistic import CHANNEL_FLAGS, signed_log
 from tillwise.reports.preferences import buyer_labels
-from tillwise.rfm.features import customer_features, tally
+from tillwise.rfm.features import combine_totals, identified, tally, widen_totals
 from tillwise.schemas import COUNTERS, MEASURES
 from tillwise.sources.scratch import materialize
 
 HOLD_OUT_ONE_IN = 5
-# Labels are free text. The model tells apart this many of the most frequent ones.
-MAX_CLASSES = 100
-_FEATURES = [
-    *map(signed_log, (*MEASURES, *COUNTERS)),
-    *(f"double({name}) / 100" for name in ("recency", *COUNTERS)),
-    *CHANNEL_FLAGS,
-]
+_VALUES = [f"double({name})" for name in (*MEASURES, *COUNTERS)]
+_FEATURES = {
+    f"feature_{index}": value
+    for index, value in enumerate([*_VALUES, *map(signed_log, _VALUES), *CHANNEL_FLAGS])
+}
 
 
 def predict_labels(
@@ -35,24 +33,20 @@ def predict_labels(
     A hash of the id marks a fifth of the labelled buyers as ``held_out`` from training.
     """
     drawn = f"pmod(xxhash64(customer_id, {seed}), {HOLD_OUT_ONE_IN}) = 0"
+    tallied = materialize(tally(identified(txns), "true_segment"))
     buyers = materialize(
-        customer_features(txns, behavior, customers, as_of)
-        .join(buyer_labels(tally(txns, "true_segment")), "customer_id", "left")
-        .withColumn("held_out", F.expr(f"true_segment IS NOT NULL AND {drawn}"))
+        widen_totals(combine_totals(tallied), behavior, customers, as_of)
+        .join(buyer_labels(tallied), "customer_id", "left")
+        .selectExpr(
+            "customer_id",
+            "true_segment",
+            f"true_segment IS NOT NULL AND {drawn} AS held_out",
+            *(f"{value} AS {name}" for name, value in _FEATURES.items()),
+        )
     )
     training = buyers.where("true_segment IS NOT NULL AND NOT held_out")
-    frequent = training.groupBy("true_segment").count().orderBy(F.desc("count"), "true_segment")
-    names = [row.true_segment for row in frequent.take(MAX_CLASSES)]
-    classes = F.lit(names).cast("array<string>")
-
-    likeliest = F.lit(0)
-    if len(names) > 1:
-        examples = training.withColumn("place", F.array_position(classes, F.col("true_segment")))
-        model = LogisticModel.fit(examples.where("place > 0"), _FEATURES, "place - 1")
-        buyers = model.with_log_odds(buyers)
-        likeliest = F.expr("int(array_position(log_odds, array_max(log_odds))) - 1")
-    predicted = F.get(classes, likeliest).alias("predicted_segment")
-    return buyers.select("customer_id", "true_segment", "held_out", predicted)
+    classified = classify(buyers, training, list(_FEATURES), "true_segment")
+    return classified.withColumnRenamed("predicted", "predicted_segment")
 
 
 def label_accuracy(predictions: DataFrame) -> DataFrame:

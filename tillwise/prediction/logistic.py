@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.vectors import dot_product
 from tillwise.rfm.features import CHANNEL_CODES
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 200
 CHANNEL_FLAGS = [f"double(channel_enc = {code})" for code in CHANNEL_CODES.values() if code]
 
 
@@ -22,31 +25,18 @@ def signed_log(value: str) -> str:
     return f"(sign({value}) * log1p(abs(double({value}))))"
 
 
-@dataclass(frozen=True)
-class LogisticModel:
-    """One row of ``weights`` per class: a weight for each feature, and then the intercept."""
-
-    features: Sequence[str]
-    weights: np.ndarray
-
-    @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
-        """Fit on SQL for a label that numbers at least two classes from 0.
-
-        The weights are rounded well above the noise of summing in another order, so that a rerun
-        predicts exactly the same.
-        """
-        vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
-        training = examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
-        fitted = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=30).fit(training)
-        weights = np.c_[fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()]
-        if len(weights) == 1:
-            weights = np.vstack([np.zeros_like(weights), weights])
-        return cls(features, weights.round(6))
-
-    def with_log_odds(self, rows: DataFrame) -> DataFrame:
-        """Add the array ``log_odds``, one per class. Of two classes, the first has 0."""
-        names = [f"_feature_{index}" for index in range(len(self.features))]
-        log_odds = ", ".join(dot_product([*names, "1"], weights) for weights in self.weights)
-        prepared = rows.selectExpr("*", *map("{} AS {}".format, self.features, names))
-        return prepared.selectExpr(*rows.columns, f"array({log_odds}) AS log_odds")
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], outcome: str, max_iterations: int = MAX_ITERATIONS
+) -> str:
+    """Fit on the SQL condition ``outcome``, and give SQL for its probability.
+
+    The weights are rounded well above the noise of summing in another order, so that a rerun
+    predicts exactly the same. A fit that runs out of iterations is logged as a warning.
+    """
+    vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
+    training = examples.select(vector.alias("features"), F.expr(f"double({outcome}) AS label"))
+    fitted = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=max_iterations).fit(training)
+    if fitted.summary.totalIterations >= max_iterations:
+        log.warning("the logistic regression had not converged after %d iterations", max_iterations)
+    weights = np.r_[fitted.coefficients.toArray(), fitted.intercept].round(6)
+    return f"1 / (1 + exp(-{dot_product([*features, '1'], weights)}))"

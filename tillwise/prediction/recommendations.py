@@ -1,33 +1,31 @@
 """Recommend categories that a buyer has not tried yet.
 
-A buyer's *mix* is the share of their purchases in each category. Summing the outer products of all
-mixes tells where else the buyers of each category shop, and counts every buyer once however much
-they buy. That matrix is summed inside each task, so no pairs of rows are ever formed.
+A buyer's *mix* is the share of their purchases in each category. The *affinity* of one category for
+another tells how much of the rest of its buyers' mixes lies there, so every buyer counts once
+however much they buy. Mixes and affinities are sparse tables over all categories. An account that
+buys from very many of them is spread over many rows and salts, like any hot key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import join_hot_keys
+from tillwise.operators.joins import join_counted_keys, join_hot_keys
 from tillwise.operators.ordering import rank_rows
 from tillwise.operators.totals import stack_frames
 from tillwise.rfm.features import identified
 from tillwise.sources.scratch import materialize
-from tillwise.sources.tables import local_frame
 
-# The matrix covers this many of the most popular categories. The rest follow by popularity.
-MODELLED_CATEGORIES = 500
-# Every category's row of the matrix is pulled towards plain popularity by this many buyers' worth.
+# Affinities shrink as if the category had this many more buyers who like nothing else.
 PRIOR_WEIGHT = 5
-_POPULARITY_ORDER = ("-buyers", "category")
+# What a category's share of all buyers adds to its score, which decides where affinities are
+# silent.
+POPULARITY_WEIGHT = 0.05
+LEAST_SHARE = 0.002
 
 
 @dataclass(frozen=True)
@@ -35,51 +33,54 @@ class Recommender:
     """What the purchases before ``cutoff`` say about buyers and categories.
 
     Attributes:
-        history: One row per buyer and category they bought from.
-        popularity: The number of ``buyers`` of every category.
-        modelled: The most popular categories with their buyers, in descending order.
-        has_tail: Whether there are further categories beyond those.
-        mixes: Each buyer's ``places`` in ``modelled`` and their ``purchases`` there.
+        mixes: One row per buyer and ``category``, with its ``rank`` and the buyer's ``share``.
+        popularity: Every ``category`` with the ``count`` of its buyers and its ``rank`` by that.
     """
 
     cutoff: date
-    history: DataFrame
-    popularity: DataFrame
-    modelled: list[tuple[str, int]]
-    has_tail: bool
     mixes: DataFrame
+    popularity: DataFrame
 
     @classmethod
-    def fit(cls, txns: DataFrame, cutoff: date, modelled: int = MODELLED_CATEGORIES) -> Recommender:
+    def fit(cls, txns: DataFrame, cutoff: date) -> Recommender:
         """Reduce the dated, identified purchases before ``cutoff`` to each buyer's mix."""
         earlier = _categorized(txns).where(F.col("txn_date") < cutoff)
-        history = materialize(earlier.groupBy("customer_id", "category").count())
-        popularity = materialize(history.groupBy("category").agg(F.count("*").alias("buyers")))
-        leading = popularity.orderBy(*map(F.expr, _POPULARITY_ORDER)).take(modelled + 1)
-        places = _places(txns, leading[:modelled])
-        # Null places are not collected, so no list is longer than the matrix is wide.
-        mixes = materialize(
-            history.join(F.broadcast(places), "category", "left")
-            .groupBy("customer_id")
-            .agg(F.expr("collect_list(if(place IS NULL, NULL, struct(place, count))) AS mix"))
-            .selectExpr("customer_id", "mix.place AS places", "mix.count AS purchases")
+        history = materialize(earlier.groupBy("customer_id", "category").agg(F.expr("count(*) n")))
+        buyers = materialize(history.groupBy("category").count())
+        ranked = rank_rows(buyers, [F.desc("count"), "category"], largest_group=buyers.count())
+        popularity = materialize(ranked.drop("group_size"))
+        totals = history.groupBy("customer_id").agg(
+            F.count("*").alias("count"), F.sum("n").alias("total")
         )
-        return cls(cutoff, history, popularity, leading[:modelled], len(leading) > modelled, mixes)
+        shares = join_counted_keys(history, materialize(totals), "customer_id", ["category"])
+        mixes = join_counted_keys(shares, popularity, "category", ["customer_id"]).selectExpr(
+            "customer_id", "category", "rank", "n / total AS share"
+        )
+        return cls(cutoff, materialize(mixes), popularity)
 
-    def recommend(self, top: int = 3) -> DataFrame:
-        """Give each buyer the ``top`` untried categories that buyers with a like mix shop in."""
-        return self._best_untried(self._affinities(), top)
+    def recommend(self, top: int = 3, least_share: float = LEAST_SHARE) -> DataFrame:
+        """Give each buyer the ``top`` untried categories that buyers with a like mix shop in.
+
+        Less than ``least_share`` of a mix shows no liking, and so small an affinity is noise. That
+        keeps the work in proportion to the purchases; with 0 every pair of categories counts.
+        """
+        affinities = self._affinities(least_share)
+        suggested = join_counted_keys(self.mixes, affinities, "rank", ["customer_id"]).selectExpr(
+            "customer_id", "share", "inline(affinities)"
+        )
+        scores = suggested.selectExpr("customer_id", "other AS rank", "share * affinity AS score")
+        return self._best_untried(top, scores)
 
     def most_popular(self, top: int = 3) -> DataFrame:
         """Give each buyer the ``top`` untried categories with the most buyers, as a baseline."""
-        return self._best_untried(np.tile(self._shares, (len(self.modelled), 1)), top)
+        return self._best_untried(top)
 
     def hit_shares(self, txns: DataFrame, **strategies: DataFrame) -> DataFrame:
         """Of the buyers who later try a known category, the share that each strategy foresaw."""
         pair = ["customer_id", "category"]
         later = _categorized(txns).where(F.col("txn_date") >= self.cutoff).select(*pair).distinct()
         known = join_hot_keys(later, self.popularity, "category", "customer_id", "left_semi")
-        sources = {"earlier": self.history, "later": known, **strategies}
+        sources = {"earlier": self.mixes, "later": known, **strategies}
         mentions = stack_frames(
             rows.select(*pair, F.lit(name).alias("source")) for name, rows in sources.items()
         )
@@ -99,99 +100,63 @@ class Recommender:
             )
         )
 
-    @property
-    def _shares(self) -> np.ndarray:
-        buyers = np.array([count for _, count in self.modelled], float)
-        return buyers / buyers.sum()
-
-    def _dense_mixes(self) -> Callable[[pa.RecordBatch], np.ndarray]:
-        """A function from a batch of ``mixes`` to its matrix of shares, for use inside tasks."""
-        width = len(self.modelled)
-
-        def dense(batch: pa.RecordBatch) -> np.ndarray:
-            counts, places = np.zeros((batch.num_rows, width)), batch["places"]
-            rows = np.repeat(np.arange(batch.num_rows), places.value_lengths())
-            counts[rows, places.flatten()] = batch["purchases"].flatten()
-            return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-
-        return dense
-
-    def _affinities(self) -> np.ndarray:
-        """Row by row, how the other purchases of a category's buyers spread over the categories."""
-        dense, width = self._dense_mixes(), len(self.modelled)
-
-        def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum((mix.T @ mix for mix in map(dense, batches)), np.zeros((width, width)))
-            cells = np.flatnonzero(total)
-            yield pa.record_batch({"cell": cells, "weight": total.flat[cells]})
-
-        products = self.mixes.mapInArrow(sum_products, "cell bigint, weight double")
-        cells, weights = products.groupBy("cell").sum("weight").toArrow().columns
-        together = np.zeros((width, width))
-        together.flat[cells.to_numpy()] = weights.to_numpy()
-        np.fill_diagonal(together, 0)
-        together += PRIOR_WEIGHT * self._shares
-        return (together / together.sum(axis=1, keepdims=True)).round(9)
-
-    def _best_untried(self, affinities: np.ndarray, top: int) -> DataFrame:
-        dense = self._dense_mixes()
-
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                mix = dense(batch)
-                scores = np.where(mix > 0, -1, (mix @ affinities).round(12))
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-                rows, ranks = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-                yield pa.record_batch(
-                    {
-                        "customer_id": batch["customer_id"].take(rows),
-                        "rec_rank": ranks.astype(np.int32) + 1,
-                        "place": best[rows, ranks].astype(np.int32),
-                        "score": scores[rows, best[rows, ranks]],
-                    }
-                )
-
-        ddl = "customer_id bigint, rec_rank int, place int, score double"
-        chosen = (
-            self.mixes.mapInArrow(choose, ddl)
-            .join(F.broadcast(_places(self.mixes, self.modelled)), "place")
-            .select("customer_id", "rec_rank", "category", "score")
+    def _affinities(self, least_share: float) -> DataFrame:
+        """Each category's ``rank``, the ``count`` of its buyers, and its ``affinities``."""
+        liked = F.when(F.col("share") >= least_share, F.expr("struct(rank other, share liking)"))
+        likings = self.mixes.groupBy("customer_id").agg(
+            F.count("*").alias("count"), F.collect_list(liked).alias("likings")
+        )
+        together = (
+            join_counted_keys(self.mixes, materialize(likings), "customer_id", ["rank"])
+            .selectExpr("rank", "share", "inline(likings)")
+            .where("other != rank")
+            .groupBy("rank", "other")
+            .agg(F.expr("sum(share * liking) AS together"))
+        )
+        elsewhere = self.mixes.groupBy("rank").agg(
+            F.expr("count(*) AS count"), F.expr("sum(share * (1 - share)) AS elsewhere")
+        )
+        elsewhere = materialize(elsewhere).withColumn("buyers", F.col("count"))
+        return materialize(
+            join_counted_keys(together, elsewhere, "rank", ["other"])
+            .withColumn("affinity", F.expr(f"round(together / (elsewhere + {PRIOR_WEIGHT}), 9)"))
+            .where(F.col("affinity") >= least_share)
+            .groupBy("rank", F.col("buyers").alias("count"))
+            .agg(F.expr("collect_list(struct(other, affinity)) AS affinities"))
         )
-        return chosen.unionByName(self._from_tail(top)) if self.has_tail else chosen
 
-    def _from_tail(self, top: int) -> DataFrame:
-        """Fill up the buyers who have tried nearly every modelled category, by popularity.
+    def _best_untried(self, top: int, *scores: DataFrame) -> DataFrame:
+        """Choose among the scored categories and each buyer's most popular untried ones.
 
-        Their first untried places lie just after the start of the tail or just after a tried one.
+        The latter lie at the top of the ranking or just after a tried category. Scores are summed
+        as integers, so that the order of the rows cannot decide a tie.
         """
-        width, pair = len(self.modelled), ["customer_id", "rank"]
-        ranked = rank_rows(self.popularity, list(map(F.expr, _POPULARITY_ORDER)))
-        tail = materialize(ranked.where(F.col("rank") > width).select("category", "rank"))
-        short = materialize(
-            self.mixes.selectExpr("customer_id", f"{width} - size(places) AS given").where(
-                F.col("given") < top
-            )
-        )
-        own = join_hot_keys(self.history, short, "customer_id", "category")
-        tried = join_hot_keys(own, tail, "category", "customer_id").select(*pair, "given")
+        tried = self.mixes.selectExpr("customer_id", "rank", "true AS tried")
+        following = f"explode(concat(sequence(1, {top}), sequence(rank + 1, rank + {top}))) AS rank"
+        mentions = tried.unionByName(self.mixes.selectExpr("customer_id", following), True)
+        mentions = mentions.withColumn("score", F.lit(0.0))
+        for scored in scores:
+            mentions = mentions.unionByName(scored, allowMissingColumns=True)
         untried = (
-            tried.unionByName(short.withColumn("rank", F.lit(width)))
-            .withColumn("rank", F.expr(f"explode(sequence(rank + 1, rank + {top}))"))
-            .distinct()
-            .join(tried.select(*pair), pair, "left_anti")
+            mentions.groupBy("customer_id", "rank")
+            .agg(
+                F.expr("sum(bigint(score * 1e12)) / 1e12 AS score"),
+                F.count("tried").alias("tried"),
+            )
+            .where("tried = 0")
         )
-        candidates = join_hot_keys(untried, tail, "rank", "customer_id")
-        return (
-            rank_rows(candidates.withColumnRenamed("rank", "place"), ["place"], by=["customer_id"])
-            .selectExpr("customer_id", "int(given + rank) AS rec_rank", "category", "0D AS score")
+        everyone = self.popularity.agg(F.sum("count")).first()[0] or 1
+        priors = self.popularity.withColumn("prior", POPULARITY_WEIGHT * F.col("count") / everyone)
+        # Spark keeps only each task's top rows of a buyer before it shuffles for this window.
+        best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
+        place = F.row_number().over(best_first)
+        return materialize(
+            join_hot_keys(untried, priors, "rank", "customer_id")
+            .withColumn("score", F.col("score") + F.col("prior"))
+            .select("customer_id", place.alias("rec_rank"), "category", "score")
             .where(F.col("rec_rank") <= top)
         )
 
 
 def _categorized(txns: DataFrame) -> DataFrame:
     return identified(txns).where("category IS NOT NULL")
-
-
-def _places(beside: DataFrame, modelled: list[tuple[str, int]]) -> DataFrame:
-    rows = [(place, category) for place, (category, _) in enumerate(modelled)]
-    return local_frame(beside.sparkSession, rows, "place int, category string")

@@ -42,11 +42,11 @@ def tally(txns: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
-def per_customer(tallied: DataFrame) -> DataFrame:
-    """Merge the rows of a tally into one for each customer."""
+def per_customer(tallied: DataFrame, *by: str) -> DataFrame:
+    """Merge the rows of a tally into one for each customer, split only by ``by``."""
     merges = {"last_purchase": F.max, "frequency": F.sum, "monetary": money_sum, "amounts": F.sum}
     merged = (merge(name).alias(name) for name, merge in merges.items() if name in tallied.columns)
-    return tallied.groupBy("customer_id").agg(*merged)
+    return tallied.groupBy("customer_id", *by).agg(*merged)
 
 
 def purchase_totals(txns: DataFrame) -> DataFrame:
@@ -105,7 +105,14 @@ def customer_features(
     txns: DataFrame, behavior: DataFrame, customers: DataFrame, as_of: date | None = None
 ) -> DataFrame:
     """Build the wide table per buyer: the three measures, the counters, age and channel."""
-    buyers = with_counters(rfm_features(txns, as_of).select("customer_id", *MEASURES), behavior)
+    return widen_totals(purchase_totals(identified(txns)), behavior, customers, as_of)
+
+
+def widen_totals(
+    totals: DataFrame, behavior: DataFrame, customers: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """Do the same as ``customer_features`` from the buyers' purchase totals."""
+    buyers = with_counters(measures_as_of(totals, as_of).select("customer_id", *MEASURES), behavior)
     return with_account(buyers, customers, "age", "channel").withColumn(
         "channel_enc", channel_code()
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
-from itertools import permutations
+from itertools import pairwise, permutations
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tests.made_up import write_tables
 from tests.support import (
     SQL,
     all_pairs_silhouettes,
+    assert_same_rows,
     assert_sound_clustering,
     by_buyer,
     cluster_means,
@@ -21,8 +23,9 @@ from tests.support import (
     run_sql,
 )
 from tillwise.clustering import kmeans
+from tillwise.clustering.continuity import carried_over_numbers
 from tillwise.clustering.model import ClusterModel
-from tillwise.clustering.points import CORESET_SIZE, cached_points
+from tillwise.clustering.points import cached_points
 from tillwise.clustering.scaling import FeatureSpace
 from tillwise.clustering.stability import Stability, match_clusters
 from tillwise.clustering.sweep import sweep_k
@@ -68,22 +71,42 @@ def test_kmeans_converges_to_a_cheap_optimum(spark, folder):
     np.testing.assert_allclose(found.distance, gaps, atol=1e-9)
 
 
-def test_kmeans_on_far_more_buyers_than_its_coreset(spark):
+def test_kmeans_on_many_skewed_buyers(spark, monkeypatch):
     """A third of the buyers are alike, one is far out, and the partitioning makes no difference."""
-    points = np.random.default_rng(1).lognormal(size=(8 * CORESET_SIZE, 2))
+    points = np.random.default_rng(1).lognormal(size=(48_000, 2))
     points[::3], points[1] = [1, 1], [2_000, 0]
     space, shuffled = space_of(spark, points), space_of(spark, points[::-1], partitions=7)
-    with cached_points(space) as cached:
-        size, weight = cached.coreset().selectExpr("count(*)", "sum(weight)").first()
-    assert size < CORESET_SIZE and weight == pytest.approx(len(points), rel=0.05)
-
     fit = kmeans.cluster_buyers(space, 5)
     scaled, labels = assigned(space, fit)
     assert (assert_sound_clustering(scaled, labels, 5) ** 2).sum() == pytest.approx(fit.cost)
     assert list(np.flatnonzero(labels == 4)) == [1]
+    monkeypatch.setattr("tillwise.clustering.points.MAX_COLLECTED_TASKS", 0)
     np.testing.assert_allclose(kmeans.cluster_buyers(shuffled, 5).means, fit.means, atol=1e-9)
 
 
+def test_every_start_runs_on_all_buyers_until_it_has_settled(spark, monkeypatch):
+    step, passes = kmeans.lloyd_step, []
+
+    def noted_step(points, runs):
+        passes.append(list(zip(runs, step(points, runs), strict=True)))
+        return [outcome for _, outcome in passes[-1]]
+
+    monkeypatch.setattr(kmeans, "lloyd_step", noted_step)
+    sweep_k(space_of(spark, np.random.default_rng(2).normal(size=(7_000, 2))), [3, 6])
+    assert Counter(len(run.centres) for run, _ in passes[0]) == {3: 10, 6: 10}
+    assert len({run.centres.tobytes() for run, _ in passes[0]}) == 20
+    for done, following in pairwise([*passes, []]):
+        assert all(fit.sizes.sum() == 7_000 for _, (fit, _) in done)
+        assert len(following) == sum(not run.last or moved > 14 for run, (_, moved) in done)
+
+
+def test_resamples_share_one_cached_copy_of_the_buyers(spark):
+    space = space_of(spark, blobs(10))
+    with cached_points(space, samples=["true", "customer_id < 12", "false"]) as points:
+        assert points.frame.count() == 30
+        assert points.groups == {0: (30, 30), 1: (12, 12)}
+
+
 def test_a_centre_without_buyers_is_put_to_use(spark, monkeypatch):
     stranded = np.array([[-1.0, -1.0], [0.5, 0.5], [99.0, 99.0]])
     monkeypatch.setattr(kmeans, "seed_centres", lambda *_: {(0, 3): [stranded]})
@@ -202,6 +225,14 @@ def test_each_channel_is_clustered_alone(spark, folder, monkeypatch):
         np.testing.assert_allclose(found.distance.to_numpy()[rows], gaps, atol=1e-9)
 
 
+def test_a_channel_gets_the_same_clusters_wherever_its_passes_run(spark, medium_data, monkeypatch):
+    def clusters(limit: int):
+        monkeypatch.setattr("tillwise.clustering.per_group.SMALL_GROUP_ROWS", limit)
+        return clustering.kmeans_per_channel(spark, medium_data)
+
+    assert_same_rows(clusters(0), clusters(10**9))
+
+
 def test_a_saved_model_scores_later_buyers(spark, folder, tmp_path):
     found = by_buyer(clustering.score_with_saved_model(spark, folder, str(tmp_path)))
     old = found.old_cluster.dropna().astype("int32")
@@ -231,6 +262,11 @@ def test_stability_tells_real_clusters_from_none(spark):
     buyers, k = by_buyer(noise.per_buyer()), noise.original.best_k
     assert buyers.k_agreement.max() < 0.9 and buyers.cluster_jaccard.mean() < 0.9
 
+    for row in noise.per_k().collect():
+        again = [refit.silhouettes[row.k] for refit in noise.refits]
+        assert len(again) == 8
+        assert min(again) == row.min_silhouette < row.max_silhouette == max(again)
+
     points, labels = assigned(noise.space, noise.original.fits[k])
     kept, overlaps = [], []
     for refit in noise.refits:
@@ -254,3 +290,14 @@ def test_stability_reports_on_the_clusters_of_the_full_run(spark, odd_data):
 def test_clusters_are_matched_one_to_one():
     matches, jaccard = match_clusters(np.array([[0, 8, 0], [1, 2, 0], [0, 0, 5]]))
     assert list(matches) == [1, 0, 2] and list(jaccard) == pytest.approx([0.8, 1 / 3, 1])
+
+
+def test_cluster_numbers_carry_over_by_the_most_shared_buyers(spark):
+    def clusters(members: dict[int, list[int]]):
+        rows = [(buyer, cluster) for cluster, own in members.items() for buyer in own]
+        return local_frame(spark, rows, "customer_id bigint, kmeans_cluster int")
+
+    old = clusters({0: [3, 4, 5, 6], 4: [7, 8, 9, 10], 6: [99]})
+    new = clusters({0: [5, 6, 7], 1: [3, 4], 2: [8, 9, 10], 3: [1, 2]})
+    assert carried_over_numbers(old, new) == {2: 4, 1: 0, 3: 7, 0: 8}
+    assert carried_over_numbers(clusters({}), new) == {3: 0, 1: 1, 0: 2, 2: 3}

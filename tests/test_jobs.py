@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from decimal import Decimal
+from importlib.resources import files
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.made_up import write_exports
-from tests.support import assert_same_rows, assert_sound_clustering, by_buyer, expected
+from tests.support import (
+    SQL,
+    assert_same_rows,
+    assert_sound_clustering,
+    by_buyer,
+    expected,
+    failing_write,
+    run_sql,
+)
 from tillwise.cli import main
 from tillwise.clustering.profiles import PROFILE_MEANS, SIGNALS, label_profiles
 from tillwise.jobs.warehouse import CONTROL_COLUMNS
@@ -20,6 +29,8 @@ from tillwise.plans import clustering, ingest
 from tillwise.schemas import TABLES
 from tillwise.sources.tables import local_frame
 
+CORRECTED_PURCHASES = (files("tillwise.plans") / "sql" / "corrected_purchases.sql").read_text()
+
 
 @pytest.fixture(scope="module")
 def loaded_data(odd_data, tmp_path_factory) -> str:
@@ -130,6 +141,32 @@ def test_segmenting_csv_files_replaces_an_earlier_run(spark, small_data, loaded_
     assert len(list(output.glob("dashboard/*/_SUCCESS"))) == 6
 
 
+def test_resegmenting_follows_the_feeds_and_keeps_the_numbers(spark, odd_data, buyers, tmp_path):
+    current = shutil.copytree(odd_data, tmp_path / "current")
+    purchases = f"WITH purchases AS ({SQL['append_txn_feed']}) FROM ({CORRECTED_PURCHASES})"
+    pq.write_table(run_sql(odd_data, purchases), current / "txns.parquet")
+    pq.write_table(expected(odd_data, "upsert_behavior"), current / "behavior.parquet")
+    output = tmp_path / "out"
+    with failing_write("/payment_by_segment"), pytest.raises(OSError, match="cut short"):
+        clustering.resegment_customers(spark, odd_data, str(output))
+    found = by_buyer(clustering.resegment_customers(spark, odd_data, str(output)))
+
+    afresh = by_buyer(clustering.segment_customers(spark, str(current)))
+    same = afresh.columns.drop("kmeans_cluster")
+    assert found[same].equals(afresh[same])
+    assert (found.kmeans_cluster.factorize()[0] == afresh.kmeans_cluster.factorize()[0]).all()
+    assert found.old_cluster.equals(buyers.kmeans_cluster.reindex(found.index))
+    assert len(set(found.groupby(["old_cluster", "kmeans_cluster"]).size().idxmax())) == 1
+    assert set(read_csv(output / "cluster_profiles").kmeans_cluster) == set(found.kmeans_cluster)
+
+    options = ["--workspace", str(output), "--output", str(tmp_path), "--as-of", "2025-05-01"]
+    main(["query", "resegment_customers", odd_data, *options, "--rule", "tile", "--ks", "6"])
+    later = by_buyer(pq.read_table(tmp_path / "resegment_customers"))
+    assert later.old_cluster.equals(found.kmeans_cluster) and later.kmeans_cluster.nunique() == 6
+    for name in ("category_by_segment", "behavior_by_segment", "payment_by_segment"):
+        assert_same_rows(pq.read_table(output / "reports" / name), expected(str(current), name))
+
+
 def test_running_the_warehouse_twice_is_like_running_it_once(spark, loaded_data, tmp_path):
     folder, location = write_exports(tmp_path / "in"), f"{tmp_path}/out"
     main(["warehouse", folder, location, "--as-of", "2025-01-01", "--database", "shop"])
@@ -151,3 +188,14 @@ def test_named_queries_from_the_command_line(spark, odd_data, tmp_path, capsys):
     assert_same_rows(pq.read_table(tmp_path / "channel_ltv"), expected(odd_data, "channel_ltv"))
     with pytest.raises(SystemExit, match="takes no --as-of"):
         main(["query", "channel_ltv", odd_data, "--as-of", "2025-01-01"])
+    with pytest.raises(SystemExit, match="takes no --ks"):
+        main(["query", "kmeans_clusters", odd_data, "--seed", "1", "--ks", "3"])
+    with pytest.raises(SystemExit, match="needs a --workspace"):
+        main(["query", "segment_customers", odd_data])
+
+
+def test_a_report_can_take_the_other_scoring_rule(spark, odd_data, tmp_path):
+    main(["query", "segment_summary", odd_data, "--rule", "quantile", "--output", str(tmp_path)])
+    summary = pq.read_table(tmp_path / "segment_summary").to_pandas().set_index("segment")
+    segments = by_buyer(expected(odd_data, "rfm_segments_quantile")).rfm_segment
+    assert summary.customers.to_dict() == segments.value_counts().to_dict()

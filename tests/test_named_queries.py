@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import re
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 
 import pytest
 
-from tests.support import SQL, assert_same_rows, expected, plan_of
+from tests.support import SQL, assert_same_rows, expected, plan_of, plans_of_writes
 from tillwise.plans.catalog import named_queries
 
 QUERIES = named_queries()
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 # The queries whose plans differ most once tables are too large to broadcast or to sort in one task.
 SIZE_DEPENDENT = [
     "load_rejects",
+    "check_primary_keys",
+    "category_by_segment",
     "rfm_ranks",
     "rfm_segments_ntile",
     "rfm_segments_by_city",
@@ -26,16 +29,20 @@ SIZE_DEPENDENT = [
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, request) -> dict[tuple[str, str], Future]:
-    """The DataFrame and the rows of each selected case, computed side by side to save time."""
+def outcomes(spark, request) -> dict:
+    """The DataFrame and the rows of each selected case, and the plans of all their ``writes``.
+
+    The cases are computed side by side to save time.
+    """
 
     def run(name: str, folder: str):
         result = QUERIES[name](spark, folder)
         return result, result.toArrow()
 
-    cases = [t.callspec.params for t in request.session.items if "outcomes" in t.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {
+    users = (test for test in request.session.items if {"outcomes", "name"} <= {*test.fixturenames})
+    cases = [test.callspec.params for test in users]
+    with plans_of_writes() as writes, ThreadPoolExecutor(4) as pool:
+        return {"writes": writes} | {
             (name, data): pool.submit(run, name, request.getfixturevalue(data))
             for name, data in map(itemgetter("name", "data"), cases)
         }
@@ -45,10 +52,14 @@ def outcomes(spark, request) -> dict[tuple[str, str], Future]:
 @pytest.mark.parametrize("name", SQL)
 def test_matches_its_sql(outcomes, request, name, data):
     result, rows = outcomes[name, data].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert not UNSCALABLE.search(plan_of(result))
     assert_same_rows(rows, expected(request.getfixturevalue(data), name))
 
 
+def test_no_intermediate_table_takes_a_cross_join_or_a_python_function_per_row(outcomes):
+    assert [plan for _, plan in outcomes["writes"] if UNSCALABLE.search(plan)] == []
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_matches_its_sql_on_the_paths_for_large_tables(spark, odd_data, name):

@@ -6,8 +6,22 @@ them together from input files to stored results, and ``tillwise.plans`` offers
 named query over a folder of tables.
 """
 
-from tillwise.analysis import Segmentation
+import sys
+
+from pyspark import cloudpickle
+
+from tillwise.analysis import Method, Segmentation
 from tillwise.rfm.rules import CORRECTED_TILE_RULE, QUANTILE_RULE, TILE_RULE
 from tillwise.rfm.scoring import rfm_segments
 
-__all__ = ["CORRECTED_TILE_RULE", "QUANTILE_RULE", "TILE_RULE", "Segmentation", "rfm_segments"]
+__all__ = [
+    "CORRECTED_TILE_RULE",
+    "QUANTILE_RULE",
+    "TILE_RULE",
+    "Method",
+    "Segmentation",
+    "rfm_segments",
+]
+
+# The code that runs inside tasks travels with them, so executors need not have the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.clustering.kmeans import DEFAULT_SETTINGS, Clustering, KMeansSettings
@@ -15,18 +16,35 @@ from tillwise.clustering.pca import PrincipalComponents
 from tillwise.clustering.profiles import cluster_profiles, label_profiles
 from tillwise.clustering.scaling import FeatureSpace
 from tillwise.clustering.sweep import CANDIDATE_KS, Sweep, sweep_k
-from tillwise.rfm.rules import SCORED_COLUMNS
+from tillwise.rfm.features import combine_totals, identified, tally, with_counters
+from tillwise.rfm.rules import QUANTILE_RULE, SCORED_COLUMNS, ScoringRule
 from tillwise.rfm.scoring import CutPoints
+from tillwise.schemas import CLUSTER_FEATURES, MEASURES
 from tillwise.session import run_together
+from tillwise.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Method:
+    """How buyers are scored, which numbers of clusters are tried, and from which starts."""
+
+    rule: ScoringRule = QUANTILE_RULE
+    ks: Sequence[int] = CANDIDATE_KS
+    kmeans: KMeansSettings = DEFAULT_SETTINGS
+
+
+DEFAULT_METHOD = Method()
+
+
 class Segmentation:
     """The buyers of ``txns`` as of one day, by rule-based segment and by discovered cluster.
 
-    The purchases are reduced to stored features at once. Each model is fitted on those when first
-    needed and then kept, so every table below is a plain projection or aggregate of that store.
+    The purchases are read once and reduced to stored features. Each model is fitted on those when
+    first needed and then kept, so every table below is a plain projection or aggregate of that
+    store. For reports that break purchases down, ``tallied`` keeps their tally ``split_by``
+    columns.
     """
 
     def __init__(
@@ -34,13 +52,15 @@ class Segmentation:
         txns: DataFrame,
         behavior: DataFrame,
         as_of: date | None = None,
-        ks: Sequence[int] = CANDIDATE_KS,
-        settings: KMeansSettings = DEFAULT_SETTINGS,
+        method: Method = DEFAULT_METHOD,
+        split_by: Sequence[str] = (),
     ) -> None:
-        self.spark = txns.sparkSession
-        self.txns = txns
-        self.space = FeatureSpace.of_buyers(txns, behavior, as_of)
-        self._ks, self._settings = ks, settings
+        self.spark, self._method = txns.sparkSession, method
+        self.tallied = materialize(tally(txns, *split_by)) if split_by else tally(txns)
+        totals = combine_totals(self.tallied) if split_by else self.tallied
+        self._ranked = materialize(with_counters(method.rule.buyers(totals, as_of), behavior))
+        self.space = FeatureSpace.fit(_complete(self._ranked), CLUSTER_FEATURES)
+        self._numbers = F.col("kmeans_cluster")
 
     def fit(self) -> Segmentation:
         """Fit the scores, the clusters and the chart axes now, side by side."""
@@ -52,15 +72,20 @@ class Segmentation:
         )
         return self
 
+    def renumber(self, numbers: Mapping[int, int]) -> None:
+        """Give every cluster another number from now on."""
+        labels = {numbers[cluster]: label for cluster, label in self.cluster_labels.items()}
+        self.cluster_labels, self._numbers = labels, _per_cluster(numbers, "int")
+
     @cached_property
     def cut_points(self) -> CutPoints:
-        """Where the quintiles of the three measures end."""
-        return CutPoints.exact(self.space.buyers)
+        """Where the buckets of the three measures end."""
+        return CutPoints.exact(self._ranked, self._method.rule)
 
     @cached_property
     def sweep(self) -> Sweep:
         """The clustering and the silhouette of every candidate k."""
-        sweep = sweep_k(self.space, self._ks, self._settings)
+        sweep = sweep_k(self.space, self._method.ks, self._method.kmeans)
         log.info("silhouette per k: %s; chosen k: %s", dict(sweep.silhouettes), sweep.best_k)
         return sweep
 
@@ -72,31 +97,34 @@ class Segmentation:
     @cached_property
     def cluster_labels(self) -> dict[int, str]:
         """The name of each cluster of the best k."""
-        profiles = cluster_profiles(self._clustered, "kmeans_cluster", ["recency", "monetary"])
+        profiles = cluster_profiles(self.clustered, "kmeans_cluster", ["recency", "monetary"])
         return dict(label_profiles(profiles).select("kmeans_cluster", "cluster_label").collect())
 
     @property
     def scored(self) -> DataFrame:
-        """Every buyer with features, scores and segment."""
-        return self.cut_points.score(self.space.buyers)
+        """Everyone whom the rule ranks, with features, scores and segment."""
+        return self.cut_points.score(self._ranked)
+
+    @property
+    def clustered(self) -> DataFrame:
+        """Every buyer with features and ``kmeans_cluster``."""
+        return self._with_cluster(self.space.buyers)
 
     @property
     def labelled(self) -> DataFrame:
         """Every buyer with features, ``kmeans_cluster`` and ``cluster_label``."""
-        pairs = (F.lit(item) for pair in self.cluster_labels.items() for item in pair)
-        labels = F.create_map(*pairs).cast("map<int,string>")
-        return self._clustered.withColumn("cluster_label", labels[F.col("kmeans_cluster")])
+        return self._with_label(self.clustered)
 
     @property
     def segments(self) -> DataFrame:
         """Every buyer with measures, scores, segment, cluster and label."""
-        everything = self.cut_points.score(self.labelled)
+        everything = self._with_label(self._with_cluster(identified(self.scored)))
         return everything.select(*SCORED_COLUMNS, "kmeans_cluster", "cluster_label")
 
     @property
     def profiles(self) -> DataFrame:
         """The mean unscaled features and the mean total score of each cluster."""
-        scored = self.cut_points.score(self._clustered)
+        scored = self._with_cluster(_complete(self.scored))
         return cluster_profiles(scored, "kmeans_cluster").drop("customers").sort("kmeans_cluster")
 
     @property
@@ -105,8 +133,21 @@ class Segmentation:
         placed = self.components.project(self.labelled)
         return placed.select("customer_id", "pca1", "pca2", "kmeans_cluster", "cluster_label")
 
-    @cached_property
-    def _clustered(self) -> DataFrame:
-        """All buyers share cluster 0 if they are too few or too alike for any k."""
+    def _with_cluster(self, buyers: DataFrame) -> DataFrame:
+        """All buyers share one cluster if they are too few or too alike for any k."""
         best = self.sweep.fits.get(self.sweep.best_k) or Clustering.single(len(self.space.columns))
-        return best.assign(self.space.scaled, self.space.columns)
+        assigned = best.assign(self.space.scaler.transform(buyers), self.space.columns)
+        return assigned.withColumn("kmeans_cluster", self._numbers)
+
+    def _with_label(self, clustered: DataFrame) -> DataFrame:
+        return clustered.withColumn("cluster_label", _per_cluster(self.cluster_labels, "string"))
+
+
+def _complete(ranked: DataFrame) -> DataFrame:
+    """Whatever the rule ranks, only known buyers are clustered, with 0 for a missing measure."""
+    return identified(ranked).fillna(0, list(MEASURES))
+
+
+def _per_cluster(values: Mapping[int, int | str], sql_type: str) -> Column:
+    pairs = (F.lit(item) for pair in values.items() for item in pair)
+    return F.create_map(*pairs).cast(f"map<int,{sql_type}>")[F.col("kmeans_cluster")]

@@ -8,14 +8,19 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from tillwise.analysis import Method
+from tillwise.clustering.kmeans import KMeansSettings
 from tillwise.ingest.warehouse import Warehouse
 from tillwise.jobs.segmentation import segment_files
 from tillwise.jobs.warehouse import load_and_report
 from tillwise.plans.catalog import named_queries
-from tillwise.rfm.rules import CORRECTED_TILE_RULE, TILE_RULE
+from tillwise.rfm.rules import RULES
 from tillwise.session import build_session
 from tillwise.sources.exports import export_parquet
 
+# The parameters of queries that gather several options.
+_BUNDLES = {"method": ("rule", "ks", "seed", "starts"), "kmeans": ("seed", "starts")}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -38,33 +43,60 @@ def _parser() -> argparse.ArgumentParser:
     segment.add_argument("input", help="folder with the three CSV exports")
     segment.add_argument("output", help="folder for exports, reports and dashboard data")
     segment.add_argument("--as-of", type=date.fromisoformat, help="default: today")
+    _add_method_options(segment)
 
     warehouse = add("warehouse", _warehouse)
     warehouse.add_argument("input", help="folder with the three CSV exports")
     warehouse.add_argument("location", help="folder for the tables and reports")
     warehouse.add_argument("--as-of", type=date.fromisoformat, help="default: today")
     warehouse.add_argument("--database", help="also declare the tables in this Spark SQL database")
-    warehouse.add_argument("--recent-is-best", action="store_true", help="score recent buyers 5")
+    warehouse.add_argument("--rule", choices=RULES, default="tile", help="default: tile")
+    warehouse.add_argument(
+        "--recent-is-best",
+        action="store_const",
+        dest="rule",
+        const="corrected-tile",
+        help="the same as --rule corrected-tile",
+    )
 
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see 'list'")
     query.add_argument("folder", help="folder with the Parquet tables")
     query.add_argument("--as-of", type=date.fromisoformat, help="default: the query's own")
-    query.add_argument("--workspace", help="folder for what the query stores")
+    query.add_argument("--workspace", help="folder for what it stores; required if it does")
     query.add_argument("--output", help="write the result as Parquet under this folder")
+    _add_method_options(query)
 
     add("list", _list)
     return parser
 
 
+def _add_method_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--rule", choices=RULES, help="how buyers are scored")
+    command.add_argument("--ks", type=int, nargs="+", help="numbers of clusters; default: 2 to 7")
+    command.add_argument("--seed", type=int, help="seed of the K-Means starts; default: 42")
+    command.add_argument("--starts", type=int, help="K-Means starts for each k; default: 10")
+
+
+def _given(options: argparse.Namespace, *names: str) -> dict:
+    """Those of the named options that the command line has."""
+    given = {name: value for name in names if (value := getattr(options, name)) is not None}
+    return {name: RULES[value] if name == "rule" else value for name, value in given.items()}
+
+
+def _method(options: argparse.Namespace) -> Method:
+    kmeans = KMeansSettings(**_given(options, *_BUNDLES["kmeans"]))
+    return Method(**_given(options, "rule", "ks"), kmeans=kmeans)
+
+
 def _segment(options: argparse.Namespace) -> None:
     """Score, cluster and label every buyer, from CSV exports."""
-    segment_files(build_session(), options.input, options.output, options.as_of)
+    segment_files(build_session(), options.input, options.output, options.as_of, _method(options))
 
 
 def _warehouse(options: argparse.Namespace) -> None:
     """Load CSV exports into typed tables and store seven reports."""
-    spark, rule = build_session(), CORRECTED_TILE_RULE if options.recent_is_best else TILE_RULE
+    spark, rule = build_session(), RULES[options.rule]
     totals = load_and_report(spark, options.input, options.location, options.as_of, rule)
     if options.database:
         Warehouse(spark, options.location).declare(options.database)
@@ -74,10 +106,16 @@ def _warehouse(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run a named query and show its first rows."""
     query = named_queries()[options.name]
-    given = {name: value for name in ("as_of", "workspace") if (value := getattr(options, name))}
-    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+    parameters, method = inspect.signature(query).parameters, _method(options)
+    given = _given(options, "as_of", "workspace", *_BUNDLES["method"])
+    accepted = {option for name in parameters for option in _BUNDLES.get(name, [name])}
+    if unknown := given.keys() - accepted:
         raise SystemExit(f"{options.name} takes no --{min(unknown).replace('_', '-')}")
-    result = query(build_session(), options.folder, **given)
+    if "workspace" in parameters and not options.workspace:
+        raise SystemExit(f"{options.name} stores results, so it needs a --workspace")
+    given |= {"method": method, "kmeans": method.kmeans}
+    arguments = {name: value for name, value in given.items() if name in parameters}
+    result = query(build_session(), options.folder, **arguments)
     if options.output:
         result = export_parquet(result, options.output, options.name)
     result.show()

@@ -14,7 +14,6 @@ from tillwise.operators.totals import stack_frames
 from tillwise.reports.charts import scatter_points
 from tillwise.reports.segments import segment_revenue
 from tillwise.reports.spending import category_spend_share
-from tillwise.rfm.features import tally
 from tillwise.session import run_together
 from tillwise.sources.exports import export_parquet
 
@@ -50,7 +49,7 @@ PANELS = (
     ),
     Panel(
         "category_spend_share",
-        lambda analysis: category_spend_share(tally(analysis.txns, "category"), analysis.scored),
+        lambda analysis: category_spend_share(analysis.tallied, analysis.scored),
         ("rfm_segment", "category", "NULL", "pct_of_segment"),
     ),
     Panel(
@@ -62,7 +61,10 @@ PANELS = (
 
 
 def publish_dashboard(analysis: Segmentation, output: str) -> list[DataFrame]:
-    """Write one Parquet dataset per panel under ``dashboard``, and return them as stored."""
+    """Write one Parquet dataset per panel under ``dashboard``, and return them as stored.
+
+    The analysis must have been split by ``category``.
+    """
 
     def publish(panel: Panel) -> DataFrame:
         return export_parquet(panel.build(analysis), f"{output}/dashboard", panel.name)

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.analysis import Segmentation
-from tillwise.clustering import profiles, silhouette
-from tillwise.clustering.kmeans import cluster_buyers
+from tillwise.analysis import DEFAULT_METHOD, Method, Segmentation
+from tillwise.clustering import drift, profiles, silhouette
+from tillwise.clustering.kmeans import DEFAULT_SETTINGS, KMeansSettings, cluster_buyers
 from tillwise.clustering.model import ClusterModel
 from tillwise.clustering.pca import PrincipalComponents
 from tillwise.clustering.per_group import cluster_per_group
@@ -17,12 +17,13 @@ from tillwise.clustering.personas import Personas, settle_personas
 from tillwise.clustering.scaling import FeatureSpace, clustering_features
 from tillwise.clustering.stability import Stability
 from tillwise.incremental.behavior import refreshed_counters
-from tillwise.incremental.purchases import without_replays
-from tillwise.jobs import dashboard, segmentation
+from tillwise.incremental.purchases import current_purchases, without_replays
+from tillwise.jobs import dashboard, resegmentation, segmentation
 from tillwise.plans.calendar import AS_OF, NEXT_QUARTER
 from tillwise.rfm.features import with_account
 from tillwise.rfm.scoring import score_buyers
 from tillwise.schemas import CLUSTER_FEATURES
+from tillwise.session import run_together
 from tillwise.sources.exports import export_parquet
 from tillwise.sources.scratch import materialize, scratch_folder
 from tillwise.sources.tables import read_table, read_tables
@@ -32,26 +33,51 @@ CLUSTERS_PER_CHANNEL = 3
 
 
 def segment_customers(
-    spark: SparkSession, folder: str, workspace: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    folder: str,
+    workspace: str | None = None,
+    as_of: date = AS_OF,
+    method: Method = DEFAULT_METHOD,
 ) -> DataFrame:
     """Score, segment, cluster and label every buyer, and export them and the cluster profiles."""
     tables = read_tables(spark, folder, "customers", "txns", "behavior")
-    return segmentation.segment_tables(*tables, workspace or scratch_folder(spark), as_of)
+    return segmentation.segment_tables(*tables, workspace or scratch_folder(spark), as_of, method)
+
+
+def resegment_customers(
+    spark: SparkSession,
+    folder: str,
+    workspace: str | None = None,
+    as_of: date = NEXT_QUARTER,
+    method: Method = DEFAULT_METHOD,
+    since: date = AS_OF,
+) -> DataFrame:
+    """Take in all three feeds, segment every buyer afresh, and carry the cluster numbers over."""
+    output = workspace or scratch_folder(spark)
+    return resegmentation.resegment(spark, folder, output, since, as_of, method)
 
 
 def export_cluster_profiles(
-    spark: SparkSession, folder: str, workspace: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    folder: str,
+    workspace: str | None = None,
+    as_of: date = AS_OF,
+    method: Method = DEFAULT_METHOD,
 ) -> DataFrame:
     """Export the mean features and the mean total score of each discovered cluster."""
-    analysis = _analysis(spark, folder, as_of).fit()
+    analysis = _analysis(spark, folder, as_of, method).fit()
     return segmentation.export_profiles(analysis, workspace or scratch_folder(spark))
 
 
 def publish_dashboard_data(
-    spark: SparkSession, folder: str, workspace: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    folder: str,
+    workspace: str | None = None,
+    as_of: date = AS_OF,
+    method: Method = DEFAULT_METHOD,
 ) -> DataFrame:
     """Store the datasets of the six dashboard panels, and return them as one table of points."""
-    analysis = _analysis(spark, folder, as_of)
+    analysis = _analysis(spark, folder, as_of, method, "category")
     datasets = dashboard.publish_dashboard(analysis, workspace or scratch_folder(spark))
     return dashboard.chart_series(datasets)
 
@@ -68,42 +94,58 @@ def dominant_buyers(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Da
 
 
 def kmeans_clusters(
-    spark: SparkSession, folder: str, as_of: date = AS_OF, k: int = CLUSTERS
+    spark: SparkSession,
+    folder: str,
+    as_of: date = AS_OF,
+    k: int = CLUSTERS,
+    kmeans: KMeansSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Split the buyers into k clusters, and give each one's distance to their cluster's mean."""
     space = _space(spark, folder, as_of)
-    assigned = cluster_buyers(space, k).assign(space.scaled, space.columns)
+    assigned = cluster_buyers(space, k, kmeans).assign(space.scaled, space.columns)
     return assigned.select("customer_id", "kmeans_cluster", "distance")
 
 
 def k_sweep(
-    spark: SparkSession, folder: str, workspace: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    folder: str,
+    workspace: str | None = None,
+    as_of: date = AS_OF,
+    method: Method = DEFAULT_METHOD,
 ) -> DataFrame:
     """Try two to seven clusters, store all their centres, and compare cost and silhouette."""
-    analysis = _analysis(spark, folder, as_of)
+    analysis = _analysis(spark, folder, as_of, method)
     centres = analysis.sweep.centres(spark, analysis.space.scaler)
     export_parquet(centres.coalesce(1), workspace or scratch_folder(spark), "centres")
     return analysis.sweep.scores(spark)
 
 
-def cluster_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def cluster_summary(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, method: Method = DEFAULT_METHOD
+) -> DataFrame:
     """Give the label, size, mean spend and mean recency of each discovered cluster."""
-    return profiles.cluster_summary(_analysis(spark, folder, as_of).labelled)
+    return profiles.cluster_summary(_analysis(spark, folder, as_of, method).labelled)
 
 
-def behavior_by_cluster_label(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def behavior_by_cluster_label(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, method: Method = DEFAULT_METHOD
+) -> DataFrame:
     """Give four engagement signals per cluster label, as means and on a scale from 0 to 1."""
-    return profiles.behavior_by_label(_analysis(spark, folder, as_of).labelled)
+    return profiles.behavior_by_label(_analysis(spark, folder, as_of, method).labelled)
 
 
-def cluster_scatter(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def cluster_scatter(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, method: Method = DEFAULT_METHOD
+) -> DataFrame:
     """Give every buyer as a point on the two principal components, with cluster and label."""
-    return _analysis(spark, folder, as_of).cluster_scatter
+    return _analysis(spark, folder, as_of, method).cluster_scatter
 
 
-def segment_cluster_crosstab(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def segment_cluster_crosstab(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, method: Method = DEFAULT_METHOD
+) -> DataFrame:
     """Cross the rule-based segments with the discovered clusters."""
-    return profiles.segment_crosstab(_analysis(spark, folder, as_of).fit().segments)
+    return profiles.segment_crosstab(_analysis(spark, folder, as_of, method).fit().segments)
 
 
 def segment_silhouette(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -124,22 +166,31 @@ def pca_explained_variance(spark: SparkSession, folder: str, as_of: date = AS_OF
 
 
 def kmeans_per_channel(
-    spark: SparkSession, folder: str, as_of: date = AS_OF, k: int = CLUSTERS_PER_CHANNEL
+    spark: SparkSession,
+    folder: str,
+    as_of: date = AS_OF,
+    k: int = CLUSTERS_PER_CHANNEL,
+    kmeans: KMeansSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Split the buyers of each acquisition channel into k clusters of their own."""
     txns, behavior, customers = read_tables(spark, folder, "txns", "behavior", "customers")
     buyers = with_account(clustering_features(txns, behavior, as_of), customers, "channel")
-    return cluster_per_group(FeatureSpace.fit(materialize(buyers), CLUSTER_FEATURES), "channel", k)
+    space = FeatureSpace.fit(materialize(buyers), CLUSTER_FEATURES)
+    return cluster_per_group(space, "channel", k, kmeans)
 
 
-def cluster_stability(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def cluster_stability(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, method: Method = DEFAULT_METHOD
+) -> DataFrame:
     """Tell how often refits on random halves keep each buyer's cluster, and the chosen k."""
-    return Stability.measure(_space(spark, folder, as_of)).per_buyer()
+    return _stability(spark, folder, as_of, method).per_buyer()
 
 
-def k_stability(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def k_stability(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, method: Method = DEFAULT_METHOD
+) -> DataFrame:
     """Tell how each k's silhouette varies over refits on random halves, and how often it wins."""
-    return Stability.measure(_space(spark, folder, as_of)).per_k()
+    return _stability(spark, folder, as_of, method).per_k()
 
 
 def score_with_saved_model(
@@ -169,6 +220,23 @@ def score_with_saved_model(
     )
 
 
+def feature_drift(
+    spark: SparkSession, folder: str, fitted_on: date = AS_OF, as_of: date = NEXT_QUARTER
+) -> DataFrame:
+    """Measure how far the feeds have moved each clustering feature, to tell when to refit."""
+    txns, txn_feed, corrections, behavior, behavior_feed = read_tables(
+        spark, folder, "txns", "txn_feed", "txn_corrections", "behavior", "behavior_feed"
+    )
+
+    def current() -> FeatureSpace:
+        counters = refreshed_counters(behavior, behavior_feed)
+        purchases = current_purchases(txns, txn_feed, corrections)
+        return FeatureSpace.of_buyers(purchases, counters, as_of)
+
+    spaces = run_together(spark, lambda: FeatureSpace.of_buyers(txns, behavior, fitted_on), current)
+    return drift.feature_drift(*spaces)
+
+
 def persona_assignment(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Give each buyer the hand-written persona that they are nearest to."""
     space, personas = _space_with_personas(spark, folder, as_of)
@@ -203,8 +271,14 @@ def _space(spark: SparkSession, folder: str, as_of: date) -> FeatureSpace:
     return FeatureSpace.of_buyers(*read_tables(spark, folder, "txns", "behavior"), as_of)
 
 
-def _analysis(spark: SparkSession, folder: str, as_of: date) -> Segmentation:
-    return Segmentation(*read_tables(spark, folder, "txns", "behavior"), as_of)
+def _analysis(
+    spark: SparkSession, folder: str, as_of: date, method: Method, *split_by: str
+) -> Segmentation:
+    return Segmentation(*read_tables(spark, folder, "txns", "behavior"), as_of, method, split_by)
+
+
+def _stability(spark: SparkSession, folder: str, as_of: date, method: Method) -> Stability:
+    return Stability.measure(_space(spark, folder, as_of), ks=method.ks, settings=method.kmeans)
 
 
 def _space_with_personas(

@@ -10,11 +10,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.analysis import DEFAULT_METHOD, Method
 from tillwise.ingest import checks
 from tillwise.ingest.warehouse import Warehouse
 from tillwise.jobs import segmentation, warehouse
 from tillwise.operators.totals import stack_frames
 from tillwise.plans.calendar import AS_OF
+from tillwise.rfm.rules import TILE_RULE, ScoringRule
 from tillwise.schemas import BEHAVIOR, CUSTOMERS, TABLES, TXNS, Table
 from tillwise.session import run_together
 from tillwise.sources.csv_files import read_export
@@ -24,17 +26,26 @@ from tillwise.sources.tables import read_tables
 
 
 def segment_csv_files(
-    spark: SparkSession, folder: str, workspace: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    folder: str,
+    workspace: str | None = None,
+    as_of: date = AS_OF,
+    method: Method = DEFAULT_METHOD,
 ) -> DataFrame:
     """Go from the three CSV exports to segmented buyers, profiles, reports and dashboard data."""
-    return segmentation.segment_files(spark, folder, workspace or scratch_folder(spark), as_of)
+    output = workspace or scratch_folder(spark)
+    return segmentation.segment_files(spark, folder, output, as_of, method)
 
 
 def load_and_report(
-    spark: SparkSession, folder: str, workspace: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    folder: str,
+    workspace: str | None = None,
+    as_of: date = AS_OF,
+    rule: ScoringRule = TILE_RULE,
 ) -> DataFrame:
     """Load the three CSV exports, store seven reports, and give each table's control totals."""
-    return warehouse.load_and_report(spark, folder, workspace or scratch_folder(spark), as_of)
+    return warehouse.load_and_report(spark, folder, workspace or scratch_folder(spark), as_of, rule)
 
 
 def load_customers_csv(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
@@ -74,9 +85,18 @@ def infer_csv_types(spark: SparkSession, folder: str) -> DataFrame:
     return stack_frames(checks.infer_types(read_export(spark, folder, t), t) for t in TABLES)
 
 
+def check_csv_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the columns that a file's header lacks, adds, repeats or has in another position."""
+    return stack_frames(checks.audit_headers(read_export(spark, folder, t), t) for t in TABLES)
+
+
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List the keys that are missing from, or repeated in, each export."""
-    return stack_frames(checks.key_violations(read_export(spark, folder, t), t) for t in TABLES)
+
+    def violations(table: Table) -> DataFrame:
+        return checks.key_violations(read_export(spark, folder, table), table)
+
+    return stack_frames(run_together(spark, *(partial(violations, table) for table in TABLES)))
 
 
 def check_column_bounds(spark: SparkSession, folder: str) -> DataFrame:

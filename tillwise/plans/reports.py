@@ -19,9 +19,9 @@ from tillwise.reports import (
     segments,
     spending,
 )
-from tillwise.rfm.features import tally
-from tillwise.rfm.rules import TILE_RULE
-from tillwise.rfm.scoring import rfm_segments, scored_tally
+from tillwise.rfm.features import per_customer, tally
+from tillwise.rfm.rules import QUANTILE_RULE, TILE_RULE, ScoringRule
+from tillwise.rfm.scoring import rfm_segments, score_totals, scored_tally
 from tillwise.schemas import TABLES
 from tillwise.sources.exports import export_parquet
 from tillwise.sources.scratch import materialize, scratch_folder
@@ -35,43 +35,60 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.table_counts({t.name: read_table(spark, folder, t.name) for t in TABLES})
 
 
-def segment_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Give size, spend, orders and recency of each segment of the tile rule."""
+def segment_summary(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, rule: ScoringRule = TILE_RULE
+) -> DataFrame:
+    """Give size, spend, orders and recency of each segment."""
     txns = read_table(spark, folder, "txns")
-    return segments.segment_summary(rfm_segments(txns, as_of, TILE_RULE))
+    return segments.segment_summary(rfm_segments(txns, as_of, rule))
 
 
-def category_by_segment(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Break the sales of each segment of the tile rule down by category."""
+def category_by_segment(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, rule: ScoringRule = TILE_RULE
+) -> DataFrame:
+    """Break the sales of each segment down by category."""
     txns = read_table(spark, folder, "txns")
-    return spending.category_by_segment(*scored_tally(txns, "category", as_of, TILE_RULE))
+    return spending.category_by_segment(*scored_tally(txns, "category", as_of, rule))
 
 
-def payment_by_segment(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Give the use of each payment method in each segment of the tile rule."""
+def payment_by_segment(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, rule: ScoringRule = TILE_RULE
+) -> DataFrame:
+    """Give the use of each payment method in each segment."""
     txns = read_table(spark, folder, "txns")
-    return spending.payment_by_segment(*scored_tally(txns, "payment", as_of, TILE_RULE))
+    return spending.payment_by_segment(*scored_tally(txns, "payment", as_of, rule))
 
 
-def behavior_by_segment(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Give the mean engagement counters of each segment of the tile rule."""
+def behavior_by_segment(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, rule: ScoringRule = TILE_RULE
+) -> DataFrame:
+    """Give the mean engagement counters of each segment."""
     txns, behavior = read_tables(spark, folder, "txns", "behavior")
-    return segments.behavior_by_segment(behavior, rfm_segments(txns, as_of, TILE_RULE))
+    return segments.behavior_by_segment(behavior, rfm_segments(txns, as_of, rule))
 
 
-def segment_distribution(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def segment_distribution(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, rule: ScoringRule = QUANTILE_RULE
+) -> DataFrame:
     """Give the number and the share of buyers in each of the five segments."""
-    return segments.segment_distribution(rfm_segments(read_table(spark, folder, "txns"), as_of))
+    txns = read_table(spark, folder, "txns")
+    return segments.segment_distribution(rfm_segments(txns, as_of, rule))
 
 
-def segment_revenue(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def segment_revenue(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, rule: ScoringRule = QUANTILE_RULE
+) -> DataFrame:
     """Give the revenue of each of the five segments."""
-    return segments.segment_revenue(rfm_segments(read_table(spark, folder, "txns"), as_of))
+    txns = read_table(spark, folder, "txns")
+    return segments.segment_revenue(rfm_segments(txns, as_of, rule))
 
 
-def champion_concentration(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def champion_concentration(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, rule: ScoringRule = QUANTILE_RULE
+) -> DataFrame:
     """Compare the Champions' share of the buyers with their share of the revenue."""
-    return segments.champion_concentration(rfm_segments(read_table(spark, folder, "txns"), as_of))
+    txns = read_table(spark, folder, "txns")
+    return segments.champion_concentration(rfm_segments(txns, as_of, rule))
 
 
 def category_spend_pivot(
@@ -79,23 +96,27 @@ def category_spend_pivot(
     folder: str,
     as_of: date = AS_OF,
     categories: Sequence[str] = MAIN_CATEGORIES,
+    rule: ScoringRule = QUANTILE_RULE,
 ) -> DataFrame:
     """Tabulate spend with a row per segment and a column per main category."""
     txns = read_table(spark, folder, "txns")
-    return spending.category_spend_pivot(*scored_tally(txns, "category", as_of), categories)
+    return spending.category_spend_pivot(*scored_tally(txns, "category", as_of, rule), categories)
 
 
-def category_spend_share(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def category_spend_share(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, rule: ScoringRule = QUANTILE_RULE
+) -> DataFrame:
     """Split each segment's spend over all categories, in percent."""
     txns = read_table(spark, folder, "txns")
-    return spending.category_spend_share(*scored_tally(txns, "category", as_of))
+    return spending.category_spend_share(*scored_tally(txns, "category", as_of, rule))
 
 
 def customer_preferences(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Give each buyer's segment, top category and usual payment method."""
-    txns = read_table(spark, folder, "txns")
-    by_category, scored = scored_tally(txns, "category", as_of)
-    return preferences.customer_preferences(by_category, tally(txns, "payment"), scored)
+    tallied = materialize(tally(read_table(spark, folder, "txns"), "category", "payment"))
+    scored = score_totals(materialize(per_customer(tallied)), as_of)
+    by_category, by_payment = (per_customer(tallied, name) for name in ("category", "payment"))
+    return preferences.customer_preferences(by_category, by_payment, scored)
 
 
 def segment_label_agreement(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

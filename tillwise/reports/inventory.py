@@ -20,3 +20,11 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, table in tables.items()
     )
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count only the rows of each named table, for which Parquet needs to read no column."""
+    return stack_frames(
+        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, table in tables.items()
+    )

@@ -85,3 +85,4 @@ class ScoringRule:
 QUANTILE_RULE = ScoringRule(quantile_ends, (13, 11, 8, 6), recent_is_best=True, keeps_nulls=False)
 TILE_RULE = ScoringRule(tile_ends, (13, 10, 7, 5), recent_is_best=False, keeps_nulls=True)
 CORRECTED_TILE_RULE = replace(TILE_RULE, recent_is_best=True)
+RULES = {"quantile": QUANTILE_RULE, "tile": TILE_RULE, "corrected-tile": CORRECTED_TILE_RULE}

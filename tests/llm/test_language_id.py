@@ -67,7 +67,8 @@ def test_odd_pages_each_get_a_result(spark, profiles):
 
 def test_ties_and_empty_tables(spark, profiles):
     blank = pages(spark, [(1, None, None)])
-    assert tuple(identify_languages(blank, profiles).first()) == (1, "", "aa", 0.5, None, None, "aa")
+    tied = identify_languages(blank, profiles).first()
+    assert tuple(tied) == (1, "", "aa", 0.5, None, None, "aa")
     assert identify_languages(pages(spark, []), profiles).count() == 0
     untrained = fit_language_profiles(documents(spark, [], ", lang string"))
     assert identify_languages(blank, untrained).first().lang == "und"
@@ -75,12 +76,14 @@ def test_ties_and_empty_tables(spark, profiles):
 
 def test_addresses_and_markup_are_read(spark):
     levels = {
-        "HTTPS://me@www.News.Example.co.uk:8080/a?b": ["news.example.co.uk", "example.co.uk", "co.uk"],
+        "HTTPS://me@www.M.Example.co.uk:8080/a?b": ["m.example.co.uk", "example.co.uk", "co.uk"],
         "http://a.b.example.fr./": ["a.b.example.fr", "example.fr", "fr"],
         "http://10.1.2.3/x": ["10.1.2.3", "10.1.2.3", ""],
     }
     hosts = [host_of(F.lit(url)) for url in levels]
-    page = F.lit('<meta content="de-AT" http-equiv=Content-Language><script>"</p>"</script>a&lt;<!--b')
+    page = F.lit(
+        '<meta content="de-AT" http-equiv=Content-Language><script>"</p>"</script>a&lt;<!--b'
+    )
     row = spark.range(1).select(
         declared_language(page),
         F.trim(visible_text(page)),

@@ -66,7 +66,8 @@ def test_scores_match_the_definitions(spark, monkeypatch, depth, head_bytes):
         seen = [counts[token] for token in [*words(text, lower=True), None]]
         base = sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in seen)
         held_out, known = doc_id is not None and doc_id % 3 == 0, sum(c > 0 for c in seen)
-        wanted.append((doc_id, held_out, len(seen), known, counts.total(), base, context_tree(text)))
+        facts = doc_id, held_out, len(seen), known, counts.total()
+        wanted.append((*facts, base, context_tree(text)))
 
     scored = score_documents(documents(spark, rows), F.col("doc_id") % 3 == 0, depth).collect()
     scored, wanted = (sorted(some, key=lambda row: str(row[:3])) for some in (scored, wanted))

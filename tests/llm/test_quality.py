@@ -26,7 +26,7 @@ def base_metrics(text: str | None) -> tuple:
     some, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(some[i : i + 8]) for i in range(len(some) - 7)]
     times = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(8)})
+    repeated = len({i + k for i, run in enumerate(windows) if times[run] > 1 for k in range(8)})
     symbols, dup_lines = len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines))
     failed = len(some) < 20 or 100 * repeated > 30 * len(some)
     return len(some), sum(map(len, some)), symbols, dup_lines, repeated, failed

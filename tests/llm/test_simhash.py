@@ -70,7 +70,7 @@ def test_trees_find_exactly_the_values_within_the_radius(monkeypatch):
 @pytest.mark.parametrize("bits", [0, 10, 20, 28])
 def test_any_three_changed_bits_spare_one_mask(bits):
     masks = np.array(_agreement_masks(3, bits)).view(np.uint64)
-    changes = np.array([sum(1 << b for b in some) for some in combinations(range(64), 3)], np.uint64)
+    changes = np.array([sum(1 << b for b in abc) for abc in combinations(range(64), 3)], np.uint64)
     assert (changes[:, None] & masks == 0).any(axis=1).all()
     assert np.bitwise_count(masks).min() >= bits
 
@@ -95,7 +95,8 @@ def test_a_long_chain_becomes_one_star(spark):
 def test_groups_match_comparing_all_pairs_and_one_row_of_each_stays(spark):
     rows = near_copies()
     fingerprints, wanted, keepers = [textbook_fingerprint(text) for _, text in rows], Counter(), {}
-    for (doc_id, _), value, reached in zip(rows, fingerprints, reachable(fingerprints), strict=True):
+    components = reachable(fingerprints)
+    for (doc_id, _), value, reached in zip(rows, fingerprints, components, strict=True):
         ids = {rows[other][0] for other in np.flatnonzero(reached)} - {None}
         keepers[reached.argmax()] = min(ids, default=None)
         wanted[doc_id, value, min(ids, default=None)] += 1

@@ -14,7 +14,7 @@ from tests.llm.made_up import documents, odd_documents, prose, rows_of
 from tillwise.llm.token_counts import count_tokens
 
 # Pieces at which a cut is most likely to change the tokens.
-AWKWARD = [" ", "   ", "\n\n", "'s", "'re", "'", "<|endoftext|>", "<|end", "12", "é", "🐈", "word", "."]
+AWKWARD = [" ", "   ", "\n\n", *"'s 're ' <|endoftext|> <|end 12 é 🐈 word .".split()]
 
 
 def tokenizer_file(name: str) -> str:

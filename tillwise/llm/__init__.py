@@ -3,10 +3,3 @@
 The operators take DataFrames of documents (``doc_id``, ``text``) or of web pages (``page_id``,
 ``url``, ``html``). Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs inside tasks travels with them, so executors need not have the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,8 +1,8 @@
 """A small convolutional network that judges a string by its characters and those around it.
 
 Characters are embedded, convolved and pooled by maximum and by mean, separately over the text
-before the string, the string itself and the text after it. One hidden layer makes a logit of that. A
-string longer than one *frame* is covered by several, and gets the highest of their logits.
+before the string, the string itself and the text after it. One hidden layer makes a logit of that.
+A string longer than one *frame* is covered by several, and gets the highest of their logits.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ def _frames(candidates: Sequence[Candidate]) -> tuple[np.ndarray, np.ndarray]:
         right = after[:AFTER_CHARS].ljust(AFTER_CHARS, "\0")
         last = max(len(value) - VALUE_CHARS, 0)
         for start in [*range(0, last, VALUE_CHARS), last]:
-            frames.append(left + value[start : start + VALUE_CHARS].ljust(VALUE_CHARS, "\0") + right)
+            middle = value[start : start + VALUE_CHARS].ljust(VALUE_CHARS, "\0")
+            frames.append(left + middle + right)
             owners.append(owner)
     codes = np.minimum(np.frombuffer("".join(frames).encode("utf-32-le"), "<u4"), _CODES - 1)
     return codes.reshape(-1, BEFORE_CHARS + VALUE_CHARS + AFTER_CHARS), np.array(owners, int)
@@ -97,7 +98,7 @@ def _initial_weights(random: np.random.Generator) -> Weights:
 
 
 def _forward(weights: Weights, codes: np.ndarray) -> tuple[np.ndarray, Callable[..., Weights]]:
-    """The logits of frames, and a function from a loss's gradient in them to that in the weights."""
+    """The logits of frames, and a function from a gradient in them to that in the weights."""
     embedded = weights["embedding"][codes]
     patches = sliding_window_view(embedded, (KERNEL, EMBEDDING), axis=(1, 2))
     patches = np.ascontiguousarray(patches).reshape(len(codes), -1, KERNEL * EMBEDDING)

@@ -20,7 +20,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give every ``node`` of the links ``(a, b)``, except the least of each component, that ``root``.
+    """Give every ``node`` of links ``(a, b)`` the least of its component as ``root``, if another.
 
     Large-star and small-star steps alternate until only stars are left (Kiveris et al., 2014),
     which takes few passes even over long chains. A node's neighbours are never gathered: their

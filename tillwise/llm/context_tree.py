@@ -79,7 +79,7 @@ def fit_context_tree(texts: DataFrame, depth: int = MAX_DEPTH) -> ValueTable:
 
 
 def _weigh_crown(grams: DataFrame, depth: int, levels: int) -> tuple[np.ndarray, ...]:
-    """The lowest nodes of the crown, and what ``_weigh`` makes of the path from each to its root."""
+    """The lowest nodes of the crown, and what ``_weigh`` makes of their paths to the roots."""
 
     def summarize(rows: pa.RecordBatch) -> list:
         *_, parents = _weigh(_leaves(rows, depth)[0], levels)

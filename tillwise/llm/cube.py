@@ -2,16 +2,17 @@
 
 The inclusion probabilities of a *cell* of units are a point in the unit cube. The *flight* moves it
 at random, without drift, in directions that change neither the expected number of units nor their
-expected total size, until nearly all of them are 0 or 1. The *landing* rounds the few that are left.
-All randomness comes from each unit's 64-bit ``draw``, so the outcome is the same in every run.
+expected total size, until nearly all of them are 0 or 1. The *landing* rounds the few that are
+left. All randomness comes from each unit's 64-bit ``draw``, so the outcome is the same in every
+run.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+from tillwise.functions.hashing import scramble
 from tillwise.llm.batches import ranges, run_starts
-from tillwise.llm.words import scramble
 
 # A landing compares all roundings of at most this many units.
 LANDING_UNITS = 12
@@ -49,7 +50,8 @@ def _step(shares: np.ndarray, sizes: np.ndarray, uniform: np.ndarray) -> np.ndar
     direction = np.cross(np.ones(3), sizes)
     direction[~direction.any(axis=1)] = (1, -1, 0)
     forward, backward = _room(shares, direction), _room(shares, -direction)
-    moved = shares + direction * np.where(uniform * (forward + backward) < backward, forward, -backward)
+    length = np.where(uniform * (forward + backward) < backward, forward, -backward)
+    moved = shares + length * direction
     return np.where(np.abs(moved - moved.round()) < _EPSILON, moved.round(), moved)
 
 

@@ -1,13 +1,16 @@
 """Find benchmark items in documents by a prefix-filtered set join (Xiao et al., 2008).
 
-A *passage*, which is an item or one window of it, is a set of word shingles. A stretch of a document
-*contains* it if the stretch is no longer than the passage and has a required number of its shingles.
+A *passage*, which is an item or one window of it, is a set of word shingles. A stretch of a
+document *contains* it if the stretch is no longer than the passage and has a required number of its
+shingles.
 
 1. One scan keeps each document's *hits*: the shingles that may belong to the benchmark at all.
 2. A passage's shingles are ordered by their frequency in the corpus, rarest first. A stretch that
-   lacks all of the first ``size - required + 1`` cannot contain it, so only this *prefix* is joined.
-3. A candidate goes if the document has too few hits (the length bound), or if too few shingles follow
-   the shared one in the passage's order or surround it in the document (the positional bound).
+   lacks all of the first ``size - required + 1`` cannot contain it, so only this *prefix* is
+   joined.
+3. A candidate goes if the document has too few hits (the length bound), or if too few shingles
+   follow the shared one in the passage's order or surround it in the document (the positional
+   bound).
 4. The rest are verified on the shingles' text, over every passage-sized stretch around the hit.
 """
 
@@ -23,7 +26,7 @@ from tillwise.llm.bloom import build_bloom_filter, may_contain
 from tillwise.llm.documents import KEY_TYPE, document_key, text_of, without_keys
 from tillwise.llm.spans import merge_spans
 from tillwise.llm.words import LOWER_CASE_UNPUNCTUATED, shingle_hashes, split_words
-from tillwise.operators.joins import broadcast_if_small, join_counted_keys, join_hot_keys
+from tillwise.operators.joins import join_counted_keys, join_hot_keys
 from tillwise.sources.scratch import materialize
 
 
@@ -36,9 +39,9 @@ def find_overlaps(
 ) -> DataFrame:
     """List the stretches of documents that have ``threshold`` of an item's distinct shingles.
 
-    ``items`` has ``item_id`` and ``text``. With ``window_words``, every run of that many words of an
-    item is looked for on its own. An item that is shorter than a window or a shingle is one. Each
-    row has ``doc_id``, ``item_id``, the word offsets ``start`` and ``end`` (exclusive), the
+    ``items`` has ``item_id`` and ``text``. With ``window_words``, every run of that many words of
+    an item is looked for on its own. An item that is shorter than a window or a shingle is one.
+    Each row has ``doc_id``, ``item_id``, the word offsets ``start`` and ``end`` (exclusive), the
     ``containment``, and whether the stretch is the passage ``verbatim``.
     """
     membership = _membership(items, window_words)
@@ -56,7 +59,8 @@ def contamination(
     """Tell for each row which of its words repeat ``window_words`` words of an item verbatim.
 
     Words are runs of ASCII letters, digits and other scripts, with A to Z in lower case. The result
-    has ``doc_id``, ``n_words``, the ``spans`` of hit words, their number ``n_hit``, and ``item_ids``.
+    has ``doc_id``, ``n_words``, the ``spans`` of hit words, their number ``n_hit``, and
+    ``item_ids``.
 
     A null or wordless text, in either table, matches nothing. An item without id hits words but is
     not listed, and a repeated item is listed once. A null ``doc_id`` stays null and repeated
@@ -90,7 +94,7 @@ def drop_contaminated(
 
 
 def _membership(items: DataFrame, window_words: int | None) -> DataFrame:
-    """Each ``item_id`` with the normalised ``text`` of its passages, and a digest as ``passage``."""
+    """Each ``item_id`` with the normalised ``text`` and the digest of every ``passage``."""
 
     def cut(rows: pa.RecordBatch) -> list:
         words = split_words(rows["text"], LOWER_CASE_UNPUNCTUATED)
@@ -191,11 +195,12 @@ def _prefixes(passages: DataFrame, frequencies: DataFrame) -> DataFrame:
 def _verify(candidates: DataFrame) -> DataFrame:
     """Apply the bounds, then measure each stretch that begins at a shared shingle."""
     in_reach = "filter(nearby, hit -> abs(hit.position - position) < length)"
+    shared = "filter(nearby, hit -> array_contains(shingles, hit.shingle))"
     return (
         candidates.where("n_hits >= required")
         .withColumn("nearby", F.expr(in_reach))
         .where("least(size - rank, size(nearby)) >= required")
-        .withColumn("shared", F.expr("filter(nearby, hit -> array_contains(shingles, hit.shingle))"))
+        .withColumn("shared", F.expr(shared))
         .where("size(shared) >= required")
         .selectExpr("*", "explode(slice(shared.position, 1, size(shared) - required + 1)) AS start")
         .where("start <= position")

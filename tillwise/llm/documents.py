@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import broadcast_if_small
-from tillwise.sources.filesystem import locate
+from tillwise.sources.filesystem import size_of
 
 KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
 # Between these sizes per task, dealing out a table costs less than leaving cores idle.
@@ -25,8 +25,7 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     files = len(table.inputFiles())
     if files >= cores:
         return table
-    system, location = locate(spark, path)
-    size = system.getContentSummary(location).getLength()
+    size = size_of(spark, path)
     tasks = min(cores, size // _MIN_TASK_BYTES)
     return table.repartition(tasks) if files < tasks and size < tasks * _MAX_TASK_BYTES else table
 

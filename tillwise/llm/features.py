@@ -1,8 +1,8 @@
 """Count features of texts over a whole corpus, and sum values attached to them over each text.
 
-A feature is whatever a model looks up, such as a word or a byte n-gram. Tables of features grow with
-the corpus, so they stay DataFrames. Only their *head*, the most frequent features up to a fixed
-size, is broadcast; all the others are fetched by a join, which is thus left without hot keys.
+A feature is whatever a model looks up, such as a word or a byte n-gram. Tables of features grow
+with the corpus, so they stay DataFrames. Only their *head*, the most frequent features up to a
+fixed size, is broadcast; all the others are fetched by a join, which is thus left without hot keys.
 """
 
 from __future__ import annotations

@@ -4,9 +4,10 @@
 
 Only the first factor needs labelled text. The others are estimated from the pages themselves, by
 grouped sums of each page's *votes*: the posterior from its text alone, weighted by how much text it
-has. A host's prior is smoothed towards its domain's, that towards its suffix's, and that towards the
-whole corpus. Each level counts only what lies outside the one below, so no page supports itself. A
-long text thus decides alone, while a short or empty one follows its declaration and its neighbours.
+has. A host's prior is smoothed towards its domain's, that towards its suffix's, and that towards
+the whole corpus. Each level counts only what lies outside the one below, so no page supports
+itself. A long text thus decides alone, while a short or empty one follows its declaration and its
+neighbours.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.batches import map_slices, nest
 from tillwise.llm.documents import text_of
-from tillwise.llm.language_profiles import LETTERS, LanguageProfiles, log_likelihoods
+from tillwise.llm.language_profiles import BUCKET_BITS, LETTERS, LanguageProfiles, log_likelihoods
 from tillwise.llm.markup import declared_language, domain_of, host_of, suffix_of, visible_text
 from tillwise.llm.words import split_words
 from tillwise.operators.joins import join_counted_keys
@@ -39,9 +40,9 @@ def identify_languages(
 ) -> DataFrame:
     """Give each page its most probable ``lang`` and that ``probability``.
 
-    Beside them stand ``page_id``, ``host``, and what each kind of evidence says alone: ``text_lang``,
-    ``declared_lang`` and ``host_lang``. In every estimate, the level above it weighs as much as
-    ``prior_pages`` pages.
+    Beside them stand ``page_id``, ``host``, and what each kind of evidence says alone:
+    ``text_lang``, ``declared_lang`` and ``host_lang``. In every estimate, the level above it weighs
+    as much as ``prior_pages`` pages.
 
     Null or wordless html is no evidence (``text_lang`` is null), nor is a declared language without
     profile. Pages with a null or unreadable address share the empty host. Ties go to the first
@@ -49,7 +50,7 @@ def identify_languages(
     are read whole. No pages give no rows, no profiles give ``und``, and other columns are ignored.
     """
     if not profiles.languages:
-        profiles = LanguageProfiles([UNDETERMINED], np.zeros((1, profiles.log_probabilities.shape[1])))
+        profiles = LanguageProfiles([UNDETERMINED], np.zeros((1, 1 << BUCKET_BITS)))
     languages, codes = profiles.languages, F.lit(profiles.languages)
     evidence = materialize(_page_evidence(pages, profiles))
     corpus_prior, declarations = _corpus_estimates(evidence, languages, prior_pages)
@@ -115,7 +116,8 @@ def _corpus_estimates(
     sums = dict(evidence.groupBy(known).agg(_sum_votes(size)).collect())
     overall = np.sum([np.ones(size), *sums.values()], axis=0)
     expected = DECLARATION_TRUST * np.eye(size) + (1 - DECLARATION_TRUST) / size
-    declaring = np.array([sums.get(code, [0] * size) for code in languages]) + prior_pages * expected
+    declaring = np.array([sums.get(code, [0] * size) for code in languages], float)
+    declaring += prior_pages * expected
     declaring_any = declaring.sum(axis=0).tolist()
     rows = [(*row, declaring_any) for row in zip(languages, declaring.tolist(), strict=True)]
     ddl = "declared_lang string, declaring_so array<double>, declaring_any array<double>"

@@ -1,9 +1,9 @@
 """Mix sources to target weights by balanced sampling of whole documents.
 
 A source's target divided by its size is how often each of its documents should appear. The whole
-part of that is given, and the fraction is decided by the cube method, which keeps both the words and
-the documents of the source at their expected totals. A large source flies in many cells of bounded
-size; what they leave undecided flies again in fewer, until one cell is left to land.
+part of that is given, and the fraction is decided by the cube method, which keeps both the words
+and the documents of the source at their expected totals. A large source flies in many cells of
+bounded size; what they leave undecided flies again in fewer, until one cell is left to land.
 """
 
 from __future__ import annotations

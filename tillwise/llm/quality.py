@@ -1,4 +1,4 @@
-"""Judge documents by weak supervision: rules vote, and a model of their accuracies weighs the votes.
+"""Judge documents by weak supervision: rules vote, and their estimated accuracies weigh them.
 
 One failed rule thus need not cost a document, while a rule that good text never fails counts for
 much. Measuring, voting and the posterior are all built-in column expressions.

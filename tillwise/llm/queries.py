@@ -101,9 +101,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those found by rule, and the spans of all."""
     by_rule = F.filter("spans", lambda span: span.kind != LEARNED)
+    counts = (f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in RULES)
     return scan_secrets(_documents(spark, folder)).select(
         "doc_id",
-        *(F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) n_{kind}") for kind in RULES),
+        *map(F.expr, counts),
         F.sha2(spell_spans(by_rule), 256).alias("base_sha256"),
         spell_spans(F.col("spans")).alias("spans"),
     )

@@ -99,7 +99,7 @@ _SLOT = re.compile(r"\{([^{}]*)\}")
 def bootstrap_findings(
     docs: DataFrame, n_examples: int = 8_000, max_documents: int = 2_000, seed: int = 0
 ) -> DataFrame:
-    """Make ``n_examples`` labelled findings, with prose from at most ``max_documents`` documents."""
+    """Make ``n_examples`` labelled findings, with prose from at most ``max_documents`` texts."""
     texts = bounded_sample(docs.select(document_key(), text_of()), max_documents, "key")
     found = sorted(map(tuple, map_slices(texts, _excerpts, FINDINGS).collect()))
     gaps = [(before, after) for before, _, after, is_secret in found if not is_secret] or [("", "")]

@@ -33,13 +33,13 @@ class SecretModel(NamedTuple):
 def fit_secret_model(
     findings: DataFrame, min_recall: float = 0.98, max_examples: int = 20_000, seed: int = 0
 ) -> SecretModel:
-    """Learn from at most ``max_examples`` findings: ``before``, ``value``, ``after``, ``is_secret``.
+    """Learn from up to ``max_examples`` rows of ``before``, ``value``, ``after``, ``is_secret``.
 
     Probabilities are calibrated on held-out findings (Platt, 1999). The threshold is one half, or
     lower if that is needed for a new secret like those to be found with probability ``min_recall``.
     Findings without a label are left out, and null strings are empty.
     """
-    labelled = findings.select(*Candidate._fields, "is_secret").dropna(subset="is_secret").fillna("")
+    labelled = findings.select(*Candidate._fields, "is_secret").fillna("").dropna()
     rows = sorted(bounded_sample(labelled, max_examples, *labelled.columns).collect())
     is_held_out = np.array([zlib.crc32(row.value.encode()) % HELD_OUT_EVERY == 0 for row in rows])
     labels = np.array([row.is_secret for row in rows])

@@ -2,9 +2,9 @@
 
 Only distinct fingerprints are searched, so a group of exact copies counts once. Their bits are cut
 into blocks. Two fingerprints within the radius agree on all blocks but that many, so each is filed
-in one *shard* for every choice of blocks that might be the agreeing ones (Manku, Jain and Das Sarma,
-2007) and probes the trees of those shards only. A crowded shard has several trees, and all its
-members probe all of them, in separate tasks. No link is lost.
+in one *shard* for every choice of blocks that might be the agreeing ones (Manku, Jain and Das
+Sarma, 2007) and probes the trees of those shards only. A crowded shard has several trees, and all
+its members probe all of them, in separate tasks. No link is lost.
 """
 
 from __future__ import annotations
@@ -28,15 +28,16 @@ from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import materialize
 
 HASH_SEED = 42
-# The fingerprints in an average shard, and in an average tree of a shard that is too crowded for one.
+# The fingerprints in an average shard, and in an average tree of a shard that is too crowded for
+# one.
 SHARD_SIZE, TREE_SIZE = 256, 2048
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Give each row's ``key`` and its 64-bit ``fingerprint``.
 
-    A bit is set if it is set in over half of the XXH64 hashes of the text's shingles, with A to Z in
-    lower case. A shorter text is one shingle, and one without words has the fingerprint zero.
+    A bit is set if it is set in over half of the XXH64 hashes of the text's shingles, with A to Z
+    in lower case. A shorter text is one shingle, and one without words has the fingerprint zero.
     """
 
     def fingerprint(rows: pa.RecordBatch) -> list:
@@ -56,7 +57,8 @@ def near_duplicate_groups(
 
     Null and empty texts have the fingerprint zero and link like any other. So does a row without
     id, but it never names a component; one of only such rows is null. Repeated rows each get a
-    result, long texts are hashed whole, an empty table gives no rows, and other columns are ignored.
+    result, long texts are hashed whole, an empty table gives no rows, and other columns are
+    ignored.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
@@ -155,7 +157,7 @@ def _shard_trees(distinct: DataFrame, radius: int) -> DataFrame:
 
 
 def _agreement_masks(radius: int, bits: float) -> list[int]:
-    """Masks of at least ``bits`` bits such that values within ``radius`` agree under one of them."""
+    """Masks of at least ``bits`` bits such that values within ``radius`` agree under one."""
     if bits == 0:
         return [0]
     n_blocks = next((n for n in range(radius + 1, 64) if (n - radius) * (64 // n) >= bits), 64)

@@ -1,12 +1,14 @@
 """Remove passages that an earlier document already contains, found by seed and extend.
 
-A *window* is a run of ``min_words`` words. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks in
-every window the shingle with the least hash as its *anchor*, so equal windows pick the same one. A
-*seed* is one occurrence of an anchor, with the consecutive windows that picked it.
-
-1. Documents are joined on their anchors. Each seed is paired only with the anchor's first occurrence,
-   its *source*, so a passage that many documents share makes as many pairs and not their square.
-2. The block of text around each source is fetched, and the match is extended word by word both ways.
+A *window* is a run of ``min_words`` words. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks
+in every window the shingle with the least hash as its *anchor*, so equal windows pick the same one.
+A *seed* is one occurrence of an anchor, with the consecutive windows that picked it.
+
+1. Documents are joined on their anchors. Each seed is paired only with the anchor's first
+   occurrence, its *source*, so a passage that many documents share makes as many pairs and not
+   their square.
+2. The block of text around each source is fetched, and the match is extended word by word both
+   ways.
 3. A window that shares its anchor with the source, but not all its words, can still equal one in a
    third document. These few windows are joined once more, each now being its own anchor.
 4. Matches of at least ``min_words`` that overlap or touch are merged into maximal repeats.
@@ -92,7 +94,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _seeds(texts: DataFrame, shape: _Shape) -> DataFrame:
-    """Each seed's ``anchor`` and ``position``, and the starts of its ``first`` and ``last`` window."""
+    """Each seed's ``anchor``, its ``position``, and those of its ``first`` and ``last`` window."""
 
     def winnow(rows: pa.RecordBatch) -> list:
         words = split_words(rows["text"], AS_WRITTEN)
@@ -122,9 +124,10 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _pair_seeds(seeds: DataFrame) -> DataFrame:
-    """Gather the ``seeds`` of shared anchors by their document and the ``block`` of their source."""
+    """Gather the ``seeds`` of shared anchors by document and by their source's ``block``."""
     sources = _first_holders(seeds, "anchor", "version", "position")
-    block = F.expr(f"struct(source_id, source_version, source_position div {BLOCK_WORDS} AS number)")
+    number = F.expr(f"source_position div {BLOCK_WORDS} AS number")
+    block = F.struct("source_id", "source_version", number)
     seed = F.struct("position", "first", "last", "source_position")
     return (
         join_counted_keys(seeds, sources, "anchor", ["doc_id", "position"])

@@ -32,8 +32,8 @@ def text_metrics(text: Column) -> Column:
     """A struct of counts over the whole of a text that is not null.
 
     Besides plain counts of words, characters, lines and patterns it has ``n_dup_lines``, the lines
-    with a word that equal an earlier line, and ``n_repeat_words``, the words inside any run of eight
-    that the text has more than once.
+    with a word that equal an earlier line, and ``n_repeat_words``, the words inside any run of
+    eight that the text has more than once.
     """
 
     def measure(words: Column, lines: Column) -> Column:
@@ -59,10 +59,11 @@ def _repeated_words(words: Column) -> Column:
     hashes = F.transform(words, lambda word: F.xxhash64(word))
     for step in (1, 2, 4):
         hashes = _hash_pairs(hashes, step)
-    may_repeat = (F.size(words) > REPEAT_WINDOW) & (F.size(F.array_distinct(hashes)) < F.size(words))
+    n_words = F.size(words)
+    may_repeat = (n_words > REPEAT_WINDOW) & (F.size(F.array_distinct(hashes)) < n_words)
 
     windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1),
+        F.sequence(F.lit(1), n_words - REPEAT_WINDOW + 1),
         lambda i: F.struct(F.slice(words, i, REPEAT_WINDOW).alias("words"), i.alias("start")),
     )
     starts = F.sort_array(_let(F.sort_array(windows), _starts_of_equal_neighbours))
@@ -89,7 +90,8 @@ def _starts_of_equal_neighbours(windows: Column) -> Column:
 
 def _covered_words(starts: Column) -> Column:
     """Each window adds its words up to the next one's start."""
-    added = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(REPEAT_WINDOW)))
+    whole = F.lit(REPEAT_WINDOW)
+    added = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, whole))
     return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
 

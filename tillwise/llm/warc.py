@@ -38,7 +38,9 @@ _INDEXED_FIELDS = {
     "url": "warc-target-uri",
     "digest": "warc-payload-digest",
 }
-_INDEX = "archive string, offset bigint, length bigint, record_type string, url string, digest string"
+_INDEX = (
+    "archive string, offset bigint, length bigint, record_type string, url string, digest string"
+)
 _REPORT = "archive string, n_records bigint, n_bytes bigint, error string"
 _RECORDS = (
     "page_id bigint, url string, record_type string, refers_to bigint, "
@@ -49,10 +51,10 @@ _RECORDS = (
 def normalise_archives(spark: SparkSession, source: str, target: str, level: int = 6) -> DataFrame:
     """Rewrite every ``*.warc.gz`` of ``source`` into the new folder ``target``, with its index.
 
-    The result has a row for each ``archive``: ``n_records``, ``n_bytes`` and any ``error``. A damaged
-    archive keeps its complete records up to the damage, which the error describes. Archives that
-    already have a member per record pass as well, repeated records all stay, and an empty folder
-    gives no rows. A task holds one compressed record at a time, however large the archive.
+    The result has a row for each ``archive``: ``n_records``, ``n_bytes`` and any ``error``. A
+    damaged archive keeps its complete records up to the damage, which the error describes. Archives
+    that already have a member per record pass as well, repeated records all stay, and an empty
+    folder gives no rows. A task holds one compressed record at a time, however large the archive.
     """
     source_uri, target_uri = folder_uri(spark, source), new_folder(spark, target)
     schema = to_arrow_schema(StructType.fromDDL(_REPORT))

@@ -34,16 +34,16 @@ def write_archives(
     captured_at: datetime | None = None,
     level: int = 1,
 ) -> DataFrame:
-    """Write a record for each page into the new ``folder``; return each ``archive`` and ``n_records``.
+    """Write a record per page into the new ``folder``; return each ``archive``'s ``n_records``.
 
     Every partition becomes one file, gzipped as a single stream. Among pages with equal html of at
-    least ``min_revisit_bytes``, that with the largest ``page_id`` is the response, and the others are
-    revisits that refer to it. The fields ``Page-ID`` and ``Refers-To-Page-ID`` carry the ids.
+    least ``min_revisit_bytes``, that with the largest ``page_id`` is the response, and the others
+    are revisits that refer to it. The fields ``Page-ID`` and ``Refers-To-Page-ID`` carry the ids.
 
-    Null html is empty, a null address is ``about:blank``, and characters that no address may contain
-    are percent-encoded. A null id ranks below all others. Repeated rows each get a record of the
-    same type. Long pages are written whole, an empty table gives no files, and other columns are
-    ignored.
+    Null html is empty, a null address is ``about:blank``, and characters that no address may
+    contain are percent-encoded. A null id ranks below all others. Repeated rows each get a record
+    of the same type. Long pages are written whole, an empty table gives no files, and other columns
+    are ignored.
     """
     uri = new_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -53,7 +53,7 @@ def write_archives(
     revisits = _revisits(rows.where(F.octet_length("text") >= min_revisit_bytes))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (_record(page, date) for some in text_slices(batches) for page in some.to_pylist())
+        records = (_record(row, date) for some in text_slices(batches) for row in some.to_pylist())
         if first := next(records, None):
             name, n_records = f"part-{TaskContext.get().partitionId():06d}.warc.gz", 0
             with published(open_folder(uri), name) as file:

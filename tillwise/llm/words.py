@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from tillwise.functions.hashing import GOLDEN, scramble
 from tillwise.llm.batches import offsets_of, ranges
 
 SPACE = ord(" ")
@@ -28,8 +29,6 @@ LOWER_CASE_UNPUNCTUATED = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Words beyond this length are rare enough to be hashed one by one.
 _LONG_WORD = 40
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_A, _MIX_B = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
 class Words(NamedTuple):
@@ -66,7 +65,7 @@ class Words(NamedTuple):
         return ranges(self.bounds[:-1], np.maximum(self.per_text() - width + 1, 0))
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first word, the stop and the text of every window; a shorter text with words is one."""
+        """The first word, the stop and the text of every window; fewer words make one too."""
         n_words = self.per_text()
         first, owners = ranges(self.bounds[:-1], np.maximum(n_words - width + 1, n_words > 0))
         return first, np.minimum(first + width, self.bounds[owners + 1]), owners
@@ -116,7 +115,7 @@ def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
         return word_hashes
     half = (width + 1) // 2
     halves, step = shingle_hashes(word_hashes, half), width - half
-    return scramble(halves[:-step] * np.uint64(_GOLDEN) + halves[step:])
+    return scramble(halves[:-step] * np.uint64(GOLDEN) + halves[step:])
 
 
 def byte_grams(words: Words, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -145,17 +144,6 @@ def sum_per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Mix the bits of unsigned 64-bit numbers, one to one."""
-    values = values + np.uint64(_GOLDEN)
-    values ^= values >> 30
-    values *= np.uint64(_MIX_A)
-    values ^= values >> 27
-    values *= np.uint64(_MIX_B)
-    values ^= values >> 31
-    return values
-
-
 def _framed(texts: pa.Array, before: bytes, after: bytes) -> tuple[bytes, np.ndarray]:
     """All texts in one buffer, each between ``before`` and ``after``, and their offsets."""
     framed = pc.binary_join_element_wise(before, texts.cast(pa.binary()), after, b"")

@@ -26,6 +26,7 @@ from tillwise.cli import main
 from tillwise.clustering.profiles import PROFILE_MEANS, SIGNALS, label_profiles
 from tillwise.jobs.warehouse import CONTROL_COLUMNS
 from tillwise.plans import clustering, ingest
+from tillwise.plans.calendar import NEXT_QUARTER
 from tillwise.schemas import TABLES
 from tillwise.sources.tables import local_frame
 
@@ -151,7 +152,7 @@ def test_resegmenting_follows_the_feeds_and_keeps_the_numbers(spark, odd_data, b
         clustering.resegment_customers(spark, odd_data, str(output))
     found = by_buyer(clustering.resegment_customers(spark, odd_data, str(output)))
 
-    afresh = by_buyer(clustering.segment_customers(spark, str(current)))
+    afresh = by_buyer(clustering.segment_customers(spark, str(current), as_of=NEXT_QUARTER))
     same = afresh.columns.drop("kmeans_cluster")
     assert found[same].equals(afresh[same])
     assert (found.kmeans_cluster.factorize()[0] == afresh.kmeans_cluster.factorize()[0]).all()

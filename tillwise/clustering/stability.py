@@ -127,7 +127,7 @@ def _with_votes(assigned: DataFrame, columns: list[str], rivals: list[np.ndarray
             lists = pa.ListArray.from_arrays(range(0, votes.size + 1, len(rivals)), votes.ravel())
             yield batch.select(kept).append_column("votes", lists)
 
-    ddl = "customer_id bigint, kmeans_cluster int, votes array<bigint>"
+    ddl = "customer_id bigint, kmeans_cluster int, votes array<int>"
     return assigned.select(*kept, *columns).mapInArrow(vote, ddl)
 
 

@@ -11,6 +11,7 @@ from tillwise.operators.joins import (
     broadcast_if_small,
     join_counted_keys,
     join_hot_keys,
+    join_sparse,
     narrowed_to,
 )
 from tillwise.operators.ordering import rank_rows, running_totals
@@ -91,6 +92,14 @@ def test_join_with_counts_equals_a_plain_join(skewed, how):
     assert_same_rows(joined, skewed.join(lookup.drop("count"), "value", how))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_join_behind_a_crowded_filter_equals_a_plain_join(spark, skewed, monkeypatch, how):
+    monkeypatch.setattr("tillwise.operators.joins.FILTER_SLOTS", 2)
+    facts = spark.range(0, 300, 7).selectExpr("id", "-id AS note")
+    assert_same_rows(join_sparse(skewed, facts, ["id"], how), skewed.join(facts, "id", how))
+
+
 def test_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr("tillwise.operators.joins.MAX_BROADCAST_BYTES", 1000)
     short, long = (spark.range(3).select(F.array(F.lit("x" * n)).alias("texts")) for n in (9, 900))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.ingest.validation import parse_lines
-from tillwise.operators.joins import is_small, join_counted_keys
+from tillwise.operators.joins import is_small, join_counted_keys, join_sparse
 from tillwise.operators.totals import stack_frames
 from tillwise.schemas import Table
 from tillwise.sources.scratch import materialize
@@ -55,10 +55,9 @@ def judge(typed: DataFrame, key: str, stored: DataFrame, accounts: DataFrame | N
     verdicts.append(_key_verdicts(valid.select("line_id", key, "line_hash"), key, stored))
     verdicts = materialize(stack_frames(verdicts))
 
-    few = is_small(verdicts)
-    judged = typed.join(F.broadcast(verdicts) if few else verdicts, "line_id", "left")
+    judged = join_sparse(typed, verdicts, ["line_id"], "left")
     judged = judged.withColumn("reason", F.coalesce("reason", "verdict")).drop("verdict")
-    return judged if few else materialize(judged)
+    return judged if is_small(verdicts) else materialize(judged)
 
 
 def _key_verdicts(claims: DataFrame, key: str, stored: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 ROW_BYTES, VALUE_BYTES = 24, 8
 # Salts are hashed to partitions, so it takes several for each to load them evenly.
 SALTS_PER_PARTITION = 8
+# The 64-bit words of a Bloom filter, which at this many is as large as a broadcast may be.
+FILTER_SLOTS = 1 << 21
 # A scan gets at most this many ranges of keys; a gap of fewer keys than this would skip nothing.
 MAX_RANGES, MIN_GAP = 32, 10_000
 
@@ -87,6 +89,27 @@ def join_counted_keys(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_sparse(wide: DataFrame, facts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join rows that are costly to move to stored ``facts`` about a minority of them.
+
+    Small facts are broadcast. Otherwise a Bloom filter of bounded size lets the rows that cannot
+    match pass the shuffle by. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    if is_small(facts):
+        return wide.join(F.broadcast(facts), list(on), how)
+    hashed = f"xxhash64({', '.join(on)})"
+    slot = F.expr(f"{hashed} & {FILTER_SLOTS - 1} AS _slot")
+    bits = " | ".join(f"shiftleft(1L, int({hashed} >> {field} & 63))" for field in (52, 58))
+    bloom_filter = F.broadcast(facts.groupBy(slot).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    tested = wide.select("*", slot).join(bloom_filter, "_slot", "left")
+    may_match = F.expr(f"(({bits}) & ~zeroifnull(_bits)) = 0")
+    joined = tested.where(may_match).drop("_slot", "_bits").join(facts, list(on), how)
+    if how in ("inner", "left_semi"):
+        return joined
+    others = tested.where(~may_match).drop("_slot", "_bits")
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
 def _total_bytes(rows: DataFrame) -> Column:
     """An aggregate: about how much memory the rows would take as a hash table."""
     values = (_value_bytes(rows[field.name], field.dataType) for field in rows.schema)

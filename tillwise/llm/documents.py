@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import broadcast_if_small
+from tillwise.operators.joins import broadcast_if_small, join_sparse
 from tillwise.sources.filesystem import size_of
 
 KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
@@ -60,8 +60,8 @@ def bounded_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
 
 def without_keys(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in the stored table ``unwanted``."""
-    keys = broadcast_if_small(unwanted.select("key"))
-    return _packed(docs).join(keys, "key", "left_anti").select("document.*")
+    others = join_sparse(_packed(docs), unwanted.select("key"), ["key"], "left_anti")
+    return others.select("document.*")
 
 
 def fetch_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.batches import map_slices, nest, unnest
 from tillwise.llm.bk_trees import build_forest, search_forest
 from tillwise.llm.components import connected_components, unite
-from tillwise.llm.documents import KEY_TYPE, document_key, fetch_documents, text_of
+from tillwise.llm.documents import KEY_TYPE, document_key, fetch_documents, text_of, without_keys
 from tillwise.llm.words import LOWER_CASE, Words, split_words
 from tillwise.operators.joins import broadcast_if_small, join_counted_keys
 from tillwise.session import shuffle_partitions
@@ -71,9 +71,13 @@ def drop_near_duplicates(
 
     Among rows that tie, repeated rows included, a hash of the content picks exactly one.
     """
-    keepers = _grouped(docs, shingle_words, max_distance).where("key = keeper")
-    wanted = keepers.groupBy("key").agg(F.count("*").alias("n_rows"))
-    return fetch_documents(docs, materialize(wanted)).select("document.*")
+    rows = _grouped(docs, shingle_words, max_distance).groupBy("key", "keeper")
+    counted = rows.agg(F.count("*").alias("n_rows"))
+    surplus = materialize(counted.where("key != keeper OR n_rows > 1"))
+    kept, repeated_keepers = without_keys(docs, surplus), surplus.where("key = keeper")
+    if repeated_keepers.isEmpty():
+        return kept
+    return kept.union(fetch_documents(docs, repeated_keepers).select("document.*"))
 
 
 def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:

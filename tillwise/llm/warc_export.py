@@ -20,7 +20,7 @@ from tillwise.llm.batches import text_slices
 from tillwise.llm.documents import text_of
 from tillwise.llm.shared_files import new_folder, open_folder, published
 from tillwise.llm.warc_format import REVISIT_PROFILE, format_header, format_record
-from tillwise.operators.joins import broadcast_if_small, join_counted_keys
+from tillwise.operators.joins import join_counted_keys, join_sparse
 from tillwise.sources.scratch import materialize
 
 # What stands for the address of a page that has none, since every record must name one.
@@ -63,7 +63,7 @@ def write_archives(
                         n_records += 1
             yield pa.record_batch({"archive": [name], "n_records": [n_records]})
 
-    marked = rows.join(broadcast_if_small(revisits), "key", "left")
+    marked = join_sparse(rows, revisits, ["key"], "left")
     return materialize(marked.mapInArrow(write, "archive string, n_records bigint"))
 
 

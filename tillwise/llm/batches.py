@@ -54,6 +54,8 @@ def text_slices(
         starts = run_starts((np.cumsum(sizes) - sizes) // limit)
         for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
             yield batch.slice(start, length)
+            # Arrow's allocator would keep what the slice needed, where NumPy cannot reuse it.
+            pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

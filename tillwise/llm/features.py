@@ -17,14 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import nest, text_slices
+from tillwise.llm.batches import nest, run_starts, text_slices
 from tillwise.llm.words import sum_per_text
 from tillwise.sources.scratch import materialize
 
 HEAD_BYTES = 8 << 20
 # A task merges its counts whenever it has gathered this many, and hands them on if most remain.
 _MAX_HELD_COUNTS = 1_000_000
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 3 << 20
 
 
 class Features(NamedTuple):
@@ -45,25 +45,27 @@ class ValueTable(NamedTuple):
     values: Sequence[str]
 
 
+class _Counts(NamedTuple):
+    feature: pa.Array | np.ndarray
+    occurrences: np.ndarray
+    in_training: np.ndarray
+
+
 def count_features(texts: DataFrame, features: Features) -> DataFrame:
     """Give each ``feature`` its ``occurrences`` in all texts and ``count`` in ``training`` ones."""
+    is_numeric = features.sql_type == "bigint"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-        for counts in _block_counts(batches, features):
-            held.append(counts)
-            if sum(map(len, held)) > _MAX_HELD_COUNTS:
-                held = [_merged(held)]
-                if len(held[0]) > 0.75 * _MAX_HELD_COUNTS:
-                    yield from held.pop().to_batches()
-        if held:
-            yield from _merged(held).to_batches()
+        counts = _block_counts(batches, features)
+        # Blocks have most of their n-grams in common, and Spark would take each as a row.
+        for some in _merged(counts) if is_numeric else counts:
+            yield pa.record_batch(some._asdict())
 
     return (
         texts.select("training", "text")
-        .mapInArrow(count, f"feature {features.sql_type}, occurrences bigint, count bigint")
+        .mapInArrow(count, f"feature {features.sql_type}, occurrences bigint, in_training bigint")
         .groupBy("feature")
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("count").alias("count"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("in_training").alias("count"))
     )
 
 
@@ -102,14 +104,14 @@ def sum_values(texts: DataFrame, tables: Sequence[ValueTable]) -> DataFrame:
     return result.select(*carried.names, *totals)
 
 
-def _block_counts(batches: Iterator[pa.RecordBatch], features: Features) -> Iterator[pa.Table]:
+def _block_counts(batches: Iterator[pa.RecordBatch], features: Features) -> Iterator[_Counts]:
     for batch in batches:
         for training in (True, False):
             alike = batch.filter(pc.equal(batch["training"], training))
             for rows in text_slices([alike], _SLICE_BYTES):
                 for found, _ in features.extract(rows["text"]):
                     distinct, n = _tally(found)
-                    yield pa.table({"feature": distinct, "occurrences": n, "count": n * training})
+                    yield _Counts(distinct, n, n * training)
 
 
 def _tally(found: pa.Array) -> tuple[pa.Array | np.ndarray, np.ndarray]:
@@ -119,10 +121,23 @@ def _tally(found: pa.Array) -> tuple[pa.Array | np.ndarray, np.ndarray]:
     return distinct, counts.to_numpy()
 
 
-def _merged(counts: list[pa.Table]) -> pa.Table:
-    grouped = pa.concat_tables(counts).group_by("feature", use_threads=False)
-    sums = grouped.aggregate([("occurrences", "sum"), ("count", "sum")])
-    return sums.rename_columns({"occurrences_sum": "occurrences", "count_sum": "count"})
+def _merged(blocks: Iterable[_Counts]) -> Iterator[_Counts]:
+    held: list[_Counts] = []
+    for block in blocks:
+        held.append(block)
+        if sum(len(counts.feature) for counts in held) > _MAX_HELD_COUNTS:
+            held = [_sum_sorted_runs(held)]
+            if len(held[0].feature) > 0.75 * _MAX_HELD_COUNTS:
+                yield held.pop()
+    if held:
+        yield _sum_sorted_runs(held)
+
+
+def _sum_sorted_runs(runs: list[_Counts]) -> _Counts:
+    features, *counts = map(np.concatenate, zip(*runs, strict=True))
+    order = features.argsort(kind="stable")
+    first = run_starts(features[order])
+    return _Counts(features[order[first]], *(np.add.reduceat(n[order], first) for n in counts))
 
 
 def _head(table: ValueTable) -> pa.Table:

@@ -16,7 +16,7 @@ from tillwise.llm.batches import offsets_of, ranges
 SPACE = ord(" ")
 # What ends a text, and stands before its start, in byte n-grams. No word can contain it.
 TEXT_END = b"\n"
-GRAMS_PER_BLOCK = 1 << 21
+GRAMS_PER_BLOCK = 1 << 20
 
 _WHITESPACE = b" \t\n\v\f\r"
 _PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())

@@ -8,12 +8,15 @@ expectation-maximisation then iterates over at most ``3 ** MAX_RULES`` counts.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 ACCEPT, ABSTAIN, REJECT = 1, 0, -1
 MAX_RULES = 12
 TOLERANCE = 1e-9
@@ -49,7 +52,7 @@ class LabelModel:
         return 1 / (1 + F.exp(-sum(evidence, F.lit(prior))))
 
 
-def fit_label_model(rows: DataFrame, n_rules: int) -> LabelModel:
+def fit_label_model(rows: DataFrame, n_rules: int, max_iterations: int = 10_000) -> LabelModel:
     """Estimate the accuracies from the array ``votes`` of all rows."""
     if n_rules > MAX_RULES:
         raise ValueError(f"at most {MAX_RULES} rules can vote")
@@ -60,7 +63,7 @@ def fit_label_model(rows: DataFrame, n_rules: int) -> LabelModel:
 
     # Starting from "one objection is doubt, two are a verdict" fixes which class is the good one.
     good = np.maximum(1 - rejects.sum(axis=1) / 2, 0)
-    while True:
+    for _ in range(max_iterations):
         as_good, as_bad = counts * good, counts * (1 - good)
         model = LabelModel(
             (as_good.sum() + 1) / (counts.sum() + 2),
@@ -71,6 +74,8 @@ def fit_label_model(rows: DataFrame, n_rules: int) -> LabelModel:
         before, good = good, 1 / (1 + np.exp(-(prior + accepts @ accept + rejects @ reject)))
         if counts @ np.abs(good - before) <= TOLERANCE * counts.sum():
             return model
+    log.warning("the rules' accuracies had not settled after %d iterations", max_iterations)
+    return model
 
 
 def _accuracy(right: np.ndarray, wrong: np.ndarray) -> np.ndarray:

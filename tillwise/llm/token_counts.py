@@ -74,12 +74,21 @@ def count_tokens(
         overlap_chars *= WIDENING
 
 
+def _with_encoder(
+    batches: Iterator[pa.RecordBatch], load: Callable[[], Encoder]
+) -> Iterator[tuple[pa.RecordBatch, Encoder]]:
+    """Slices of a task's rows with its encoder, which a task without rows never loads."""
+    encoder = None
+    for rows in text_slices(batches):
+        encoder = encoder or load()
+        yield rows, encoder
+
+
 def _count_whole(texts: DataFrame, load: Callable[[], Encoder]) -> DataFrame:
     """Count the texts that are a single chunk, which need no offsets."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load()
-        for rows in text_slices(batches):
+        for rows, encoder in _with_encoder(batches, load):
             n_bytes = pc.binary_length(rows["text"]).cast(pa.int64())
             n_tokens = pa.array(encoder.count(rows["text"].to_pylist()), pa.int64())
             columns = {"doc_id": rows["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens}
@@ -117,9 +126,8 @@ def _encode_chunks(
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load()
-        first, last = encoder.margin, overlap - encoder.margin
-        for rows in text_slices(batches):
+        for rows, encoder in _with_encoder(batches, load):
+            first, last = encoder.margin, overlap - encoder.margin
             encoded = rows.to_pylist()
             for chunk in encoded:
                 encoding = encoder.encode(chunk.pop("text"))

@@ -33,9 +33,18 @@ from tillwise.sources.tables import local_frame
 _ANCHORS_PER_PASS = (16, 32, 40, 40)
 CELLS = sum(_ANCHORS_PER_PASS)
 
+Anchors = Mapping[int, np.ndarray]
+
+
+def cell_anchors(points: CachedPoints) -> Anchors:
+    """The centres of the cells into which each group is cut."""
+    scattered = scatter_centres(points, points.groups, _ANCHORS_PER_PASS) if points.groups else {}
+    steps = lloyd_step(points, [Run(*own) for own in scattered.items()])
+    return {group: cells.means for group, (cells, _) in zip(scattered, steps, strict=True)}
+
 
 def mean_silhouettes(
-    points: CachedPoints, fits: Mapping[tuple[int, int], Clustering]
+    points: CachedPoints, anchors: Anchors, fits: Mapping[tuple[int, int], Clustering]
 ) -> dict[tuple[int, int], float]:
     """Give the mean Euclidean silhouette of the clustering of each group and k, in two passes."""
     if not fits:
@@ -48,7 +57,7 @@ def mean_silhouettes(
         return np.column_stack([kernels.nearest(block.vectors, c) for c in centres[block.group]])
 
     counts = {group: len(each) for group, each in centres.items()}
-    summed = _summed_scores(points, labellings, counts, max(k for _, k in fits))
+    summed = _summed_scores(points, anchors, labellings, counts, max(k for _, k in fits))
     return {
         (group, len(own)): float(scores.sum() / points.groups[group].size)
         for group, (_, per_labelling) in summed.items()
@@ -64,8 +73,9 @@ def segment_silhouette(space: FeatureSpace) -> DataFrame:
     if space.size:
         segmented = FeatureSpace(labelled, space.scaler, space.size)
         with cached_points(segmented, label="segment_index") as points:
+            anchors = cell_anchors(points)
             summed = _summed_scores(
-                points, lambda block: block.labels[:, None], {EVERYONE: 1}, len(SEGMENTS)
+                points, anchors, lambda block: block.labels[:, None], {EVERYONE: 1}, len(SEGMENTS)
             )
         (sizes,), (scores,) = summed[EVERYONE]
         totals = [*zip(SEGMENTS, sizes, scores, strict=True), (ALL_BUYERS, sum(sizes), sum(scores))]
@@ -112,6 +122,7 @@ def squared_silhouettes(scaled: DataFrame, columns: Sequence[str], cluster: str)
 
 def _summed_scores(
     points: CachedPoints,
+    anchors: Anchors,
     labellings: Callable[[kernels.Block], np.ndarray],
     counts: Mapping[int, int],
     clusters: int,
@@ -121,9 +132,6 @@ def _summed_scores(
     ``labellings`` gives a block's labels, all below ``clusters``, in one column per labelling.
     ``counts`` gives each group's number of labellings.
     """
-    drawn = [Run(*own) for own in scatter_centres(points, counts, _ANCHORS_PER_PASS).items()]
-    steps = zip(drawn, lloyd_step(points, drawn), strict=True)
-    anchors = {run.group: cells.means for run, (cells, _) in steps}
     triangle = np.triu_indices(len(points.columns) + 2)
     shapes = {group: (count, clusters, CELLS, len(triangle[0])) for group, count in counts.items()}
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.clustering.kmeans import DEFAULT_SETTINGS, Clustering, KMeansSettings, fit_kmeans
 from tillwise.clustering.points import EVERYONE, CachedPoints, cached_points
 from tillwise.clustering.scaling import FeatureSpace, Scaler
-from tillwise.clustering.silhouette import mean_silhouettes
+from tillwise.clustering.silhouette import cell_anchors, mean_silhouettes
+from tillwise.session import run_together
 from tillwise.sources.tables import local_frame
 
 CANDIDATE_KS = range(2, 8)
@@ -67,8 +68,12 @@ def sweep_groups(
         for group, stats in points.groups.items()
     }
     problems = [(group, k) for group, own in possible.items() for k in own]
-    fits = fit_kmeans(points, problems, settings)
-    scores = mean_silhouettes(points, fits)
+    fits, anchors = run_together(
+        points.frame.sparkSession,
+        lambda: fit_kmeans(points, problems, settings),
+        lambda: cell_anchors(points),
+    )
+    scores = mean_silhouettes(points, anchors, fits)
     return {
         group: Sweep({k: fits[group, k] for k in own}, {k: round(scores[group, k], 6) for k in own})
         for group, own in possible.items()

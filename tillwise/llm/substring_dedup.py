@@ -29,7 +29,7 @@ from tillwise.llm.batches import map_slices, run_starts, unnest
 from tillwise.llm.documents import document_key, text_of
 from tillwise.llm.spans import merge_spans
 from tillwise.llm.words import AS_WRITTEN, shingle_hashes, split_words
-from tillwise.operators.joins import broadcast_if_small, join_counted_keys
+from tillwise.operators.joins import join_counted_keys, join_sparse
 from tillwise.sources.scratch import materialize, materialize_alone
 
 BLOCK_WORDS = 256
@@ -83,7 +83,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20)
         docs.sparkSession,
         lambda: find_repeats(docs, min_words, anchor_words).groupBy(*_DOCUMENT).agg(spans),
     )
-    marked = _texts(docs).join(broadcast_if_small(repeats), _DOCUMENT, "left")
+    marked = join_sparse(_texts(docs), repeats, _DOCUMENT, "left")
     repeats_ddl = "repeats array<struct<start: int, end: int, source_id: bigint>>"
     ddl = f"doc_id bigint, n_words bigint, n_removed bigint, {repeats_ddl}, text string"
     return map_slices(marked, _cut_out, ddl)
@@ -167,7 +167,7 @@ def _source_blocks(texts: DataFrame, pairs: DataFrame, shape: _Shape) -> DataFra
         stops = np.minimum(origins + shape.block_stop(numbers), ends)
         return [blocks, counts, list(words.phrases(origins + shape.block_start(numbers), stops))]
 
-    sources = texts.join(broadcast_if_small(materialize(wanted)), _DOCUMENT)
+    sources = join_sparse(texts, materialize(wanted), _DOCUMENT, "inner")
     block_ddl = "block struct<source_id: bigint, source_version: bigint, number: bigint>"
     return materialize(map_slices(sources, excerpt, f"{block_ddl}, count bigint, excerpt binary"))
 
@@ -181,7 +181,7 @@ def _extend_pairs(texts: DataFrame, pairs: DataFrame, shape: _Shape) -> DataFram
         .agg(F.expr("collect_list(struct(block.source_id, block.number, excerpt, seeds)) sources"))
     )
     paired = materialize(pairs.select(*_DOCUMENT).distinct())
-    own = texts.join(broadcast_if_small(paired), _DOCUMENT, "left_semi")
+    own = join_sparse(texts, paired, _DOCUMENT, "left_semi")
     ddl = (
         f"{_DOCUMENT_DDL}, matches array<struct<start: int, end: int, source_id: bigint>>, "
         "open array<struct<start: int, digest: binary>>"

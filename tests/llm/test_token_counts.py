@@ -6,11 +6,13 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
 from tests.llm.made_up import documents, odd_documents, prose, rows_of
+from tillwise.llm.encoders import SplittingEncoder
 from tillwise.llm.token_counts import count_tokens
 
 # Pieces at which a cut is most likely to change the tokens.
@@ -42,6 +44,28 @@ def test_counts_equal_those_of_whole_texts(spark, name):
     assert rows_of(counts, "doc_id", "n_bytes", "n_tokens") == wanted
 
 
+@pytest.mark.parametrize(
+    "added",
+    [
+        [],
+        [tokenizers.AddedToken("word", single_word=True)],
+        [tokenizers.AddedToken("word", rstrip=True)],
+        [tokenizers.AddedToken("word .")],
+    ],
+)
+def test_remembering_words_changes_no_count(added, monkeypatch):
+    monkeypatch.setattr("tillwise.llm.encoders._KNOWN_WORDS", 500)
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens(added)
+    encoder, draw = SplittingEncoder(tokenizer.to_str().encode()), random.Random(2)
+    pieces = [*AWKWARD, *"    \t\x00\x1c\x7f\x85\xa0\u2003~!"]
+    assert encoder.count(pa.array(["", ""])) == [0, 0]
+    for _ in range(40):
+        texts = ["".join(draw.choices(pieces, k=draw.randint(0, 60))) for _ in range(50)]
+        wanted = [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+        assert encoder.count(pa.array(["skipped", *texts])[1:]) == wanted
+
+
 def test_overlaps_widen_only_for_texts_that_fail_to_align(spark):
     path, plain = tokenizer_file("byte_bpe_50k.json"), prose(1, 2000)[:6000]
     texts = [plain, plain[:3000] + "z" * 300 + plain[3300:]]

@@ -7,17 +7,22 @@ If two encodings of overlapping pieces of a text have one in common, they agree
 from __future__ import annotations
 
 import os
-from itertools import batched, pairwise
+from itertools import batched, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tokenizers
 
+from tillwise.llm.words import cut_before_spaces, sum_per_text
+
 # How far a split pattern or a normaliser is taken to look past the text that it consumes.
 _LOOKAHEAD = 8
 # Encodings take over a hundred bytes a token, so only this many are held at once.
 _TEXTS_PER_CALL = 16
+# An encoder remembers the token counts of about this many words of up to this many characters.
+_KNOWN_WORDS, _KNOWN_WORD_CHARS = 400_000, 32
 
 
 class Encoding(NamedTuple):
@@ -32,7 +37,8 @@ class SplittingEncoder:
     """A ``tokenizers`` file, which splits a text from left to right and encodes each part alone.
 
     The split keeps no memory, so the start of every part is a restart point. A cut can change the
-    parts next to it, or hide a special token; ``margin`` is how far that reaches.
+    parts next to it, or hide a special token; ``margin`` is how far that reaches. Where the file's
+    settings make every word a restart point, counting encodes a recurring word only once.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -43,13 +49,16 @@ class SplittingEncoder:
         self._tokenizer.no_padding()
         special = self._tokenizer.get_added_tokens_decoder().values()
         self.margin = _LOOKAHEAD + max((len(token.content) for token in special), default=0)
+        self._by_word = _restarts_at_spaces(self._tokenizer)
+        self._known: dict[str, int] = {}
 
-    def count(self, texts: list[str]) -> list[int]:
-        return [
-            len(encoding)
-            for some in batched(texts, _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
+    def count(self, texts: pa.Array) -> list[int]:
+        if not self._by_word:
+            return self._lengths(texts.to_pylist())
+        words, bounds = cut_before_spaces(texts)
+        coded = words.dictionary_encode()
+        lengths = self._word_lengths(coded.dictionary.to_numpy(zero_copy_only=False))
+        return sum_per_text(lengths[coded.indices.to_numpy()], bounds).astype(np.int64).tolist()
 
     def encode(self, text: str) -> Encoding:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
@@ -57,6 +66,38 @@ class SplittingEncoder:
         begins = np.array([begin for begin, _ in encoding.offsets], np.int64)
         return Encoding(len(encoding), begins[first_of_part], first_of_part)
 
+    def _word_lengths(self, words: np.ndarray) -> np.ndarray:
+        lengths = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        unknown = words[lengths < 0].tolist()
+        lengths[lengths < 0] = found = self._lengths(unknown)
+        if len(self._known) < _KNOWN_WORDS:
+            new = zip(unknown, found, strict=True)
+            self._known.update((word, n) for word, n in new if len(word) <= _KNOWN_WORD_CHARS)
+        return lengths
+
+    def _lengths(self, texts: list[str]) -> list[int]:
+        return [
+            len(encoding)
+            for some in batched(texts, _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+        ]
+
+
+def _restarts_at_spaces(tokenizer: tokenizers.Tokenizer) -> bool:
+    """Tell whether every space that follows a visible ASCII character is a restart point.
+
+    The byte-level split pattern takes a space only at the start of a part or among white space. So
+    that holds unless the text is rewritten first, or an added token can reach across a space.
+    """
+    split, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(split, tokenizers.pre_tokenizers.ByteLevel)
+        and split.use_regex
+        and not split.add_prefix_space
+        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+    )
+
 
 class PieceEncoder:
     """A ``sentencepiece`` model, which may merge across any part of a text.
@@ -75,8 +116,8 @@ class PieceEncoder:
         ]
         self._neighbours = {pair for piece in self._pieces for pair in pairwise(piece)}
 
-    def count(self, texts: list[str]) -> list[int]:
-        return [len(self._processor.encode(text)) for text in texts]
+    def count(self, texts: pa.Array) -> list[int]:
+        return [len(self._processor.encode(text)) for text in texts.to_pylist()]
 
     def encode(self, text: str) -> Encoding:
         encoding = self._processor.encode(text, out_type="offset_mapping")

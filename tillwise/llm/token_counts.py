@@ -90,7 +90,7 @@ def _count_whole(texts: DataFrame, load: Callable[[], Encoder]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, encoder in _with_encoder(batches, load):
             n_bytes = pc.binary_length(rows["text"]).cast(pa.int64())
-            n_tokens = pa.array(encoder.count(rows["text"].to_pylist()), pa.int64())
+            n_tokens = pa.array(encoder.count(rows["text"]), pa.int64())
             columns = {"doc_id": rows["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens}
             yield pa.record_batch(columns)
 

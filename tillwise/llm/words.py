@@ -109,6 +109,21 @@ def split_words(texts: pa.Array, spelling: bytes) -> Words:
     return Words(data.tobytes(), starts, bounds)
 
 
+def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts, losing nothing, before each space that follows a visible ASCII character.
+
+    With the pieces come the offsets at which the texts begin among them.
+    """
+    raw, offsets = _framed(texts, b"", b"")
+    data, is_edge = np.frombuffer(raw, np.uint8), np.zeros(len(raw) + 1, bool)
+    is_edge[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE) & (data[:-1] <= ord("~"))
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(raw)]
+    pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
+    return pieces, edges.searchsorted(offsets)
+
+
 def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` words from each word on, whether or not they lie in one text."""
     if width == 1:

@@ -24,7 +24,6 @@ from tillwise.sources.scratch import materialize
 HEAD_BYTES = 8 << 20
 # A task merges its counts whenever it has gathered this many, and hands them on if most remain.
 _MAX_HELD_COUNTS = 1_000_000
-_SLICE_BYTES = 3 << 20
 
 
 class Features(NamedTuple):
@@ -77,7 +76,7 @@ def sum_values(texts: DataFrame, tables: Sequence[ValueTable]) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookups = [_HeadLookup(head) for head in heads.value]
-        for rows in text_slices(batches, _SLICE_BYTES):
+        for rows in text_slices(batches):
             columns = {name: rows[name] for name in carried.names}
             for index, (features, lookup) in enumerate(zip(kinds, lookups, strict=True)):
                 sums, misses = lookup.sum(features.extract(rows["text"]), len(rows))
@@ -105,13 +104,12 @@ def sum_values(texts: DataFrame, tables: Sequence[ValueTable]) -> DataFrame:
 
 
 def _block_counts(batches: Iterator[pa.RecordBatch], features: Features) -> Iterator[_Counts]:
-    for batch in batches:
-        for training in (True, False):
-            alike = batch.filter(pc.equal(batch["training"], training))
-            for rows in text_slices([alike], _SLICE_BYTES):
-                for found, _ in features.extract(rows["text"]):
-                    distinct, n = _tally(found)
-                    yield _Counts(distinct, n, n * training)
+    for rows in text_slices(batches):
+        for training in rows["training"].unique().to_pylist():
+            alike = rows["text"].filter(pc.equal(rows["training"], training))
+            for found, _ in features.extract(alike):
+                distinct, n = _tally(found)
+                yield _Counts(distinct, n, n * training)
 
 
 def _tally(found: pa.Array) -> tuple[pa.Array | np.ndarray, np.ndarray]:
@@ -134,10 +132,13 @@ def _merged(blocks: Iterable[_Counts]) -> Iterator[_Counts]:
 
 
 def _sum_sorted_runs(runs: list[_Counts]) -> _Counts:
-    features, *counts = map(np.concatenate, zip(*runs, strict=True))
+    """Merge one column at a time, so that only one is held twice."""
+    columns = map(np.concatenate, zip(*runs, strict=True))
+    features = next(columns)
     order = features.argsort(kind="stable")
     first = run_starts(features[order])
-    return _Counts(features[order[first]], *(np.add.reduceat(n[order], first) for n in counts))
+    features = features[order[first]]
+    return _Counts(features, *(np.add.reduceat(n[order], first) for n in columns))
 
 
 def _head(table: ValueTable) -> pa.Table:

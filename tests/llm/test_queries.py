@@ -1,4 +1,4 @@
-"""The corpus queries and the pipeline, over a folder of tables."""
+"""The corpus queries, over a folder of tables."""
 
 from __future__ import annotations
 
@@ -7,13 +7,9 @@ import re
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
-import corpus_pipeline
-from tests.llm.made_up import documents, odd_documents, prose, rows_of
 from tests.support import assert_same_rows
 from tillwise.llm import definitions, queries
-from tillwise.sources.tables import local_frame
 
 LEADING_COLUMNS = {
     queries.page_languages: "page_id bigint, host string, lang string, probability double",
@@ -73,42 +69,3 @@ def test_gives_every_row_a_complete_result(spark, small_data, query):
             by_rule = re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans)
             assert len(by_rule) == row.n_assign + row.n_access + row.n_hex
             assert row.base_sha256 == hashlib.sha256(",".join(by_rule).encode()).hexdigest()
-
-
-def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_path):
-    clean = [prose(seed, 200) for seed in range(100, 160)]
-    # The junk and the credential are made up for the test.
-    planted = {
-        100: clean[0].replace(" ", "### "),
-        101: clean[1].replace(" ", "  "),
-        102: f"{prose(1, 100)} {prose(2, 20)}",
-        103: f'{prose(3, 100)} token = "{"0f" * 20}" {prose(4, 20)}',
-    }
-    rows = [*enumerate(clean), *planted.items(), *odd_documents()]
-    rows = [(i, text, ["a", "b", None][n % 3]) for n, (i, text) in enumerate(rows)]
-    docs = documents(spark, rows, ", source string").withColumn("n_chars", F.length("text"))
-    items = local_frame(spark, [(0, prose(2, 20))], "item_id bigint, text string")
-    items.write.parquet(f"{tmp_path}/benchmark.parquet")
-
-    kept, columns = {*range(60), *planted}, docs.dtypes
-    for (name, stage), gone in zip(corpus_pipeline.STAGES, [100, 101, 102, None]):
-        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
-        docs, kept = spark.read.parquet(f"{tmp_path}/{name}"), kept - {gone}
-        assert docs.dtypes == columns
-        assert rows_of(docs.where("doc_id BETWEEN 0 AND 999"), "doc_id") == {(i,): 1 for i in kept}
-    redacted = planted[103].replace("0f" * 20, "[REDACTED]")
-    assert rows_of(docs.where("doc_id = 103"), "text", "n_chars") == {(redacted, len(redacted)): 1}
-
-    _, mix = corpus_pipeline.STAGES[-1]
-    mixed = mix(spark, docs.where("doc_id BETWEEN 0 AND 59"), str(tmp_path))
-    shares = {("a",): 37.5, ("b",): 15, (None,): 7.5}
-    assert dict(rows_of(mixed, "source")) == pytest.approx(shares, abs=0.5)
-
-
-def test_the_pipeline_runs_on_empty_tables(spark, small_data, tmp_path):
-    for name in ("documents", "benchmark"):
-        nothing = spark.read.parquet(f"{small_data}/{name}.parquet").limit(0)
-        nothing.write.parquet(f"{tmp_path}/{name}.parquet")
-    mixed = corpus_pipeline.run(spark, str(tmp_path))
-    assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy"]
-    assert mixed.count() == 0

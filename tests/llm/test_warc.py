@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.made_up import odd_documents, rows_of
+from tillwise.llm.shared_files import open_folder, published
 from tillwise.llm.warc import normalise_archives, read_index, read_records
 from tillwise.llm.warc_export import write_archives
 from tillwise.llm.warc_format import format_record
@@ -76,5 +77,22 @@ def test_members_stand_alone_and_damage_is_reported(spark, tmp_path):
         normalise_archives(spark, str(source), str(target))
 
 
+def test_a_lost_attempt_leaves_nothing_that_is_read(spark, tmp_path):
+    source, target = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    folder = open_folder(source.as_uri())
+    whole = gzip.compress(format_record({"WARC-Type": "resource"}, b"payload"))
+    with pytest.raises(ConnectionError), published(folder, "part.warc.gz") as file:
+        file.write(whole[:20])
+        raise ConnectionError("the executor is lost")
+    assert not (source / "part.warc.gz").exists()
+
+    for _ in range(2):
+        with published(folder, "part.warc.gz") as file:
+            file.write(whole)
+    reports = normalise_archives(spark, str(source), target)
+    assert rows_of(reports, "archive", "n_records", "error") == {("part.warc.gz", 1, None): 1}
+
+
 def test_an_empty_table(spark, tmp_path):
     assert round_trip(spark, [], tmp_path).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -9,7 +11,13 @@ from hypothesis import strategies as st
 
 from tests.llm.made_up import words
 from tillwise.llm.batches import _whole_groups, text_slices
-from tillwise.llm.words import LOWER_CASE, byte_grams, shingle_hashes, split_words
+from tillwise.llm.words import (
+    LOWER_CASE,
+    byte_grams,
+    cut_before_spaces,
+    shingle_hashes,
+    split_words,
+)
 
 TEXTS = st.lists(st.text("aB \n\t\x00é 🐈", max_size=90), min_size=1, max_size=6)
 
@@ -24,6 +32,15 @@ def test_words_match_their_definition(texts):
     assert split.joined().to_pylist() == [" ".join(some).encode() for some in wanted]
 
 
+@settings(deadline=None)
+@given(TEXTS)
+def test_cutting_before_spaces_matches_its_definition(texts):
+    pieces, bounds = cut_before_spaces(pa.array(["ignored", *texts]).slice(1))
+    for text, first, stop in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        wanted = re.split("(?<=[!-~])(?= )", text) if text else []
+        assert pieces[first:stop].to_pylist() == wanted
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(["a", "b" * 8, "b" * 9, "c" * 40, "c" * 41])), st.integers(1, 7))
 def test_shingles_have_equal_hashes_only_if_they_are_equal(some, width):

@@ -1,8 +1,9 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
 Every stage takes the session, the documents that the one before it kept and the data folder. All
-but the last return the columns they were given; the last adds ``copy``. The operators state what
-they do with nulls, repeated rows and empty tables, and columns of any other name pass through.
+but the last return the columns they were given; the last adds ``copy``. In every stage long texts
+are read whole, an empty table gives no rows, and columns that it does not name pass through
+unchanged, whatever they are called and whether or not they are null.
 """
 
 from __future__ import annotations
@@ -23,22 +24,36 @@ from tillwise.sources.scratch import materialize_alone
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Only the text counts, so repeated rows stay or go together and a null id makes no difference.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the smallest id."""
+    """Keep one row of each group of near duplicates: that with the smallest id.
+
+    Null and wordless texts form one group. A null id ranks after all others, and of rows that tie,
+    repeated ones included, a hash of the content keeps one.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten consecutive words of a benchmark item."""
+    """Drop the documents that repeat ten consecutive words of a benchmark item, or a shorter one.
+
+    Null and wordless texts match nothing and stay. Repeated rows stay or go together, and a null
+    id, in either table, makes no difference.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and make ``n_chars`` the length of the new text."""
+    """Replace every secret by a placeholder, and make ``n_chars`` the length of the new text.
+
+    All rows stay, also repeated ones and those without id. A null text keeps its ``n_chars``.
+    """
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -47,7 +62,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their weights; one row per copy."""
+    """Leave out and repeat documents until the sources have their weights; one row per copy.
+
+    Null is the last source. Null and empty texts add no words but are drawn like the rest of their
+    source, as are rows without id. Rows with the same id and text are drawn one by one and number
+    their copies together. An existing column ``copy`` is replaced.
+    """
     return mix_documents(docs, cycling_weights(*SOURCE_WEIGHTS), max_repeats=3)
 
 

@@ -143,23 +143,25 @@ def test_recommendations_beat_popularity(spark, medium_data, tmp_path):
     assert reported == pytest.approx([len(hits), model, popular])
 
 
-@pytest.mark.parametrize(("least_share", "fixture"), [(0, "spark"), (0.1, "as_if_large")])
+@pytest.mark.parametrize("block_ranks", [3, 256])
+@pytest.mark.parametrize("fixture", ["spark", "as_if_large"])
 def test_recommendations_equal_a_brute_force_ranking(
-    spark, odd_data, request, least_share, fixture
+    spark, odd_data, request, monkeypatch, fixture, block_ranks
 ):
     request.getfixturevalue(fixture)
+    monkeypatch.setattr("tillwise.prediction.recommendations.BLOCK_RANKS", block_ranks)
     counts = purchases_by_category(odd_data, "<")
     mixes = counts.to_numpy() / counts.to_numpy().sum(axis=1, keepdims=True)
-    together = mixes.T @ (mixes * (mixes >= least_share)) * (1 - np.eye(mixes.shape[1]))
+    together = mixes.T @ mixes * (1 - np.eye(mixes.shape[1]))
     affinities = together / ((mixes * (1 - mixes)).sum(axis=0)[:, None] + PRIOR_WEIGHT)
-    scores = mixes @ (affinities * (affinities >= least_share))
+    scores = mixes @ affinities
     scores += POPULARITY_WEIGHT * (mixes > 0).sum(axis=0) / (mixes > 0).sum()
     wanted = {
         buyer: [name for name in counts.columns[np.argsort(-row, kind="stable")] if not own[name]]
         for (buyer, own), row in zip(counts.iterrows(), scores, strict=True)
     }
     model = Recommender.fit(read_table(spark, odd_data, "txns"), RECOMMENDATION_CUTOFF)
-    found = lists_of(model.recommend(least_share=least_share))
+    found = lists_of(model.recommend())
     assert found == {buyer: own[:3] for buyer, own in wanted.items() if own}
 
 
@@ -172,6 +174,19 @@ def test_an_affinity_between_two_rare_categories_is_recommended(spark):
     assert lists_of(recommended.where("customer_id = -4"))[-4][0] == "string"
 
 
+def test_faint_affinities_keep_a_buyer_in_their_half_of_a_wide_catalog(spark):
+    width, day = 600, date(2024, 1, 1)
+    bought = [(buyer, f"{half}{n:03}") for buyer, half in enumerate("ab") for n in range(width)]
+    bought += [(-1, "b599")]
+    rows = [(n, who, day, None, what, None, None) for n, (who, what) in enumerate(bought)]
+    recommended = Recommender.fit(frame(spark, "txns", rows), RECOMMENDATION_CUTOFF).recommend()
+    newcomer = recommended.where("customer_id = -1")
+    assert lists_of(newcomer) == {-1: ["b000", "b001", "b002"]}
+    share = 1 / width
+    score = share**2 / (share * (1 - share) + PRIOR_WEIGHT) + POPULARITY_WEIGHT / len(bought)
+    assert [row.score for row in newcomer.collect()] == pytest.approx([score] * 3, abs=1e-9)
+
+
 def test_the_spend_forecast_beats_repeating_the_last_half_year(spark, medium_data, tmp_path):
     found = by_buyer(prediction.ltv_forecast(spark, medium_data, str(tmp_path))).astype(float)
     facts = """

@@ -2,8 +2,9 @@
 
 A buyer's *mix* is the share of their purchases in each category. The *affinity* of one category for
 another tells how much of the rest of its buyers' mixes lies there, so every buyer counts once
-however much they buy. Mixes and affinities are sparse tables over all categories. An account that
-buys from very many of them is spread over many rows and salts, like any hot key.
+however much they buy. Mixes and affinities are sparse tables over all categories, and every pair
+with a buyer in common counts. The list of an account or a category is split into blocks, so that a
+long one is spread over many rows and tasks.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import join_counted_keys, join_hot_keys
+from tillwise.operators.joins import is_small, join_counted_keys, join_hot_keys
 from tillwise.operators.ordering import rank_rows
 from tillwise.operators.totals import stack_frames
 from tillwise.rfm.features import identified
+from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import materialize
 
 # Affinities shrink as if the category had this many more buyers who like nothing else.
@@ -25,7 +27,8 @@ PRIOR_WEIGHT = 5
 # What a category's share of all buyers adds to its score, which decides where affinities are
 # silent.
 POPULARITY_WEIGHT = 0.05
-LEAST_SHARE = 0.002
+# A block of a list spans this many ranks. It bounds the size of a row and changes no result.
+BLOCK_RANKS = 256
 
 
 @dataclass(frozen=True)
@@ -58,18 +61,32 @@ class Recommender:
         )
         return cls(cutoff, materialize(mixes), popularity)
 
-    def recommend(self, top: int = 3, least_share: float = LEAST_SHARE) -> DataFrame:
+    def recommend(self, top: int = 3) -> DataFrame:
         """Give each buyer the ``top`` untried categories that buyers with a like mix shop in.
 
-        Less than ``least_share`` of a mix shows no liking, and so small an affinity is noise. That
-        keeps the work in proportion to the purchases; with 0 every pair of categories counts.
+        One task sums a buyer's scores within a block and passes on only the best. They are summed
+        as integer ``points``, so that the order of the rows cannot decide a tie.
         """
-        affinities = self._affinities(least_share)
-        suggested = join_counted_keys(self.mixes, affinities, "rank", ["customer_id"]).selectExpr(
-            "customer_id", "share", "inline(affinities)"
+        affinities = self._affinities()
+        wanted = _once_per_block(self.mixes, affinities, "rank", "customer_id")
+        by_block = shuffle_partitions(wanted.sparkSession), "customer_id", "block"
+        if is_small(affinities):
+            suggested = wanted.repartition(*by_block).join(F.broadcast(affinities), "part")
+        else:
+            suggested = join_counted_keys(wanted, affinities, "part", ["customer_id"])
+            suggested = suggested.repartition(*by_block)
+        untried = (
+            suggested.selectExpr("customer_id", "block", "rank", "share", "inline(affinities)")
+            .groupBy("customer_id", "block", "other")
+            .agg(
+                F.expr("sum(bigint(share * affinity * 1e12)) AS points"),
+                F.expr("bool_or(other = rank) AS tried"),
+            )
+            .where("NOT tried")
+            .selectExpr("customer_id", "other AS rank", "points")
         )
-        scores = suggested.selectExpr("customer_id", "other AS rank", "share * affinity AS score")
-        return self._best_untried(top, scores)
+        best = self._best(top, untried).select("customer_id", "rank", "points")
+        return self._best_untried(top, materialize(best))
 
     def most_popular(self, top: int = 3) -> DataFrame:
         """Give each buyer the ``top`` untried categories with the most buyers, as a baseline."""
@@ -100,16 +117,21 @@ class Recommender:
             )
         )
 
-    def _affinities(self, least_share: float) -> DataFrame:
-        """Each category's ``rank``, the ``count`` of its buyers, and its ``affinities``."""
-        liked = F.when(F.col("share") >= least_share, F.expr("struct(rank other, share liking)"))
-        likings = self.mixes.groupBy("customer_id").agg(
-            F.count("*").alias("count"), F.collect_list(liked).alias("likings")
+    def _affinities(self) -> DataFrame:
+        """Each ``part`` of a category's ``affinities``, with the ``count`` of its buyers.
+
+        A category is on its own list, which marks it as tried for those buyers.
+        """
+        likings = materialize(
+            self.mixes.groupBy(_part("customer_id", "rank"))
+            .agg(F.expr("collect_list(struct(rank other, share liking)) AS likings"))
+            .selectExpr("*", "sum(size(likings)) OVER (PARTITION BY part.customer_id) AS count")
         )
+        wanted = _once_per_block(self.mixes, likings, "customer_id", "rank")
+        wanted = wanted.repartition(shuffle_partitions(wanted.sparkSession), "part", "rank")
         together = (
-            join_counted_keys(self.mixes, materialize(likings), "customer_id", ["rank"])
+            join_counted_keys(wanted, likings, "part", ["rank"])
             .selectExpr("rank", "share", "inline(likings)")
-            .where("other != rank")
             .groupBy("rank", "other")
             .agg(F.expr("sum(share * liking) AS together"))
         )
@@ -120,43 +142,53 @@ class Recommender:
         return materialize(
             join_counted_keys(together, elsewhere, "rank", ["other"])
             .withColumn("affinity", F.expr(f"round(together / (elsewhere + {PRIOR_WEIGHT}), 9)"))
-            .where(F.col("affinity") >= least_share)
-            .groupBy("rank", F.col("buyers").alias("count"))
+            .groupBy(_part("rank", "other"), F.col("buyers").alias("count"))
             .agg(F.expr("collect_list(struct(other, affinity)) AS affinities"))
         )
 
     def _best_untried(self, top: int, *scores: DataFrame) -> DataFrame:
         """Choose among the scored categories and each buyer's most popular untried ones.
 
-        The latter lie at the top of the ranking or just after a tried category. Scores are summed
-        as integers, so that the order of the rows cannot decide a tie.
+        The latter lie at the top of the ranking or just after a tried category.
         """
         tried = self.mixes.selectExpr("customer_id", "rank", "true AS tried")
         following = f"explode(concat(sequence(1, {top}), sequence(rank + 1, rank + {top}))) AS rank"
         mentions = tried.unionByName(self.mixes.selectExpr("customer_id", following), True)
-        mentions = mentions.withColumn("score", F.lit(0.0))
+        mentions = mentions.withColumn("points", F.lit(0))
         for scored in scores:
             mentions = mentions.unionByName(scored, allowMissingColumns=True)
         untried = (
             mentions.groupBy("customer_id", "rank")
-            .agg(
-                F.expr("sum(bigint(score * 1e12)) / 1e12 AS score"),
-                F.count("tried").alias("tried"),
-            )
+            .agg(F.sum("points").alias("points"), F.count("tried").alias("tried"))
             .where("tried = 0")
         )
+        best = self._best(top, untried)
+        return materialize(best.select("customer_id", "rec_rank", "category", "score"))
+
+    def _best(self, top: int, untried: DataFrame) -> DataFrame:
+        """Each buyer's ``top`` rows by ``score``, which adds popularity to their ``points``."""
         everyone = self.popularity.agg(F.sum("count")).first()[0] or 1
         priors = self.popularity.withColumn("prior", POPULARITY_WEIGHT * F.col("count") / everyone)
         # Spark keeps only each task's top rows of a buyer before it shuffles for this window.
         best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
-        place = F.row_number().over(best_first)
-        return materialize(
+        return (
             join_hot_keys(untried, priors, "rank", "customer_id")
-            .withColumn("score", F.col("score") + F.col("prior"))
-            .select("customer_id", place.alias("rec_rank"), "category", "score")
+            .withColumn("score", F.col("points") / 1e12 + F.col("prior"))
+            .withColumn("rec_rank", F.row_number().over(best_first))
             .where(F.col("rec_rank") <= top)
         )
 
 
+def _part(owner: str, rank: str) -> Column:
+    """Name a part of a list by its ``owner`` and the ``block`` that a ``rank`` falls in."""
+    return F.expr(f"struct({owner}, {rank} div {BLOCK_RANKS} AS block) AS part")
+
+
+def _once_per_block(mixes: DataFrame, lists: DataFrame, owner: str, spread_by: str) -> DataFrame:
+    """Repeat each row for every ``block`` of its ``owner``'s list, and name that ``part``."""
+    blocks = join_counted_keys(mixes, lists.select("part.*", "count"), owner, [spread_by])
+    return blocks.withColumn("part", F.struct(owner, "block"))
+
+
 def _categorized(txns: DataFrame) -> DataFrame:
     return identified(txns).where("category IS NOT NULL")

@@ -92,6 +92,23 @@ def test_addresses_and_markup_are_read(spark):
     assert list(row.first()) == ["de", "a", *levels.values()]
 
 
+def test_prose_after_custom_or_unclosed_tags_is_kept(spark):
+    words = {
+        "a<nav-bar>b</nav-bar>c<footer-links>d</footer-links>e": "abcde",
+        "a<script-box>b</script-box>c<style-guide>d": "abcd",
+        "a<nav>b<footer class=x>c<nav/>d": "abcd",
+        "a<NAV id=x>menu<nav-bar>menu</nav-bar></nav >b<footer\n>links</footer>c": "abc",
+        "a<nav>b<nav>menu</nav>c": "abc",
+        "a<nav>menu<nav>menu</nav>menu</nav>b": "ab",
+        "a<script>code": "a",
+        "<nav>a" * 20_000: "a" * 20_000,
+        f"a<nav>{'<p>menu' * 20_000}</nav>b": "ab",
+    }
+    rows = pages(spark, [(i, None, page) for i, page in enumerate(words)])
+    found = sorted(rows.select("page_id", visible_text(F.col("html"))).collect())
+    assert ["".join(text.split()) for _, text in found] == list(words.values())
+
+
 def test_held_out_documents_are_recognised_by_their_text(spark, medium_data):
     docs, held_out = read_corpus_table(spark, medium_data, "documents"), F.col("doc_id") % 4 == 0
     bare = docs.where(held_out).selectExpr("doc_id page_id", "'' url", "text html", "lang AS truth")

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CODE = r"(?<code>script|style)(?=[\s/>]).*?(?:</\k<code>\s*>|\z)"
+# Furniture needs an end tag of its own, and may hold closed elements of the same name. The search
+# ends at one that is not closed, so a page with many of those is still read in linear time.
+_INSIDE, _END = r"[^<]++|<(?!/?\k<name>[\s/>])", r"</\k<name>\s*>"
+_NESTED = rf"<\k<name>(?:{_INSIDE})*+{_END}"
+_FURNITURE = rf"(?<name>nav|footer)(?=[\s/>])(?:{_INSIDE}|{_NESTED})*+{_END}"
 # Everything but the page's own prose: comments, code, site-wide furniture, tags and entities.
-_NOT_PROSE = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|[^<>]*>)|&#?\w+;"
-)
+_NOT_PROSE = rf"(?is)<(?:!--.*?(?:-->|\z)|{_CODE}|{_FURNITURE}|[^<>]*>)|&#?\w+;"
 # The two places where markup declares a language. Group 1 is the primary subtag.
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",

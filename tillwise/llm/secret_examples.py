@@ -28,6 +28,8 @@ ALPHABETS = {
     "digit": string.digits,
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
+    "letter": string.ascii_lowercase,
+    "LETTER": string.ascii_uppercase,
     "lower": string.ascii_lowercase + string.digits,
     "upper": string.ascii_uppercase + string.digits,
     "alnum": string.ascii_letters + string.digits,
@@ -51,6 +53,8 @@ KEYS = (
     "{xoxb|xoxp}-{digit:11-13}-{digit:11-13}-{alnum:24}",
     "eyJ{urlsafe:17-33}.eyJ{urlsafe:24-60}.{urlsafe:43}",
 )
+# Keys that only their spelling tells from long words, which takes more examples to learn.
+LETTER_KEYS = ("{letter:20-32}", "{LETTER:20-28}", "{AKIA|ASIA}{LETTER:16}", "ASIA{LETTER:16}")
 # Shapes that are secrets only where a credential is expected.
 PASSWORDS = ("{any:8-20}", "{alnum:8-20}", "{hex:16-22}", "{Word}{digit:2-4}{!|#|$|@}{alnum:0-4}")
 # Shapes that stand where a credential is expected, and are none.
@@ -82,6 +86,27 @@ LOOK_ALIKES = (
     "{word}.{Word}{word}",
     "{ISBN|INV|ORD|CVE}-{digit:3-4}-{digit:4-10}",
 )
+# Parts of long words, for a corpus that has few of its own.
+_PREFIX = "{anti|counter|de|electro|hyper|inter|micro|non|over|photo|pseudo|psycho|trans|un|ver}"
+_STEM = (
+    "{character|chemic|constitution|environment|graph|industri|magnet|nation|physiolog|represent"
+    "|arbeits|geschwindig|gesellschafts|haupt|pflicht|schutz|sicherungs|wirtschafts|zusammen}"
+)
+_ENDING = "{ability|alization|ally|amente|ellement|ically|istic|iveness|keiten|ology|ungen}"
+_NOUN = "{Buffer|Config|Count|Customer|Factory|Index|Name|Object|Order|Query|Request|Type|Value}"
+# Harmless shapes without a digit, which must not pass for keys made of letters.
+LONG_WORDS = (
+    _PREFIX + _STEM + _ENDING,
+    _PREFIX + _STEM + _STEM + _ENDING,
+    "{word}" + _STEM + _STEM,
+    "{word}{word}{word}{word}",
+    "{get|set|find|update}" + _NOUN + _NOUN + "{|By|For}" + _NOUN,
+    "{get|set|find|update}" + _NOUN + _NOUN + "{|Id|ById|List}",
+    "{word}{-|_|.|/}{word}{-|_|.|/}{word}{-|_|.|/}{word}",
+    _PREFIX + "{-|_}" + _STEM + "{-|_}{of|the|by|with}{-|_}{word}",
+    "{|//}{www|docs|mail}.{example|test|wiki}.{com|org|net}/{word}{|/index.html|/about}",
+    "{--------------------|____________________|xxxxxxxxxxxxxxxxxxxx|hahahahahahahahahaha}",
+)
 # Surroundings, with … for the string: those that announce a credential, and those that do not.
 CUES = (
     "{password|PASSWORD|pwd|db_pass|passphrase|credential}{=| = |: }…",
@@ -124,11 +149,13 @@ def _excerpts(rows: pa.RecordBatch) -> list:
 def _example(draw: random.Random, before: str, after: str, words: Sequence[str]) -> tuple:
     is_secret, is_cued = draw.random() < 0.45, draw.random() < 0.4
     if is_secret:
-        shapes = draw.choice([KEYS, PASSWORDS]) if is_cued else KEYS
+        shapes = draw.choice([KEYS, PASSWORDS] if is_cued else [KEYS, KEYS, LETTER_KEYS])
     else:
-        shapes = PLACEHOLDERS if is_cued else LOOK_ALIKES
+        shapes = PLACEHOLDERS if is_cued else draw.choice([LOOK_ALIKES, LOOK_ALIKES, LONG_WORDS])
     left, _, right = _fill(draw.choice(CUES if is_cued else PLAIN), draw, words).partition("…")
     value = _fill(draw.choice(shapes), draw, words)
+    if shapes is LONG_WORDS:
+        value = draw.choice([value, value, value.capitalize(), value.upper()])
     # Some examples stand at the very start or end of a text.
     before, after = (side if draw.random() < 0.95 else "" for side in (before, f" {after}"))
     return *Candidate(before + left, value, right + after), is_secret

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.llm.char_cnn import BATCH, Candidate, Weights, logits, sigmoid, train
 from tillwise.llm.documents import bounded_sample
+from tillwise.llm.secret_patterns import is_noticed
 
 EPOCHS, MIN_STEPS = 4, 300
 # One in this many distinct strings is held out of training, to calibrate on.
@@ -37,7 +38,8 @@ def fit_secret_model(
 
     Probabilities are calibrated on held-out findings (Platt, 1999). The threshold is one half, or
     lower if that is needed for a new secret like those to be found with probability ``min_recall``.
-    Findings without a label are left out, and null strings are empty.
+    A secret that a scan would not notice counts as missed. Findings without a label are left out,
+    and null strings are empty.
     """
     labelled = findings.select(*Candidate._fields, "is_secret").fillna("").dropna()
     rows = sorted(bounded_sample(labelled, max_examples, *labelled.columns).collect())
@@ -54,10 +56,13 @@ def fit_secret_model(
     weights = train(training, labels[~is_held_out], steps, seed)
     outputs, labels = logits(weights, held_out), labels[is_held_out]
     slope, intercept = _calibrate(outputs, labels)
-    of_secrets = np.sort(sigmoid(slope * outputs[labels] + intercept))
-    # A new secret falls below the k-th lowest of n with probability k / (n + 1).
-    lowest = max(math.floor((1 - min_recall) * (len(of_secrets) + 1)), 1)
-    return SecretModel(weights, slope, intercept, min(0.5, float(of_secrets[lowest - 1])))
+    noticed = labels & np.array([is_noticed(finding) for finding in held_out])
+    of_secrets = np.sort(sigmoid(slope * outputs[noticed] + intercept))
+    # A new secret falls below the k-th lowest of n with probability k / (n + 1). Those that go
+    # unnoticed are the lowest of all, and no threshold wins them back.
+    missed = labels.sum() - noticed.sum()
+    lowest = max(math.floor((1 - min_recall) * (labels.sum() + 1)) - missed, 1)
+    return SecretModel(weights, slope, intercept, float(of_secrets[lowest - 1 :].min(initial=0.5)))
 
 
 def _calibrate(outputs: np.ndarray, labels: np.ndarray) -> list[float]:

@@ -23,9 +23,9 @@ _CUED = (
     r"(?i:bearer|password is|passphrase is) +([!#-&(-+\--:<-~]{6,})",
     r"://[^\s:/@]+:([^\s/@]{4,})@",
 )
-# A long token is a candidate by itself, unless it is spelt like a plain word.
+# A long token is a candidate by itself, unless it is a plain word of under 20 characters.
 _TOKEN = r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-]={0,2}"
-_UNLIKE_A_WORD = r"[0-9]|[a-z][A-Z]"
+_UNLIKE_A_WORD = r"[0-9]|[a-z][A-Z]|[A-Za-z+/_.=-]{20}"
 
 # A text without a match of this has neither a finding nor a candidate.
 ANY_SIGN = "|".join([*(pattern for pattern, _ in RULES.values()), *_CUED, _UNLIKE_A_WORD])
@@ -46,6 +46,13 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
     return sorted(spans | {token.span() for token in tokens if re.search(_UNLIKE_A_WORD, token[0])})
 
 
+def is_noticed(finding: Candidate) -> bool:
+    """Tell whether a candidate or a rule's finding covers the whole string in its context."""
+    text, start = "".join(finding), len(finding.before)
+    spans = [*candidate_spans(text), *(span[1:] for span in rule_spans(text))]
+    return any(low <= start and start + len(finding.value) <= high for low, high in spans)
+
+
 def in_context(text: str, start: int, end: int) -> Candidate:
     """A span of a text with as much on either side as the network reads."""
     before = text[max(start - BEFORE_CHARS, 0) : start]

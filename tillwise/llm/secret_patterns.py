@@ -31,12 +31,17 @@ _UNLIKE_A_WORD = r"[0-9]|[a-z][A-Z]|[A-Za-z+/_.=-]{20}"
 ANY_SIGN = "|".join([*(pattern for pattern, _ in RULES.values()), *_CUED, _UNLIKE_A_WORD])
 
 
-def rule_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    """The kind, start and end of the leftmost, non-overlapping matches of each rule."""
+def rule_matches(text: str) -> Iterator[tuple[str, re.Match]]:
+    """Each rule's kind with those of its leftmost, non-overlapping matches that are long enough."""
     for kind, (pattern, least) in RULES.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= least:
-                yield kind, *match.span(1)
+                yield kind, match
+
+
+def rule_spans(text: str) -> Iterator[tuple[str, int, int]]:
+    """The kind, start and end of the secret inside each of the ``rule_matches``."""
+    return ((kind, *match.span(1)) for kind, match in rule_matches(text))
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:

@@ -18,13 +18,16 @@ from pyspark.sql.types import DataType
 from tillwise.llm.documents import document_id, text_of
 from tillwise.llm.secret_examples import bootstrap_findings
 from tillwise.llm.secret_model import SecretModel, fit_secret_model
-from tillwise.llm.secret_patterns import ANY_SIGN, RULES, candidate_spans, in_context, rule_spans
+from tillwise.llm.secret_patterns import ANY_SIGN, RULES, candidate_spans, in_context, rule_matches
 
 LEARNED = "learned"
 KINDS = (*RULES, LEARNED)
 PLACEHOLDER = "[REDACTED]"
 
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
+_SPANS = (
+    "array<struct<"
+    "kind: string, start: bigint, end: bigint, secret_start: bigint, probability: double>>"
+)
 
 
 class Span(NamedTuple):
@@ -33,14 +36,15 @@ class Span(NamedTuple):
     kind: str
     start: int
     end: int
+    secret_start: int
     probability: float | None = None
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel | None = None) -> DataFrame:
     """Give each row's ``doc_id`` and its ``spans``, ordered by start and then as in ``KINDS``.
 
-    The span of an assignment is its value, without the name. Without a ``model``, one is fitted on
-    the ``bootstrap_findings`` of the documents.
+    A rule's span is its whole match, so that of an assignment starts at the name, and the value at
+    ``secret_start``. Without a ``model``, one is fitted on the documents' ``bootstrap_findings``.
 
     Null and empty texts have no spans, and a null id stays null. Repeated rows each get a result.
     Long texts and long candidates are read whole, an empty table gives no rows, and other columns
@@ -58,7 +62,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel | None = None) -> DataFrame
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel | None = None) -> DataFrame:
-    """Replace what ``scan_secrets`` finds by ``PLACEHOLDER``, one for spans that overlap.
+    """Replace the secrets that ``scan_secrets`` finds by ``PLACEHOLDER``, one where they overlap.
 
     All rows stay, with their other columns unchanged. A null text stays null.
     """
@@ -90,13 +94,13 @@ def _suspects(texts: pa.Array) -> list[int]:
 
 
 def _find_spans(text: str, model: SecretModel) -> list[Span]:
-    spans, candidates = [Span(*found) for found in rule_spans(text)], candidate_spans(text)
-    if candidates:
+    spans = [Span(kind, *match.span(), match.start(1)) for kind, match in rule_matches(text)]
+    if candidates := candidate_spans(text):
         probabilities = model.probabilities([in_context(text, *span) for span in candidates])
         scored = zip(candidates, probabilities.tolist(), strict=True)
-        spans += [Span(LEARNED, *span, p) for span, p in scored if p >= model.threshold]
+        spans += [Span(LEARNED, *span, span[0], p) for span, p in scored if p >= model.threshold]
     kept, reached = [], 0
-    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+    for span in sorted(spans, key=lambda span: (span.secret_start, -span.end)):
         if span.kind != LEARNED or span.end > reached:
             kept.append(span)
         reached = max(reached, span.end)
@@ -105,8 +109,8 @@ def _find_spans(text: str, model: SecretModel) -> list[Span]:
 
 def _without(text: str, spans: list[Span]) -> str:
     pieces, reached = [], 0
-    for span in spans:
-        if span.start >= reached:
-            pieces += [text[reached : span.start], PLACEHOLDER]
-        reached = max(reached, span.end)
+    for start, end in sorted((span.secret_start, span.end) for span in spans):
+        if start >= reached:
+            pieces += [text[reached:start], PLACEHOLDER]
+        reached = max(reached, end)
     return "".join([*pieces, text[reached:]])

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from tests.made_up import write_tables
 from tests.support import SQL, assert_same_rows, by_buyer, expected, frame, plan_of, run_sql
 from tillwise.plans import reports, rfm
 from tillwise.plans.catalog import named_queries
@@ -96,3 +98,22 @@ def test_campaign_lists_are_replaced_by_a_rerun(spark, small_data, odd_data, tmp
     lists = reports.campaign_audiences(spark, odd_data, str(tmp_path))
     assert len(list(tmp_path.glob("audiences/campaign=*"))) == 3
     assert_same_rows(lists, expected(odd_data, "campaign_audiences"))
+
+
+def test_cohorts_are_spread_over_more_tasks_as_the_tables_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.tables.LARGE_TASK_BYTES", 8_000)
+
+    def tasks(size: int) -> int:
+        customers = [(n, 30, "F", "Pune", date(2024, 1 + n % 3, 9), "App") for n in range(size)]
+        txns = [
+            (n, n // 7 if n % 5 else 0, date(2024, 1 + n % 6, 2), Decimal(n), None, None, None)
+            for n in range(7 * size)
+        ]
+        (tmp_path / str(size)).mkdir()
+        folder = write_tables(tmp_path / str(size), {"customers": customers, "txns": txns})
+        cohorts = reports.signup_cohort_ltv(spark, folder)
+        by_customer = re.findall(r"hashpartitioning\(customer_id[^)]*, (\d+)\)", plan_of(cohorts))
+        assert_same_rows(cohorts, expected(folder, "signup_cohort_ltv"))
+        return min(map(int, by_customer))
+
+    assert tasks(1_000) >= 4 * tasks(100)

@@ -12,6 +12,7 @@ from tillwise.functions.arithmetic import money_sum, money_total, ratio, ratio_h
 from tillwise.functions.dates import month_number
 from tillwise.rfm.features import tally, with_known_account
 from tillwise.schemas import MONEY
+from tillwise.sources.tables import partitions_for
 
 CUBE_DIMENSIONS = ("city", "channel", "rfm_segment")
 
@@ -72,10 +73,15 @@ def signup_cohort_ltv(txns: DataFrame, customers: DataFrame) -> DataFrame:
     members = customers.where("signup_date IS NOT NULL").select(
         "customer_id", F.trunc("signup_date", "month").alias("cohort_month"), "channel"
     )
-    monthly = tally(txns.where("txn_date IS NOT NULL"), month_number("txn_date").alias("month"))
+    # There are nearly as many months of buyers as purchases, so the tasks that hold them must grow
+    # in number with the tables. A shared account is spread by month before it is brought together.
+    tasks = partitions_for(txns, customers)
+    dated = txns.where("txn_date IS NOT NULL").withColumn("month", month_number("txn_date"))
+    monthly = tally(dated.repartition(tasks, "customer_id", "month"), "month")
     offset = F.greatest(F.col("month") - month_number("cohort_month"), F.lit(0))
     activity = (
-        monthly.join(members, "customer_id")
+        monthly.repartition(tasks, "customer_id")
+        .join(members.repartition(tasks, "customer_id").hint("shuffle_hash"), "customer_id")
         .groupBy("customer_id", "cohort_month", "channel", offset.alias("month_offset"))
         .agg(F.sum("monetary").alias("spend"))
         .groupBy("cohort_month", "channel", "month_offset")

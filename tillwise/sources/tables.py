@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillwise.schemas import SCHEMAS
+from tillwise.session import shuffle_partitions
+
+# Tasks get the smaller share of the stored bytes until each core has one, and then the larger. In a
+# hash table those rows take tens of times as much.
+SMALL_TASK_BYTES, LARGE_TASK_BYTES = 1 << 20, 16 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +36,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < 2**63 - 1)
 
 
+def partitions_for(*tables: DataFrame) -> int:
+    """Over how many tasks to spread tables, so that each can hold its share however they grow."""
+    spark, sizes = tables[0].sparkSession, [input_bytes(table) for table in tables]
+    busy = min(math.ceil(sum(sizes) / SMALL_TASK_BYTES), spark.sparkContext.defaultParallelism)
+    least = busy if all(sizes) else shuffle_partitions(spark)
+    return max(least, math.ceil(sum(sizes) / LARGE_TASK_BYTES))
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips one dated a week before others."""
     reader = spark.readStream.option("maxFileAge", "36500d")

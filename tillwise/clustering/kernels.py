@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,14 @@ from tillwise.functions.hashing import scramble
 # Squared distances that are expanded into dot products are uncertain by less than this share of the
 # squared lengths involved.
 ROUNDING = 2e-14
+# Below this share of the squared lengths that uncertainty could matter, so none is expanded.
+CLOSE = 1e-4
 # Few enough for a block's working arrays to stay in the processor's cache.
 BLOCK_ROWS = 2_048
 
 
-class Block(NamedTuple):
+@dataclass(frozen=True)
+class Block:
     """Some points of one group: vectors, the buyers each stands for, given labels, random bits."""
 
     group: int
@@ -26,6 +30,19 @@ class Block(NamedTuple):
     labels: np.ndarray
     draws: np.ndarray
 
+    @cached_property
+    def lifted(self) -> np.ndarray:
+        """A column for each point, with its vector between a 1 and its squared length."""
+        lifted = np.ones((self.vectors.shape[1] + 2, len(self.vectors)))
+        lifted[1:-1] = self.vectors.T
+        lifted[-1] = np.square(lifted[1:-1]).sum(axis=0)
+        return lifted
+
+    @cached_property
+    def weighted(self) -> np.ndarray:
+        """The lifted points times their weights: summed, a count, a mean and a spread."""
+        return self.lifted * self.weights
+
 
 def matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
     """The named Arrow columns side by side."""
@@ -59,14 +76,8 @@ def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
     For a stack of equally large sets of centres, the result has a row for each set.
     """
-    k = centres.shape[-2]
-    scores = -2 * centres @ vectors.T
-    scores += (np.square(centres).sum(axis=-1) * (1 + ROUNDING * np.arange(k)))[..., None]
-    least, labels = scores[..., 0, :], np.zeros(scores[..., 0, :].shape, np.int32)
-    for index in range(1, k):
-        labels = np.maximum(labels, (scores[..., index, :] < least) * np.int32(index))
-        least = np.minimum(least, scores[..., index, :])
-    return labels
+    scores = np.column_stack([np.ones(len(vectors)), vectors]) @ _planes(centres).mT
+    return scores.argmin(axis=-1).astype(np.int32)
 
 
 def lifted(vectors: np.ndarray) -> np.ndarray:
@@ -77,13 +88,21 @@ def lifted(vectors: np.ndarray) -> np.ndarray:
 def cluster_sums(block: Block, centres: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
     """A row for each cluster of each of a stack of sets of ``centres``.
 
-    It has the sum of the cluster's lifted points, and then how many of its buyers have another
-    nearest centre in that set's ``new`` centres than in its ``old`` ones.
+    It has the sum of the cluster's lifted points. A set's first row then tells how many buyers have
+    another nearest centre in that set's ``new`` centres than in its ``old`` ones.
     """
-    members = nearest(block.vectors, centres)[:, None] == np.arange(centres.shape[1])[:, None]
-    members = members * block.weights
-    moved = (nearest(block.vectors, old) != nearest(block.vectors, new)).astype(float)
-    return np.vstack(np.dstack([members @ lifted(block.vectors), members @ moved[..., None]]))
+    sets, k, _ = centres.shape
+    work = np.empty((sets, k, len(block.weights)))
+    members = _memberships(block, centres, work)
+    before, after = (
+        members if np.array_equal(others, centres) else _memberships(block, others, work)
+        for others in (old, new)
+    )
+    sums = np.zeros((sets * k, len(block.lifted) + 1))
+    work[:] = members.view(np.uint8)
+    sums[:, :-1] = (work @ block.weighted.T).reshape(sets * k, -1)
+    sums[::k, -1] = (before != after).any(axis=1) @ block.weights
+    return sums
 
 
 def race(block: Block, trials: Sequence[np.ndarray], salt: np.uint64, lanes: int) -> np.ndarray:
@@ -93,21 +112,18 @@ def race(block: Block, trials: Sequence[np.ndarray], salt: np.uint64, lanes: int
     Every point runs in one lane for an exponential time at that rate, and the fastest of all blocks
     wins. A lane's row has its points' summed odds, the best time, and the vector that ran it.
     """
-    axes, bits = np.ascontiguousarray(block.vectors.T), scramble(block.draws ^ salt)
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        offsets = axes - centres[..., None]
-        return np.einsum("cdn,cdn->cn", offsets, offsets)
-
-    odds = block.weights[None]
+    bits, odds = scramble(block.draws ^ salt), block.weights[None]
     if len(trials[0]):
-        shared = gaps(trials[0][:-1]).min(axis=0, initial=np.inf)
-        odds = odds * np.minimum(shared, gaps(np.array(trials)[:, -1]))
-    in_lane = (bits % lanes == np.arange(lanes, dtype=np.uint64)[:, None]).astype(float)
-    speeds = (odds / -np.log(((bits >> 12) + 0.5) / 2**52))[:, None] * in_lane
+        gaps = _squared_gaps(block, np.vstack([np.array(trials)[:, -1], trials[0][:-1]]))
+        shared = gaps[len(trials) :].min(axis=0, initial=np.inf)
+        odds = odds * np.minimum(shared, gaps[: len(trials)])
+    lane = bits - bits // lanes * lanes
+    in_lane = (lane == np.arange(lanes, dtype=np.uint64)[:, None]).astype(float)
+    speeds = (odds / -np.log(((bits >> 12).view(np.int64) + 0.5) * 2.0**-52))[:, None] * in_lane
     with np.errstate(divide="ignore"):
         times = 1 / speeds.max(axis=2)
-    return np.vstack(np.dstack([odds @ in_lane.T, times, block.vectors[speeds.argmax(axis=2)]]))
+    rows = np.dstack([odds @ in_lane.T, times, block.vectors[speeds.argmax(axis=2)]])
+    return rows.reshape(-1, rows.shape[2])
 
 
 def merge(left: np.ndarray, right: np.ndarray, summed: int) -> np.ndarray:
@@ -146,3 +162,29 @@ def silhouette_scores(totals: np.ndarray, labels: np.ndarray, sizes: np.ndarray)
     scale = np.maximum(within, between)
     defined = (sizes[labels] > 1) & np.isfinite(scale) & (scale > 0)
     return np.divide(between - within, scale, out=np.zeros(len(labels)), where=defined)
+
+
+def _planes(centres: np.ndarray) -> np.ndarray:
+    """Rows whose products with a 1 and a vector rank the centres by distance, ties in order."""
+    lengths = np.square(centres).sum(axis=-1) * (1 + ROUNDING * np.arange(centres.shape[-2]))
+    return np.concatenate([lengths[..., None], -2 * centres], axis=-1)
+
+
+def _memberships(block: Block, centres: np.ndarray, work: np.ndarray) -> np.ndarray:
+    """By set, centre and point, whether that is the point's ``nearest`` centre of the set."""
+    scores = np.matmul(_planes(centres), block.lifted[:-1], out=work)
+    least = scores.min(axis=1, keepdims=True)
+    members = scores == least
+    if np.count_nonzero(members) == least.size:
+        return members
+    return scores.argmin(axis=1, keepdims=True) == np.arange(centres.shape[1])[:, None]
+
+
+def _squared_gaps(block: Block, centres: np.ndarray) -> np.ndarray:
+    """The squared distance of each centre from each point; exactly 0 where they coincide."""
+    probes = np.column_stack([np.square(centres).sum(axis=1), -2 * centres, np.ones(len(centres))])
+    gaps = probes @ block.lifted
+    close = np.flatnonzero(gaps.min(axis=0) <= CLOSE * block.lifted[-1])
+    if len(close):
+        gaps[:, close] = np.square(block.vectors[close] - centres[:, None]).sum(axis=2)
+    return gaps

@@ -56,3 +56,21 @@ def test_a_point_that_is_a_centre_is_not_drawn_again(block):
     few = kernels.Block(0, *(part[:50] for part in parts))
     lanes = kernels.race(few, [few.vectors], np.uint64(1), 3)
     assert not lanes[:, 0].any() and np.isinf(lanes[:, 1]).all()
+
+
+def test_cell_moments_agree_with_brute_force(block):
+    draw, size = np.random.default_rng(2), len(block.weights)
+    cells, labels = draw.integers(5, size=size), draw.integers(3, size=(size, 2))
+    wanted, triangle = np.zeros((2, 3, 5, 66)), np.triu_indices(11)
+    for point, weight, cell, own in zip(lift(block.vectors), block.weights, cells, labels):
+        wanted[[0, 1], own, cell] += weight * np.outer(point, point)[triangle]
+    found = kernels.cell_moments(block, cells, labels, wanted.shape)
+    np.testing.assert_allclose(found, wanted, atol=1e-9)
+
+
+def test_distances_to_cells_take_little_more_memory_than_their_result(block):
+    alone, (left, right) = block.vectors[:600], np.triu_indices(11)
+    moments = lift(alone)[:, left] * lift(alone)[:, right]
+    found, peak = with_peak_bytes(lambda: kernels.mean_distances(block.vectors, moments))
+    np.testing.assert_allclose(found, distances(block.vectors, alone), rtol=1e-5)
+    assert peak < 1.5 * found.nbytes

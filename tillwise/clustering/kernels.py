@@ -18,6 +18,8 @@ ROUNDING = 2e-14
 CLOSE = 1e-4
 # Few enough for a block's working arrays to stay in the processor's cache.
 BLOCK_ROWS = 2_048
+# The same for points that are each measured against several hundred cells.
+SLICE_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -80,11 +82,6 @@ def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return scores.argmin(axis=-1).astype(np.int32)
 
 
-def lifted(vectors: np.ndarray) -> np.ndarray:
-    """Each vector between a 1 and its squared length: summed, a count, a mean and a spread."""
-    return np.column_stack([np.ones(len(vectors)), vectors, np.square(vectors).sum(axis=1)])
-
-
 def cluster_sums(block: Block, centres: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
     """A row for each cluster of each of a stack of sets of ``centres``.
 
@@ -135,6 +132,24 @@ def merge(left: np.ndarray, right: np.ndarray, summed: int) -> np.ndarray:
     return merged
 
 
+def cell_moments(block: Block, cells: np.ndarray, labels: np.ndarray, shape: tuple) -> np.ndarray:
+    """Sum the upper triangles of the lifted points' outer products by labelling, cluster and cell.
+
+    ``labels`` has a column per labelling. Points that agree in all, and in their cell, are added up
+    once for all labellings.
+    """
+    keys = np.column_stack([cells, labels])
+    order = np.lexsort(keys.T.astype(np.min_scalar_type(keys.max())))
+    starts = np.flatnonzero(np.diff(keys[order], axis=0, prepend=-1).any(axis=1))
+    lifted, weighted = block.lifted.take(order, axis=1), block.weighted.take(order, axis=1)
+    sums = [np.add.reduceat(axis * lifted[i:], starts, axis=1) for i, axis in enumerate(weighted)]
+    keys, sums, moments = keys[order[starts]], np.vstack(sums).T.ravel(), np.zeros(shape)
+    for own, clusters in zip(moments, keys.T[1:], strict=True):
+        firsts = np.ravel_multi_index((clusters, keys[:, 0], 0), own.shape)
+        np.add.at(own.ravel(), (firsts[:, None] + np.arange(shape[-1])).ravel(), sums)
+    return moments
+
+
 def mean_distances(vectors: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """Estimate the mean distance from each vector to the points of each cell.
 
@@ -146,12 +161,25 @@ def mean_distances(vectors: np.ndarray, moments: np.ndarray) -> np.ndarray:
     left, right = np.triu_indices(probe.shape[1])
     # Erring low by the rounding makes coinciding points come out at exactly 0.
     moments = np.column_stack([moments[:, 0] - ROUNDING, moments[:, 1:]])
-    products = moments * np.where(left == right, 1, 2)
-    mean = np.maximum(probe @ moments[:, left == 0].T, 0, dtype=np.float32)
-    square = ((probe[:, left] * probe[:, right]) @ products.T).astype(np.float32)
-    least = np.maximum(np.square(mean), np.finfo(np.float32).tiny)
-    spread = np.clip(square, least, 1e6 * least) / least - 1
-    return np.sqrt(mean / np.sqrt(1 + spread * (0.5 + spread / 8)))
+    products = np.ascontiguousarray((moments * np.where(left == right, 1, 2)).T)
+    firsts = np.ascontiguousarray(moments[:, left == 0].T)
+    distances = np.empty((len(vectors), len(moments)), np.float32)
+    for start in range(0, len(vectors), SLICE_ROWS):
+        some, mean = probe[start : start + SLICE_ROWS], distances[start : start + SLICE_ROWS]
+        mean[:] = some @ firsts
+        least = np.square(mean.clip(0, np.inf, out=mean))
+        least.clip(np.finfo(np.float32).tiny, np.inf, out=least)
+        spread = ((some[:, left] * some[:, right]) @ products).astype(np.float32)
+        np.minimum(np.maximum(spread, least, out=spread), 1e6 * least, out=spread)
+        spread /= least
+        spread -= 1
+        stretch = np.multiply(spread, 0.125, out=least)
+        stretch += 0.5
+        stretch *= spread
+        stretch += 1
+        mean /= np.sqrt(stretch, out=stretch)
+        np.sqrt(mean, out=mean)
+    return distances
 
 
 def silhouette_scores(totals: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:

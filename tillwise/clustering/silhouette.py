@@ -136,12 +136,8 @@ def _summed_scores(
     shapes = {group: (count, clusters, CELLS, len(triangle[0])) for group, count in counts.items()}
 
     def cell_moments(block: kernels.Block) -> np.ndarray:
-        moments, lifted = np.zeros(shapes[block.group]), kernels.lifted(block.vectors)
         cells = kernels.nearest(block.vectors, anchors[block.group])
-        for (cell, *labels), rows in kernels.split_by(np.c_[cells, labellings(block)]):
-            products = (lifted[rows].T * block.weights[rows]) @ lifted[rows]
-            moments[np.arange(len(labels)), labels, cell] += products[triangle]
-        return moments
+        return kernels.cell_moments(block, cells, labellings(block), shapes[block.group])
 
     moments = points.reduce(cell_moments, shapes, len(triangle[0]))
     sizes = {group: each[..., 0].sum(axis=2) for group, each in moments.items()}

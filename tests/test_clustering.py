@@ -107,6 +107,13 @@ def test_resamples_share_one_cached_copy_of_the_buyers(spark):
         assert points.groups == {0: (30, 30), 1: (12, 12)}
 
 
+def test_points_are_cached_in_whole_batches(spark):
+    space = space_of(spark, blobs(1_000))
+    with cached_points(space) as points:
+        assert points.packed.is_cached and points.packed.count() == 1
+        assert_same_rows(points.frame.select(space.columns), space.scaled.select(space.columns))
+
+
 def test_a_centre_without_buyers_is_put_to_use(spark, monkeypatch):
     stranded = np.array([[-1.0, -1.0], [0.5, 0.5], [99.0, 99.0]])
     monkeypatch.setattr(kmeans, "seed_centres", lambda *_: {(0, 3): [stranded]})
